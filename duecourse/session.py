@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sketches are kept for a few hundred groups; past this many Spark sorts the input instead of hashing it.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates a few hundred classes, and many of them recur from model to model.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +30,19 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
     """Run ``job`` for all arguments at once, so that the cluster stays busy while one job finishes its tail.
 

@@ -28,41 +28,41 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     @cached_property
-    def _path(self) -> Any:
+    def hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
-    def _file_system(self) -> Any:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> Any:
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def has_match(self, pattern: str) -> bool:
         """Whether any entry of this folder matches the glob ``pattern``."""
         glob = SharedPath(self.spark, escape_glob(self.uri)) / pattern
-        return bool(self._file_system.globStatus(glob._path))
+        return bool(self.file_system.globStatus(glob.hadoop_path))
 
     def names(self) -> list[str]:
         """The sorted entries of this folder, without hidden ones; empty if there is no such folder."""
         if not self.exists():
             return []
-        entries = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        entries = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def create_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(target.uri)
-        self._file_system.mkdirs(target._path.getParent())
-        if not self._file_system.rename(self._path, target._path):
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def read_json(self) -> Any:
-        stream = self._file_system.open(self._path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -71,7 +71,7 @@ class SharedPath:
     def write_json(self, document: Any) -> None:
         """Create this file in one step: it is written under a hidden name and then renamed."""
         draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f".{uuid.uuid4().hex}.draft"
-        stream = self._file_system.create(draft._path, False)
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(json.dumps(document, indent=2).encode())
         finally:

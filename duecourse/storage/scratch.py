@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.storage.paths import SharedPath, escape_glob
 
+# The name is new in every process, so all that lies under it was written by this one.
+PROCESS_FOLDER = f"duecourse-{uuid.uuid4().hex}"
+
 
 def scratch_root(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -25,8 +28,12 @@ def scratch_root(spark: SparkSession) -> SharedPath:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A path under the scratch root that nothing else uses."""
-    return scratch_root(spark) / f"duecourse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path in this process's part of the scratch root that nothing else uses."""
+    return scratch_root(spark) / f"{PROCESS_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _remove_own(folder: SharedPath) -> None:
+    folder.file_system.delete(folder.hadoop_path, True)
 
 
 @contextmanager
@@ -36,7 +43,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
     try:
         yield folder
     finally:
-        folder._file_system.delete(folder._path, True)
+        _remove_own(folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch tables that this process wrote. DataFrames that read them can no longer be used."""
+    _remove_own(scratch_root(spark) / PROCESS_FOLDER)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duecourse.session import concurrently
 from duecourse.storage.paths import SharedPath, escape_glob
 from duecourse.storage.scratch import new_folder
 
@@ -132,6 +133,12 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.root / name)
 
+    def table_names(self) -> list[str]:
+        return [name for name in self.root.names() if name in self]
+
+    def __contains__(self, name: str) -> bool:
+        return self.table(name).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -142,6 +149,11 @@ class Warehouse:
         table.commit(rows.schema, folders)
         return table.scan(folders.values(), rows.schema)
 
+    def publish_all(self, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Plan and publish independent tables side by side."""
+        published = concurrently(self.spark, lambda name: self.publish(name, plans[name]()), plans)
+        return dict(zip(plans, published, strict=True))
+
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace view ``name`` with the plan of ``rows`` and return the view."""
         rows.createOrReplaceTempView(self.view_prefix + name)
