@@ -5,7 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from duecourse.models.catalog import BUILD_STEPS, Model, PublishedModels
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duecourse.models.catalog import BUILD_STEPS, MODELS, Model, PublishedModels
+from duecourse.operators.rows import union_all
 from duecourse.plans.ledger import RunLedger
 from duecourse.quality.findings import verdicts
 from duecourse.quality.suite import checks_on
@@ -33,6 +37,19 @@ def build_unchecked(models: PublishedModels) -> None:
         concurrently(models.warehouse.spark, models.publish, step)
 
 
+def describe_models(models: PublishedModels) -> DataFrame:
+    """Each model's materialisation and its numbers of rows and columns."""
+    return union_all(
+        models[name].select(
+            F.lit(name).alias("model"),
+            F.lit("view" if model.is_view else "table").alias("materialized"),
+            F.count("*").alias("row_count"),
+            F.lit(len(models[name].columns)).alias("column_count"),
+        )
+        for name, model in MODELS.items()
+    )
+
+
 def publish_and_check(models: PublishedModels, model: Model) -> Outcome:
     """Publish one model, then run its checks on what was published. It stays published if they fail."""
     models.publish(model)

@@ -12,6 +12,7 @@ from duecourse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RUNS = "refresh_runs"
 FINISHED = "finished.json"
 
 
@@ -27,7 +28,7 @@ class RunLedger:
 
         An older unfinished run is never resumed, because later runs have replaced the tables that it wrote.
         """
-        runs, label = warehouse.root / "refresh_runs", run_date.isoformat() if run_date else "undated"
+        runs, label = warehouse.root / RUNS, run_date.isoformat() if run_date else "undated"
         latest = max(runs.names(), default="0_")
         number, _, latest_label = latest.partition("_")
         if latest_label == label and not (runs / latest / FINISHED).exists():
@@ -53,3 +54,13 @@ class RunLedger:
     def finish(self, ok: bool) -> None:
         """Close the run, so that the next one for the same date starts afresh."""
         (self.folder / FINISHED).write_json({"ok": ok})
+
+
+def troubled_run(warehouse: Warehouse) -> str | None:
+    """The name of the warehouse's latest refresh if it failed or has not finished."""
+    runs = warehouse.root / RUNS
+    latest = max(runs.names(), default=None)
+    if latest is None:
+        return None
+    verdict = runs / latest / FINISHED
+    return None if verdict.exists() and verdict.read_json()["ok"] else latest

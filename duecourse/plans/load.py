@@ -3,61 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from itertools import batched
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecourse.operators.rows import union_all
 from duecourse.session import concurrently
-from duecourse.sources.csv_archive import restore_folder
-from duecourse.sources.csv_files import Layout, find_layouts, locate_faults, read_fields
-from duecourse.sources.feeds import DEFAULT_FOLDER, FEEDS, Feed, apply_types, dated_folder
-from duecourse.sources.tables import Sources
-from duecourse.storage.paths import SharedPath
-from duecourse.storage.scratch import temporary_folder
-from duecourse.storage.warehouse import UNPARTITIONED, Warehouse
+from duecourse.sources.csv_files import Layout, locate_faults, read_fields
+from duecourse.sources.drops import DropZone, choose_folder
+from duecourse.sources.feeds import DEFAULT_FOLDER, FEEDS, Feed, apply_types
+from duecourse.storage.warehouse import UNPARTITIONED, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Each header layout is a branch of the plan. Drops with more layouts than this are written in several jobs.
 LAYOUTS_PER_WRITE = 16
 
-
-@dataclass(frozen=True)
-class DropZone:
-    """Where the feeds are delivered: ``data/<yyyy-MM-dd>/`` under ``root`` for each day, and ``data/`` as default."""
-
-    root: SharedPath
-
-    def layouts(self, folder: str, feed: Feed) -> list[Layout]:
-        """The feed's files in ``folder``. A default folder without the feed is an error, not an empty load."""
-        if folder == DEFAULT_FOLDER and not (self.root / folder).has_match(f"{feed.name}*"):
-            raise FileNotFoundError(f"no {feed.name} files in {(self.root / folder).uri}")
-        return find_layouts(self.root / folder, feed)
-
-
-@dataclass(frozen=True)
-class ArchivedDropZone(DropZone):
-    """A drop zone whose folders are restored from the record archive when a load first asks for them."""
-
-    archive: Sources
-
-    def layouts(self, folder: str, feed: Feed) -> list[Layout]:
-        if not (self.root / folder / feed.name).exists():
-            restore_folder(self.archive[feed.archive], feed, folder, self.root)
-        return super().layouts(folder, feed)
-
-
-@contextmanager
-def archived_drops(archive: Sources) -> Iterator[DropZone]:
-    """The archived drops as CSV files in scratch space. They hold sensitive columns, so they go when the block ends."""
-    with temporary_folder(archive.spark, "drops") as root:
-        yield ArchivedDropZone(root, archive)
+PROVENANCE = "path string, position bigint, fault string"
 
 
 @dataclass(frozen=True)
@@ -72,42 +39,52 @@ class Load:
     table_rows: int
 
 
-def _choose_folder(drops: DropZone, feed: Feed, run_date: date | None) -> tuple[str, list[Layout]]:
-    if run_date is not None:
-        dated = dated_folder(run_date)
-        if layouts := drops.layouts(dated, feed):
-            return dated, layouts
-        log.warning("%s has no %s files; loading %s instead", dated, feed.name, DEFAULT_FOLDER)
-    return DEFAULT_FOLDER, drops.layouts(DEFAULT_FOLDER, feed)
+@dataclass
+class _Staged:
+    """Parsed records that are written but not yet published."""
+
+    sound_folders: list[str] = field(default_factory=list)
+    all_folders: list[str] = field(default_factory=list)
+    records_read: int = 0
+    records_broken: int = 0
+
+
+def _stage_records(layouts: Sequence[Layout], feed: Feed, table: Table) -> _Staged:
+    """Parse and count the records in one pass without a shuffle, writing sound and broken ones to separate folders."""
+    staged = _Staged()
+    for group in batched(layouts, LAYOUTS_PER_WRITE):
+        records = apply_types(union_all(read_fields(table.location.spark, layout, feed) for layout in group), feed)
+        counts = Observation()
+        records = records.observe(counts, F.count("*").alias("read"), F.count("fault").alias("broken"))
+        folders = table.stage(records, F.expr("if(fault IS NULL, 'sound', 'broken')"), rebalance=False)
+        if "sound" in folders:
+            staged.sound_folders.append(folders["sound"])
+        staged.all_folders.extend(folders.values())
+        staged.records_read += counts.get["read"]
+        staged.records_broken += counts.get["broken"]
+    return staged
 
 
 def load_feed(drops: DropZone, feed: Feed, run_date: date | None, warehouse: Warehouse) -> Load:
-    """Replace the feed's raw table with the sound records of the day, and ``<table>_broken`` with a list of the rest.
+    """Replace the feed's raw table with the day's sound records, and ``<table>_broken`` with a list of the rest.
 
-    The files are parsed once and never shuffled: sound and broken records are written to separate folders, and
-    the former become the table.
+    The table is switched only once its new files are known to hold every sound record.
     """
-    spark, table = warehouse.spark, warehouse.table(feed.table)
-    folder, layouts = _choose_folder(drops, feed, run_date)
-    state = F.expr("if(fault IS NULL, 'sound', 'broken')")
-    writes = []
-    for group in batched(layouts, LAYOUTS_PER_WRITE):
-        records = apply_types(union_all(read_fields(spark, layout, feed) for layout in group), feed)
-        writes.append(table.stage(records, state, rebalance=False))
-
-    provenance = StructType.fromDDL("path string, position bigint, fault string")
-    written = table.scan([path for write in writes for path in write.values()], provenance)
-    faults = locate_faults(written).select(F.lit(folder).alias("folder"), "*")
-    any_broken = any("broken" in write for write in writes)
-    warehouse.publish(f"{feed.table}_broken", faults.where(F.lit(any_broken)))
-    sound = {f"{UNPARTITIONED}-{number}": write["sound"] for number, write in enumerate(writes) if "sound" in write}
-    table.commit(feed.schema, sound)
-
-    read, broken = written.selectExpr("count(*)", "count(fault)").first()
+    table = warehouse.table(feed.table)
+    folder, layouts = choose_folder(drops, feed, run_date)
+    staged = _stage_records(layouts, feed, table)
+
+    rows = table.scan(staged.sound_folders, feed.schema).count()
+    if rows != staged.records_read - staged.records_broken:
+        raise OSError(f"{feed.table}: {staged.records_read - staged.records_broken} sound records, but {rows} written")
+    written = table.scan(staged.all_folders, StructType.fromDDL(PROVENANCE))
+    faults = locate_faults(written if staged.records_broken else written.limit(0))
+    warehouse.publish(f"{feed.table}_broken", faults.select(F.lit(folder).alias("folder"), "*"))
+    table.commit(feed.schema, {f"{UNPARTITIONED}-{number}": path for number, path in enumerate(staged.sound_folders)})
+
+    log.info("loaded %d rows into %s from %s; %d records are broken", rows, feed.table, folder, staged.records_broken)
     fell_back = run_date is not None and folder == DEFAULT_FOLDER
-    load = Load(feed.table, folder, fell_back, read, broken, table.read().count())
-    log.info("loaded %d rows into %s from %s; %d records are broken", load.table_rows, feed.table, folder, broken)
-    return load
+    return Load(feed.table, folder, fell_back, staged.records_read, staged.records_broken, rows)
 
 
 def load_drop(drops: DropZone, run_date: date | None, warehouse: Warehouse) -> list[Load]:

@@ -12,15 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.functions.partitions import month_partition
-from duecourse.models.catalog import MODELS, DerivedModels, PublishedModels
-from duecourse.models.reports import DELIVERY_OVERVIEW
-from duecourse.operators.rows import union_all
-from duecourse.plans.build import SKIPPED, build_unchecked
-from duecourse.plans.incremental import ITEM, merge_snapshot, snapshot_items, update_delivery_report
-from duecourse.plans.load import archived_drops, load_drop, load_feed
-from duecourse.plans.refresh import fact_beside_report, refresh
+from duecourse.models.catalog import DerivedModels, PublishedModels
+from duecourse.models.reports import DELIVERY_OVERVIEW, PERIOD
+from duecourse.plans.build import SKIPPED, build_unchecked, describe_models
+from duecourse.plans.incremental import ITEM, REPORT_INPUTS, merge_snapshot, snapshot_items, update_delivery_report
+from duecourse.plans.load import load_drop, load_feed
+from duecourse.plans.refresh import Refresh, fact_beside_report, refresh
 from duecourse.session import concurrently
 from duecourse.sources.csv_archive import sound_records
+from duecourse.sources.drops import archived_drops
 from duecourse.sources.feeds import ORDERS, VISITS, Feed, dated_folder
 from duecourse.sources.tables import Sources, inline_table
 from duecourse.storage.scratch import materialize
@@ -72,41 +72,43 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Publish all staging views, marts and reports from the raw tables, without checks, and describe them."""
     models = PublishedModels(Warehouse.at(spark, warehouse_dir), Sources(spark, data_dir))
     build_unchecked(models)
-    return union_all(
-        models[name].selectExpr(
-            f"'{name}' AS model",
-            "'view' AS materialized" if model.is_view else "'table' AS materialized",
-            "count(*) AS row_count",
-            f"{len(models[name].columns)} AS column_count",
-        )
-        for name, model in MODELS.items()
-    )
+    return describe_models(models)
 
 
-def daily_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = date(2026, 2, 2)
-) -> DataFrame:
-    """The whole daily job: load the day's files, build and check all models, and verify row counts."""
+def _refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_date: date, strict: bool) -> Refresh:
     with archived_drops(Sources(spark, data_dir)) as drops:
         run = refresh(drops, run_date, Warehouse.at(spark, warehouse_dir))
-    rows = [(load.table_name, "raw", "loaded", load.table_rows, 0, 0, run.ok) for load in run.loads]
-    for name, outcome in run.outcomes.items():
-        checks = outcome.checks_run, len(outcome.failed_checks)
-        rows.append((name, MODELS[name].layer, outcome.status, outcome.row_count, *checks, run.ok))
-    return inline_table(
-        spark,
-        rows,
-        "table_name string, layer string, status string, row_count bigint, checks_run int, checks_failed int, "
-        "run_ok boolean",
-    )
+    if strict:
+        run.require_ok()
+    return run
+
+
+def daily_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = date(2026, 2, 2),
+    strict: bool = False,
+) -> DataFrame:
+    """The whole daily job: load the day's files, build and check all models, and verify row counts.
+
+    With ``strict``, a run that is not ok raises after it has done all that it could.
+    """
+    return _refresh(spark, data_dir, warehouse_dir, run_date, strict).summary(spark)
 
 
 def gated_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = date(2026, 2, 4)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = date(2026, 2, 4),
+    strict: bool = False,
 ) -> DataFrame:
-    """Refresh from a drop and show the quality gate at work: which checks failed, and which models they held back."""
-    with archived_drops(Sources(spark, data_dir)) as drops:
-        run = refresh(drops, run_date, Warehouse.at(spark, warehouse_dir))
+    """Refresh from a drop and show the quality gate at work: which checks failed, and which models they held back.
+
+    Any failed check is logged and recorded as a failed run. With ``strict`` it also raises.
+    """
+    run = _refresh(spark, data_dir, warehouse_dir, run_date, strict)
     rows = []
     for name, outcome in run.outcomes.items():
         failed_checks = None if outcome.status == SKIPPED else ",".join(outcome.failed_checks)
@@ -160,8 +162,8 @@ def report_incremental_refresh(
     """Bring the delivery report from one day's snapshot to the next, marking the months that were restated."""
 
     def fact_of(day: date) -> DataFrame:
-        loaded = materialize(_order_drop(spark, data_dir, day), "order-drop")
-        return DerivedModels({ORDERS.table: loaded})["fct_orders"]
+        fact = DerivedModels({ORDERS.table: _order_drop(spark, data_dir, day)})["fct_orders"]
+        return materialize(fact.select(*PERIOD, "days_late", *REPORT_INPUTS), "report-inputs")
 
     table = Warehouse.at(spark, warehouse_dir).table("rpt_delivery_kpis")
     old, new = concurrently(spark, fact_of, (previous_date, run_date))

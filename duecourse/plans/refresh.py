@@ -6,18 +6,20 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.models.catalog import MODELS, DerivedModels, PublishedModels
 from duecourse.operators.rows import union_all
 from duecourse.plans.build import PASSED, Outcome, build_gated
 from duecourse.plans.ledger import RunLedger
-from duecourse.plans.load import DropZone, Load, load_feed
+from duecourse.plans.load import Load, load_feed
 from duecourse.quality.checks import DataQualityError
 from duecourse.quality.reconciliation import verify_row_counts
 from duecourse.session import concurrently
+from duecourse.sources.drops import DropZone
 from duecourse.sources.feeds import FEEDS, Feed
+from duecourse.sources.tables import inline_table
 from duecourse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,6 +59,19 @@ class Refresh:
         if not self.ok:
             raise DataQualityError("refresh failed: " + ", ".join(self.problems))
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """A row per raw table and model with its status, size and number of checks."""
+        rows = [(load.table_name, "raw", "loaded", load.table_rows, 0, 0, self.ok) for load in self.loads]
+        for name, outcome in self.outcomes.items():
+            checks = outcome.checks_run, len(outcome.failed_checks)
+            rows.append((name, MODELS[name].layer, outcome.status, outcome.row_count, *checks, self.ok))
+        return inline_table(
+            spark,
+            rows,
+            "table_name string, layer string, status string, row_count bigint, checks_run int, checks_failed int, "
+            "run_ok boolean",
+        )
+
 
 def refresh(drops: DropZone, run_date: date | None, warehouse: Warehouse, until: str | None = None) -> Refresh:
     """Bring the warehouse to the drop of ``run_date``.
@@ -90,7 +105,7 @@ def fact_beside_report(warehouse: Warehouse) -> DataFrame:
     """
 
     def published(name: str) -> DataFrame:
-        return warehouse[name] if warehouse.table(name).exists() else DerivedModels(warehouse)[name].where("false")
+        return warehouse[name] if name in warehouse else DerivedModels(warehouse)[name].where("false")
 
     keys = ("order_month", "market")
     sides = [

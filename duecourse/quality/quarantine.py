@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.models.staging import stage_orders
+from duecourse.operators.rows import union_all
 from duecourse.quality.suite import checks_on
-from duecourse.session import concurrently
-from duecourse.storage.scratch import materialize
 from duecourse.storage.warehouse import Warehouse
 
 # Reasons name columns as the sender of the feed knows them.
@@ -33,11 +32,14 @@ def quarantine_orders(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns every item with its number of ``copies``, its ``reasons`` and whether it was ``accepted``.
     """
     staged = stage_orders(raw_orders)
-    items = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
-    judged = materialize(items.withColumn("reasons", _reasons()), "judged-orders")
-    tables = {
-        "clean_orders": judged.where("reasons = ''").drop("copies", "reasons"),
-        "quarantined_orders": judged.where("reasons != ''"),
-    }
-    concurrently(warehouse.spark, lambda name: warehouse.publish(name, tables[name]), tables)
-    return judged.selectExpr("order_item_id", "copies", "reasons", "reasons = '' AS accepted")
+    items = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies")).withColumn("reasons", _reasons())
+    # Spark applies each filter before the shuffle, so every item is shuffled and written just once.
+    published = warehouse.publish_all(
+        {
+            "clean_orders": lambda: items.where("reasons = ''").drop("reasons"),
+            "quarantined_orders": lambda: items.where("reasons != ''"),
+        }
+    )
+    return union_all(published.values()).selectExpr(
+        "order_item_id", "copies", "coalesce(reasons, '') AS reasons", "reasons IS NULL AS accepted"
+    )

@@ -1,6 +1,6 @@
 """Entry points that check the models derived from the raw tables in ``data_dir``.
 
-Those with a ``passed`` column can be handed to ``findings.require_passed`` to stop a caller.
+Those that give a verdict take ``strict``, which makes them raise ``DataQualityError`` unless everything passed.
 """
 
 from __future__ import annotations
@@ -10,18 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from duecourse.models.catalog import DerivedModels, PublishedModels
 from duecourse.operators.rows import union_all
 from duecourse.quality.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, Check
-from duecourse.quality.findings import failing_rows, repeated_keys, row_findings, verdicts
+from duecourse.quality.findings import failing_rows, repeated_keys, require_passed, row_findings, verdicts
 from duecourse.quality.quarantine import quarantine_orders
 from duecourse.quality.reconciliation import reconcile_with_fact, verify_row_counts
 from duecourse.quality.suite import CHECKS, LATE_RISK_STATUS, SHIPPING_DAYS_RANGE, checks_of_kind
 from duecourse.session import concurrently
 from duecourse.sources.tables import Sources
+from duecourse.storage.scratch import materialize
 from duecourse.storage.warehouse import Warehouse
 
 
-def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enforced(results: DataFrame, strict: bool) -> DataFrame:
+    if strict:
+        results = materialize(results, "verdicts")
+        require_passed(results)
+    return results
+
+
+def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run all declared checks on staging, marts and reports, and give one verdict for each."""
-    return verdicts(DerivedModels.of(spark, data_dir), CHECKS).drop("rows_checked")
+    return _enforced(verdicts(DerivedModels.of(spark, data_dir), CHECKS).drop("rows_checked"), strict)
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +73,12 @@ def dq_shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("order_item_id", "days_for_shipping_real")
 
 
-def dq_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dq_row_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Verify that orders arrived and that the published staging view has exactly as many rows."""
-    return verify_row_counts(PublishedModels(Warehouse.at(spark, warehouse_dir), Sources(spark, data_dir)))
+    models = PublishedModels(Warehouse.at(spark, warehouse_dir), Sources(spark, data_dir))
+    return _enforced(verify_row_counts(models), strict)
 
 
 def order_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

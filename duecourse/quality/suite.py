@@ -35,7 +35,9 @@ SHIPPING_DAYS_RANGE = Check(
 )
 
 
-def _declare(model: str, key: str | None = None, required: Sequence[str] = (), coded: Sequence[str] = ()) -> list[Check]:
+def _declare(
+    model: str, key: str | None = None, required: Sequence[str] = (), coded: Sequence[str] = ()
+) -> list[Check]:
     """All named columns must be filled; the key must also be unique, and coded columns within their domain."""
     keys = [key] if key else []
     return [

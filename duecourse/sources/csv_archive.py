@@ -11,9 +11,6 @@ from duecourse.storage.scratch import materialize
 
 RECORD_KEY = ("folder", "file_name", "line_no")
 
-# About 100 MB of order records.
-RECORDS_PER_PART = 200_000
-
 
 def record_fields(records: DataFrame, feed: Feed) -> DataFrame:
     """The record key, ``ragged``, and in ``values`` the text of the feed's columns in their declared order.
@@ -56,10 +53,14 @@ def sound_records(records: DataFrame, feed: Feed, folder: str) -> DataFrame:
     return parse_records(records.where(F.col("folder") == folder), feed).where("fault IS NULL").drop("fault")
 
 
-def restore_folder(
-    records: DataFrame, feed: Feed, folder: str, drops: SharedPath, records_per_part: int = RECORDS_PER_PART
-) -> None:
-    """Write one archived folder back under ``drops`` as Latin-1 CSV files.
+def broken_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The key and ``fault`` of each record that a load leaves out. Its content may be sensitive, and is not shown."""
+    broken = parse_records(records, feed).where("fault IS NOT NULL")
+    return broken.select(F.lit(feed.name).alias("feed"), *RECORD_KEY, "fault")
+
+
+def restore_files(records: DataFrame, target: SharedPath, records_per_part: int) -> None:
+    """Write the archived records of one drop folder to ``target`` as Latin-1 CSV files.
 
     A file is cut into parts of bounded size, so that neither writing nor reading puts it through a single task.
     """
@@ -69,11 +70,10 @@ def restore_folder(
     record = F.when(F.length("record_bytes") == 0, F.lit(b'""')).otherwise(F.col("record_bytes"))
     line = F.when(F.row_number().over(in_part) == 1, F.concat(header, record)).otherwise(record)
     (
-        records.where(F.col("folder") == folder)
-        .selectExpr("*", "file_name AS file", f"line_no - pmod(line_no - 1, {records_per_part}) AS first_line")
+        records.selectExpr("*", "file_name AS file", f"line_no - pmod(line_no - 1, {records_per_part}) AS first_line")
         .withColumn("line", line.cast("string"))
         .sortWithinPartitions("file", "first_line", "line_no")
         .select("file", "first_line", "line")
         .write.partitionBy("file", "first_line")
-        .text((drops / folder / feed.name).uri)
+        .text(target.uri)
     )

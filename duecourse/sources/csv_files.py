@@ -30,11 +30,11 @@ class Layout:
     paths: list[str]
 
 
-def find_layouts(folder: SharedPath, feed: Feed) -> list[Layout]:
-    """Group the feed's files in ``folder`` by header. Executors read the headers and return one row per file."""
-    if not folder.has_match(f"{feed.name}*"):
+def find_layouts(folder: SharedPath, pattern: str, feed: Feed) -> list[Layout]:
+    """Group the files that match ``pattern`` by header. Executors read the headers and return one row per file."""
+    if not folder.has_match(pattern):
         return []
-    lines = folder.spark.read.text(f"{escape_glob(folder.uri)}/{feed.name}*", recursiveFileLookup=True)
+    lines = folder.spark.read.text(f"{escape_glob(folder.uri)}/{pattern}", recursiveFileLookup=True)
     headers = (
         lines.where("_metadata.file_block_start = 0")
         .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
@@ -54,7 +54,8 @@ def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
     Sensitive and unknown columns get no name, and so go no further than the scan.
     """
     names = [name if name in feed.schema.names else f"skipped_{n}" for n, name in enumerate(layout.columns)]
-    records = spark.read.csv(
+    # A parser that skips unused columns does not notice when a record has too few or too many.
+    records = spark.read.option("columnPruning", False).csv(
         layout.paths,
         schema=StructType([StructField(name, STRING) for name in (*names, "ragged_record")]),
         header=True,

@@ -35,7 +35,7 @@ RAGGED = "field count differs from header"
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of dropped file. Its files are those whose names start with ``name``."""
+    """One kind of dropped file: the raw table that it fills, and the table in which its records are archived."""
 
     name: str
     table: str
@@ -99,7 +99,8 @@ def header_columns(header: Column, feed: Feed) -> Column:
 
 def _null_if_missing(name: str) -> str:
     blanks = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    return f"if({name} IN {MISSING_TOKENS} OR {name} RLIKE r'\\A[{blanks}]++\\z', NULL, {name}) AS {name}"
+    is_missing = f"array_contains(array{MISSING_TOKENS}, {name}) OR trim(LEADING '{blanks}' FROM {name}) = ''"
+    return f"if({is_missing}, NULL, {name}) AS {name}"
 
 
 def _number(column: StructField) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.operators.rows import union_all
 from duecourse.session import concurrently
+from duecourse.sources.csv_archive import broken_records
 from duecourse.sources.csv_audit import audit_headers, infer_types
 from duecourse.sources.feeds import FEEDS
 from duecourse.sources.tables import Sources
@@ -21,3 +22,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type from all values of each drop, to spot days that depart from the declared types."""
     sources = Sources(spark, data_dir)
     return union_all(concurrently(spark, lambda feed: infer_types(sources[feed.archive], feed), FEEDS))
+
+
+def csv_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every record that a load would leave out, by file and line and with its fault, for the sender to fix."""
+    sources = Sources(spark, data_dir)
+    return union_all(concurrently(spark, lambda feed: broken_records(sources[feed.archive], feed), FEEDS))

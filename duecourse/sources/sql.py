@@ -31,8 +31,8 @@ def _split_records(feed: Feed) -> str:
 
 
 def parsed_records(feed: Feed) -> str:
-    """SQL for every archived record of ``feed``: its key, whether it is ``sound``, and its typed columns."""
-    texts, values, conditions = [], [], ["fits"]
+    """SQL for every archived record of ``feed``: its key, its ``fault``, whether it is ``sound``, its columns."""
+    texts, values, faults = [], [], ["if(fits, NULL, 'field count differs from header')"]
     for column in feed.schema:
         name, sql_type = f'"{column.name}"', column.dataType.simpleString()
         text = f"fields[list_position(names, '{column.name}')]"
@@ -41,9 +41,10 @@ def parsed_records(feed: Feed) -> str:
         if sql_type != "string":
             pattern = _NUMBER if sql_type == "double" else _INTEGER
             is_number = f"regexp_full_match({name}, '{pattern}') AND try_cast({name} AS {sql_type}) IS NOT NULL"
-            conditions.append(f"({name} IS NULL OR {is_number})")
+            faults.append(f"if({name} IS NULL OR {is_number}, NULL, '{column.name} is no {sql_type}')")
     return f"""
-    SELECT folder, file_name, line_no, {" AND ".join(conditions)} AS sound, {", ".join(values)}
+    SELECT folder, file_name, line_no, coalesce({", ".join(faults)}) AS fault, fault IS NULL AS sound,
+        {", ".join(values)}
     FROM (
         SELECT folder, file_name, line_no, len(fields) = len(names) AS fits, {", ".join(texts)}
         FROM ({_split_records(feed)})
@@ -55,7 +56,7 @@ def loaded_table(feed: Feed, run_date: str) -> str:
     """SQL for the raw table of ``feed`` after the load of ``run_date``."""
     return f"""
     WITH records AS MATERIALIZED ({parsed_records(feed)})
-    SELECT * EXCLUDE (folder, file_name, line_no, sound) FROM records
+    SELECT * EXCLUDE (folder, file_name, line_no, fault, sound) FROM records
     WHERE sound AND folder = (SELECT max(folder) FROM records WHERE folder IN ('data', 'data/{run_date}'))
     """
 
@@ -91,3 +92,11 @@ TYPE_INFERENCE_SQL = " UNION ALL ".join(
     """
     for feed in FEEDS
 )
+
+BROKEN_RECORDS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH records AS MATERIALIZED ({parsed_records(feed)})
+    SELECT '{feed.name}' AS feed, folder, file_name, line_no, fault FROM records WHERE NOT sound
+    )"""
+    for feed in FEEDS
+)

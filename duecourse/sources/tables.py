@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duecourse.sources.schemas import SOURCE_SCHEMAS
+from duecourse.storage.paths import SharedPath
 
 
 class Tables(Protocol):
@@ -29,6 +30,9 @@ class Sources:
     def path(self, name: str) -> str:
         return f"{str(self.data_dir).rstrip('/')}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return name in SOURCE_SCHEMAS and SharedPath(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
