@@ -5,13 +5,15 @@ Rows that share an item id are exact copies, so taking distinct rows of the need
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.dates import day_of_week, month_number, parse_date_text
+from duecourse.operators.rows import union_all
 from duecourse.sources.schemas import RAW_ORDERS, require_columns
+from duecourse.sources.tables import inline_table
 
 ITEM = "order_item_id"
 LABEL = "late_delivery_risk"
@@ -91,6 +93,15 @@ def candidate_items(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return items.withColumns(derived).selectExpr(ITEM, LABEL, *CANDIDATE_FEATURES, *keep)
 
 
+def group_alike(items: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The ``count`` of items with each combination of values in ``columns``.
+
+    A model cannot tell such items apart. Features take few values, so past some millions of items the groups all
+    but stop growing, and with them the cost of fitting and explaining.
+    """
+    return items.groupBy(*columns).count()
+
+
 def feature_values(features: FeatureSchema) -> str:
     """SQL that turns a row into one per ``feature``, with a category in ``text`` or else the value in ``number``."""
     cells = (
@@ -109,9 +120,10 @@ def profile_features(items: DataFrame, features: FeatureSchema) -> DataFrame:
     """Nulls and distinct values of each feature. Constant ones, and numbers with gaps, are not ``kept``."""
     kind = F.when(F.col("feature").isin(categories(features)), "categorical").otherwise("numeric")
     is_null_category = f"coalesce(text, '{NULL_CATEGORY}') = '{NULL_CATEGORY}'"
-    category_count = f"count_if(NOT {is_null_category}) + int(bool_or({is_null_category}))"
+    category_count = f"count_if(NOT {is_null_category}) + int(bool_or({is_null_category} AND count > 0))"
+    listed = inline_table(items.sparkSession, [(name, 0) for name in features], "feature string, count bigint")
     return (
-        value_counts(items, features)
+        union_all([value_counts(items, features), listed])
         .withColumn("kind", kind)
         .groupBy("feature", "kind")
         .agg(
@@ -138,13 +150,16 @@ def estimate_percentiles(items: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
-def class_balance(items: DataFrame) -> DataFrame:
-    """Per label: its items, their share, and the weight that gives late items the same mass as the others."""
+def class_balance(groups: DataFrame) -> DataFrame:
+    """Per label: its items, their share, and the weight that gives late items the same mass as the others.
+
+    Each row of ``groups`` stands for ``count`` items.
+    """
     both = Window.partitionBy()
     count = F.col("item_count")
     negatives = F.sum(F.when(F.col("label") == 0, count).otherwise(0)).over(both)
     return (
-        items.groupBy(F.col(LABEL).alias("label"))
-        .agg(F.count("*").alias("item_count"))
+        groups.groupBy(F.col(LABEL).alias("label"))
+        .agg(F.sum("count").alias("item_count"))
         .withColumns({"item_share": count / F.sum(count).over(both), "class_weight": negatives / count})
     )

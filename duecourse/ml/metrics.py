@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.numbers import percent, probability_bin
+from duecourse.ml.features import LABEL
 from duecourse.operators.roc import roc_auc
 
 # An item is predicted late if its score exceeds this.
@@ -18,9 +19,17 @@ IS_CORRECT = f"({PREDICTED_LATE}) = (label = 1)"
 METRICS = ("accuracy", "precision", "recall", "f1_score", "auc_roc")
 HISTOGRAM_BINS = 50
 
+# What the test predictions of a training job must hold to be judged.
+JUDGED_PREDICTIONS = f"model_used string, late_probability double, actual_{LABEL} int"
 
-def classification_metrics(scored: DataFrame, model: str) -> DataFrame:
-    """Per value of the column ``model``: confusion counts and the five metrics. Ratios are 0 for divisor 0."""
+
+def as_scores(predictions: DataFrame) -> DataFrame:
+    """The test predictions of a training job in the columns that metrics take: ``model``, ``score`` and ``label``."""
+    return predictions.selectExpr("model_used AS model", "late_probability AS score", f"actual_{LABEL} AS label")
+
+
+def classification_metrics(scored: DataFrame, key: str) -> DataFrame:
+    """Per value of the column ``key``: confusion counts and the five metrics. Ratios are 0 for divisor 0."""
     ratios = {
         "accuracy": ("tp + tn", "tp + fp + tn + fn"),
         "precision": ("tp", "tp + fp"),
@@ -29,10 +38,10 @@ def classification_metrics(scored: DataFrame, model: str) -> DataFrame:
     }
     flagged = {"tp": f"count_if({PREDICTED_LATE} AND label = 1)", "fp": f"count_if({PREDICTED_LATE} AND label = 0)"}
     return (
-        roc_auc(scored, [model], flagged)
-        .selectExpr(model, "tp", "fp", "negatives - fp AS tn", "positives - tp AS fn", "auc_roc")
+        roc_auc(scored, [key], flagged)
+        .selectExpr(key, "tp", "fp", "negatives - fp AS tn", "positives - tp AS fn", "auc_roc")
         .withColumns({name: F.expr(f"coalesce(try_divide({a}, {b}), 0)") for name, (a, b) in ratios.items()})
-        .select(model, "tp", "fp", "tn", "fn", *METRICS)
+        .select(key, "tp", "fp", "tn", "fn", *METRICS)
     )
 
 
@@ -53,6 +62,5 @@ def accuracy_summary(scored: DataFrame, model: str) -> DataFrame:
 
 def score_histogram(scored: DataFrame, model: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per model, score bin and actual label: the number of items."""
-    return scored.groupBy(model, probability_bin("score", bins).alias("bin"), F.col("label").alias("actual_label")).agg(
-        F.count("*").alias("item_count")
-    )
+    keys = (model, probability_bin("score", bins).alias("bin"), F.col("label").alias("actual_label"))
+    return scored.groupBy(*keys).agg(F.count("*").alias("item_count"))

@@ -10,15 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.functions.dates import parse_date_text, period_start
 from duecourse.ml import features, workflows
-from duecourse.ml.attribution import per_feature, with_attributions
+from duecourse.ml.attribution import effects_by_value, per_feature, with_attributions
 from duecourse.ml.encoding import Codebook, assign_codes
 from duecourse.ml.features import CANDIDATE_FEATURES, ITEM, LABEL, MODEL_FEATURES, NULL_CATEGORY, SEED
 from duecourse.ml.learners import BOOSTED, DEFAULT_SETTINGS, LEARNERS, TreeSettings
-from duecourse.ml.metrics import METRICS
+from duecourse.ml.metrics import METRICS, classification_metrics
+from duecourse.ml.predictions import PREDICTIONS_TABLE, Scorer, score_open_orders
 from duecourse.ml.registry import ModelRegistry
-from duecourse.ml.scoring import loss_by_tree, read_ensemble, score_snapshots
-from duecourse.ml.selection import DEFAULT_MIN_RATIO, publish_selection, select_candidates
+from duecourse.ml.scoring import loss_by_tree, read_ensemble, with_score
+from duecourse.ml.selection import DEFAULT_MIN_RATIO, publish_selection
 from duecourse.ml.splits import split_at_random, split_by_time
 from duecourse.ml.training import judge
 from duecourse.operators.rows import latest_per_key
@@ -57,7 +59,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count late and on-time items, and derive the weight that balances them."""
-    return features.class_balance(features.labelled_items(_history(spark, data_dir), columns=[]))
+    items = features.labelled_items(_history(spark, data_dir), columns=[])
+    return features.class_balance(features.group_alike(items, [LABEL]))
 
 
 def label_encode(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -83,7 +86,8 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = workflows.EXPLANATION_SAMPLE_SIZE) -> DataFrame:
     """A uniform sample of exactly ``size`` labelled items with their model features, for costly explanations."""
-    return sample_exactly(features.labelled_items(_history(spark, data_dir)), ITEM, size, SEED)
+    rows = _history(spark, data_dir).where(features.IS_LABELLED).select(ITEM, LABEL, *MODEL_FEATURES)
+    return sample_exactly(rows, ITEM, size, SEED)
 
 
 def select_features(
@@ -94,10 +98,8 @@ def select_features(
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Rank the candidate features by their attribution in a boosted model, and save which to keep."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    items = materialize(_candidates(spark, data_dir), "candidate-items")
-    run = ModelRegistry(warehouse).new_run("feature selection")
-    return select_candidates(items, min_ratio, settings, warehouse, run)
+    history = Sources(spark, data_dir).as_stored("raw_supply_chain")
+    return workflows.rank_candidates(history, min_ratio, settings, Warehouse.at(spark, warehouse_dir))
 
 
 def train_late_delivery_model(
@@ -157,7 +159,9 @@ def model_bundle_scoring(
     """Train on the history, save a versioned bundle, reload it and score the open orders."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     version = workflows.train_on_everything(_history(spark, data_dir), settings, warehouse).version
-    return workflows.score_open_orders(Sources(spark, data_dir).as_stored("open_orders"), version, warehouse)
+    scorer, predictions = Scorer.of_bundle(ModelRegistry(warehouse).load(version)), warehouse.table(PREDICTIONS_TABLE)
+    score_open_orders(Sources(spark, data_dir).as_stored("open_orders"), scorer, predictions)
+    return predictions.read().withColumnRenamed("score", "late_probability").drop("scored_at")
 
 
 def daily_batch_scoring(
@@ -167,12 +171,13 @@ def daily_batch_scoring(
 
     Without a date, backfill all days and then do the daily run of the latest, which replaces that day's rows.
     """
-    sources, predictions = Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir).table("risk_predictions")
-    open_orders, ensemble = sources.as_stored("open_orders"), read_ensemble(sources["model_nodes"])
-    score_snapshots(open_orders, ensemble, predictions, run_date)
+    sources, predictions = Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir).table(PREDICTIONS_TABLE)
+    open_orders = sources.as_stored("open_orders")
+    scorer = Scorer.of_stored_model(read_ensemble(sources["model_nodes"]))
+    score_open_orders(open_orders, scorer, predictions, run_date)
     if run_date is None and (days := predictions.current().folders):
-        score_snapshots(open_orders, ensemble, predictions, date.fromisoformat(max(days)))
-    return predictions.read()
+        score_open_orders(open_orders, scorer, predictions, date.fromisoformat(max(days)))
+    return predictions.read().drop("unseen_categories")
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,22 +185,40 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     snapshots = sources["open_orders"].select(ITEM, "snapshot_date", *MODEL_FEATURES)
     items = latest_per_key(snapshots, [ITEM], ["snapshot_date"])
-    explained = with_attributions(items, read_ensemble(sources["model_nodes"]))
-    return per_feature(explained, MODEL_FEATURES, "base_value", "model_output AS log_odds")
+    attributions = per_feature(with_attributions(items, read_ensemble(sources["model_nodes"])), MODEL_FEATURES)
+    return attributions.selectExpr(ITEM, "feature", "shap_value", "base_value", "model_output AS log_odds")
+
+
+def _history_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = Sources(spark, data_dir)
+    groups = features.group_alike(features.all_items(sources["raw_supply_chain"]), MODEL_FEATURES)
+    return per_feature(with_attributions(groups, read_ensemble(sources["model_nodes"])), MODEL_FEATURES)
 
 
 def shap_importance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, min_ratio: float = 0.05
 ) -> DataFrame:
     """Rank the stored model's features by mean absolute attribution over the whole history, and select among them."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    items = features.all_items(sources["raw_supply_chain"])
-    explained = with_attributions(items, read_ensemble(sources["model_nodes"]))
+    warehouse = Warehouse.at(spark, warehouse_dir)
     run = ModelRegistry(warehouse).new_run("feature ranking of the stored model")
-    return publish_selection(per_feature(explained, MODEL_FEATURES), min_ratio, warehouse, run)
+    return publish_selection(_history_attributions(spark, data_dir), min_ratio, warehouse, run)
+
+
+def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of each feature push the stored model towards a late delivery, over the whole history."""
+    return effects_by_value(_history_attributions(spark, data_dir), MODEL_FEATURES)
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the stored model's loss on the history tree by tree, to see how many trees are worth keeping."""
     sources = Sources(spark, data_dir)
     return loss_by_tree(features.labelled_items(sources["raw_supply_chain"]), read_ensemble(sources["model_nodes"]))
+
+
+def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the stored model on the labelled items of each order month, to see whether it has aged."""
+    sources = Sources(spark, data_dir)
+    items = features.labelled_items(sources["raw_supply_chain"], [*MODEL_FEATURES, "order_date"])
+    month = period_start(parse_date_text("order_date"), "month").alias("month_start")
+    scored = with_score(items, read_ensemble(sources["model_nodes"]))
+    return classification_metrics(scored.select(month, "score", F.col(LABEL).alias("label")), "month_start")

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from duecourse.ml.bundle import Bundle
+from pyspark.sql import DataFrame
+
+from duecourse.ml.bundle import MANIFEST, Bundle
+from duecourse.ml.learners import LEARNERS
+from duecourse.ml.metrics import METRICS
+from duecourse.sources.tables import inline_table
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.warehouse import Warehouse
 
+# A bundle keeps its metrics on each part of the items in a file ``<part>`` plus this.
+METRICS_SUFFIX = "_metrics.json"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,11 +45,18 @@ class ModelRegistry:
         (self._runs / name / "run.json").write_json({"purpose": purpose})
         return Run(name, self._runs / name)
 
+    def versions(self) -> list[str]:
+        """All completely saved bundles, oldest first."""
+        possible = (f"{run}/{learner}" for run in self._runs.names() for learner in LEARNERS)
+        return [version for version in possible if (self._runs / version / MANIFEST).exists()]
+
     def load(self, version: str) -> Bundle:
         return Bundle.load(self._runs / version)
 
     def promote(self, version: str, reason: str) -> None:
         """Put the bundle ``version`` in service."""
+        if not (self._runs / version / MANIFEST).exists():
+            raise FileNotFoundError(f"there is no bundle {version} in {self._runs.uri}")
         number = int(max(self._promotions.names(), default="0").removesuffix(".json")) + 1
         (self._promotions / f"{number:06d}.json").write_json({"version": version, "reason": reason})
 
@@ -49,3 +64,17 @@ class ModelRegistry:
         """The version in service, if any."""
         promotions = self._promotions.names()
         return (self._promotions / promotions[-1]).read_json()["version"] if promotions else None
+
+    def history(self) -> DataFrame:
+        """A row per bundle and part of the items that it was judged on, for comparing runs."""
+        rows, in_service = [], self.promoted_version()
+        for version in self.versions():
+            folder = self._runs / version
+            parameters = (folder / MANIFEST).read_json()["parameters"]
+            described = (version, version == in_service, parameters["trees"], parameters["train_rows"])
+            records = [name for name in folder.names() if name.endswith(METRICS_SUFFIX)]
+            judged = {name.removesuffix(METRICS_SUFFIX): (folder / name).read_json() for name in records}
+            for part, metrics in (judged or {None: {}}).items():
+                rows.append((*described, part, *map(metrics.get, METRICS)))
+        columns = "version string, in_service boolean, trees int, train_rows bigint, judged_on string"
+        return inline_table(self.warehouse.spark, rows, ", ".join([columns, *(f"{name} double" for name in METRICS)]))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.numbers import logistic
-from duecourse.ml.features import ITEM, LABEL, MODEL_FEATURES, FeatureSchema
+from duecourse.ml.features import LABEL, MODEL_FEATURES, FeatureSchema, group_alike
 from duecourse.ml.trees import LEAF, Ensemble, Node
 from duecourse.operators.rows import spread
 from duecourse.sources.schemas import SchemaError, require_columns
-from duecourse.storage.warehouse import Table
 
 MAX_MODEL_NODES = 500_000
-STORED_MODEL_VERSION = "stored"
-SCORING_HOUR = 6
 
 
 def read_ensemble(model_nodes: DataFrame, features: FeatureSchema = MODEL_FEATURES) -> Ensemble:
@@ -51,23 +47,6 @@ def with_score(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     return rows.withColumn("score", logistic(log_odds(*ensemble.features)))
 
 
-def score_snapshots(open_orders: DataFrame, ensemble: Ensemble, predictions: Table, run_date: date | None) -> None:
-    """Score the open items of ``run_date``, or of all days. A scored day replaces its rows and leaves the others."""
-    require_columns(open_orders, {ITEM: "bigint", "snapshot_date": "date", **ensemble.features}, "the model")
-    if run_date is not None:
-        open_orders = open_orders.where(F.col("snapshot_date") == run_date.isoformat())
-    items = open_orders.select(ITEM, "snapshot_date", *ensemble.features).distinct()
-    scored = with_score(items, ensemble).selectExpr(
-        ITEM,
-        "snapshot_date",
-        "score",
-        f"cast(snapshot_date AS timestamp_ntz) + INTERVAL {SCORING_HOUR} HOURS AS scored_at",
-        f"'{STORED_MODEL_VERSION}' AS model_version",
-    )
-    cleared = [] if run_date is None else [run_date.isoformat()]
-    predictions.replace_partitions(scored, F.col("snapshot_date").cast("string"), cleared)
-
-
 def loss_by_tree(items: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Log loss and mean probability of labelled ``items`` when the model is cut off after each tree.
 
@@ -78,18 +57,17 @@ def loss_by_tree(items: DataFrame, ensemble: Ensemble) -> DataFrame:
         trees = np.array(ensemble.tree_numbers, np.int32)
         count, loss, probability = np.zeros(len(trees), np.int64), np.zeros(len(trees)), np.zeros(len(trees))
         for batch in batches:
-            labels, *columns = batch.columns
-            count += len(labels)
-            for place, patterns in ensemble.patterns(columns):
+            counts, labels = batch["count"].to_numpy(), batch[LABEL].to_numpy()
+            count += counts.sum()
+            for place, patterns in ensemble.patterns([batch[name] for name in ensemble.features]):
                 log_odds = ensemble.tree_outputs(patterns).cumsum(axis=1)
                 loss_if_on_time = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-                loss += (loss_if_on_time - labels[place].to_numpy()[:, None] * log_odds).sum(axis=0)
-                probability += np.exp(log_odds - loss_if_on_time).sum(axis=0)
+                loss += counts[place] @ (loss_if_on_time - labels[place, None] * log_odds)
+                probability += counts[place] @ np.exp(log_odds - loss_if_on_time)
         yield pa.record_batch({"tree_no": trees, "items": count, "loss": loss, "probability": probability})
 
     return (
-        spread(items, ITEM)
-        .select(LABEL, *ensemble.features)
+        spread(group_alike(items, [LABEL, *ensemble.features]))
         .mapInArrow(sum_losses, "tree_no int, items bigint, loss double, probability double")
         .groupBy("tree_no")
         .agg(

@@ -26,7 +26,7 @@ MAX_TABLE_BYTES = 1 << 29
 
 
 class Node(NamedTuple):
-    """Node n of a tree sends a row to 2n (left) or 2n + 1 (right). ``cover`` counts its training rows."""
+    """Node n of a tree sends a row to 2n (left) or 2n + 1 (right). ``cover`` is the weight of its training rows."""
 
     feature: str
     threshold: float

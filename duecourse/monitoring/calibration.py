@@ -74,9 +74,10 @@ def _newton_sums(points: DataFrame, trials: list[tuple]) -> list[Row]:
 def _converge(points: DataFrame, versions: dict[str, Row]) -> dict[str, _Fit]:
     fits = {name: _Fit(np.array([0.0, math.log(row.late / row.on_time)])) for name, row in versions.items()}
     for _ in range(MAX_STEPS):
-        trials = [(name, versions[name].centre, *fit.best + fit.step) for name, fit in fits.items() if not fit.converged]
-        if not trials:
+        searching = {name: fit for name, fit in fits.items() if not fit.converged}
+        if not searching:
             return fits
+        trials = [(name, versions[name].centre, *(fit.best + fit.step)) for name, fit in searching.items()]
         for sums in _newton_sums(points, trials):
             fits[sums[VERSION]].advance(sums)
     raise RuntimeError(f"calibration did not converge in {MAX_STEPS} steps")

@@ -20,7 +20,8 @@ def prioritize_orders(open_orders: DataFrame, scores: DataFrame, version: str, t
     """
     items = open_orders.where("market IS NOT NULL").select(ITEM, "snapshot_date", "market", "order_id", "sales")
     history = daily_scores(scores.where(F.col(VERSION) == version)).withColumnRenamed("score_date", "snapshot_date")
-    urgency = Window.partitionBy("snapshot_date", "market").orderBy(F.round("expected_late_sales", 6).desc(), "order_id")
+    at_stake = F.round("expected_late_sales", 6)
+    urgency = Window.partitionBy("snapshot_date", "market").orderBy(at_stake.desc(), "order_id")
     return (
         as_of(items.distinct(), history, ITEM, "snapshot_date", "score")
         .where("score IS NOT NULL")

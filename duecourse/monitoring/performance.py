@@ -48,7 +48,8 @@ def weekly_performance(scores: DataFrame, outcomes: DataFrame, check_time: datet
         scores.where(IS_VALID_SCORE)
         .where(F.col("scored_at") <= now)
         .groupBy(VERSION, ITEM)
-        .agg(F.min_by("score", "scored_at").alias("score"), period_start(F.min("scored_at"), "week").alias("week_start"))
+        .agg(F.min_by("score", "scored_at").alias("score"), F.min("scored_at").alias("scored_at"))
+        .withColumn("week_start", period_start("scored_at", "week"))
     )
     scored = first_scores.join(latest_labels(outcomes.where(F.col("reported_at") <= now)), ITEM, "left")
     sums = {
@@ -58,7 +59,12 @@ def weekly_performance(scores: DataFrame, outcomes: DataFrame, check_time: datet
         "squared_errors": "sum((score - label) * (score - label))",
         "correct": f"count_if({IS_CORRECT})",
     }
-    means = {"late_rate": "positives", "mean_score": "score_sum", "brier_score": "squared_errors", "accuracy": "correct"}
+    means = {
+        "late_rate": "positives",
+        "mean_score": "score_sum",
+        "brier_score": "squared_errors",
+        "accuracy": "correct",
+    }
     return roc_auc(scored, [VERSION, "week_start"], sums).selectExpr(
         VERSION,
         "week_start",

@@ -17,6 +17,7 @@ from duecourse.monitoring.interventions import prioritize_orders
 from duecourse.monitoring.outcomes import VERSION, judged_scores
 from duecourse.monitoring.performance import auc_from_summaries, head_to_head, summarize_scores, weekly_performance
 from duecourse.monitoring.retraining import RetrainingPolicy, retrain_if_needed
+from duecourse.plans.inputs import JobInputs
 from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Warehouse
 
@@ -100,5 +101,6 @@ def retrain_on_drift(
     policy: RetrainingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Retrain if monitoring shows drift or decay, promote the new bundle only if it is better, and report why."""
-    registry = ModelRegistry(Warehouse.at(spark, warehouse_dir))
-    return retrain_if_needed(Sources(spark, data_dir), registry, version, check_time, settings, policy).as_table(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    inputs = JobInputs(warehouse, Sources(spark, data_dir))
+    return retrain_if_needed(inputs, ModelRegistry(warehouse), version, check_time, settings, policy).as_table(spark)

@@ -90,8 +90,8 @@ def retraining_reasons(known: Tables, check_time: datetime, policy: RetrainingPo
         (drop,) = reliable.selectExpr("min_by(auc_roc, week_start) - max_by(auc_roc, week_start)").first()
         return ["auc_decay"] if drop is not None and drop > policy.max_auc_drop else []
 
-    monitors = (feature_alarms, score_alarms, decay_alarms)
-    return sorted(alarm for found in concurrently(scores.sparkSession, lambda check: check(), monitors) for alarm in found)
+    found = concurrently(scores.sparkSession, lambda monitor: monitor(), (feature_alarms, score_alarms, decay_alarms))
+    return sorted(alarm for alarms in found for alarm in alarms)
 
 
 def _recent_items(known: Tables) -> DataFrame:
@@ -103,7 +103,13 @@ def _recent_items(known: Tables) -> DataFrame:
 
 
 def _bundle_scores(bundle: Bundle, items: DataFrame) -> DataFrame:
-    return bundle.score(items).select(F.lit(bundle.version).alias(VERSION), ITEM, F.col("late_probability").alias("score"))
+    return bundle.score(items).selectExpr(ITEM, "late_probability AS score").withColumn(VERSION, F.lit(bundle.version))
+
+
+def _training_items(raw_orders: DataFrame, recent: DataFrame) -> DataFrame:
+    """The history and the older recent items. An item that is in both counts as recent, so none leaks into training."""
+    history = labelled_items(raw_orders).join(recent.select(ITEM), ITEM, "left_anti")
+    return history.unionByName(recent.where("split = 'train'").select(history.columns))
 
 
 def retrain_if_needed(
@@ -130,8 +136,7 @@ def retrain_if_needed(
     validation = recent.where("split = 'validation'")
     if (available := validation.count()) < policy.min_labelled_items:
         return Decision(reasons, incumbent, validation_items=available)
-    history = labelled_items(known["raw_supply_chain"]).join(recent.select(ITEM), ITEM, "left_anti")
-    train = materialize(history.unionByName(recent.where("split = 'train'").select(history.columns)), "labelled-items")
+    train = _training_items(known["raw_supply_chain"], recent)
     (challenger,) = fit_bundles(train, MODEL_FEATURES, [BOOSTED], settings, registry.new_run(f"retraining: {reasons}"))
 
     if promoted_version:

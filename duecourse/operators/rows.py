@@ -20,11 +20,11 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before work that is costly per row, where partitions sized by bytes would be too few."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, id_column)
+    return rows.repartition(tasks)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:

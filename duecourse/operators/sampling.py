@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecourse.storage.scratch import materialize
+
 BITS_PER_PASS = 16
 
 
@@ -26,9 +28,21 @@ def _per_stratum(stratum: str, values: dict[Any, int]) -> Column:
 
 
 def sample_exactly(rows: DataFrame, id_column: str, size: int, seed: int) -> DataFrame:
-    """``min(size, all)`` rows, uniformly and without replacement. Each task hands on only its lowest lots."""
+    """``min(size, all)`` distinct rows, uniformly and without replacement. Rows that share an id must be copies.
+
+    The sample is the rows with the lowest lots. A cut-off that about twice as many pass is applied in the scan, so
+    what gets shuffled and sorted depends on ``size`` alone. Should too few pass, the cut-off is raised.
+    """
     # Hashed twice, so that a sample is independent of a split made with the same seed.
-    return rows.orderBy(F.xxhash64(_lot(id_column, seed)), id_column).limit(size)
+    lot = F.xxhash64(_lot(id_column, seed))
+    (population,) = rows.agg(F.approx_count_distinct(id_column)).first()
+    share = (2 * size + 1) / max(population, 1)
+    while share < 1:
+        shortlist = materialize(rows.where(lot / 2.0**64 + 0.5 <= share).distinct(), "shortlist")
+        if shortlist.count() >= size:
+            return shortlist.orderBy(lot).limit(size)
+        share *= 4
+    return rows.distinct().orderBy(lot).limit(size)
 
 
 def stratified_draw(rows: DataFrame, id_column: str, stratum: str, share: Fraction, seed: int) -> Column:
