@@ -143,6 +143,12 @@ def visits_by_time_of_day(traffic: DataFrame) -> DataFrame:
     return quarters.withColumn("visit_share_pct", _share_of_panel("total_visits"))
 
 
+def most_viewed_products(traffic: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``top`` products by page views, ties going to the first name."""
+    products = _totals_by(traffic, "product_name", "total_visits")
+    return products.orderBy(F.desc("total_visits"), "product_name").limit(top)
+
+
 def top_products_traffic(traffic: DataFrame, visits: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     """The most viewed products, with their visitors."""
     products = _visitors_by(traffic, visits, "product_name")

@@ -1,10 +1,13 @@
 """Entry points that compute dashboard data from the raw tables in ``data_dir``.
 
-A single panel is one lazy plan through its report, so Spark computes only the measures and cells that it shows.
+A single panel is one lazy plan over the raw rows, so Spark computes only the measures and cells that it shows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,11 @@ from duecourse.dashboard import panels
 from duecourse.dashboard.extract import chart_points, publish_panels
 from duecourse.dashboard.facets import EVERYTHING, FACET_COLUMNS, Facets, facet_choices
 from duecourse.dashboard.rollups import delivery_by_place, views_beside_sales
-from duecourse.dashboard.sketches import estimate_all_grains, sketch_cells
+from duecourse.dashboard.sketches import estimate_all_grains, store_sketches
+from duecourse.dashboard.slices import order_slices, visitor_slices
 from duecourse.functions.labels import time_of_day
 from duecourse.models.catalog import REPORTS, DerivedModels
-from duecourse.models.reports import DELIVERY_OVERVIEW
-from duecourse.session import concurrently
+from duecourse.models.reports import DELIVERY_CELL, DELIVERY_OVERVIEW, PAYMENT_CELL
 from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Warehouse
 
@@ -32,23 +35,25 @@ def _narrowed(model: str, spark: SparkSession, data_dir: str, facets: Facets) ->
     return facets.narrow(DerivedModels.of(spark, data_dir)[model])
 
 
+def _slices(cell: Sequence[str], spark: SparkSession, data_dir: str, facets: Facets) -> DataFrame:
+    return order_slices(_narrowed("fct_orders", spark, data_dir, facets), cell)
+
+
 def dashboard_extract(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, facets: Facets = EVERYTHING
 ) -> DataFrame:
     """Publish the four reports, write a table for every panel from them, and return all chart points."""
     warehouse, derived = Warehouse.at(spark, warehouse_dir), DerivedModels.of(spark, data_dir)
     models = {name: derived[name] for name in ("fct_orders", "stg_web_traffic")}
-    models.update(
-        concurrently(spark, lambda report: (report.name, warehouse.publish(report.name, report.over(models))), REPORTS)
-    )
-    return chart_points(publish_panels(models, facets, warehouse))
+    reports = warehouse.publish_all({report.name: partial(report.over, models) for report in REPORTS})
+    return chart_points(publish_panels(models | reports, facets, warehouse))
 
 
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, late rate, revenue and web visits."""
     models = DerivedModels.of(spark, data_dir)
     traffic = models["raw_web_traffic"].selectExpr("count(*) AS total_visits")
-    return panels.headline_figures(models["rpt_delivery_kpis"], models["fct_orders"], traffic)
+    return panels.headline_figures(order_slices(models["fct_orders"], DELIVERY_CELL), models["fct_orders"], traffic)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,22 +68,22 @@ def facet_filter(spark: SparkSession, data_dir: str, facets: Facets = OUTDOOR_EX
 
 def late_by_market(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """The late-delivery rate of each market."""
-    return panels.late_by_market(_narrowed("rpt_delivery_kpis", spark, data_dir, facets))
+    return panels.late_by_market(_slices(DELIVERY_CELL, spark, data_dir, facets))
 
 
 def volume_by_mode(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Order volume, its share and the late rate of each shipping mode."""
-    return panels.volume_by_mode(_narrowed("rpt_delivery_kpis", spark, data_dir, facets))
+    return panels.volume_by_mode(_slices(DELIVERY_CELL, spark, data_dir, facets))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Late rate and sales month by month."""
-    return panels.monthly_trend(_narrowed("rpt_delivery_kpis", spark, data_dir, facets))
+    return panels.monthly_trend(_slices(DELIVERY_CELL, spark, data_dir, facets))
 
 
 def top_risky_regions(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """The 15 regions with the highest late rate, with their benefit."""
-    return panels.top_risky_regions(_narrowed("rpt_delivery_kpis", spark, data_dir, facets))
+    return panels.top_risky_regions(_slices(DELIVERY_CELL, spark, data_dir, facets))
 
 
 def sales_profit_by_market(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
@@ -91,7 +96,7 @@ def sales_profit_by_market(spark: SparkSession, data_dir: str, facets: Facets =
 
 def sales_by_department(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Departments ranked by sales, with their order volume."""
-    return panels.sales_by_department(_narrowed("rpt_revenue_analysis", spark, data_dir, facets))
+    return panels.sales_by_department(_slices(PAYMENT_CELL, spark, data_dir, facets))
 
 
 def discount_impact(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
@@ -102,28 +107,28 @@ def discount_impact(spark: SparkSession, data_dir: str, facets: Facets = EVERYTH
 
 def payment_performance(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Sales, orders and profit of each payment type."""
-    return panels.payment_performance(_narrowed("rpt_revenue_analysis", spark, data_dir, facets))
+    return panels.payment_performance(_slices(PAYMENT_CELL, spark, data_dir, facets))
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """The late rate as a grid of shipping modes by markets."""
-    return panels.risk_heatmap(_narrowed("rpt_risk_prediction", spark, data_dir, facets))
+    return panels.risk_heatmap(_slices(PAYMENT_CELL, spark, data_dir, facets))
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Late rate and benefit at risk of each customer segment."""
-    return panels.risk_by_segment(_narrowed("rpt_risk_prediction", spark, data_dir, facets))
+    return panels.risk_by_segment(_slices(PAYMENT_CELL, spark, data_dir, facets))
 
 
 def benefit_at_risk_by_department(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
     """Departments ranked by the benefit tied up in late deliveries."""
-    return panels.benefit_at_risk_by_department(_narrowed("rpt_risk_prediction", spark, data_dir, facets))
+    return panels.benefit_at_risk_by_department(_slices(PAYMENT_CELL, spark, data_dir, facets))
 
 
 def visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web visits and visitors by hour of the day."""
-    models = DerivedModels.of(spark, data_dir)
-    return panels.visits_by_hour(models["rpt_web_traffic"], models["stg_web_traffic"])
+    visits = DerivedModels.of(spark, data_dir)["stg_web_traffic"]
+    return panels.visits_by_hour(visitor_slices(visits), visits)
 
 
 def visits_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +138,11 @@ def visits_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most viewed products, with their visitors."""
-    models = DerivedModels.of(spark, data_dir)
-    return panels.top_products_traffic(models["rpt_web_traffic"], models["stg_web_traffic"])
+    """The 20 most viewed products, with their visitors. A plain count finds them, so only their views are shuffled."""
+    visits = DerivedModels.of(spark, data_dir)["stg_web_traffic"]
+    leaders = panels.most_viewed_products(visits.withColumn("total_visits", F.lit(1)))
+    visits = visits.join(F.broadcast(leaders), "product_name", "left_semi")
+    return panels.top_products_traffic(visitor_slices(visits), visits)
 
 
 def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +159,8 @@ def product_traffic_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_visitors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a visitor sketch per month and department, and estimate distinct visitors at every grain from them."""
     keys = ("visit_month", "department_name")
-    cells = sketch_cells(DerivedModels.of(spark, data_dir)["stg_web_traffic"], keys, "ip_address")
-    stored = Warehouse.at(spark, warehouse_dir).publish("visitor_sketches", cells)
+    visits = DerivedModels.of(spark, data_dir)["stg_web_traffic"]
+    stored = store_sketches(visits, keys, "ip_address", Warehouse.at(spark, warehouse_dir).table("visitor_sketches"))
     return estimate_all_grains(stored, keys).selectExpr(
         "array('month_department', 'month', 'department', 'all')[grouping_id] AS grain",
         *keys,
@@ -164,8 +171,9 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def approx_order_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store an order sketch per market, mode and department, and estimate distinct orders for any mix of them."""
-    cells = sketch_cells(_narrowed("raw_supply_chain", spark, data_dir, EVERYTHING), FACET_COLUMNS, "order_id")
-    stored = Warehouse.at(spark, warehouse_dir).publish("order_sketches", cells)
+    items = _narrowed("raw_supply_chain", spark, data_dir, EVERYTHING)
+    table = Warehouse.at(spark, warehouse_dir).table("order_sketches")
+    stored = store_sketches(items, FACET_COLUMNS, "order_id", table)
     return estimate_all_grains(stored, FACET_COLUMNS).selectExpr(
         *FACET_COLUMNS, "row_count AS total_order_items", "estimate AS approx_orders"
     )

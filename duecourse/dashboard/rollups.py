@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.dates import parse_date_text, period_start
 from duecourse.functions.numbers import percent
+from duecourse.storage.scratch import materialize
 
 PLACE = ("market", "order_region", "order_country")
 
@@ -84,6 +85,7 @@ def views_beside_sales(raw_orders: DataFrame, raw_visits: DataFrame) -> DataFram
         "count_if(late_delivery_risk = 1) AS late_items",
         "sum(sales) AS total_sales",
     )
+    views = materialize(views, "product-views")
     logged_months = views.selectExpr("month_start AS logged_month").distinct()
     return (
         views.join(sales, ["product_key", "month_start"], "full")

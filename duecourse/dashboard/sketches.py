@@ -7,16 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.session import session_defaults
+from duecourse.storage.warehouse import Table
+
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# By default a task that meets more than 128 cells sorts all its remaining rows. This many sketches take 64 MB.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
-def sketch_cells(rows: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
-    """Per combination of ``keys``: the exact ``row_count`` and a ``sketch`` of the non-null ``counted`` values."""
+def store_sketches(rows: DataFrame, keys: Sequence[str], counted: str, table: Table) -> DataFrame:
+    """Store and return, per cell of ``keys``, the ``row_count`` and a ``sketch`` of the non-null ``counted`` values."""
     hashed = F.when(F.col(counted).isNotNull(), F.xxhash64(counted))
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
+    with session_defaults(rows.sparkSession, SKETCH_SETTINGS):
+        table.replace(rows.groupBy(*keys).agg(F.count("*").alias("row_count"), sketch.alias("sketch")))
+    return table.read()
 
 
 def estimate_all_grains(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,10 @@ from duecourse.models.measures import measure, measures
 
 PERIOD = ("order_month", "order_year")
 BUSINESS_LINE = ("market", "order_region", "customer_segment", "department_name")
-DELIVERY_CELL = (*PERIOD, "shipping_mode", *BUSINESS_LINE)
+
+# What identifies a cell of the delivery report, of the revenue and risk reports, and of the traffic report.
+DELIVERY_CELL = ("order_month", "shipping_mode", *BUSINESS_LINE)
+PAYMENT_CELL = (*DELIVERY_CELL, "payment_type")
 TRAFFIC_CELL = ("visit_month", "visit_hour", "department_name", "category_name", "product_name")
 
 VOLUME = ("total_orders", "total_order_items")
@@ -21,12 +24,12 @@ FLAGGED_LATE = ("total_late", "total_not_late", "late_delivery_rate_pct")
 PUNCTUALITY = ("count_late", "count_on_time", "count_early")
 
 # The delivery report in short: its key and its four main figures.
-DELIVERY_OVERVIEW = ("order_month", "shipping_mode", *BUSINESS_LINE, *VOLUME, "total_late", "total_sales")
+DELIVERY_OVERVIEW = (*DELIVERY_CELL, *VOLUME, "total_late", "total_sales")
 
 
 def delivery_report(fact: DataFrame) -> DataFrame:
     """Delivery performance by month, shipping mode, market, region, segment and department."""
-    return fact.groupBy(*DELIVERY_CELL).agg(
+    return fact.groupBy(*PERIOD, "shipping_mode", *BUSINESS_LINE).agg(
         *measures(*VOLUME, *FLAGGED_LATE),
         measure("avg_actual_days", alias="avg_actual_shipping_days"),
         measure("avg_scheduled_days", alias="avg_scheduled_shipping_days"),
@@ -46,7 +49,7 @@ def revenue_report(fact: DataFrame) -> DataFrame:
 
 def risk_report(fact: DataFrame) -> DataFrame:
     """Past late-delivery risk and the benefit tied up in it, by the delivery report's keys and payment type."""
-    return fact.groupBy(*DELIVERY_CELL, "payment_type").agg(
+    return fact.groupBy(*PERIOD, "shipping_mode", *BUSINESS_LINE, "payment_type").agg(
         *measures(*VOLUME, *FLAGGED_LATE, "avg_actual_days", "avg_scheduled_days", "avg_days_late", *PUNCTUALITY),
         *measures("benefit_at_risk", "avg_discount_rate", "avg_profit_ratio"),
     )
