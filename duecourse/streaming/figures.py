@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duecourse.functions.dates import parse_date_text
 from duecourse.functions.numbers import percent
 from duecourse.functions.partitions import month_partition
-from duecourse.models.staging import stage_orders, stage_visits
 from duecourse.storage.warehouse import Table
 from duecourse.streaming.deduplication import first_arrivals
 from duecourse.streaming.sinks import start_upserts
 
+# The raw columns that each job reads.
+HOURLY_VISIT_INPUTS = ("date_timestamp", "department", "ip_address")
+DAILY_DELIVERY_INPUTS = ("order_item_id", "order_date", "shipping_mode", "market", "late_delivery_risk", "sales")
+
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
@@ -26,9 +30,9 @@ def start_hourly_visits(raw_visits: DataFrame, table: Table) -> StreamingQuery:
     keys = ("window_start", "department_name")
     hour_start = "cast(date(visit_timestamp) AS timestamp_ntz) + make_dt_interval(0, hour(visit_timestamp))"
     views = (
-        stage_visits(raw_visits)
+        raw_visits.withColumn("visit_timestamp", parse_date_text("date_timestamp"))
         .where("visit_timestamp IS NOT NULL")
-        .selectExpr(f"{hour_start} AS window_start", "department_name", "ip_address")
+        .selectExpr(f"{hour_start} AS window_start", "department AS department_name", "ip_address")
     )
     new_visitors = first_arrivals(views.where("ip_address IS NOT NULL"))
     increments = views.selectExpr(*keys, "1L AS total_visits", "0L AS unique_visitors").unionByName(
@@ -45,9 +49,8 @@ def start_daily_delivery(raw_orders: DataFrame, table: Table) -> StreamingQuery:
     """Keep items, late items and sales per day, shipping mode and market in ``table``; resent items count once."""
     keys = ("order_day", "shipping_mode", "market")
     items = (
-        stage_orders(raw_orders)
-        .where("order_date IS NOT NULL")
-        .withColumn("order_day", F.to_date("order_date"))
+        raw_orders.withColumn("order_day", F.to_date(parse_date_text("order_date")))
+        .where("order_day IS NOT NULL")
         .selectExpr("order_item_id", *keys, "late_delivery_risk <=> 1 AS is_late", "coalesce(sales, 0) AS sales")
     )
     increments = first_arrivals(items).selectExpr(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from duecourse.session import concurrently
-from duecourse.sources.schemas import SOURCE_SCHEMAS
-from duecourse.sources.tables import Sources
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.scratch import temporary_folder
 
@@ -18,34 +17,37 @@ MAX_BYTES_PER_BATCH = 64 << 30
 REPLAY_DELIVERIES = 3
 
 
-def read_inbox(inbox: SharedPath, source: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The rows delivered to ``inbox`` as a stream with the declared schema of the table ``source``."""
+def read_inbox(inbox: SharedPath, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """The rows delivered to ``inbox`` as a stream with a declared schema."""
+    inbox.create_folder()
     return (
-        inbox.spark.readStream.schema(SOURCE_SCHEMAS[source])
+        inbox.spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
         .parquet(inbox.uri)
     )
 
 
-def replay(
-    sources: Sources, tables: Sequence[str], start: Callable[..., StreamingQuery], deliveries: int = REPLAY_DELIVERIES
-) -> None:
-    """Feed whole stored tables through the streaming job that ``start`` begins on one stream per table.
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
+    """Feed all rows of stored tables through the streaming job that ``start`` begins on one stream per table.
 
     Rows are dealt into deliveries at random, so they arrive out of order. The job takes in one delivery, stops,
     and resumes from its checkpoint for the next, as it does under a schedule.
     """
-    with temporary_folder(sources.spark, "replay") as folder:
+    spark = tables[0].sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        named = {f"table-{number}": rows for number, rows in enumerate(tables)}
 
         def prepare(name: str) -> DataFrame:
-            dealt = sources[name].withColumn("delivery", F.floor(F.rand(0) * deliveries))
+            dealt = named[name].withColumn("delivery", F.floor(F.rand(0) * deliveries))
             dealt.write.partitionBy("delivery").parquet((folder / "waiting" / name).uri)
-            (folder / name).create_folder()
-            return read_inbox(folder / name, name)
+            if not (folder / "waiting" / name).names():
+                # Without any file there would be no batch, and so no table.
+                named[name].write.parquet((folder / name).uri)
+            return read_inbox(folder / name, named[name].schema)
 
-        streams = concurrently(sources.spark, prepare, tables)
+        streams = concurrently(spark, prepare, named)
         for number in range(deliveries):
-            for name in tables:
+            for name in named:
                 if (delivery := folder / "waiting" / name / f"delivery={number}").exists():
                     delivery.move_to(folder / name / f"delivery-{number}")
             start(*streams).awaitTermination()

@@ -32,7 +32,8 @@ def start_order_ingest(records: DataFrame, items: Table, broken: Table) -> Strea
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch, ORDERS).persist()
         try:
-            sound = parsed.where("fault IS NULL AND order_item_id IS NOT NULL").withColumn("first_folder", F.col("folder"))
+            sound = parsed.where("fault IS NULL AND order_item_id IS NOT NULL")
+            sound = sound.withColumn("first_folder", F.col("folder"))
             upsert(items, sound, batch_id, _newest_versions, id_partition("order_item_id"))
             faults = parsed.where("fault IS NOT NULL").select(*RECORD_KEY, "fault")
             upsert(broken, faults, batch_id, lambda rows: rows.distinct(), F.col("folder"))

@@ -5,12 +5,14 @@ Each replay starts from nothing, in a new scratch warehouse. To follow live inbo
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.ml.scoring import read_ensemble
 from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Warehouse
-from duecourse.streaming.figures import start_daily_delivery, start_hourly_visits
+from duecourse.streaming import figures
 from duecourse.streaming.inbox import replay
 from duecourse.streaming.ingest import start_order_ingest
 from duecourse.streaming.risk import start_item_risk, start_score_matching
@@ -20,7 +22,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest dated order drops as they arrive, and upsert each item's newest version into one table."""
     warehouse = Warehouse.at(spark, None)
     items, broken = warehouse.table("live_order_items"), warehouse.table("live_order_items_broken")
-    replay(Sources(spark, data_dir), ["order_csv_records"], lambda records: start_order_ingest(records, items, broken))
+    replay(partial(start_order_ingest, items=items, broken=broken), Sources(spark, data_dir)["order_csv_records"])
     details = ("order_status", "delivery_status", "late_delivery_risk", "order_city", "sales")
     return items.read().select("order_item_id", "folder", "first_folder", *details)
 
@@ -28,14 +30,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly visits and distinct visitors per department current as page views arrive."""
     table = Warehouse.at(spark, None).table("hourly_visits")
-    replay(Sources(spark, data_dir), ["raw_web_traffic"], lambda visits: start_hourly_visits(visits, table))
+    visits = Sources(spark, data_dir)["raw_web_traffic"].select(*figures.HOURLY_VISIT_INPUTS)
+    replay(partial(figures.start_hourly_visits, table=table), visits)
     return table.read()
 
 
 def stream_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily delivery figures per shipping mode and market current, counting resent items once."""
     table = Warehouse.at(spark, None).table("daily_delivery")
-    replay(Sources(spark, data_dir), ["raw_supply_chain"], lambda orders: start_daily_delivery(orders, table))
+    orders = Sources(spark, data_dir)["raw_supply_chain"].select(*figures.DAILY_DELIVERY_INPUTS)
+    replay(partial(figures.start_daily_delivery, table=table), orders)
     return table.read()
 
 
@@ -43,16 +47,12 @@ def stream_open_order_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open items with the stored model as they arrive, and keep each one's current and peak risk."""
     sources, table = Sources(spark, data_dir), Warehouse.at(spark, None).table("item_risk")
     ensemble = read_ensemble(sources["model_nodes"])
-    replay(sources, ["open_orders"], lambda open_orders: start_item_risk(open_orders, ensemble, table))
+    replay(partial(start_item_risk, ensemble=ensemble, table=table), sources["open_orders"])
     return table.read()
 
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of scores with a stream of delivery reports, to judge predictions as their labels come in."""
-    table = Warehouse.at(spark, None).table("judged_scores")
-    replay(
-        Sources(spark, data_dir),
-        ["risk_scores", "delivery_outcomes"],
-        lambda scores, outcomes: start_score_matching(scores, outcomes, table),
-    )
+    sources, table = Sources(spark, data_dir), Warehouse.at(spark, None).table("judged_scores")
+    replay(partial(start_score_matching, table=table), sources["risk_scores"], sources["delivery_outcomes"])
     return table.read()

@@ -25,7 +25,11 @@ def start_item_risk(open_orders: DataFrame, ensemble: Ensemble, table: Table) ->
     Minima and maxima ignore repeats and order, so the table itself is all the state there is.
     """
     sightings = with_score(open_orders, ensemble).selectExpr(
-        ITEM, "snapshot_date AS first_seen", "snapshot_date AS last_seen", "score AS current_score", "score AS peak_score"
+        ITEM,
+        "snapshot_date AS first_seen",
+        "snapshot_date AS last_seen",
+        "score AS current_score",
+        "score AS peak_score",
     )
 
     def per_item(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duecourse.session import session_defaults
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.warehouse import Table
 
@@ -28,16 +29,8 @@ def start_stream(writer: DataStreamWriter, location: SharedPath) -> StreamingQue
     The checkpoint lies in the output's ``location``, so the two cannot get out of step. A stream copies the
     session's settings as it starts; those for state apply just for that moment, where the session has none.
     """
-    conf = location.spark.conf
-    with _starting:
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, STATE_SETTINGS[name])
-            return writer.trigger(availableNow=True).start(checkpointLocation=(location / "checkpoint").uri)
-        finally:
-            for name in unset:
-                conf.unset(name)
+    with _starting, session_defaults(location.spark, STATE_SETTINGS):
+        return writer.trigger(availableNow=True).start(checkpointLocation=(location / "checkpoint").uri)
 
 
 def upsert(
