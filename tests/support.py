@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -50,6 +51,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def duck_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def for_each_query(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once per ``query`` with its ``statement``."""
+    return pytest.mark.parametrize(
+        ("query", "statement"), list(statements.items()), ids=[query.__name__ for query in statements]
+    )
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 5) for value in row if isinstance(value, float)]
