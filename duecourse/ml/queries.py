@@ -80,8 +80,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split labelled items 60/20/20 by time into train, validation and test, keeping orders whole."""
-    rows = _history(spark, data_dir).where(features.IS_LABELLED)
-    return split_by_time(rows).select(ITEM, "order_id", "order_time", "split").distinct()
+    items = features.labelled_items(_history(spark, data_dir), ["order_id", "order_date"])
+    return split_by_time(items).select(ITEM, "order_id", "order_time", "split")
 
 
 def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = workflows.EXPLANATION_SAMPLE_SIZE) -> DataFrame:

@@ -5,13 +5,15 @@ Distinct counts are exact within a cell and do not add up across cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.functions.dates import period_start
 from duecourse.functions.labels import time_of_day
 from duecourse.models.measures import measure, measures
 
-PERIOD = ("order_month", "order_year")
 BUSINESS_LINE = ("market", "order_region", "customer_segment", "department_name")
 
 # What identifies a cell of the delivery report, of the revenue and risk reports, and of the traffic report.
@@ -27,32 +29,42 @@ PUNCTUALITY = ("count_late", "count_on_time", "count_early")
 DELIVERY_OVERVIEW = (*DELIVERY_CELL, *VOLUME, "total_late", "total_sales")
 
 
+def _monthly_report(fact: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Grouping in one fixed order lets a query on several reports with the same cells share their shuffle."""
+    cells = fact.groupBy("order_month", *sorted(keys)).agg(*aggregates)
+    year = period_start("order_month", "year").cast("timestamp_ntz")
+    return cells.select("order_month", year.alias("order_year"), *keys, *cells.columns[-len(aggregates) :])
+
+
 def delivery_report(fact: DataFrame) -> DataFrame:
     """Delivery performance by month, shipping mode, market, region, segment and department."""
-    return fact.groupBy(*PERIOD, "shipping_mode", *BUSINESS_LINE).agg(
+    aggregates = [
         *measures(*VOLUME, *FLAGGED_LATE),
         measure("avg_actual_days", alias="avg_actual_shipping_days"),
         measure("avg_scheduled_days", alias="avg_scheduled_shipping_days"),
         *measures("avg_days_late", "total_sales", "total_benefit", "avg_profit_ratio", *PUNCTUALITY),
-    )
+    ]
+    return _monthly_report(fact, ["shipping_mode", *BUSINESS_LINE], aggregates)
 
 
 def revenue_report(fact: DataFrame) -> DataFrame:
     """Revenue, profit, discounts and sales at risk, by the delivery report's keys and payment type."""
-    return fact.groupBy(*PERIOD, *BUSINESS_LINE, "shipping_mode", "payment_type").agg(
+    aggregates = [
         *measures(*VOLUME, "total_sales", "avg_sales_per_item", "total_order_value"),
         *measures("total_benefit", "total_profit", "avg_profit_ratio", "total_discount_given", "avg_discount_rate"),
         *measures("total_loss_orders", "total_profit_orders", "total_units_sold", "avg_units_per_order"),
         *measures("sales_at_risk", "sales_on_time"),
-    )
+    ]
+    return _monthly_report(fact, [*BUSINESS_LINE, "shipping_mode", "payment_type"], aggregates)
 
 
 def risk_report(fact: DataFrame) -> DataFrame:
     """Past late-delivery risk and the benefit tied up in it, by the delivery report's keys and payment type."""
-    return fact.groupBy(*PERIOD, "shipping_mode", *BUSINESS_LINE, "payment_type").agg(
+    aggregates = [
         *measures(*VOLUME, *FLAGGED_LATE, "avg_actual_days", "avg_scheduled_days", "avg_days_late", *PUNCTUALITY),
         *measures("benefit_at_risk", "avg_discount_rate", "avg_profit_ratio"),
-    )
+    ]
+    return _monthly_report(fact, ["shipping_mode", *BUSINESS_LINE, "payment_type"], aggregates)
 
 
 def traffic_report(visits: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.functions.partitions import month_partition
 from duecourse.models.catalog import DerivedModels, PublishedModels
-from duecourse.models.reports import DELIVERY_OVERVIEW, PERIOD
+from duecourse.models.reports import DELIVERY_OVERVIEW
 from duecourse.plans.build import SKIPPED, build_unchecked, describe_models
 from duecourse.plans.incremental import ITEM, REPORT_INPUTS, merge_snapshot, snapshot_items, update_delivery_report
 from duecourse.plans.load import load_drop, load_feed
@@ -163,7 +163,7 @@ def report_incremental_refresh(
 
     def fact_of(day: date) -> DataFrame:
         fact = DerivedModels({ORDERS.table: _order_drop(spark, data_dir, day)})["fct_orders"]
-        return materialize(fact.select(*PERIOD, "days_late", *REPORT_INPUTS), "report-inputs")
+        return materialize(fact.select("order_month", "days_late", *REPORT_INPUTS), "report-inputs")
 
     table = Warehouse.at(spark, warehouse_dir).table("rpt_delivery_kpis")
     old, new = concurrently(spark, fact_of, (previous_date, run_date))

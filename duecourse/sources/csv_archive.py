@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecourse.sources.feeds import ENCODING, Feed, apply_types, header_columns, split_fields, unquoted
+from duecourse.sources.csv_files import Layout, group_by_columns
+from duecourse.sources.feeds import ENCODING, Feed, apply_types, header_columns, split_fields
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.scratch import materialize
 
 RECORD_KEY = ("folder", "file_name", "line_no")
 
+# Restored files are cut so that every core gets a part, within these bounds: about 1 to 100 MB of order records.
+MIN_RECORDS_PER_PART = 2_000
+MAX_RECORDS_PER_PART = 200_000
+
 
 def record_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """The record key, ``ragged``, and in ``values`` the text of the feed's columns in their declared order.
+    """The record key, ``ragged``, the record's ``fields``, and the ``places`` of the feed's columns among them.
 
     Each distinct header is interpreted once and joined back, so the plan is the same for any number of layouts.
+    A column that the header lacks has place -1.
     """
-    declared = F.expr(f"array{tuple(feed.schema.names)}")
+    declared = F.lit(feed.schema.names)
     layouts = (
         records.select("header_line")
         .distinct()
@@ -31,19 +39,14 @@ def record_fields(records: DataFrame, feed: Feed) -> DataFrame:
     return (
         records.join(materialize(layouts, "csv-layouts"), "header_line")
         .withColumn("fields", split_fields(F.decode("record_bytes", ENCODING)))
-        .selectExpr(
-            *RECORD_KEY,
-            "size(fields) != width AS ragged",
-            f"transform(transform(places, place -> get(fields, place)), text -> {unquoted('text')}) AS values",
-        )
+        .selectExpr(*RECORD_KEY, "size(fields) != width AS ragged", "fields", "places")
     )
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The record key, the feed's typed columns and ``fault``, which is null for sound records."""
-    fields = record_fields(records, feed).selectExpr(
-        *RECORD_KEY, "ragged", *(f"values[{place}] AS {name}" for place, name in enumerate(feed.schema.names))
-    )
+    texts = (f"get(fields, places[{number}]) AS {name}" for number, name in enumerate(feed.schema.names))
+    fields = record_fields(records, feed).selectExpr(*RECORD_KEY, "ragged", *texts)
     # Filters stop at a generator. Pushed further down, one on `fault` would split the record again for each column.
     return apply_types(fields, feed).selectExpr("inline_outer(array(struct(*)))")
 
@@ -59,21 +62,34 @@ def broken_records(records: DataFrame, feed: Feed) -> DataFrame:
     return broken.select(F.lit(feed.name).alias("feed"), *RECORD_KEY, "fault")
 
 
-def restore_files(records: DataFrame, target: SharedPath, records_per_part: int) -> None:
-    """Write the archived records of one drop folder to ``target`` as Latin-1 CSV files.
-
-    A file is cut into parts of bounded size, so that neither writing nor reading puts it through a single task.
-    """
-    in_part = Window.partitionBy("file", "first_line").orderBy("line_no")
-    header = F.concat(F.encode("header_line", ENCODING), F.lit(b"\n"))
+def _write_parts(records: DataFrame, header_lines: list[str], records_per_part: int, target: SharedPath) -> None:
+    """Write ``layout=<n>/file=<name>/first_line=<n>/``. Only a header's number goes through the shuffle."""
+    headers, part = F.lit(header_lines), ("layout", "file", "first_line")
+    header = F.concat(F.encode(F.element_at(headers, F.col("layout")), ENCODING), F.lit(b"\n"))
     # CSV readers skip an empty line. Two quotes say the same, a single empty field, and stay a record.
     record = F.when(F.length("record_bytes") == 0, F.lit(b'""')).otherwise(F.col("record_bytes"))
-    line = F.when(F.row_number().over(in_part) == 1, F.concat(header, record)).otherwise(record)
+    is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
     (
-        records.selectExpr("*", "file_name AS file", f"line_no - pmod(line_no - 1, {records_per_part}) AS first_line")
-        .withColumn("line", line.cast("string"))
-        .sortWithinPartitions("file", "first_line", "line_no")
-        .select("file", "first_line", "line")
-        .write.partitionBy("file", "first_line")
+        records.withColumn("layout", F.array_position(headers, F.col("header_line")).cast("int"))
+        .selectExpr("*", "file_name AS file", f"line_no - pmod(line_no - 1, {records_per_part}) AS first_line")
+        .withColumn("line", F.when(is_first, F.concat(header, record)).otherwise(record).cast("string"))
+        .sortWithinPartitions(*part, "line_no")
+        .select(*part, "line")
+        .write.partitionBy(*part)
         .text(target.uri)
     )
+
+
+def restore_files(records: DataFrame, feed: Feed, target: SharedPath) -> list[Layout]:
+    """Write the archived records of one drop folder to ``target`` as Latin-1 CSV files.
+
+    A file is cut into parts of bounded size, so that neither writing nor reading puts it through a single task.
+    """
+    counts = records.groupBy("header_line").agg(F.count("*").alias("records"))
+    headers = counts.withColumn("names", header_columns(F.col("header_line"), feed)).collect()
+    if not headers:
+        return []
+    per_core = math.ceil(sum(row.records for row in headers) / records.sparkSession.sparkContext.defaultParallelism)
+    records_per_part = min(max(per_core, MIN_RECORDS_PER_PART), MAX_RECORDS_PER_PART)
+    _write_parts(records, [row.header_line for row in headers], records_per_part, target)
+    return group_by_columns(((target / f"layout={n}").uri, row.names) for n, row in enumerate(headers, start=1))

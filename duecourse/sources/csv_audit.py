@@ -63,9 +63,10 @@ def infer_types(records: DataFrame, feed: Feed) -> DataFrame:
         ELSE 'text' END"""
     return (
         record_fields(records, feed)
-        .selectExpr("folder", "ragged", "posexplode_outer(values) AS (place, text)")
-        .selectExpr("folder", "place", f"{kind} AS kind")
-        .groupBy("folder", "place")
+        .selectExpr("*", "posexplode_outer(places) AS (number, place)")
+        .selectExpr("folder", "number", "ragged", "get(fields, place) AS text")
+        .selectExpr("folder", "number", f"{kind} AS kind")
+        .groupBy("folder", "number")
         .agg(
             F.expr("count_if(kind != 'missing') AS value_count"),
             F.expr("count_if(kind = 'missing') AS missing_count"),
@@ -77,7 +78,7 @@ def infer_types(records: DataFrame, feed: Feed) -> DataFrame:
         .selectExpr(
             f"'{feed.name}' AS feed",
             "folder",
-            f"array{tuple(feed.schema.names)}[place] AS column_name",
+            f"array{tuple(feed.schema.names)}[number] AS column_name",
             "value_count",
             "missing_count",
             "inferred_type",

@@ -8,6 +8,7 @@ still reported under the name and line of the whole file.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -24,12 +25,20 @@ PART_PATH = "/file=([^/]+)/first_line=(-?[0-9]+)/[^/]+$"
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that hold the same columns in the same order."""
+    """Files, or folders of them, that hold the same columns in the same order."""
 
     columns: tuple[str, ...]
     paths: list[str]
 
 
+def group_by_columns(headers: Iterable[tuple[str, Sequence[str]]]) -> list[Layout]:
+    """The layouts among files or folders, each given as its path and its columns."""
+    paths = defaultdict(list)
+    for path, columns in sorted(headers):
+        paths[tuple(columns)].append(escape_glob(path))
+    return [Layout(*layout) for layout in paths.items()]
+
+
 def find_layouts(folder: SharedPath, pattern: str, feed: Feed) -> list[Layout]:
     """Group the files that match ``pattern`` by header. Executors read the headers and return one row per file."""
     if not folder.has_match(pattern):
@@ -42,10 +51,7 @@ def find_layouts(folder: SharedPath, pattern: str, feed: Feed) -> list[Layout]:
         .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
         .select("path", header_columns(F.col("header"), feed))
     )
-    paths = defaultdict(list)
-    for path, columns in sorted(headers.collect()):
-        paths[tuple(columns)].append(escape_glob(unquote(path)))
-    return [Layout(*layout) for layout in paths.items()]
+    return group_by_columns((unquote(path), columns) for path, columns in headers.collect())
 
 
 def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
@@ -60,6 +66,7 @@ def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
         schema=StructType([StructField(name, STRING) for name in (*names, "ragged_record")]),
         header=True,
         multiLine=True,
+        recursiveFileLookup=True,
         encoding=ENCODING,
         escape='"',
         mode="PERMISSIVE",

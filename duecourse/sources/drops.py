@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -22,10 +21,6 @@ from duecourse.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
-# Restored files are cut so that every core gets a part, within these bounds: about 2 to 100 MB of order records.
-MIN_RECORDS_PER_PART = 5_000
-MAX_RECORDS_PER_PART = 200_000
-
 
 class DropZone(Protocol):
     """Gives a feed's files in one drop folder, grouped by header; none if nothing was dropped there."""
@@ -62,19 +57,11 @@ class DropArchive:
 
     def layouts(self, folder: str, feed: Feed) -> list[Layout]:
         if (folder, feed.name) not in self._restored:
-            self._restored[folder, feed.name] = self._restore(folder, feed)
+            records = self._archive[feed.archive].where(F.col("folder") == folder)
+            # Every attempt writes to a new place, so that a retry cannot take the remains of a failure for the drop.
+            self._restored[folder, feed.name] = restore_files(records, feed, self._root / uuid.uuid4().hex)
         return self._restored[folder, feed.name]
 
-    def _restore(self, folder: str, feed: Feed) -> list[Layout]:
-        records = self._archive[feed.archive].where(F.col("folder") == folder)
-        per_core = math.ceil(records.count() / self._archive.spark.sparkContext.defaultParallelism)
-        if not per_core:
-            return []
-        # Every attempt writes to a new place, so that a retry cannot take the remains of a failure for the drop.
-        attempt = self._root / uuid.uuid4().hex
-        restore_files(records, attempt / feed.name, min(max(per_core, MIN_RECORDS_PER_PART), MAX_RECORDS_PER_PART))
-        return find_layouts(attempt, feed.name, feed)
-
 
 @contextmanager
 def archived_drops(archive: Sources) -> Iterator[DropZone]:

@@ -24,6 +24,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # The white space characters of Latin-1.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
+# Its capital letters. Translating them spares each executor the seconds that ``lower`` needs to load Unicode tables.
+CAPITALS = "".join(filter(str.isupper, bytes(range(256)).decode(ENCODING)))
+
 INTEGER_PATTERN = "[+-]?[0-9]++"
 NUMBER_PATTERN = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -74,23 +77,23 @@ def dated_folder(day: date) -> str:
     return f"{DEFAULT_FOLDER}/{day.isoformat()}"
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one CSV record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+def _unquoted(text: Column) -> Column:
+    content = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"') & text.endswith('"'), content).otherwise(text)
 
 
-def unquoted(text: str) -> str:
-    """SQL for the content of the field ``text``: outer quotes go and doubled quotes become one."""
-    inner = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
-    return f"""if(startswith({text}, '"') AND endswith({text}, '"'), {inner}, {text})"""
+def split_fields(record: Column) -> Column:
+    """The fields of one CSV record, without their quotes. Most records have none, and take a much cheaper split."""
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    return F.when(record.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(record, ","))
 
 
 def header_columns(header: Column, feed: Feed) -> Column:
     """The column that each field of a header row names, whatever its spelling."""
 
     def column_name(text: Column) -> Column:
-        bare = F.regexp_replace(text, r'\A"|"\z|"(")| \(DateOrders\)|[()]', "$1")
-        name = F.translate(F.lower(bare), " ", "_")
+        bare = F.regexp_replace(text, r" \(DateOrders\)|[()]", "")
+        name = F.translate(bare, CAPITALS + " ", CAPITALS.lower() + "_")
         aliased = [F.when(name == alias, meaning) for alias, meaning in feed.aliases.items()]
         return F.coalesce(*aliased, name)
 

@@ -9,7 +9,7 @@ import pytest
 
 from duecourse.plans import load
 from duecourse.plans.load import load_drop, load_feed
-from duecourse.sources import drops, queries, sql
+from duecourse.sources import csv_archive, drops, queries, sql
 from duecourse.sources.csv_archive import RECORD_KEY, broken_records, sound_records
 from duecourse.sources.drops import DropFolders, archived_drops
 from duecourse.sources.feeds import ORDERS, RAGGED, VISITS
@@ -98,20 +98,19 @@ def test_files_can_go_by_other_names(tmp_path, folders, warehouse):
 
 
 def test_files_restored_in_parts_load_like_the_archived_records(spark, awkward_dir, warehouse, monkeypatch):
-    monkeypatch.setattr(drops, "MAX_RECORDS_PER_PART", 7)
+    monkeypatch.setattr(csv_archive, "MAX_RECORDS_PER_PART", 7)
     archive = Sources(spark, awkward_dir)
     with archived_drops(archive) as restored:
         load_feed(restored, ORDERS, None, warehouse)
-        paths = [path for layout in restored.layouts("data", ORDERS) for path in layout.paths]
-        assert len(paths) > 10 and all(SharedPath(spark, path).exists() for path in paths)
-    assert not any(SharedPath(spark, path).exists() for path in paths)
+        parts = [part for layout in restored.layouts("data", ORDERS) for part in Path(*layout.paths).rglob("part-*")]
+    assert len(parts) > 10 and not any(part.exists() for part in parts)
     records = archive[ORDERS.archive].where("folder = 'data'")
     assert_rows(warehouse[ORDERS.table], sound_records(records, ORDERS, "data").drop(*RECORD_KEY))
     assert_rows(warehouse["raw_supply_chain_broken"], broken_records(records, ORDERS).drop("feed"))
 
 
 def test_a_failed_restore_is_not_mistaken_for_a_missing_drop(spark, awkward_dir, warehouse, monkeypatch):
-    def fail_half_way(records, target, records_per_part):
+    def fail_half_way(records, feed, target):
         target.create_folder()
         raise OSError("storage is away")
 
