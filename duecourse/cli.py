@@ -17,6 +17,7 @@ from duecourse.quality.checks import DataQualityError
 from duecourse.session import create_session
 from duecourse.sources.schemas import SchemaError
 from duecourse.sources.tables import Sources
+from duecourse.storage.catalog import register_tables
 from duecourse.storage.scratch import release_scratch
 from duecourse.storage.warehouse import Warehouse
 from duecourse.streaming.jobs import JOBS
@@ -64,6 +65,7 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         subparser.add_argument("--warehouse", required=True, help="folder of the published tables and models")
         subparser.add_argument("--data", help="folder of <table>.parquet, for tables that the warehouse lacks")
+        subparser.add_argument("--database", help="catalog database in which to register the tables on success")
         subparser.add_argument("--master", help="Spark master; leave it out under spark-submit")
         for add_options in option_groups:
             add_options(subparser)
@@ -109,11 +111,14 @@ def build_parser() -> ArgumentParser:
 def run(spark: SparkSession, options: Namespace) -> int:
     """Run a parsed command and return its exit status: 1 if the data is missing, unfit or fails its checks."""
     outside = Sources(spark, options.data) if options.data else None
+    warehouse = Warehouse.at(spark, options.warehouse)
     try:
-        options.command(JobInputs(Warehouse.at(spark, options.warehouse), outside), options)
+        options.command(JobInputs(warehouse, outside), options)
     except (DataQualityError, SchemaError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
+    if options.database:
+        register_tables(warehouse, options.database)
     return 0
 
 

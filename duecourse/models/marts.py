@@ -17,6 +17,7 @@ from duecourse.models.staging import (
     DEPARTMENT_COLUMNS,
     DESTINATION_COLUMNS,
 )
+from duecourse.operators.rows import join_totals
 
 FACT_COLUMNS = (
     "order_item_id",
@@ -63,7 +64,7 @@ def customer_dimension(customers: DataFrame, fact: DataFrame) -> DataFrame:
         *measures(*VOLUME_AND_VALUE, "avg_profit_ratio", *LATE_AND_ON_TIME),
         *measures("first_order_date", "last_order_date", "late_delivery_pct"),
     )
-    return customers.join(metrics, "customer_id", "left").withColumn(
+    return join_totals(customers, metrics, "customer_id").withColumn(
         "customer_value_tier", labels.customer_value_tier("total_sales")
     )
 

@@ -1,4 +1,4 @@
-"""Choosing, stacking and numbering rows."""
+"""Choosing, stacking, joining and numbering rows."""
 
 from __future__ import annotations
 
@@ -55,6 +55,17 @@ def rank_summary(summary: DataFrame, rank: str, *order: Column | str, top: int |
     return summary.select(key, F.row_number().over(Window.orderBy(*order)).alias(rank), *measures)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Left join ``rows`` to an aggregate with one row per ``key``, also when one key, or null, holds many of them.
+
+    On the plain key Spark would join inside the aggregate's own partitions, which adaptive execution cannot split.
+    Wrapping the key costs one more shuffle of the totals, and lets it spread a hot key over many tasks.
+    """
+    wrapped = F.struct(key)
+    keyed_totals = totals.where(F.col(key).isNotNull()).withColumn("wrapped_key", wrapped).drop(key)
+    return rows.withColumn("wrapped_key", wrapped).join(keyed_totals, "wrapped_key", "left").drop("wrapped_key")
+
+
 def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each row the latest non-null ``value`` that ``history`` has for its key at or before its ``time``.
 

@@ -69,6 +69,8 @@ def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
         recursiveFileLookup=True,
         encoding=ENCODING,
         escape='"',
+        # Left at its default, NUL, this would swallow that character before a quote. Latin-1 has no U+FFFF.
+        charToEscapeQuoteEscaping="\uffff",
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="ragged_record",
     )

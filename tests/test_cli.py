@@ -23,10 +23,11 @@ def duecourse(spark, warehouse):
     return run
 
 
-def test_from_dropped_files_to_panels_queries_and_exports(duecourse, warehouse, tmp_path, capsys):
+def test_from_dropped_files_to_panels_queries_and_exports(spark, duecourse, warehouse, tmp_path, capsys):
     write_drop(tmp_path / "data/2026-02-02", [order_item(1), late_item(2), late_item(3, market="LATAM")])
     assert duecourse("refresh", "--drops", tmp_path, "--date", "2026-02-02") == 0
-    assert duecourse("check") == 0
+    assert duecourse("check", "--database", "shop") == 0
+    assert_rows(spark.table("shop.raw_supply_chain"), warehouse["raw_supply_chain"])
     assert duecourse("dashboard", "--market", "Europe") == 0
     assert duecourse("export", "late_by_market", tmp_path / "export") == 0
     (exported,) = (tmp_path / "export").glob("*.csv")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from duecourse.dashboard import queries as dashboard
+from duecourse.ml import queries as ml
 from duecourse.models.catalog import MODELS, DerivedModels
 from duecourse.monitoring import queries as monitoring
 from duecourse.quality import queries as quality
@@ -12,10 +13,20 @@ from duecourse.quality.findings import row_findings
 from duecourse.quality.suite import checks_on
 from duecourse.session import session_defaults
 from duecourse.sources import queries as sources
+from tests.rows import order_item
+from tests.support import write_sources
 
 # Plan as if no table were small enough to broadcast.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
 
+# Adaptive execution's thresholds, scaled down from hundreds of megabytes.
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -36,7 +47,7 @@ def assert_scales(plan):
 def test_models_aggregate_before_every_shuffle(spark, shop_dir, plan_of, name):
     plan = plan_of(DerivedModels.of(spark, shop_dir)[name])
     assert_scales(plan)
-    assert all("HashAggregate" in below for below in re.findall(r"Exchange .*\n(.*)", plan))
+    assert all("HashAggregate" in below for below in re.findall(r"Exchange .*\n(?:.*- Project .*\n)?(.*)", plan))
 
 
 @pytest.mark.parametrize(
@@ -56,6 +67,18 @@ def test_queries_stay_in_the_jvm_and_force_no_broadcast(spark, shop_dir, plan_of
     assert_scales(plan_of(query(spark, shop_dir)))
 
 
+def test_joins_split_a_customer_or_an_order_that_holds_a_third_of_the_rows(spark, tmp_path, plan_of):
+    def item(number):
+        key = number if number % 3 else 0
+        return order_item(number, order_id=key, order_customer_id=key, customer_id=key, customer_lname=str(number))
+
+    data_dir = write_sources(tmp_path, raw_supply_chain=map(item, range(6000)))
+    with session_defaults(spark, EAGER_SKEW_HANDLING):
+        for joined in (DerivedModels.of(spark, data_dir)["dim_customers"], ml.time_split(spark, data_dir)):
+            assert len(joined.collect()) == 6000
+            assert "skew=true" in plan_of(joined)
+
+
 def test_the_fact_needs_no_shuffle(spark, shop_dir, plan_of):
     assert "Exchange" not in plan_of(DerivedModels.of(spark, shop_dir)["fct_orders"])
 

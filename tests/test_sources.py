@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +17,8 @@ from duecourse.sources.feeds import ORDERS, RAGGED, VISITS
 from duecourse.sources.schemas import SchemaError, require_columns
 from duecourse.sources.tables import Sources
 from duecourse.storage.paths import SharedPath
-from tests.rows import SECRET, csv_lines, order_item, visit, write_csv, write_drop
-from tests.support import assert_matches_sql, assert_rows, for_each_query, frame
+from tests.rows import SECRET, archived, csv_lines, order_item, visit, write_csv, write_drop
+from tests.support import assert_matches_sql, assert_rows, for_each_query, frame, write_sources
 
 AUDITS = {
     queries.csv_header_audit: sql.HEADER_AUDIT_SQL,
@@ -109,6 +110,23 @@ def test_files_restored_in_parts_load_like_the_archived_records(spark, awkward_d
     assert_rows(warehouse["raw_supply_chain_broken"], broken_records(records, ORDERS).drop("feed"))
 
 
+def test_random_text_takes_the_round_trip_through_records_and_files(spark, tmp_path, warehouse):
+    random = Random(5)
+
+    def text():
+        return "".join(random.choices('a,""\n\r\\ \t\0\x1a\x85\xa0ÿ#\'', k=random.randint(0, 4)))
+
+    rows = [visit(ip_address=text(), product=text(), url=text(), hour=number) for number in range(3000)]
+    records = archived("data", "visits.csv", csv_lines(VISITS, [*rows, " ", "", '"a\nb"', "\t"]))
+    archive = Sources(spark, write_sources(tmp_path / "archive", visit_csv_records=records))
+    blanked = [{name: value if str(value).strip() else None for name, value in row.items()} for row in rows]
+    expected = frame(spark, VISITS.table, blanked)
+    assert_rows(sound_records(archive[VISITS.archive], VISITS, "data").drop(*RECORD_KEY), expected)
+    with archived_drops(archive) as restored:
+        assert load_feed(restored, VISITS, None, warehouse).records_broken == 4
+    assert_rows(warehouse[VISITS.table], expected)
+
+
 def test_a_failed_restore_is_not_mistaken_for_a_missing_drop(spark, awkward_dir, warehouse, monkeypatch):
     def fail_half_way(records, feed, target):
         target.create_folder()

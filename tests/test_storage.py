@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duecourse.session import concurrently, session_defaults
 from duecourse.sources.schemas import RAW_ORDERS
 from duecourse.sources.tables import Sources, inline_table
+from duecourse.storage.catalog import register_tables
 from duecourse.storage.exports import export_csv, read_export
 from duecourse.storage.scratch import materialize, scratch_root, temporary_folder
 from duecourse.storage.warehouse import Warehouse
@@ -56,6 +57,18 @@ def test_a_table_without_rows_keeps_its_columns(spark, warehouse):
     assert warehouse["numbers"].count() == 0
 
 
+def test_catalog_views_show_the_versions_that_were_registered(spark, warehouse):
+    parity = F.expr("string(id % 2)")
+    warehouse.table("nothing").replace(spark.range(0), parity)
+    warehouse.table("numbers").replace(spark.range(2), parity)
+    register_tables(warehouse, "registered")
+    warehouse.table("numbers").replace_partitions(spark.range(3, 4), parity)
+    assert_rows(spark.table("registered.numbers"), [(0,), (1,)])
+    register_tables(warehouse, "registered")
+    assert_rows(spark.table("registered.numbers"), [(0,), (3,)])
+    assert_rows(spark.table("registered.nothing").select("id"), [])
+
+
 def test_a_json_document_is_never_overwritten(warehouse):
     (warehouse.root / "note.json").write_json({"first": True})
     with pytest.raises(FileExistsError):
