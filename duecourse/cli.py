@@ -52,6 +52,10 @@ def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--model", help="model version (default: the bundle in service, or else 'stored')")
 
 
+def _gate_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--force", action="store_true", help="run even if the latest refresh failed")
+
+
 def _time_options(parser: ArgumentParser) -> None:
     parser.add_argument("--at", type=datetime.fromisoformat, required=True, help="check time, as 2026-03-01T12:00")
 
@@ -80,16 +84,15 @@ def build_parser() -> ArgumentParser:
     dashboard = add("dashboard", commands.dashboard, _facet_options)
     dashboard.add_argument("--predictions", help="exported test predictions to show in place of the latest")
 
-    add("select-features", commands.select_features, _tree_options, _selection_options)
-    train = add("train", commands.train, _tree_options, _selection_options)
+    add("select-features", commands.select_features, _gate_options, _tree_options, _selection_options)
+    train = add("train", commands.train, _gate_options, _tree_options, _selection_options)
     train.add_argument("--by-time", action="store_true", help="split by time and select features first; no promotion")
 
-    score = add("score", commands.score, _model_options)
+    score = add("score", commands.score, _gate_options, _model_options)
     score.add_argument("--date", type=date.fromisoformat, help="snapshot day to score (default: all)")
-    score.add_argument("--force", action="store_true", help="score even after a failed refresh")
 
     add("monitor", commands.monitor, _model_options, _time_options)
-    retrain = add("retrain", commands.retrain, _model_options, _time_options, _tree_options)
+    retrain = add("retrain", commands.retrain, _gate_options, _model_options, _time_options, _tree_options)
     retrain.add_argument("--min-auc-gain", type=float, default=0.0, help="margin that the new model must win by")
 
     models = add("models", commands.models)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,7 +28,7 @@ from duecourse.quality.checks import DataQualityError
 from duecourse.quality.findings import require_passed, verdicts
 from duecourse.quality.quarantine import quarantine_orders
 from duecourse.quality.suite import CHECKS
-from duecourse.sources.drops import DropFolders
+from duecourse.sources.drops import DropZone, delivered_drops
 from duecourse.storage.exports import export_csv, read_export
 from duecourse.storage.paths import SharedPath
 from duecourse.streaming.jobs import start_job
@@ -39,9 +40,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(MAX_ROWS_SHOWN, truncate=False)
 
 
-def _drop_folders(inputs: JobInputs, options: Namespace) -> DropFolders:
+def _drops(inputs: JobInputs, options: Namespace) -> AbstractContextManager[DropZone]:
     patterns = {"orders": options.order_files, "visits": options.visit_files}
-    return DropFolders(SharedPath(inputs.warehouse.spark, options.drops), patterns)
+    return delivered_drops(SharedPath(inputs.warehouse.spark, options.drops), patterns)
 
 
 def _tree_settings(options: Namespace) -> TreeSettings:
@@ -52,15 +53,21 @@ def _chosen_model(inputs: JobInputs, options: Namespace) -> str:
     return options.model or ModelRegistry(inputs.warehouse).promoted_version() or STORED_MODEL_VERSION
 
 
+def _require_good_refresh(inputs: JobInputs, options: Namespace) -> None:
+    if not options.force and (run := troubled_run(inputs.warehouse)):
+        raise DataQualityError(f"refresh {run} failed or is unfinished; use --force to go on anyway")
+
+
 def load(inputs: JobInputs, options: Namespace) -> None:
     """Replace both raw tables from a day's CSV files."""
-    for result in load_drop(_drop_folders(inputs, options), options.date, inputs.warehouse):
-        print(result)
+    with _drops(inputs, options) as drops:
+        print(*load_drop(drops, options.date, inputs.warehouse), sep="\n")
 
 
 def daily_refresh(inputs: JobInputs, options: Namespace) -> None:
     """Load, build and check the warehouse, resuming the day's run if it was interrupted."""
-    run = refresh(_drop_folders(inputs, options), options.date, inputs.warehouse)
+    with _drops(inputs, options) as drops:
+        run = refresh(drops, options.date, inputs.warehouse)
     _show(run.summary(inputs.warehouse.spark))
     run.require_ok()
 
@@ -99,12 +106,14 @@ def dashboard(inputs: JobInputs, options: Namespace) -> None:
 
 def select_features(inputs: JobInputs, options: Namespace) -> None:
     """Rank the candidate features by attribution, and record which to keep."""
+    _require_good_refresh(inputs, options)
     history, settings = inputs["raw_supply_chain"], _tree_settings(options)
     _show(workflows.rank_candidates(history, options.min_ratio, settings, inputs.warehouse).orderBy("importance_rank"))
 
 
 def train(inputs: JobInputs, options: Namespace) -> None:
     """Fit two classifiers and put the better one in service."""
+    _require_good_refresh(inputs, options)
     history, settings = inputs["raw_supply_chain"], _tree_settings(options)
     if options.by_time:
         predictions = workflows.select_train_and_test(history, options.min_ratio, settings, inputs.warehouse)
@@ -114,9 +123,8 @@ def train(inputs: JobInputs, options: Namespace) -> None:
 
 
 def score(inputs: JobInputs, options: Namespace) -> None:
-    """Score open orders into the table risk_predictions, unless the latest refresh failed."""
-    if not options.force and (run := troubled_run(inputs.warehouse)):
-        raise DataQualityError(f"refresh {run} failed or is unfinished; use --force to score anyway")
+    """Score open orders into the table risk_predictions."""
+    _require_good_refresh(inputs, options)
     version = _chosen_model(inputs, options)
     if version == STORED_MODEL_VERSION:
         scorer = Scorer.of_stored_model(read_ensemble(inputs["model_nodes"]))
@@ -134,6 +142,7 @@ def monitor(inputs: JobInputs, options: Namespace) -> None:
 
 def retrain(inputs: JobInputs, options: Namespace) -> None:
     """Retrain if there is drift or decay, and promote the result only if it is better."""
+    _require_good_refresh(inputs, options)
     registry, policy = ModelRegistry(inputs.warehouse), RetrainingPolicy(min_auc_gain=options.min_auc_gain)
     version = _chosen_model(inputs, options)
     print(retrain_if_needed(inputs, registry, version, options.at, _tree_settings(options), policy))

@@ -98,13 +98,15 @@ def discount_impact(revenue: DataFrame, fact: DataFrame) -> DataFrame:
     over_cells = revenue.groupBy("market").agg(
         F.avg("avg_discount_rate").alias("avg_discount_rate"),
         F.avg("avg_profit_ratio").alias("avg_profit_ratio"),
+        *_sums("total_sales"),
     )
     over_items = fact.groupBy("market").agg(
         F.avg("order_item_discount_rate").alias("item_avg_discount_rate"),
         F.avg("order_item_profit_ratio").alias("item_avg_profit_ratio"),
-        F.zeroifnull(F.sum("sales")).alias("total_sales"),
     )
-    return over_cells.join(over_items, "market")
+    return over_cells.join(over_items, "market").select(
+        "market", "avg_discount_rate", "avg_profit_ratio", *over_items.columns[1:], "total_sales"
+    )
 
 
 def risk_heatmap(risk: DataFrame) -> DataFrame:

@@ -161,3 +161,16 @@ FROM (
 )
 QUALIFY sum(total_visits) OVER (PARTITION BY month_start) > 0
 """
+
+# The exact counts that the sketches estimate.
+EXACT_VISITORS_SQL = """
+SELECT ['month_department', 'month', 'department', 'all'][grouping(month, department) + 1] AS grain,
+    month, department, count(*) AS total_visits, count(DISTINCT ip_address) AS visitors
+FROM raw_web_traffic GROUP BY CUBE (month, department)
+"""
+
+EXACT_ORDER_COUNTS_SQL = """
+SELECT market, shipping_mode, department_name, count(*) AS total_order_items, count(DISTINCT order_id) AS orders
+FROM raw_supply_chain WHERE market || shipping_mode || department_name IS NOT NULL
+GROUP BY CUBE (market, shipping_mode, department_name)
+"""

@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 # None of these is needed for right results; jobs run in any session and any session time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates a few hundred classes, and many of them recur from model to model.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.sources.csv_files import Layout, group_by_columns
+from duecourse.sources.csv_parts import write_parts
 from duecourse.sources.feeds import ENCODING, Feed, apply_types, header_columns, split_fields
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.scratch import materialize
 
 RECORD_KEY = ("folder", "file_name", "line_no")
 
-# Restored files are cut so that every core gets a part, within these bounds: about 1 to 100 MB of order records.
+# Smaller parts would cost more to schedule than to read.
 MIN_RECORDS_PER_PART = 2_000
-MAX_RECORDS_PER_PART = 200_000
 
 
 def record_fields(records: DataFrame, feed: Feed) -> DataFrame:
@@ -62,34 +62,24 @@ def broken_records(records: DataFrame, feed: Feed) -> DataFrame:
     return broken.select(F.lit(feed.name).alias("feed"), *RECORD_KEY, "fault")
 
 
-def _write_parts(records: DataFrame, header_lines: list[str], records_per_part: int, target: SharedPath) -> None:
-    """Write ``layout=<n>/file=<name>/first_line=<n>/``. Only a header's number goes through the shuffle."""
-    headers, part = F.lit(header_lines), ("layout", "file", "first_line")
-    header = F.concat(F.encode(F.element_at(headers, F.col("layout")), ENCODING), F.lit(b"\n"))
-    # CSV readers skip an empty line. Two quotes say the same, a single empty field, and stay a record.
-    record = F.when(F.length("record_bytes") == 0, F.lit(b'""')).otherwise(F.col("record_bytes"))
-    is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    (
-        records.withColumn("layout", F.array_position(headers, F.col("header_line")).cast("int"))
-        .selectExpr("*", "file_name AS file", f"line_no - pmod(line_no - 1, {records_per_part}) AS first_line")
-        .withColumn("line", F.when(is_first, F.concat(header, record)).otherwise(record).cast("string"))
-        .sortWithinPartitions(*part, "line_no")
-        .select(*part, "line")
-        .write.partitionBy(*part)
-        .text(target.uri)
-    )
-
-
 def restore_files(records: DataFrame, feed: Feed, target: SharedPath) -> list[Layout]:
     """Write the archived records of one drop folder to ``target`` as Latin-1 CSV files.
 
-    A file is cut into parts of bounded size, so that neither writing nor reading puts it through a single task.
+    Files are cut into enough parts for every core, so that neither writing nor reading puts one through a single task.
     """
     counts = records.groupBy("header_line").agg(F.count("*").alias("records"))
-    headers = counts.withColumn("names", header_columns(F.col("header_line"), feed)).collect()
-    if not headers:
+    found = counts.withColumn("names", header_columns(F.col("header_line"), feed)).collect()
+    if not found:
         return []
-    per_core = math.ceil(sum(row.records for row in headers) / records.sparkSession.sparkContext.defaultParallelism)
-    records_per_part = min(max(per_core, MIN_RECORDS_PER_PART), MAX_RECORDS_PER_PART)
-    _write_parts(records, [row.header_line for row in headers], records_per_part, target)
-    return group_by_columns(((target / f"layout={n}").uri, row.names) for n, row in enumerate(headers, start=1))
+    headers, sizes, columns = zip(*found, strict=True)
+    lines = records.select(
+        (F.array_position(F.lit(list(headers)), F.col("header_line")) - 1).alias("layout"),
+        F.col("file_name").alias("file"),
+        "line_no",
+        F.col("line_no").alias("position"),
+        # CSV readers skip an empty line. Two quotes say the same, a single empty field, and stay a record.
+        F.when(F.length("record_bytes") == 0, F.lit(b'""')).otherwise(F.col("record_bytes")).alias("content"),
+    )
+    per_core = math.ceil(sum(sizes) / records.sparkSession.sparkContext.defaultParallelism)
+    folders = write_parts(lines, headers, target, max(per_core, MIN_RECORDS_PER_PART))
+    return group_by_columns(zip(folders, columns, strict=True))

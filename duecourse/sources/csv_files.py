@@ -1,9 +1,4 @@
-"""Reading a drop folder of Latin-1 CSV files whose headers differ from file to file.
-
-Quoted fields may hold line feeds, so Spark reads each file in one task. A large file should therefore be
-delivered in parts, ``file=<name>/first_line=<n>/<any name>``, each with the header; broken records are then
-still reported under the name and line of the whole file.
-"""
+"""Reading a drop folder of Latin-1 CSV files whose headers differ from file to file."""
 
 from __future__ import annotations
 
@@ -16,11 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from duecourse.sources.csv_parts import PART_PATH
 from duecourse.sources.feeds import ENCODING, Feed, header_columns
 from duecourse.sources.schemas import STRING
 from duecourse.storage.paths import SharedPath, escape_glob
 
-PART_PATH = "/file=([^/]+)/first_line=(-?[0-9]+)/[^/]+$"
+
+@dataclass(frozen=True)
+class CsvFile:
+    """A delivered file: its size in bytes, its header row, and the columns that this names."""
+
+    path: str
+    size: int
+    header: str
+    columns: list[str]
 
 
 @dataclass(frozen=True)
@@ -39,19 +43,19 @@ def group_by_columns(headers: Iterable[tuple[str, Sequence[str]]]) -> list[Layou
     return [Layout(*layout) for layout in paths.items()]
 
 
-def find_layouts(folder: SharedPath, pattern: str, feed: Feed) -> list[Layout]:
-    """Group the files that match ``pattern`` by header. Executors read the headers and return one row per file."""
+def find_files(folder: SharedPath, pattern: str, feed: Feed) -> list[CsvFile]:
+    """The files, other than empty ones, that match ``pattern``. Executors read their headers."""
     if not folder.has_match(pattern):
         return []
-    lines = folder.spark.read.text(f"{escape_glob(folder.uri)}/{pattern}", recursiveFileLookup=True)
-    headers = (
+    lines = folder.spark.read.text(f"{escape_glob(folder.uri)}/{pattern}", lineSep="\n", recursiveFileLookup=True)
+    files = (
         lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("path")
+        .selectExpr("_metadata.file_path", "_metadata.file_size", "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_path", "file_size")
         .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
-        .select("path", header_columns(F.col("header"), feed))
+        .withColumn("columns", header_columns(F.rtrim("header", F.lit("\r")), feed))
     )
-    return group_by_columns((unquote(path), columns) for path, columns in headers.collect())
+    return [CsvFile(unquote(path), *details) for path, *details in files.collect()]
 
 
 def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:

@@ -6,14 +6,16 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import functions as F
 
+from duecourse.session import concurrently
 from duecourse.sources.csv_archive import restore_files
-from duecourse.sources.csv_files import Layout, find_layouts
+from duecourse.sources.csv_files import CsvFile, Layout, find_files, group_by_columns
+from duecourse.sources.csv_parts import cut_file
 from duecourse.sources.feeds import DEFAULT_FOLDER, Feed, dated_folder
 from duecourse.sources.tables import Sources
 from duecourse.storage.paths import SharedPath
@@ -21,6 +23,10 @@ from duecourse.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
+# Cutting a file about triples the work of loading it, so it pays only beyond three times a core's share of a drop.
+CUTTING_COST = 3
+MIN_BYTES_TO_CUT = 256 << 20
+
 
 class DropZone(Protocol):
     """Gives a feed's files in one drop folder, grouped by header; none if nothing was dropped there."""
@@ -33,18 +39,28 @@ class DropFolders:
     """Delivered files: ``data/<yyyy-MM-dd>/`` under ``root`` for each day, and ``data/`` as the default.
 
     A feed's files are those that start with its name, unless ``file_patterns`` has a glob under that name.
+    A file so large that it would hold up the load is first cut into parts under ``scratch``.
     """
 
     root: SharedPath
-    file_patterns: Mapping[str, str] = field(default_factory=dict)
+    file_patterns: Mapping[str, str]
+    scratch: SharedPath
 
     def layouts(self, folder: str, feed: Feed) -> list[Layout]:
-        pattern = self.file_patterns.get(feed.name, f"{feed.name}*")
-        layouts = find_layouts(self.root / folder, pattern, feed)
-        if folder == DEFAULT_FOLDER and not layouts:
+        spark, pattern = self.root.spark, self.file_patterns.get(feed.name, f"{feed.name}*")
+        files = find_files(self.root / folder, pattern, feed)
+        if folder == DEFAULT_FOLDER and not files:
             # More likely a wrong path than a day without business, and loading it would empty the raw table.
             raise FileNotFoundError(f"no files match {pattern} in {(self.root / folder).uri}")
-        return layouts
+        bytes_per_core = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+        limit = max(MIN_BYTES_TO_CUT, CUTTING_COST * bytes_per_core)
+        large = [file for file in files if file.size > limit]
+        whole = [(file.path, file.columns) for file in files if file.size <= limit]
+        return group_by_columns(whole + concurrently(spark, self._cut, large))
+
+    def _cut(self, file: CsvFile) -> tuple[str, list[str]]:
+        source = SharedPath(self.root.spark, file.path)
+        return cut_file(source, file.header, self.scratch / uuid.uuid4().hex), file.columns
 
 
 class DropArchive:
@@ -63,6 +79,13 @@ class DropArchive:
         return self._restored[folder, feed.name]
 
 
+@contextmanager
+def delivered_drops(root: SharedPath, file_patterns: Mapping[str, str] | None = None) -> Iterator[DropZone]:
+    """The drops under ``root``. Parts of large files hold sensitive columns, so they go when the block ends."""
+    with temporary_folder(root.spark, "drops") as scratch:
+        yield DropFolders(root, file_patterns or {}, scratch)
+
+
 @contextmanager
 def archived_drops(archive: Sources) -> Iterator[DropZone]:
     """The archived drops as CSV files in scratch space. They hold sensitive columns, so they go when the block ends."""

@@ -5,15 +5,17 @@ Files and archived records are split into fields in different ways, but are name
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from duecourse.sources.schemas import DOUBLE, RAW_ORDERS, RAW_VISITS, STRING
+from duecourse.sources.schemas import RAW_ORDERS, RAW_VISITS
 
 ENCODING = "ISO-8859-1"
 DEFAULT_FOLDER = "data"
@@ -100,38 +102,48 @@ def header_columns(header: Column, feed: Feed) -> Column:
     return F.transform(split_fields(header), column_name)
 
 
-def _null_if_missing(name: str) -> str:
-    blanks = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    is_missing = f"array_contains(array{MISSING_TOKENS}, {name}) OR trim(LEADING '{blanks}' FROM {name}) = ''"
-    return f"if({is_missing}, NULL, {name}) AS {name}"
+def _null_if_missing(text: Column) -> Column:
+    is_blank = F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return F.when(~(is_blank | text.isin(*MISSING_TOKENS)), text)
 
 
-def _number(column: StructField) -> str:
-    """SQL for the value of a numeric column; null if its text is no number of that type, or too large for it."""
-    value = f"try_cast({column.name} AS {column.dataType.simpleString()})"
-    if column.dataType == DOUBLE:
-        return f"if({column.name} RLIKE r'\\A{NUMBER_PATTERN}\\z', {value}, NULL)"
-    return f"if({column.name} RLIKE r'\\A{INTEGER_PATTERN}\\z', {value}, NULL)"
+def _numbers(texts: Column, sql_type: str) -> Column:
+    """The value of each text; null if it is no number of that type. A cast alone would accept more spellings."""
+    pattern = NUMBER_PATTERN if sql_type == "double" else INTEGER_PATTERN
+    return F.transform(texts, lambda text: F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(sql_type)))
+
+
+def _number_faults(names: Sequence[str], texts: Column, numbers: Column, sql_type: str) -> Column:
+    """A message for each column that has text but no finite number."""
+
+    def is_faulty(message: Column, place: Column) -> Column:
+        return texts[place].isNotNull() & (numbers[place].isNull() | numbers[place].isin(math.inf, -math.inf))
+
+    return F.filter(F.lit([f"{name} is no {sql_type}" for name in names]), is_faulty)
 
 
 def apply_types(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Type the feed's text columns, and say in ``fault`` why a record is broken (null if it is sound).
+    """Type the feed's text columns, and name in ``fault`` one reason why a record is broken (null if it is sound).
 
     ``fields`` has a text column for each of the feed's columns and a boolean ``ragged``. Others pass through.
+
+    The columns of each type are handled as one array. Expressions for each column would add up to a generated
+    method that is too long for the JVM to compile, and run several times slower.
     """
-    others = [name for name in fields.columns if name not in (*feed.schema.names, "ragged")]
-    numeric = {column.name: column for column in feed.schema if column.dataType != STRING}
-    faults = " ".join(
-        f"WHEN {name} IS NOT NULL AND (abs(double({name}_value)) < double('inf')) IS NOT TRUE "
-        f"THEN '{name} is no {column.dataType.simpleString()}'"
-        for name, column in numeric.items()
-    )
-    return (
-        fields.selectExpr(*others, "ragged", *map(_null_if_missing, feed.schema.names))
-        .selectExpr("*", *(f"{_number(column)} AS {name}_value" for name, column in numeric.items()))
-        .selectExpr(
-            *others,
-            *(f"{name}_value AS {name}" if name in numeric else name for name in feed.schema.names),
-            f"CASE WHEN ragged THEN '{RAGGED}' {faults} END AS fault",
-        )
-    )
+    by_type = defaultdict(list)
+    for column in feed.schema:
+        by_type[column.dataType.simpleString()].append(column.name)
+    texts, values, columns, faults = {}, {}, {}, []
+    for sql_type, names in by_type.items():
+        text, value = f"{sql_type}_texts", f"{sql_type}_values"
+        texts[text] = F.transform(F.array(*names), _null_if_missing)
+        columns |= {name: f"{value}[{place}] AS {name}" for place, name in enumerate(names)}
+        if sql_type == "string":
+            values[value] = F.col(text)
+        else:
+            values[value] = _numbers(F.col(text), sql_type)
+            faults.append(_number_faults(names, F.col(text), F.col(value), sql_type))
+    fault = F.when(F.col("ragged"), RAGGED).otherwise(F.array_min(F.concat(*faults)))
+    others = [name for name in fields.columns if name not in (*columns, "ragged")]
+    typed = fields.withColumns(texts).withColumns(values).withColumn("fault", fault)
+    return typed.selectExpr(*others, *(columns[name] for name in feed.schema.names), "fault")

@@ -32,7 +32,7 @@ def _split_records(feed: Feed) -> str:
 
 def parsed_records(feed: Feed) -> str:
     """SQL for every archived record of ``feed``: its key, its ``fault``, whether it is ``sound``, its columns."""
-    texts, values, faults = [], [], ["if(fits, NULL, 'field count differs from header')"]
+    texts, values, faults = [], [], []
     for column in feed.schema:
         name, sql_type = f'"{column.name}"', column.dataType.simpleString()
         text = f"fields[list_position(names, '{column.name}')]"
@@ -43,8 +43,8 @@ def parsed_records(feed: Feed) -> str:
             is_number = f"regexp_full_match({name}, '{pattern}') AND try_cast({name} AS {sql_type}) IS NOT NULL"
             faults.append(f"if({name} IS NULL OR {is_number}, NULL, '{column.name} is no {sql_type}')")
     return f"""
-    SELECT folder, file_name, line_no, coalesce({", ".join(faults)}) AS fault, fault IS NULL AS sound,
-        {", ".join(values)}
+    SELECT folder, file_name, line_no, if(fits, least({", ".join(faults)}), 'field count differs from header') AS fault,
+        fault IS NULL AS sound, {", ".join(values)}
     FROM (
         SELECT folder, file_name, line_no, len(fields) = len(names) AS fits, {", ".join(texts)}
         FROM ({_split_records(feed)})

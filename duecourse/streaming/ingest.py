@@ -10,7 +10,7 @@ from duecourse.functions.partitions import id_partition
 from duecourse.sources.csv_archive import RECORD_KEY, parse_records
 from duecourse.sources.feeds import DEFAULT_FOLDER, ORDERS
 from duecourse.storage.warehouse import Table
-from duecourse.streaming.sinks import start_stream, upsert
+from duecourse.streaming.sinks import append, start_stream, upsert
 
 
 def _newest_versions(records: DataFrame) -> DataFrame:
@@ -35,8 +35,7 @@ def start_order_ingest(records: DataFrame, items: Table, broken: Table) -> Strea
             sound = parsed.where("fault IS NULL AND order_item_id IS NOT NULL")
             sound = sound.withColumn("first_folder", F.col("folder"))
             upsert(items, sound, batch_id, _newest_versions, id_partition("order_item_id"))
-            faults = parsed.where("fault IS NOT NULL").select(*RECORD_KEY, "fault")
-            upsert(broken, faults, batch_id, lambda rows: rows.distinct(), F.col("folder"))
+            append(broken, parsed.where("fault IS NOT NULL").select(*RECORD_KEY, "fault"), batch_id)
         finally:
             parsed.unpersist()
 

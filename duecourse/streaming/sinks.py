@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,20 +54,19 @@ def upsert(
     table.commit(changes.schema, folders, {"batch_id": batch_id})
 
 
+def append(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add one batch to ``table``. Each batch is a partition, so running it again only replaces it."""
+    table.replace_partitions(rows, F.lit(f"batch-{batch_id}"))
+
+
 def start_upserts(
     stream: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame], partition: Column
 ) -> StreamingQuery:
     """Start a stream that upserts each of its batches into ``table``."""
-    writer = stream.writeStream.outputMode("update")
-    return start_stream(
-        writer.foreachBatch(lambda rows, batch_id: upsert(table, rows, batch_id, merge, partition)), table.location
-    )
+    sink = partial(upsert, table, merge=merge, partition=partition)
+    return start_stream(stream.writeStream.outputMode("update").foreachBatch(sink), table.location)
 
 
 def start_appends(stream: DataFrame, table: Table) -> StreamingQuery:
-    """Start a stream that appends to ``table``. Each batch is a partition, so running it again only replaces it."""
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(rows, F.lit(f"batch-{batch_id}"))
-
-    return start_stream(stream.writeStream.outputMode("append").foreachBatch(append), table.location)
+    """Start a stream that appends each of its batches to ``table``."""
+    return start_stream(stream.writeStream.outputMode("append").foreachBatch(partial(append, table)), table.location)

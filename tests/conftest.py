@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duecourse.session import create_session
+from duecourse.sources.drops import DropZone, delivered_drops
+from duecourse.storage.paths import SharedPath
 from duecourse.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
@@ -60,3 +62,10 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def folders(spark: SparkSession, tmp_path: Path) -> Iterator[DropZone]:
+    """The drops that a test writes under its ``tmp_path``."""
+    with delivered_drops(SharedPath(spark, str(tmp_path))) as drops:
+        yield drops

@@ -63,21 +63,11 @@ def test_the_extract_writes_every_panel_and_filters_only_those_on_orders(spark,
 
 
 def test_visitor_estimates_are_close_at_every_grain(spark, data_dir):
-    exact = """
-        SELECT ['month_department', 'month', 'department', 'all'][grouping(month, department) + 1],
-            month, department, count(*), count(DISTINCT ip_address)
-        FROM raw_web_traffic GROUP BY CUBE (month, department)
-    """
-    assert_estimates(queries.approx_unique_visitors(spark, data_dir), duck_rows(exact, data_dir))
+    assert_estimates(queries.approx_unique_visitors(spark, data_dir), duck_rows(sql.EXACT_VISITORS_SQL, data_dir))
 
 
 def test_order_estimates_are_close_for_every_mix_of_facets(spark, data_dir):
-    exact = """
-        SELECT market, shipping_mode, department_name, count(*), count(DISTINCT order_id) FROM raw_supply_chain
-        WHERE market || shipping_mode || department_name IS NOT NULL
-        GROUP BY CUBE (market, shipping_mode, department_name)
-    """
-    assert_estimates(queries.approx_order_counts(spark, data_dir), duck_rows(exact, data_dir))
+    assert_estimates(queries.approx_order_counts(spark, data_dir), duck_rows(sql.EXACT_ORDER_COUNTS_SQL, data_dir))
 
 
 def test_large_sketches_stay_small_and_ignore_repeats_and_layout(spark, warehouse):

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from duecourse.ml.splits import split_by_time
 from duecourse.sources.schemas import SchemaError
 from duecourse.sources.tables import Sources, inline_table
 from tests.rows import order_item
-from tests.support import assert_matches_sql, assert_rows, duck_rows, for_each_query, frame
+from tests.support import assert_matches_sql, assert_rows, for_each_query, frame
 
 STATEMENTS = {
     queries.candidate_features: sql.CANDIDATE_FEATURES_SQL,
@@ -91,9 +92,9 @@ def test_an_order_is_split_as_a_whole_by_its_earliest_date(spark):
 def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     estimates = queries.approx_feature_quantiles(spark, data_dir).collect()
     assert len(estimates) == 7 * 11
+    items = pd.read_parquet(f"{data_dir}/raw_supply_chain.parquet").drop_duplicates(ITEM)
     for feature in {row.feature for row in estimates}:
-        per_item = f"SELECT any_value({feature}) FROM raw_supply_chain WHERE {feature} NOT NULL GROUP BY {ITEM}"
-        values = sorted(value for (value,) in duck_rows(per_item, data_dir))
+        values = sorted(items[feature].dropna())
         for row in (row for row in estimates if row.feature == feature):
             below, up_to = bisect_left(values, row.approx_value), bisect_right(values, row.approx_value)
             assert row.value_count == len(values) and below < up_to

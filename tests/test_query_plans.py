@@ -13,6 +13,8 @@ from duecourse.quality.findings import row_findings
 from duecourse.quality.suite import checks_on
 from duecourse.session import session_defaults
 from duecourse.sources import queries as sources
+from duecourse.sources.csv_archive import sound_records
+from duecourse.sources.feeds import ORDERS
 from tests.rows import order_item
 from tests.support import write_sources
 
@@ -30,8 +32,8 @@ EAGER_SKEW_HANDLING = {
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     with session_defaults(spark, AS_IF_LARGE):
@@ -47,7 +49,7 @@ def assert_scales(plan):
 def test_models_aggregate_before_every_shuffle(spark, shop_dir, plan_of, name):
     plan = plan_of(DerivedModels.of(spark, shop_dir)[name])
     assert_scales(plan)
-    assert all("HashAggregate" in below for below in re.findall(r"Exchange .*\n(?:.*- Project .*\n)?(.*)", plan))
+    assert all("HashAggregate" in below for below in re.findall(r"Exchange .*\n(?:.*- Project .*\n)*(.*)", plan))
 
 
 @pytest.mark.parametrize(
@@ -83,6 +85,13 @@ def test_the_fact_needs_no_shuffle(spark, shop_dir, plan_of):
     assert "Exchange" not in plan_of(DerivedModels.of(spark, shop_dir)["fct_orders"])
 
 
+def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark, shop_dir, plan_of):
+    models = DerivedModels.of(spark, shop_dir)
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (models["fct_orders"], sound_records(models[ORDERS.archive], ORDERS, "data")):
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
 def test_facets_reach_the_scan(spark, shop_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: (.*), ReadSchema", plan_of(dashboard.facet_filter(spark, shop_dir)))
     assert set(re.findall(r"In\((\w+)", pushed)) == {"market", "shipping_mode", "department_name"}

@@ -10,13 +10,13 @@ import pytest
 
 from duecourse.plans import load
 from duecourse.plans.load import load_drop, load_feed
-from duecourse.sources import csv_archive, drops, queries, sql
+from duecourse.session import session_defaults
+from duecourse.sources import csv_parts, drops, queries, sql
 from duecourse.sources.csv_archive import RECORD_KEY, broken_records, sound_records
-from duecourse.sources.drops import DropFolders, archived_drops
+from duecourse.sources.drops import archived_drops, delivered_drops
 from duecourse.sources.feeds import ORDERS, RAGGED, VISITS
 from duecourse.sources.schemas import SchemaError, require_columns
 from duecourse.sources.tables import Sources
-from duecourse.storage.paths import SharedPath
 from tests.rows import SECRET, archived, csv_lines, order_item, visit, write_csv, write_drop
 from tests.support import assert_matches_sql, assert_rows, for_each_query, frame, write_sources
 
@@ -27,11 +27,6 @@ AUDITS = {
 }
 
 
-@pytest.fixture
-def folders(spark, tmp_path):
-    return DropFolders(SharedPath(spark, str(tmp_path)))
-
-
 @for_each_query(AUDITS)
 def test_audit_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
@@ -95,11 +90,34 @@ def test_files_can_go_by_other_names(tmp_path, folders, warehouse):
     write_csv(tmp_path / "data/access.csv", csv_lines(VISITS, [visit()]))
     with pytest.raises(FileNotFoundError):
         load_feed(folders, VISITS, None, warehouse)
-    assert load_feed(DropFolders(folders.root, {"visits": "access*.csv"}), VISITS, None, warehouse).table_rows == 1
+    with delivered_drops(folders.root, {"visits": "access*.csv"}) as renamed:
+        assert load_feed(renamed, VISITS, None, warehouse).table_rows == 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_cut_between_records_and_loads_the_same(
+    spark, tmp_path, folders, warehouse, monkeypatch, line_end
+):
+    # Most lines lie inside quotes, so most blocks begin within a record, and one record spans several blocks.
+    rows = [visit(hour=number, url='é"\n\n,' * (number % 40)) for number in range(200)]
+    rows[50:50] = ["", "cut,short", visit(url="long\n" * 2000), visit(hour="noon")]
+    write_csv(tmp_path / "data/visits 1.csv", csv_lines(VISITS, [*rows, "last"]), line_end)
+    load_feed(folders, VISITS, None, warehouse)
+    whole, broken = warehouse[VISITS.table], warehouse["raw_web_traffic_broken"]
+    assert (len(whole.inputFiles()), whole.count(), broken.count()) == (1, 201, 3)
+
+    monkeypatch.setattr(drops, "MIN_BYTES_TO_CUT", 0)
+    monkeypatch.setattr(drops, "CUTTING_COST", 0)
+    monkeypatch.setattr(csv_parts, "MAX_RECORDS_PER_PART", 25)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        load_feed(folders, VISITS, None, warehouse)
+    assert len(warehouse[VISITS.table].inputFiles()) == 9
+    assert_rows(warehouse[VISITS.table], whole)
+    assert_rows(warehouse["raw_web_traffic_broken"], broken)
 
 
 def test_files_restored_in_parts_load_like_the_archived_records(spark, awkward_dir, warehouse, monkeypatch):
-    monkeypatch.setattr(csv_archive, "MAX_RECORDS_PER_PART", 7)
+    monkeypatch.setattr(csv_parts, "MAX_RECORDS_PER_PART", 7)
     archive = Sources(spark, awkward_dir)
     with archived_drops(archive) as restored:
         load_feed(restored, ORDERS, None, warehouse)
