@@ -16,8 +16,19 @@ from duecourse.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
-# Tests run thousands of tiny jobs, for which quick compilation and a small, reused heap matter most.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms1500m -Xmn500m"
+# Tests run thousands of tiny jobs. These cut the fixed cost of each: memory pages, checksum files and compilation.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn800m",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +42,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.buffer.pageSize": "1m",
     }
-    with create_session("local[*]", settings) as session:
+    with create_session("local[*]", settings | LOW_OVERHEAD) as session:
         yield session
 
 
@@ -51,7 +60,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_sources(tmp_path_factory.mktemp("empty"))
+    """No rows but those of a stored model."""
+    return write_sources(tmp_path_factory.mktemp("empty"), model_nodes=awkward_tables()["model_nodes"])
 
 
 @pytest.fixture(params=["shop", "awkward"])

@@ -1,36 +1,11 @@
 """Dashboard panels, filters, roll-ups and sketches."""
 
 from duecourse.dashboard import queries, sql
+from duecourse.dashboard.extract import HEADLINE_MEASURES
 from duecourse.dashboard.facets import Facets
 from duecourse.dashboard.sketches import estimate_all_grains, store_sketches
-from tests.support import assert_matches_sql, assert_rows, duck_rows, for_each_query
-
-UNFILTERED_PANELS = {
-    queries.global_kpis: sql.HEADLINE_FIGURES_SQL,
-    queries.facet_values: sql.FACET_CHOICES_SQL,
-    queries.visits_by_hour: sql.VISITS_BY_HOUR_SQL,
-    queries.visits_by_time_of_day: sql.VISITS_BY_TIME_OF_DAY_SQL,
-    queries.top_products_traffic: sql.TOP_PRODUCTS_TRAFFIC_SQL,
-}
-FILTERED_PANELS = {
-    queries.late_by_market: sql.LATE_BY_MARKET_SQL,
-    queries.volume_by_mode: sql.VOLUME_BY_MODE_SQL,
-    queries.monthly_trend: sql.MONTHLY_TREND_SQL,
-    queries.top_risky_regions: sql.TOP_RISKY_REGIONS_SQL,
-    queries.sales_profit_by_market: sql.SALES_PROFIT_BY_MARKET_SQL,
-    queries.sales_by_department: sql.SALES_BY_DEPARTMENT_SQL,
-    queries.discount_impact: sql.DISCOUNT_IMPACT_SQL,
-    queries.payment_performance: sql.PAYMENT_PERFORMANCE_SQL,
-    queries.risk_heatmap: sql.RISK_HEATMAP_SQL,
-    queries.risk_by_segment: sql.RISK_BY_SEGMENT_SQL,
-    queries.benefit_at_risk_by_department: sql.BENEFIT_AT_RISK_BY_DEPARTMENT_SQL,
-}
-OTHER_VIEWS = {
-    queries.dashboard_extract: sql.CHART_POINTS_SQL,
-    queries.facet_filter: sql.OUTDOOR_EXPORTS_SQL,
-    queries.delivery_rollup: sql.DELIVERY_BY_PLACE_SQL,
-    queries.product_traffic_and_sales: sql.VIEWS_BESIDE_SALES_SQL,
-}
+from tests.statements import STATEMENTS
+from tests.support import assert_matches_sql, assert_rows, duck_rows
 
 
 def assert_estimates(estimated, exact):
@@ -40,11 +15,6 @@ def assert_estimates(estimated, exact):
     assert all(abs(found[key] - count) <= max(2, 0.05 * count) for key, count in wanted.items())
 
 
-@for_each_query(UNFILTERED_PANELS | FILTERED_PANELS | OTHER_VIEWS)
-def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
 def test_headline_figures_of_empty_tables(spark, empty_dir):
     assert_rows(queries.global_kpis(spark, empty_dir), [(0, 0, 0, None, None, 0, 0.0, 0)])
 
@@ -55,11 +25,12 @@ def test_an_empty_selection_gives_no_rows(spark, awkward_dir):
 
 def test_the_extract_writes_every_panel_and_filters_only_those_on_orders(spark, awkward_dir, warehouse):
     queries.dashboard_extract(spark, awkward_dir, warehouse.root.uri, Facets(market=["Europe", "Moon"]))
-    for query, statement in UNFILTERED_PANELS.items():
-        assert_matches_sql(warehouse[query.__name__], statement, awkward_dir)
     narrowed = "WITH raw_supply_chain AS (FROM main.raw_supply_chain WHERE market IN ('Europe', 'Moon'))"
-    for query, statement in FILTERED_PANELS.items():
-        assert_matches_sql(warehouse[query.__name__], f"{narrowed} FROM ({statement})", awkward_dir)
+    unfiltered = {"global_kpis", "facet_values", "visits_by_hour", "visits_by_time_of_day", "top_products_traffic"}
+    for panel in {*unfiltered, *HEADLINE_MEASURES, "risk_heatmap"}:
+        statement = STATEMENTS[getattr(queries, panel)]
+        expected = statement if panel in unfiltered else f"{narrowed} FROM ({statement})"
+        assert_matches_sql(warehouse[panel], expected, awkward_dir)
 
 
 def test_visitor_estimates_are_close_at_every_grain(spark, data_dir):

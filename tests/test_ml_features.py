@@ -7,38 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from duecourse.ml import queries, sql
+from duecourse.ml import queries
 from duecourse.ml.encoding import Codebook, assign_codes
 from duecourse.ml.features import ITEM, LABEL, candidate_items, labelled_items
 from duecourse.ml.splits import split_by_time
 from duecourse.sources.schemas import SchemaError
 from duecourse.sources.tables import Sources, inline_table
 from tests.rows import order_item
-from tests.support import assert_matches_sql, assert_rows, for_each_query, frame
-
-STATEMENTS = {
-    queries.candidate_features: sql.CANDIDATE_FEATURES_SQL,
-    queries.column_profile: sql.FEATURE_PROFILE_SQL,
-    queries.label_balance: sql.CLASS_BALANCE_SQL,
-    queries.label_encode: sql.ENCODED_ITEMS_SQL,
-    queries.time_split: sql.TIME_SPLIT_SQL,
-}
+from tests.support import assert_rows, frame
 
 
 def labelled(spark, data_dir):
     return labelled_items(Sources(spark, data_dir)["raw_supply_chain"])
 
 
-@for_each_query(STATEMENTS)
-def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-@for_each_query(STATEMENTS)
-def test_query_runs_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
-
-
 def test_features_ignore_what_is_known_only_after_shipping(spark):
     afterwards = {"days_for_shipping_real": 0, "shipping_date": None, "delivery_status": "Advance shipping"}
     items = candidate_items(frame(spark, "raw_supply_chain", [order_item(1), order_item(2, **afterwards)]))

@@ -8,7 +8,7 @@ from statistics import fmean
 
 import pytest
 
-from duecourse.ml import queries, scoring, sql
+from duecourse.ml import queries, scoring
 from duecourse.ml.features import ITEM, LABEL, MODEL_FEATURES
 from duecourse.ml.predictions import Scorer, score_open_orders
 from duecourse.ml.scoring import read_ensemble
@@ -19,9 +19,8 @@ from duecourse.sources.tables import Sources
 from tests.awkward import awkward_tables
 from tests.brute_force import NodeModel, pairwise_auc
 from tests.rows import order_item
-from tests.support import assert_matches_sql, assert_rows, duck_rows, for_each_query, frame
+from tests.support import assert_rows, duck_rows, frame
 
-STATEMENTS = {queries.daily_batch_scoring: sql.DAILY_SCORES_SQL, queries.boosting_round_losses: sql.LOSS_BY_TREE_SQL}
 NODES = awkward_tables()["model_nodes"]
 MODEL = NodeModel(NODES)
 HISTORY = {row[ITEM]: row for row in awkward_tables()["raw_supply_chain"]}
@@ -32,11 +31,6 @@ def history_attributions():
     return [(item, MODEL.shapley_values(item)) for item in HISTORY.values()]
 
 
-@for_each_query(STATEMENTS)
-def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
 def test_attributions_equal_the_sum_over_all_feature_subsets(spark, awkward_dir):
     latest = {row[ITEM]: row for row in sorted(awkward_tables()["open_orders"], key=itemgetter("snapshot_date"))}
     expected = [

@@ -16,18 +16,8 @@ from duecourse.monitoring.performance import auc_from_summaries, summarize_score
 from duecourse.sources.tables import Sources, inline_table
 from tests.brute_force import pairwise_auc
 from tests.rows import order_item
-from tests.support import assert_matches_sql, assert_rows, duck_rows, for_each_query, write_sources
-
-FIXED_ROWS = {queries.best_model: sql.HEAD_TO_HEAD_SQL, queries.source_freshness: sql.FRESHNESS_SQL}
-STATEMENTS = FIXED_ROWS | {
-    queries.prediction_accuracy: sql.ACCURACY_SQL,
-    queries.probability_histogram: sql.SCORE_HISTOGRAM_SQL,
-    queries.binary_metrics: sql.CLASSIFICATION_METRICS_SQL,
-    queries.delayed_label_performance: sql.WEEKLY_PERFORMANCE_SQL,
-    queries.feature_drift: sql.FEATURE_DRIFT_SQL,
-    queries.score_drift: sql.SCORE_DRIFT_SQL,
-    queries.intervention_queue: sql.INTERVENTION_QUEUE_SQL,
-}
+from tests.support import assert_rows, duck_rows, write_sources
+
 QUICK = TreeSettings(trees=10, depth=5)
 
 
@@ -49,16 +39,6 @@ def assert_is_optimum(fit, scored):
     assert fit.item_count == len(scored)
 
 
-@for_each_query(STATEMENTS)
-def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-@for_each_query(FIXED_ROWS)
-def test_query_keeps_its_rows_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
-
-
 def test_estimated_auc_is_close_to_the_exact_one(spark, data_dir):
     exact = f"SELECT model_version, tp + fn, tn + fp, auc_roc FROM ({sql.CLASSIFICATION_METRICS_SQL})"
     expected = [(*counts, pytest.approx(auc, abs=0.005)) for *counts, auc in sorted(duck_rows(exact, data_dir))]

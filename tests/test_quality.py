@@ -5,39 +5,14 @@ from collections import Counter
 import pytest
 
 from duecourse.models.catalog import DerivedModels
-from duecourse.quality import queries, sql
+from duecourse.quality import queries
 from duecourse.quality.checks import DataQualityError, accepted_values, relationship, unique
 from duecourse.quality.findings import failing_rows, require_passed, verdicts
 from duecourse.quality.reconciliation import verify_row_counts
 from duecourse.quality.suite import CHECKS, checks_on
 from duecourse.sources.tables import inline_table
 from tests.rows import late_item, order_item, visit
-from tests.support import assert_matches_sql, assert_rows, for_each_query, frame, write_sources
-
-SUMMARIES = {
-    queries.quality_suite: sql.VERDICTS_SQL,
-    queries.dq_not_null: sql.NULL_COUNTS_SQL,
-    queries.dq_row_counts: sql.ROW_COUNTS_SQL,
-    queries.report_reconciliation: sql.RECONCILIATION_SQL,
-}
-LISTINGS = {
-    queries.dq_unique: sql.REPEATED_KEYS_SQL,
-    queries.dq_accepted_values: sql.UNACCEPTED_VALUES_SQL,
-    queries.dq_relationships: sql.ORPHANS_SQL,
-    queries.dq_late_risk_status: sql.CONTRADICTED_LATE_FLAGS_SQL,
-    queries.dq_shipping_days: sql.IMPLAUSIBLE_SHIPPING_DAYS_SQL,
-    queries.order_quarantine: sql.QUARANTINE_SQL,
-}
-
-
-@for_each_query(SUMMARIES | LISTINGS)
-def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-@for_each_query(SUMMARIES)
-def test_summary_keeps_its_rows_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+from tests.support import assert_rows, frame, write_sources
 
 
 def test_the_suite_declares_86_different_checks():

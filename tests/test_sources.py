@@ -1,4 +1,4 @@
-"""Reading and auditing CSV drops. Broken records and sensitive values here are made up."""
+"""Reading CSV drops. Broken records and sensitive values here are made up."""
 
 import logging
 from datetime import date
@@ -11,25 +11,14 @@ import pytest
 from duecourse.plans import load
 from duecourse.plans.load import load_drop, load_feed
 from duecourse.session import session_defaults
-from duecourse.sources import csv_parts, drops, queries, sql
+from duecourse.sources import csv_parts, drops
 from duecourse.sources.csv_archive import RECORD_KEY, broken_records, sound_records
 from duecourse.sources.drops import archived_drops, delivered_drops
 from duecourse.sources.feeds import ORDERS, RAGGED, VISITS
 from duecourse.sources.schemas import SchemaError, require_columns
 from duecourse.sources.tables import Sources
 from tests.rows import SECRET, archived, csv_lines, order_item, visit, write_csv, write_drop
-from tests.support import assert_matches_sql, assert_rows, for_each_query, frame, write_sources
-
-AUDITS = {
-    queries.csv_header_audit: sql.HEADER_AUDIT_SQL,
-    queries.csv_type_inference: sql.TYPE_INFERENCE_SQL,
-    queries.csv_broken_records: sql.BROKEN_RECORDS_SQL,
-}
-
-
-@for_each_query(AUDITS)
-def test_audit_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+from tests.support import assert_rows, frame, write_sources
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -1,4 +1,4 @@
-"""Streaming jobs end with the tables of their batch queries, whatever the order, batches and restarts."""
+"""Streaming jobs under crashes, and at the edges of their time windows."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,30 +11,12 @@ from duecourse.sources.feeds import ORDERS
 from duecourse.sources.schemas import RAW_ORDERS
 from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Table
-from duecourse.streaming import queries, sql
 from duecourse.streaming.figures import start_daily_delivery
 from duecourse.streaming.inbox import read_inbox, replay
 from duecourse.streaming.ingest import start_order_ingest
 from duecourse.streaming.risk import start_score_matching
 from tests.rows import late_item, order_item
-from tests.support import assert_matches_sql, assert_rows, for_each_query, frame
-
-STATEMENTS = {
-    queries.stream_csv_ingest: sql.NEWEST_ORDER_ITEMS_SQL,
-    queries.stream_hourly_visits: sql.HOURLY_VISITS_SQL,
-    queries.stream_daily_delivery: sql.DAILY_DELIVERY_SQL,
-    queries.stream_open_order_scoring: sql.ITEM_RISK_SQL,
-    queries.stream_score_outcomes: sql.MATCHED_SCORES_SQL,
-}
-
-
-@for_each_query(STATEMENTS)
-def test_stream_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-def test_an_empty_source_gives_an_empty_table(spark, empty_dir):
-    assert_matches_sql(queries.stream_hourly_visits(spark, empty_dir), sql.HOURLY_VISITS_SQL, empty_dir)
+from tests.support import assert_rows, frame
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
