@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duecourse.functions.numbers import percent, probability_bin
 from duecourse.ml.features import LABEL
 from duecourse.operators.roc import roc_auc
+from duecourse.sources.tables import inline_table
 
 # An item is predicted late if its score exceeds this.
 LATE_THRESHOLD = 0.5
@@ -45,10 +46,19 @@ def classification_metrics(scored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def mark_best(metrics: DataFrame, model: str, preference: Sequence[str]) -> DataFrame:
-    """Add ``is_best`` to a row per candidate: the highest ``auc_roc``, and on a tie the first in ``preference``."""
-    ranking = Window.orderBy(F.desc_nulls_last("auc_roc"), F.array_position(F.lit(list(preference)), F.col(model)))
-    return metrics.withColumn("is_best", F.row_number().over(ranking) == 1)
+def compare_models(scored: DataFrame, model: str, candidates: Sequence[str]) -> DataFrame:
+    """A row of metrics per candidate, even one without scores.
+
+    ``is_best`` marks the highest ``auc_roc``, and on a tie the candidate that is listed first.
+    """
+    listed = inline_table(scored.sparkSession, list(enumerate(candidates)), f"preference int, {model} string")
+    metrics = listed.join(classification_metrics(scored, model), model, "left")
+    ranking = Window.orderBy(F.desc_nulls_last("auc_roc"), "preference")
+    return (
+        metrics.fillna(0, [name for name in metrics.columns if name != "auc_roc"])
+        .withColumn("is_best", F.row_number().over(ranking) == 1)
+        .drop("preference")
+    )
 
 
 def accuracy_summary(scored: DataFrame, model: str) -> DataFrame:

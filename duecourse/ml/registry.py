@@ -24,6 +24,9 @@ class Run:
     name: str
     folder: SharedPath
 
+    def version_of(self, learner: str) -> str:
+        return f"{self.name}/{learner}"
+
 
 @dataclass(frozen=True)
 class ModelRegistry:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.dates import period_start, time_literal
 from duecourse.ml.features import ITEM
-from duecourse.ml.metrics import IS_CORRECT, mark_best
+from duecourse.ml.metrics import IS_CORRECT, compare_models
 from duecourse.monitoring.outcomes import IS_VALID_SCORE, VERSION, latest_labels
 from duecourse.operators.roc import roc_auc
-from duecourse.sources.tables import inline_table
 
 # A summary holds this many evenly spaced quantiles, each estimated to a rank error of 1 / SUMMARY_ACCURACY.
 # Its distribution is then within 0.0006 of the true one everywhere, and an AUC from two of them within 0.0012,
@@ -31,11 +30,8 @@ def head_to_head(judged: DataFrame, candidates: Sequence[str]) -> DataFrame:
         .where(F.size("one_per_candidate") == len(candidates))
         .selectExpr("label", "inline(one_per_candidate)")
     )
-    listed = inline_table(judged.sparkSession, [(name,) for name in candidates], f"{VERSION} string")
-    results = listed.join(roc_auc(common, [VERSION]), VERSION, "left")
-    return mark_best(
-        results.selectExpr(VERSION, "coalesce(positives + negatives, 0) AS item_count", "auc_roc"), VERSION, candidates
-    )
+    results = compare_models(common, VERSION, candidates)
+    return results.selectExpr(VERSION, "tp + fp + tn + fn AS item_count", "auc_roc", "is_best")
 
 
 def weekly_performance(scores: DataFrame, outcomes: DataFrame, check_time: datetime) -> DataFrame:

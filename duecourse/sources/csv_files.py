@@ -45,9 +45,10 @@ def group_by_columns(headers: Iterable[tuple[str, Sequence[str]]]) -> list[Layou
 
 def find_files(folder: SharedPath, pattern: str, feed: Feed) -> list[CsvFile]:
     """The files, other than empty ones, that match ``pattern``. Executors read their headers."""
-    if not folder.has_match(pattern):
+    paths = [escape_glob(path) for path in folder.matching(pattern)]
+    if not paths:
         return []
-    lines = folder.spark.read.text(f"{escape_glob(folder.uri)}/{pattern}", lineSep="\n", recursiveFileLookup=True)
+    lines = folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     files = (
         lines.where("_metadata.file_block_start = 0")
         .selectExpr("_metadata.file_path", "_metadata.file_size", "value", "monotonically_increasing_id() AS position")

@@ -38,10 +38,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any entry of this folder matches the glob ``pattern``."""
+    def matching(self, pattern: str) -> list[str]:
+        """The paths of this folder's entries that match the glob ``pattern``."""
         glob = SharedPath(self.spark, escape_glob(self.uri)) / pattern
-        return bool(self.file_system.globStatus(glob.hadoop_path))
+        return [status.getPath().toString() for status in self.file_system.globStatus(glob.hadoop_path) or ()]
 
     def names(self) -> list[str]:
         """The sorted entries of this folder, without hidden ones; empty if there is no such folder."""
