@@ -35,6 +35,10 @@ class SharedPath:
     def file_system(self) -> Any:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> SharedPath:
+        """The same place with its file system spelled out, so that it means the same on every machine."""
+        return SharedPath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -69,11 +73,14 @@ class SharedPath:
             stream.close()
 
     def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file in one step: it is written under a hidden name and then renamed."""
         draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f".{uuid.uuid4().hex}.draft"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
