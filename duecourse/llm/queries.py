@@ -7,19 +7,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecourse.llm import bpe
+from duecourse.llm.decontamination import find_benchmark_text
 from duecourse.llm.documents import document_id, whole_text
 from duecourse.llm.exact_dedup import mark_exact_copies
+from duecourse.llm.perplexity import score_documents
 from duecourse.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from duecourse.llm.pitman_yor import fit_pitman_yor
 from duecourse.llm.sharding import shuffle_into_shards
+from duecourse.llm.simhash import near_copy_components
+from duecourse.llm.token_files import read_token_files, write_token_files
+from duecourse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from duecourse.llm.warc import read_warc, write_warc
 from duecourse.sources.tables import Sources
 from duecourse.storage.scratch import new_folder
 
+FOLDS = 5
+END_OF_DOCUMENT = 2
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return Sources(spark, data_dir).as_stored(name)
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a row's id falls into one fixed fifth of all ids. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's e-mail addresses, IP addresses, cards and phones, and list all its personal data.
 
@@ -42,6 +57,15 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of the ``held_out`` fifth are never read, so it shows accuracy."""
+    documents, held_out = corpus_table(spark, data_dir), in_fold(0)
+    model = fit_toxicity(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, storing each payload once, and list what reading the archives back finds."""
     folder = archive_dir or new_folder(spark, "warc").uri
@@ -57,6 +81,14 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Write the tokenized corpus as compressed binary files, and list each document as it is read back from them."""
+    folder = token_dir or new_folder(spark, "token-files").uri
+    write_token_files(corpus_table(spark, data_dir), folder, END_OF_DOCUMENT)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose texts differ at most in the case of A to Z. The largest id of a group stays."""
     return mark_exact_copies(corpus_table(spark, data_dir))
@@ -75,3 +107,49 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 8) -> Dat
     return shuffle_into_shards(sized, shards).select(
         *sized.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints of three-word shingles are linked at three bits or fewer."""
+    components = near_copy_components(corpus_table(spark, data_dir), shingle_words=3, max_distance=3)
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give every document its probability and perplexity under a model learnt from all but the ``held_out`` fifth."""
+    documents, held_out = corpus_table(spark, data_dir), in_fold(1)
+    model = fit_pitman_yor(documents.where(~held_out), model_dir or new_folder(spark, "language-model").uri)
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark text, of how many items, and which item comes closest."""
+    found = find_benchmark_text(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    closest = F.array_min(F.transform("matches", lambda match: F.struct(match["edits"], match["item_id"])))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size(F.array_distinct("matches.item_id")).cast("long").alias("n_items"),
+        F.size("matches").cast("long").alias("n_passages"),
+        closest["item_id"].alias("closest_item"),
+        closest["edits"].alias("fewest_edits"),
+    )
+
+
+def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the byte-level BPE tokenizer, decode it again, and digest both results."""
+    return bpe.encode(corpus_table(spark, data_dir), packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
