@@ -42,6 +42,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths of this folder's entries that match the glob ``pattern``."""
         glob = SharedPath(self.spark, escape_glob(self.uri)) / pattern

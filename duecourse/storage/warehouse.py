@@ -8,6 +8,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -22,6 +23,8 @@ from duecourse.storage.scratch import new_folder
 
 PARTITION_COLUMN = "partition"
 UNPARTITIONED = "all"
+# The property of a table whose folders may hold the same key: a query that merges ``{rows}`` to one row per key.
+MERGE_QUERY = "merge_query"
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,11 @@ class Version:
     folders: dict[str, str]
     properties: dict[str, Any]
 
+    @property
+    def merge_query(self) -> str | None:
+        """What readers must apply to the rows of all folders. A single folder is merged already."""
+        return self.properties.get(MERGE_QUERY) if len(self.folders) > 1 else None
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,16 +48,25 @@ class Table:
 
     location: SharedPath
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return self.location / f"commits/{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one, however many a stream has made."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_file(n).exists()) - 1
+
     def current(self) -> Version:
         """The newest version; number 0, without columns, until the first commit."""
-        commits = (self.location / "commits").names()
-        if not commits:
+        if not (number := self._latest_number()):
             return Version(0, StructType(), {}, {})
-        stored = (self.location / "commits" / commits[-1]).read_json()
+        stored = self._commit_file(number).read_json()
         return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def exists(self) -> bool:
-        return self.current().number > 0
+        return self._commit_file(1).exists()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
@@ -57,7 +74,8 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"no table has been published in {self.location.uri}")
         names = version.folders.keys() if partitions is None else version.folders.keys() & set(partitions)
-        return self.scan([version.folders[name] for name in sorted(names)], version.schema)
+        rows = self.scan([version.folders[name] for name in sorted(names)], version.schema)
+        return rows.sparkSession.sql(version.merge_query, rows=rows) if version.merge_query else rows
 
     def replace(self, rows: DataFrame, partition: Column | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -75,20 +93,26 @@ class Table:
         kept = {name: folder for name, folder in self.current().folders.items() if name not in cleared}
         self.commit(rows.schema, kept | self.stage(rows, partition), properties)
 
-    def stage(self, rows: DataFrame, partition: Column | None = None, rebalance: bool = True) -> dict[str, str]:
+    def new_folder(self) -> str:
+        return f"data/{uuid.uuid4().hex}"
+
+    def stage(
+        self, rows: DataFrame, partition: Column | None = None, rebalance: bool = True, into: str | None = None
+    ) -> dict[str, str]:
         """Write ``rows`` out of readers' sight and return the folder of each partition.
 
-        Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        Rebalancing gathers small partitions into few files and splits large ones over many tasks. Several writes
+        can go ``into`` the same ``new_folder``.
         """
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = into or self.new_folder()
         target = self.location / folder
         if partition is None:
-            rows.write.parquet(target.uri)
+            rows.write.parquet(target.uri, mode="append")
             return {UNPARTITIONED: folder}
         rows = rows.withColumn(PARTITION_COLUMN, partition)
         if rebalance:
             rows = rows.hint("rebalance", PARTITION_COLUMN)
-        rows.write.partitionBy(PARTITION_COLUMN).parquet(target.uri)
+        rows.write.partitionBy(PARTITION_COLUMN).parquet(target.uri, mode="append")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in target.names()}
 
     def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
@@ -100,8 +124,8 @@ class Table:
         self, schema: StructType, folders: Mapping[str, str], properties: Mapping[str, Any] | None = None
     ) -> None:
         """Switch readers to ``folders`` in one step."""
-        number = self.current().number + 1
-        (self.location / f"commits/{number:010d}.json").write_json(
+        number = self._latest_number() + 1
+        self._commit_file(number).write_json(
             {"number": number, "schema": schema.jsonValue(), "folders": folders, "properties": properties or {}}
         )
 

@@ -43,10 +43,10 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the source tables as views."""
+    """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
