@@ -12,6 +12,7 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+from numpy.random import Generator
 
 from duecourse.llm.batches import run_bounds
 
@@ -31,14 +32,14 @@ def log_stirling(discount: float) -> np.ndarray:
     return table
 
 
-def draw_tabulated(customers: int, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tabulated(customers: int, opening: np.ndarray, discount: float, random: Generator) -> np.ndarray:
     tables = np.arange(1, customers + 1)[:, None]
     logits = log_stirling(discount)[customers, tables] + tables * np.log(opening)
     cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
     return 1 + (cumulative < random.random(len(opening)) * cumulative[-1]).sum(axis=0)
 
 
-def draw_crowded(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_crowded(customers: np.ndarray, opening: np.ndarray, discount: float, random: Generator) -> np.ndarray:
     """For more customers than the table holds: a binomial draw with the saddle-point mean and variance of t - 1."""
     later = customers - 1.0
     low, high = np.full(len(later), -60.0), np.full(len(later), 700.0)
@@ -49,11 +50,11 @@ def draw_crowded(customers: np.ndarray, opening: np.ndarray, discount: float, ra
         low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
     mean = -opening / discount * np.expm1(discount * log_rest)
     variance_gap = later * np.exp(log_rest) / (1 + discount * np.expm1(log_rest))
-    trials = np.ceil(np.clip(mean**2 / np.maximum(variance_gap, 1e-30), np.maximum(mean, 1), later))
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(1, mean / trials))
+    trials = np.rint(mean**2 / np.maximum(variance_gap, 1e-30)).clip(1, 1e15)
+    return np.minimum(customers, 1 + random.binomial(trials.astype(np.int64), np.minimum(1, mean / trials)))
 
 
-def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, random: Generator) -> np.ndarray:
     """A new number of tables for each dish, given its customers and the weight of opening a table for it."""
     tables, opening = np.ones(len(customers), np.int64), np.maximum(opening, 1e-300)
     crowded = customers > TABULATED_CUSTOMERS
