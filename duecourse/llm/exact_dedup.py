@@ -19,11 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from duecourse.llm.batches import row_chunks, text_chunks
 from duecourse.llm.documents import id_and_text, keep_chosen, row_key, whole_text
-from duecourse.llm.files import MANIFEST, create_file, empty_folder, open_file
+from duecourse.llm.files import MANIFEST, empty_folder
 from duecourse.llm.hash_index import BUCKET_KEYS, ENTRY_SCHEMA, Entry, ExtendibleHash, StoredHash, text_digest
 from duecourse.storage.paths import SharedPath, escape_glob
 from duecourse.storage.scratch import materialize, new_folder
 from duecourse.storage.shipping import ship_package
+from duecourse.storage.task_files import create_file, open_file
 
 RANGE_BYTES = 64 << 20
 MERGE_BYTES = 16 << 20
@@ -63,7 +64,8 @@ class TextIndex:
     def _own_file(self) -> str:
         return f"{self.folder}/range-{TaskContext.get().partitionId():07d}.parquet"
 
-    def _to_owners(self, documents: DataFrame) -> DataFrame:
+    def to_owners(self, documents: DataFrame) -> DataFrame:
+        """The distinct texts of each chunk of rows, with their keys, in one partition per range."""
         groups = id_and_text(documents).mapInArrow(_merge_copies, "text binary, keep_id long, group_size long")
         keyed = groups.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - self.key_bits))
         keys_per_range = -(-(1 << self.key_bits) // self.ranges)
@@ -81,7 +83,7 @@ class TextIndex:
                 table.write(stream)
             yield from ()
 
-        self._to_owners(documents).mapInArrow(own_range, "key long").write.format("noop").mode("append").save()
+        self.to_owners(documents).mapInArrow(own_range, "key long").write.format("noop").mode("append").save()
         manifest = SharedPath(documents.sparkSession, self.folder) / MANIFEST
         manifest.write_json({"ranges": self.ranges, "key_bits": self.key_bits})
 
@@ -101,7 +103,7 @@ class TextIndex:
 
         ship_package(documents.sparkSession)
         schema = pa.schema(map(ENTRY_SCHEMA.field, ["text_sha256", "keep_id", "group_size"]))
-        return self._to_owners(documents).mapInArrow(probe_range, from_arrow_schema(schema)).distinct()
+        return self.to_owners(documents).mapInArrow(probe_range, from_arrow_schema(schema)).distinct()
 
 
 def _entry_bytes() -> Column:

@@ -1,22 +1,12 @@
-"""Files that tasks write and read themselves, in a folder that all executors share.
-
-Tasks reach the folder through PyArrow, which speaks to mounted disks, HDFS, S3, GCS and Azure.
-"""
+"""The folders in which corpus jobs leave their files."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from duecourse.storage.paths import SharedPath
 
+# Written last, so that it marks a folder as complete.
 MANIFEST = "_manifest.json"
 
 
@@ -27,32 +17,3 @@ def empty_folder(spark: SparkSession, folder: str) -> SharedPath:
         raise FileExistsError(f"{folder} is not empty")
     target.create_folder()
     return target
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith(("/", "file:")):
-        return LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
-    return file_system.open_input_file(path)
-
-
-@contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename at the end.
-
-    A task that dies leaves no half file for readers, and one that runs twice leaves one file.
-    """
-    file_system, path = _locate(uri)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    try:
-        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            yield stream
-    except BaseException:
-        with suppress(OSError):
-            file_system.delete_file(draft)
-        raise
-    file_system.move(draft, path)

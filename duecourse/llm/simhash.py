@@ -87,8 +87,9 @@ class GridJoin:
             )
         )
 
-    def _tiles(self, points: DataFrame) -> DataFrame:
-        """Cut a crowded cell into slices and make a tile of every two, so that all its points still meet."""
+    def tiles(self, fingerprints: DataFrame) -> DataFrame:
+        """The points of each cell. A crowded cell is cut into slices with a tile for every two, so all still meet."""
+        points = self._cells(fingerprints.select("fingerprint").distinct())
         sizes = points.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_points).alias("slices"))
         crowded = materialize(sizes.where("slices > 1"), "crowded-cells")
         sliced = points.join(crowded, "cell", "left").fillna({"slices": 1})
@@ -125,7 +126,7 @@ class GridJoin:
             return map(self._link_block, whole_groups(batches, ["cell", "tile"], BLOCK_POINTS))
 
         ship_package(fingerprints.sparkSession)
-        tiles = self._tiles(self._cells(fingerprints.select("fingerprint").distinct())).repartition("cell", "tile")
+        tiles = self.tiles(fingerprints).repartition("cell", "tile")
         return tiles.sortWithinPartitions("cell", "tile", F.desc("resident")).mapInArrow(link_tiles, LINK_SCHEMA)
 
 

@@ -27,12 +27,13 @@ from tokenizers import Tokenizer
 
 from duecourse.llm.batches import cut_list, offsets_of, row_chunks, slices
 from duecourse.llm.documents import id_and_text
-from duecourse.llm.files import MANIFEST, create_file, empty_folder, open_file
+from duecourse.llm.files import MANIFEST, empty_folder
 from duecourse.llm.grammar import MAX_SHARD_TOKENS, Grammar, compress
 from duecourse.llm.words import BYTE_SPELLING, TextEncoder, added_tokens, ids_type, pack_ids, share_tokenizer
 from duecourse.sources.tables import inline_table
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.shipping import ship_package
+from duecourse.storage.task_files import create_file, open_file
 
 FORMAT_MARK = b"REPAIR01"
 TRAILER = struct.Struct("<QQQ8s")

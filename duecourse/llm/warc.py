@@ -25,10 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from duecourse.llm.batches import bundles, text_slices
 from duecourse.llm.documents import whole_text
-from duecourse.llm.files import MANIFEST, create_file, empty_folder, open_file
+from duecourse.llm.files import MANIFEST, empty_folder
 from duecourse.storage.paths import escape_glob
 from duecourse.storage.scratch import materialize
 from duecourse.storage.shipping import ship_package
+from duecourse.storage.task_files import create_file, open_file
 
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 READ_BYTES = 32 << 10
