@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.sources.csv_files import Layout, group_by_columns
+from duecourse.sources.csv_files import Layout, group_by_layout
 from duecourse.sources.csv_parts import write_parts
-from duecourse.sources.feeds import ENCODING, Feed, apply_types, header_columns, split_fields
+from duecourse.sources.feeds import ENCODING, Feed, apply_types, header_columns, split_fields, with_regular_quotes
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.scratch import materialize
 
@@ -77,9 +77,8 @@ def restore_files(records: DataFrame, feed: Feed, target: SharedPath) -> list[La
         F.col("file_name").alias("file"),
         "line_no",
         F.col("line_no").alias("position"),
-        # CSV readers skip an empty line. Two quotes say the same, a single empty field, and stay a record.
-        F.when(F.length("record_bytes") == 0, F.lit(b'""')).otherwise(F.col("record_bytes")).alias("content"),
+        F.encode(with_regular_quotes(F.decode("record_bytes", ENCODING)), ENCODING).alias("content"),
     )
     per_core = math.ceil(sum(sizes) / records.sparkSession.sparkContext.defaultParallelism)
     folders = write_parts(lines, headers, target, max(per_core, MIN_RECORDS_PER_PART))
-    return group_by_columns(zip(folders, columns, strict=True))
+    return group_by_layout(zip(folders, headers, columns, strict=True))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import io
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from duecourse.sources.csv_parts import PART_PATH
 from duecourse.sources.feeds import ENCODING, Feed, header_columns
-from duecourse.sources.schemas import STRING
+from duecourse.sources.schemas import STRING, SchemaError
 from duecourse.storage.paths import SharedPath, escape_glob
+from duecourse.storage.shipping import ship_package
+from duecourse.storage.task_files import open_content
+
+MAX_HEADER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -26,37 +32,51 @@ class CsvFile:
     header: str
     columns: list[str]
 
+    def __post_init__(self) -> None:
+        if "\r" in self.header.removesuffix("\r") or len(self.header) >= MAX_HEADER_BYTES:
+            raise SchemaError(f"{self.path} does not begin with a header row that ends in a line feed")
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Files, or folders of them, that hold the same columns in the same order."""
+    """Files, or folders of them, with the same columns in the same order, whose lines end in ``crlf`` or in LF."""
 
     columns: tuple[str, ...]
+    crlf: bool
     paths: list[str]
 
 
-def group_by_columns(headers: Iterable[tuple[str, Sequence[str]]]) -> list[Layout]:
-    """The layouts among files or folders, each given as its path and its columns."""
+def group_by_layout(headers: Iterable[tuple[str, str, Sequence[str]]]) -> list[Layout]:
+    """The layouts among files or folders, each given as its path, its header row and its columns."""
     paths = defaultdict(list)
-    for path, columns in sorted(headers):
-        paths[tuple(columns)].append(escape_glob(path))
-    return [Layout(*layout) for layout in paths.items()]
+    for path, header, columns in sorted(headers):
+        paths[tuple(columns), header.endswith("\r")].append(escape_glob(path))
+    return [Layout(*layout, its_paths) for layout, its_paths in paths.items()]
+
+
+def _header_line(path: str) -> str | None:
+    """The first line that is not blank, without its line feed. Reading stops there."""
+    with io.BufferedReader(open_content(path)) as content:
+        filled = (line for line in iter(partial(content.readline, MAX_HEADER_BYTES), b"") if line.strip(b"\r\n"))
+        return next((line.removesuffix(b"\n").decode(ENCODING) for line in filled), None)
+
+
+def _header_lines(paths: pa.Array) -> pa.Array:
+    return pa.array(map(_header_line, paths.to_pylist()), pa.string())
 
 
 def find_files(folder: SharedPath, pattern: str, feed: Feed) -> list[CsvFile]:
-    """The files, other than empty ones, that match ``pattern``. Executors read their headers."""
+    """The files, other than empty ones, that match ``pattern``. Executors read their headers and nothing more."""
     paths = [escape_glob(path) for path in folder.matching(pattern)]
     if not paths:
         return []
-    lines = folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    ship_package(folder.spark)
     files = (
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path", "_metadata.file_size", "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_path", "file_size")
-        .agg(F.decode(F.min_by("value", "position").cast("binary"), ENCODING).alias("header"))
+        folder.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        .select("path", "length", F.arrow_udf(_header_lines, STRING)("path").alias("header"))
         .withColumn("columns", header_columns(F.rtrim("header", F.lit("\r")), feed))
     )
-    return [CsvFile(unquote(path), *details) for path, *details in files.collect()]
+    return [CsvFile(*file) for file in files.collect() if file.header is not None]
 
 
 def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
@@ -71,6 +91,8 @@ def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
         schema=StructType([StructField(name, STRING) for name in (*names, "ragged_record")]),
         header=True,
         multiLine=True,
+        # Left to detect CRLF, the parser would take a lone LF now for text and now for the end of a record.
+        lineSep="\n",
         recursiveFileLookup=True,
         encoding=ENCODING,
         escape='"',
@@ -79,7 +101,9 @@ def read_fields(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="ragged_record",
     )
-    return records.selectExpr(
+    if layout.crlf:
+        records = records.withColumn(names[-1], F.rtrim(names[-1], F.lit("\r")))
+    return records.where(r"trim(BOTH '\r\n' FROM ragged_record) IS DISTINCT FROM ''").selectExpr(
         "_metadata.file_path AS path",
         "monotonically_increasing_id() AS position",
         "ragged_record IS NOT NULL AS ragged",

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duecourse.sources.feeds import ENCODING
+from duecourse.sources.feeds import ENCODING, QUOTED_TEXT
 from duecourse.storage.paths import SharedPath, escape_glob
 
 PART_PATH = "/file=([^/]+)/first_line=(-?[0-9]+)/[^/]+$"
 
+# A line that begins a record and ends inside a quoted field.
+OPEN_LINE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+
 # About 100 MB of order records.
 MAX_RECORDS_PER_PART = 200_000
 
@@ -41,38 +44,62 @@ def write_parts(lines: DataFrame, headers: Sequence[str], target: SharedPath, re
     return [(target / f"layout={index}").uri for index in range(len(headers))]
 
 
-def _number_records(file: SharedPath) -> DataFrame:
-    """Each line of ``file`` with the ``line_no`` of the record that it belongs to, the header being 0.
+def _state_after(steps: WindowSpec, initial: int) -> Column:
+    """Whether a run of lines or blocks ends inside quotes (1) or not (0), if it begins as ``initial`` says.
 
-    A line that is not blank starts a record if an even number of quotes precedes it. Each block of the file counts
-    its starts both for beginning outside and inside quotes; the totals of the blocks before it tell which holds.
+    ``exits`` tells for both beginnings how a step ends. A step keeps the state, flips it, or forces it whatever it
+    was, so all that counts is the last forced state and the number of flips since.
     """
+    from_outside, from_inside = F.col("exits")[0], F.col("exits")[1]
+    flips = F.count_if(from_outside > from_inside)
+    forced = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), ignorenulls=True)
+    return (F.coalesce(forced.over(steps), F.lit(initial)) + flips.over(steps)) % 2
+
+
+def _with_entries(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``entries``: how each step begins, for both ways in which the first one may."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = steps.withColumn("flips", F.expr("count_if(exits[0] > exits[1])").over(earlier))
+    return counted.withColumn("entries", F.array(_state_after(earlier, 0), _state_after(earlier, 1)))
+
+
+def _read_lines(file: SharedPath) -> DataFrame:
     text = F.decode("content", ENCODING)
-    so_far = Window.partitionBy("block").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    starts = [F.count_if(~F.col("blank") & (F.col("parity") == parity)) for parity in (0, 1)]
-    lines = (
+    exits = F.array(text.rlike(OPEN_LINE), F.concat(F.lit('"'), text).rlike(OPEN_LINE)).cast("array<int>")
+    return (
         file.spark.read.text(escape_glob(file.uri), lineSep="\n")
         .selectExpr("_metadata.file_block_start AS block", "monotonically_increasing_id() AS row", "value")
         .withColumn("content", F.col("value").cast("binary"))
-        .withColumns({"quotes": F.regexp_count(text, F.lit('"')), "blank": text.isin("", "\r")})
-        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-    )
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("block")
-        .agg(F.sum("quotes").alias("quotes"), F.array(*starts).alias("starts"))
-        .withColumn("in_quotes", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
-        .select("block", "in_quotes", F.zeroifnull(F.sum(F.expr("starts[in_quotes]")).over(earlier)).alias("before"))
+        .withColumn("blank", F.length(F.btrim("content", F.lit(b"\r"))) == 0)
+        .withColumn("exits", F.when(F.contains("content", F.lit(b'"')), exits).otherwise(F.lit([0, 1])))
     )
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Each line with the ``line_no`` of the record that it belongs to, the header being 0.
+
+    A line that is not blank starts a record if it begins outside quotes. Each block of the file counts its starts
+    both for beginning outside and inside quotes; the blocks before it tell which holds.
+    """
+    in_block, in_file = Window.partitionBy("block").orderBy("row"), Window.orderBy("block")
+    lines = _with_entries(lines, in_block)
+    starts = [F.expr(f"count_if(NOT blank AND entries[{initial}] = 0)") for initial in (0, 1)]
+    exits = F.expr("max_by(array(exits[entries[0]], exits[entries[1]]), row) AS exits")
+    blocks = _with_entries(lines.groupBy("block").agg(exits, F.array(*starts).alias("starts")), in_file)
+    before = F.sum(F.expr("starts[entries[0]]")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     return (
         lines.withColumn("starts", F.array(*(count.over(so_far) for count in starts)))
-        .join(blocks, "block")
-        .selectExpr("before + starts[in_quotes] - 1 AS line_no", "struct(block, row) AS position", "content")
+        .join(blocks.select("block", F.expr("entries[0] AS initial"), F.zeroifnull(before).alias("before")), "block")
+        .selectExpr("before + starts[initial] - 1 AS line_no", "struct(block, row) AS position", "content")
     )
 
 
 def cut_file(file: SharedPath, header: str, target: SharedPath) -> str:
-    """Cut one file, whose records must have balanced quotes, in parallel. Returns the folder of its parts."""
-    records = _number_records(file).where("line_no > 0")
+    """Cut one file, in parallel, at the very line ends where reading it whole ends a record.
+
+    Returns the folder of its parts.
+    """
+    records = _number_records(_read_lines(file)).where("line_no > 0")
     lines = records.withColumns({"layout": F.lit(0), "file": F.lit(file.uri.rpartition("/")[2])})
     return write_parts(lines, [header], target, MAX_RECORDS_PER_PART)[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duecourse.session import concurrently
 from duecourse.sources.csv_archive import restore_files
-from duecourse.sources.csv_files import CsvFile, Layout, find_files, group_by_columns
+from duecourse.sources.csv_files import CsvFile, Layout, find_files, group_by_layout
 from duecourse.sources.csv_parts import cut_file
 from duecourse.sources.feeds import DEFAULT_FOLDER, Feed, dated_folder
 from duecourse.sources.tables import Sources
@@ -39,7 +39,7 @@ class DropFolders:
     """Delivered files: ``data/<yyyy-MM-dd>/`` under ``root`` for each day, and ``data/`` as the default.
 
     A feed's files are those that start with its name, unless ``file_patterns`` has a glob under that name.
-    A file so large that it would hold up the load is first cut into parts under ``scratch``.
+    A file so large that it would hold up the load is first cut into parts under ``scratch``, which load the same.
     """
 
     root: SharedPath
@@ -55,12 +55,12 @@ class DropFolders:
         bytes_per_core = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
         limit = max(MIN_BYTES_TO_CUT, CUTTING_COST * bytes_per_core)
         large = [file for file in files if file.size > limit]
-        whole = [(file.path, file.columns) for file in files if file.size <= limit]
-        return group_by_columns(whole + concurrently(spark, self._cut, large))
+        whole = [(file.path, file.header, file.columns) for file in files if file.size <= limit]
+        return group_by_layout(whole + concurrently(spark, self._cut, large))
 
-    def _cut(self, file: CsvFile) -> tuple[str, list[str]]:
+    def _cut(self, file: CsvFile) -> tuple[str, str, list[str]]:
         source = SharedPath(self.root.spark, file.path)
-        return cut_file(source, file.header, self.scratch / uuid.uuid4().hex), file.columns
+        return cut_file(source, file.header, self.scratch / uuid.uuid4().hex), file.header, file.columns
 
 
 class DropArchive:

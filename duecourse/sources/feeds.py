@@ -1,6 +1,8 @@
 """The two CSV feeds, and the rules that turn their text into typed rows.
 
-Files and archived records are split into fields in different ways, but are named and typed here alike.
+One rule holds for files of any size and for archived records: a quote is special only at the start of a field.
+There it opens a stretch in which commas and line ends are text, up to the next quote that is not doubled. Anywhere
+else, as in ``26" wheel``, it is an ordinary character.
 """
 
 from __future__ import annotations
@@ -32,8 +34,9 @@ CAPITALS = "".join(filter(str.isupper, bytes(range(256)).decode(ENCODING)))
 INTEGER_PATTERN = "[+-]?[0-9]++"
 NUMBER_PATTERN = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# One field and the comma after it. Possessive quantifiers keep matching linear in the length of the record.
-FIELD_PATTERN = '((?:[^,"]++|"[^"]*+")*+),'
+# What follows an opening quote, and one whole field. Possessive quantifiers keep matching linear in the length.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+FIELD_PATTERN = f'(?:"{QUOTED_TEXT}")?+[^,]*+'
 
 RAGGED = "field count differs from header"
 
@@ -80,16 +83,29 @@ def dated_folder(day: date) -> str:
 
 
 def _unquoted(text: Column) -> Column:
-    content = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"') & text.endswith('"'), content).otherwise(text)
+    """White space after the closing quote is dropped. A field that goes on with other text keeps its quotes."""
+    quoted = rf'\A"({QUOTED_TEXT})"[\x00- ]*+\z'
+    content = F.replace(F.regexp_extract(text, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"') & text.rlike(quoted), content).otherwise(text)
 
 
 def split_fields(record: Column) -> Column:
     """The fields of one CSV record, without their quotes. Most records have none, and take a much cheaper split."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"), 1)
     return F.when(record.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(record, ","))
 
 
+def with_regular_quotes(record: Column) -> Column:
+    """The same fields, written so that the record stays one record with these fields in any file.
+
+    An empty record gets two quotes, because CSV readers skip an empty line.
+    """
+    fields = F.transform(split_fields(record), lambda text: F.replace(text, F.lit('"'), F.lit('""')))
+    quoted = F.concat(F.lit('"'), F.array_join(fields, '","'), F.lit('"'))
+    is_plain = (record != "") & ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    return F.when(is_plain, record).otherwise(quoted)
+
+
 def header_columns(header: Column, feed: Feed) -> Column:
     """The column that each field of a header row names, whatever its spelling."""
 

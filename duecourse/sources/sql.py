@@ -12,8 +12,8 @@ _RECORD_TEXT = r"""(('"' || replace(record_bytes::VARCHAR, '\x', '\u00') || '"')
 
 def _fields(text: str) -> str:
     return f"""[
-        if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all({text} || ',', '((?:"[^"]*"|[^,"])*),', 1)
+        if(regexp_full_match(field, '"([^"]|"")*" *'), replace(rtrim(field)[2:-2], '""', '"'), field)
+        FOR field IN regexp_extract_all({text} || ',', '((?:"(?:[^"]|"")*")?[^,]*),', 1)
     ]"""
 
 

@@ -1,5 +1,6 @@
 """Reading CSV drops. Broken records and sensitive values here are made up."""
 
+import gzip
 import logging
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from duecourse.plans.load import load_drop, load_feed
 from duecourse.session import session_defaults
 from duecourse.sources import csv_parts, drops
 from duecourse.sources.csv_archive import RECORD_KEY, broken_records, sound_records
+from duecourse.sources.csv_files import find_files
 from duecourse.sources.drops import archived_drops, delivered_drops
 from duecourse.sources.feeds import ORDERS, RAGGED, VISITS
 from duecourse.sources.schemas import SchemaError, require_columns
@@ -83,6 +85,14 @@ def test_files_can_go_by_other_names(tmp_path, folders, warehouse):
         assert load_feed(renamed, VISITS, None, warehouse).table_rows == 1
 
 
+def load_in_parts(folders, warehouse, monkeypatch):
+    monkeypatch.setattr(drops, "MIN_BYTES_TO_CUT", 0)
+    monkeypatch.setattr(drops, "CUTTING_COST", 0)
+    monkeypatch.setattr(csv_parts, "MAX_RECORDS_PER_PART", 25)
+    with session_defaults(warehouse.spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        return load_feed(folders, VISITS, None, warehouse)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_is_cut_between_records_and_loads_the_same(
     spark, tmp_path, folders, warehouse, monkeypatch, line_end
@@ -95,16 +105,58 @@ def test_a_large_file_is_cut_between_records_and_loads_the_same(
     whole, broken = warehouse[VISITS.table], warehouse["raw_web_traffic_broken"]
     assert (len(whole.inputFiles()), whole.count(), broken.count()) == (1, 201, 3)
 
-    monkeypatch.setattr(drops, "MIN_BYTES_TO_CUT", 0)
-    monkeypatch.setattr(drops, "CUTTING_COST", 0)
-    monkeypatch.setattr(csv_parts, "MAX_RECORDS_PER_PART", 25)
-    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        load_feed(folders, VISITS, None, warehouse)
+    load_in_parts(folders, warehouse, monkeypatch)
     assert len(warehouse[VISITS.table].inputFiles()) == 9
     assert_rows(warehouse[VISITS.table], whole)
     assert_rows(warehouse["raw_web_traffic_broken"], broken)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_stray_quotes_give_the_same_outcome_whole_or_cut(tmp_path, folders, warehouse, monkeypatch, line_end):
+    random = Random(6)
+    noise = ["".join(random.choices('aé,,""" \n\r', k=random.randint(0, 8))) for _ in range(4000)]
+    records = ['a,26" wheel', *['b,"two\nlines"'] * 300, *noise, '"']
+    write_csv(tmp_path / "data/visits.csv", ["ip,url", *records], line_end)
+    outcome = load_feed(folders, VISITS, None, warehouse)
+    whole, broken = warehouse[VISITS.table], warehouse["raw_web_traffic_broken"]
+    assert whole.where("""url IN ('26" wheel', 'two\nlines')""").count() == 301
+
+    assert load_in_parts(folders, warehouse, monkeypatch) == outcome
+    assert_rows(warehouse[VISITS.table], whole)
+    assert_rows(warehouse["raw_web_traffic_broken"], broken)
+
+
+def test_odd_quotes_mean_the_same_in_the_archive_and_in_files(spark, tmp_path, folders, warehouse):
+    urls = ["plain", 'a"b,c"d', '26" x 2"', ' "a,b"', '"a,b" ', '"26" wheel', '"a"b', "last", 'a"b\nc"d']
+    lines = ["ip,url", *(f"{number},{url}" for number, url in enumerate(urls, start=1))]
+    archive = Sources(spark, write_sources(tmp_path / "archive", visit_csv_records=archived("data", "visits", lines)))
+    with archived_drops(archive) as restored:
+        assert load_feed(restored, VISITS, None, warehouse).records_read == len(urls)
+    sound = sound_records(archive[VISITS.archive], VISITS, "data").drop(*RECORD_KEY)
+    assert_rows(warehouse[VISITS.table], sound)
+    assert_rows(warehouse["raw_web_traffic_broken"], broken_records(archive[VISITS.archive], VISITS).drop("feed"))
+    assert_rows(warehouse["raw_web_traffic_broken"].select("line_no"), [(2,), (4,)])
+
+    # Only the archive knows that the line feed in the last record does not end it.
+    write_csv(tmp_path / "data/visits.csv", lines[:-1])
+    load_feed(folders, VISITS, None, warehouse)
+    assert_rows(warehouse[VISITS.table], sound.where("ip_address != '9'"))
+
+
+def test_finding_headers_reads_no_further_than_the_start_of_a_file(tmp_path, folders):
+    write_csv(tmp_path / "data/visits-plain.csv", ["", "ip,url"])
+    # Reading this one to its end would fail.
+    (tmp_path / "data/visits-cut.csv.gz").write_bytes(gzip.compress(b"Date\n" + Random(7).randbytes(1 << 22))[:-99])
+    found = find_files(folders.root / "data", "visits*", VISITS)
+    assert sorted(file.columns for file in found) == [["date_timestamp"], ["ip_address", "url"]]
+
+
+def test_a_file_without_line_feeds_is_refused(tmp_path, folders, warehouse):
+    write_csv(tmp_path / "data/visits.csv", csv_lines(VISITS, [visit()]), "\r")
+    with pytest.raises(SchemaError, match="line feed"):
+        load_feed(folders, VISITS, None, warehouse)
+
+
 def test_files_restored_in_parts_load_like_the_archived_records(spark, awkward_dir, warehouse, monkeypatch):
     monkeypatch.setattr(csv_parts, "MAX_RECORDS_PER_PART", 7)
     archive = Sources(spark, awkward_dir)
