@@ -76,7 +76,7 @@ def product_dimension(products: DataFrame, fact: DataFrame) -> DataFrame:
         *measures("total_sales", "total_units_sold", "avg_discount_rate", "avg_profit_ratio"),
         *measures(*LATE_AND_ON_TIME, "late_delivery_pct"),
     )
-    return products.join(metrics, "product_card_id", "left").withColumn(
+    return join_totals(products, metrics, "product_card_id").withColumn(
         "product_price_tier", labels.product_price_tier("product_price")
     )
 
@@ -87,4 +87,4 @@ def geography_dimension(fact: DataFrame) -> DataFrame:
         *measures(*VOLUME_AND_VALUE, *LATE_AND_ON_TIME, "avg_days_late", "late_delivery_pct")
     )
     destinations = fact.select(*DESTINATION_COLUMNS).distinct()
-    return destinations.join(metrics, "order_region", "left").select(*DESTINATION_COLUMNS, *metrics.columns[1:])
+    return join_totals(destinations, metrics, "order_region").select(*DESTINATION_COLUMNS, *metrics.columns[1:])

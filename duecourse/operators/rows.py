@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ANY_PARTITION_COUNT = 2**31 - 1
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -58,12 +60,11 @@ def rank_summary(summary: DataFrame, rank: str, *order: Column | str, top: int |
 def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Left join ``rows`` to an aggregate with one row per ``key``, also when one key, or null, holds many of them.
 
-    On the plain key Spark would join inside the aggregate's own partitions, which adaptive execution cannot split.
-    Wrapping the key costs one more shuffle of the totals, and lets it spread a hot key over many tasks.
+    Left alone, Spark would join inside the aggregate's own partitions, which adaptive execution cannot split. A
+    coalesce that merges nothing hides those partitions. That costs one more shuffle of the totals and lets Spark
+    spread a hot key over many tasks, while it can still drop the join for a query that uses none of the totals.
     """
-    wrapped = F.struct(key)
-    keyed_totals = totals.where(F.col(key).isNotNull()).withColumn("wrapped_key", wrapped).drop(key)
-    return rows.withColumn("wrapped_key", wrapped).join(keyed_totals, "wrapped_key", "left").drop("wrapped_key")
+    return rows.join(totals.coalesce(ANY_PARTITION_COUNT), key, "left")
 
 
 def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
