@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 DATE_TEXT = r"(?s)\A(?:(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}:\d\d)|.*)\z"
 
 
+def date_text_sql(text: str) -> str:
+    """SQL that reads column ``text`` as ``M/d/yyyy H:mm``. Any other text, or an impossible time, gives null."""
+    return f"try_cast(regexp_replace({text}, r'{DATE_TEXT}', '$3-$1-$2 $4') AS timestamp_ntz)"
+
+
 def parse_date_text(text: str) -> Column:
-    """Read column ``text`` as ``M/d/yyyy H:mm``. Any other text, or an impossible time, gives null."""
-    return F.regexp_replace(text, DATE_TEXT, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    return F.expr(date_text_sql(text))
 
 
 def period_start(time: str | Column, period: str) -> Column:

@@ -30,10 +30,10 @@ class Model:
 
 
 STAGING = (
-    Model("stg_orders", "staging", staging.stage_orders, ("raw_supply_chain",)),
-    Model("stg_customers", "staging", staging.stage_customers, ("raw_supply_chain",)),
-    Model("stg_products", "staging", staging.stage_products, ("raw_supply_chain",)),
-    Model("stg_web_traffic", "staging", staging.stage_visits, ("raw_web_traffic",)),
+    Model("stg_orders", "staging", staging.ORDER_ITEMS, ("raw_supply_chain",)),
+    Model("stg_customers", "staging", staging.CUSTOMERS, ("raw_supply_chain",)),
+    Model("stg_products", "staging", staging.PRODUCTS, ("raw_supply_chain",)),
+    Model("stg_web_traffic", "staging", staging.PAGE_VIEWS, ("raw_web_traffic",)),
 )
 FACT = Model("fct_orders", "marts", marts.order_fact, ("stg_orders",))
 DIMENSIONS = (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from duecourse.functions.dates import parse_date_text
+from duecourse.functions.dates import date_text_sql
 
 DELIVERY_COLUMNS = (
     "late_delivery_risk",
@@ -30,14 +32,29 @@ CUSTOMER_PLACE_COLUMNS = ("customer_city", "customer_state", "customer_country")
 DEPARTMENT_COLUMNS = ("department_id", "department_name")
 
 
-def stage_orders(raw_orders: DataFrame) -> DataFrame:
-    """One row per raw row. The customer is the buyer on the order, not the customer record beside it."""
-    return raw_orders.withColumns({name: parse_date_text(name) for name in ("order_date", "shipping_date")}).selectExpr(
+@dataclass(frozen=True)
+class Selection:
+    """SQL expressions over one raw table. They give a DataFrame, or the text of a view that outlives the session."""
+
+    columns: tuple[str, ...]
+    distinct: bool = False
+
+    def __call__(self, raw: DataFrame) -> DataFrame:
+        selected = raw.selectExpr(*self.columns)
+        return selected.distinct() if self.distinct else selected
+
+    def sql(self, table: str) -> str:
+        return f"SELECT {'DISTINCT' if self.distinct else 'ALL'} {', '.join(self.columns)} FROM {table}"
+
+
+# One row per raw row. The customer is the buyer on the order, not the customer record beside it.
+ORDER_ITEMS = Selection(
+    (
         "order_item_id",
         "order_id",
         "order_customer_id AS customer_id",
-        "order_date",
-        "shipping_date",
+        f"{date_text_sql('order_date')} AS order_date",
+        f"{date_text_sql('shipping_date')} AS shipping_date",
         *DELIVERY_COLUMNS,
         "try_subtract(days_for_shipping_real, days_for_shipment_scheduled) AS days_late",
         "type AS payment_type",
@@ -51,23 +68,22 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
         "customer_segment",
         *DEPARTMENT_COLUMNS,
     )
+)
 
-
-def stage_customers(raw_orders: DataFrame) -> DataFrame:
-    """The distinct customer records. An id with differing details keeps all variants, for the checks to report."""
-    return raw_orders.selectExpr(
+# In these two, an id with differing details keeps all its variants, for the checks to report.
+CUSTOMERS = Selection(
+    (
         "customer_id",
         "customer_fname AS customer_first_name",
         "customer_lname AS customer_last_name",
         "customer_segment",
         *CUSTOMER_PLACE_COLUMNS,
         "customer_zipcode",
-    ).distinct()
-
-
-def stage_products(raw_orders: DataFrame) -> DataFrame:
-    """The distinct product records. An id with differing details keeps all variants, for the checks to report."""
-    return raw_orders.select(
+    ),
+    distinct=True,
+)
+PRODUCTS = Selection(
+    (
         "product_card_id",
         "product_name",
         "product_price",
@@ -76,18 +92,20 @@ def stage_products(raw_orders: DataFrame) -> DataFrame:
         "category_id",
         "category_name",
         *DEPARTMENT_COLUMNS,
-    ).distinct()
-
+    ),
+    distinct=True,
+)
 
-def stage_visits(raw_visits: DataFrame) -> DataFrame:
-    """One row per page view. Month and hour stay as logged, even where they contradict the time."""
-    return raw_visits.withColumn("visit_timestamp", parse_date_text("date_timestamp")).selectExpr(
+# One row per page view. Month and hour stay as logged, even where they contradict the time.
+PAGE_VIEWS = Selection(
+    (
         "ip_address",
         "url",
-        "visit_timestamp",
+        f"{date_text_sql('date_timestamp')} AS visit_timestamp",
         "month AS visit_month",
         "hour AS visit_hour",
         "product AS product_name",
         "category AS category_name",
         "department AS department_name",
     )
+)

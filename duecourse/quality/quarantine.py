@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.models.staging import stage_orders
+from duecourse.models.staging import ORDER_ITEMS
 from duecourse.operators.rows import union_all
 from duecourse.quality.suite import checks_on
 from duecourse.storage.warehouse import Warehouse
@@ -31,7 +31,7 @@ def quarantine_orders(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns every item with its number of ``copies``, its ``reasons`` and whether it was ``accepted``.
     """
-    staged = stage_orders(raw_orders)
+    staged = ORDER_ITEMS(raw_orders)
     items = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies")).withColumn("reasons", _reasons())
     # Spark applies each filter before the shuffle, so every item is shuffled and written just once.
     published = warehouse.publish_all(
