@@ -67,6 +67,13 @@ def risk_report(fact: DataFrame) -> DataFrame:
     return _monthly_report(fact, ["shipping_mode", *BUSINESS_LINE, "payment_type"], aggregates)
 
 
+def order_report_totals(fact: DataFrame) -> DataFrame:
+    """The keys and main figures of all three order reports from one pass. ``by_payment_type`` tells the grain."""
+    cells = fact.groupingSets([DELIVERY_CELL, PAYMENT_CELL], *PAYMENT_CELL)
+    by_payment_type = (F.grouping("payment_type") == 0).alias("by_payment_type")
+    return cells.agg(by_payment_type, *measures(*VOLUME, *FLAGGED_LATE, "total_sales"))
+
+
 def traffic_report(visits: DataFrame) -> DataFrame:
     """Page views and distinct visitors by month name, hour, department, category and product."""
     return (

@@ -16,7 +16,7 @@ class Check:
     """One expectation about one column.
 
     ``fails_when`` is a SQL predicate that marks a row as failing by itself. Uniqueness and relationships have none,
-    since they compare rows with each other.
+    since they compare rows with each other. ``also_reads`` names any further columns in that predicate.
     """
 
     model: str
@@ -24,6 +24,7 @@ class Check:
     kind: str
     fails_when: str | None = None
     parent: str | None = None
+    also_reads: tuple[str, ...] = ()
 
 
 class DataQualityError(RuntimeError):

@@ -1,19 +1,22 @@
 """Evaluating checks: what fails each of them, and one verdict per check.
 
-All row-by-row checks of a model share one scan. Keys are counted before they are compared or joined.
+All checks of a model share one scan. Each row yields a cell that marks the row checks it fails, and one for each
+checked key. Cells are counted before the shuffle, where all clean rows have the same first cell, and a key meets
+its repeats and its parents without a join.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.operators.rows import union_all
 from duecourse.quality.checks import ACCEPTED_VALUES, RELATIONSHIPS, UNIQUE, Check, DataQualityError
-from duecourse.sources.tables import Tables, inline_table
+from duecourse.quality.scans import Scan, plan_scans
+from duecourse.sources.tables import Tables
 from duecourse.storage.scratch import materialize
 
 CHECK_KEY = ("model", "column_name", "check_type")
@@ -23,33 +26,80 @@ def _identity(check: Check) -> list[str]:
     return [f"'{check.model}' AS model", f"'{check.column}' AS column_name", f"'{check.kind}' AS check_type"]
 
 
-def _scan_model(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Partial counts of a model's row-by-row checks. Clean rows share one group; bad values get their own."""
-    bad_values, counts, findings = [], ["count(*) AS rows_checked"], []
+def _cell(numbers: Sequence[int], values: str, rows: str, parents: str = "false") -> str:
+    """``values`` has, for each of the checks with these ``numbers``, the key or failing value, or else null."""
+    return f"array({', '.join(map(str, numbers))}), {values}, {rows}, {parents}"
+
+
+def _key_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[str]:
+    """Uniqueness checks of models with the same rows and key share a cell."""
+    unique_keys = defaultdict(list)
+    for number, check in enumerate(checks):
+        own_rows, parent_rows, key = scan.models.get(check.model), scan.models.get(check.parent), check.column
+        if check.kind == UNIQUE and own_rows:
+            unique_keys[key, own_rows].append(number)
+        elif check.kind == RELATIONSHIPS and (own_rows or parent_rows):
+            yield _cell([number], f"array(string({key}))", own_rows or "false", parent_rows or "false")
+    for (key, own_rows), numbers in unique_keys.items():
+        yield _cell(numbers, f"array_repeat(string({key}), {len(numbers)})", own_rows)
+
+
+def _row_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[str]:
+    by_rows = defaultdict(dict)
     for number, check in enumerate(checks):
-        bad_value = "string(NULL)"
-        if check.kind == ACCEPTED_VALUES:
-            bad_value = f"bad_value_{number}"
-            bad_values.append(f"if({check.fails_when}, string({check.column}), NULL) AS {bad_value}")
-        counts.append(f"count_if({check.fails_when}) AS failing_{number}")
-        finding = [*_identity(check), f"{bad_value} AS bad_value", "rows_checked", f"failing_{number} AS n_records"]
-        findings.append(f"struct({', '.join(finding)})")
-    groups = rows.groupBy(*map(F.expr, bad_values)).agg(*map(F.expr, counts))
-    return groups.selectExpr(f"inline(array({', '.join(findings)}))")
+        if check.fails_when and check.model in scan.models:
+            by_rows[scan.models[check.model]][number] = check
+    for own_rows, numbered in by_rows.items():
+        fails_any = " OR ".join(dict.fromkeys(f"({check.fails_when})" for check in numbered.values()))
+        marks = (
+            f"if({check.fails_when}, string({check.column if check.kind == ACCEPTED_VALUES else repr('')}), NULL)"
+            for check in numbered.values()
+        )
+        yield _cell(list(numbered), f"if({fails_any}, array({', '.join(marks)}), NULL)", own_rows)
+
 
+def _cells(scan: Scan, checks: Sequence[Check]) -> DataFrame:
+    cells = [*_key_cells(scan, checks), *_row_cells(scan, checks)]
+    return scan.rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (numbers, cell, is_row, is_parent)")
 
-def row_findings(models: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Per row-by-row check and ``bad_value``: the ``rows_checked`` and the failing ``n_records`` among them.
 
-    ``bad_value`` is null except for the values that an accepted-value check rejects.
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    return spark.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS rows_checked")
+
+
+def findings(models: Tables, checks: Sequence[Check]) -> DataFrame:
+    """For each check, the ``n_records`` that fail it with each ``bad_value``, and a row where that is null.
+
+    A bad value is a key, a value outside its list, or else empty. The ``rows_checked`` of a row-by-row check add up
+    to the size of its model, and those of other checks to 0.
     """
-    by_model = defaultdict(list)
+    columns = defaultdict(set)
     for check in checks:
-        by_model[check.model].append(check)
+        for name in filter(None, (check.model, check.parent)):
+            columns[name] |= {check.column, *check.also_reads}
+    cells = union_all(_cells(scan, checks) for scan in plan_scans(models, columns))
+
+    def of_check(number: Column, attribute: str) -> Column:
+        return F.split(F.lit(",".join(getattr(check, attribute) for check in checks)), ",")[number]
+
+    kind, is_filled = of_check(F.col("numbers")[0], "kind"), F.col("cell")[0].isNotNull()
+    is_key = kind.isin(UNIQUE, RELATIONSHIPS)
+    is_bad_key = is_filled & F.when(kind == UNIQUE, F.col("rows") > 1).otherwise(~F.col("has_parent"))
+    counted = (
+        cells.groupBy("numbers", "cell")
+        .agg(F.count_if("is_row").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .where((F.col("rows") > 0) & (~is_key | is_bad_key))
+        .withColumn("rows_checked", F.when(is_key, 0).otherwise(F.col("rows")))
+        .selectExpr("posexplode(numbers) AS (place, number)", "cell", "rows", "rows_checked")
+        .selectExpr("number", "cell[place] AS bad_value", "rows", "rows_checked")
+    )
+    attributes = zip(("model", "column", "kind"), CHECK_KEY, strict=True)
+    names = [of_check(F.col("number"), attribute).alias(name) for attribute, name in attributes]
     return (
-        union_all(_scan_model(models[model], its_checks) for model, its_checks in by_model.items())
-        .groupBy(*CHECK_KEY, "bad_value")
-        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("n_records").alias("n_records"))
+        union_all([counted, _declared(cells.sparkSession, checks)])
+        .groupBy("number", "bad_value")
+        .agg(F.expr("sum(if(bad_value IS NULL, 0, rows)) AS n_records"), F.sum("rows_checked").alias("rows_checked"))
+        .select(*names, "bad_value", "rows_checked", "n_records")
     )
 
 
@@ -83,21 +133,12 @@ def verdicts(models: Tables, checks: Sequence[Check]) -> DataFrame:
     Uniqueness and accepted-value checks count offending values; all others count rows. ``rows_checked`` is the
     size of the model for row-by-row checks, and 0 for the rest.
     """
-    declared = [(check.model, check.column, check.kind, 0, 0) for check in checks]
-    columns = "model string, column_name string, check_type string, rows_checked bigint, failures bigint"
-    parts = [inline_table(models[checks[0].model].sparkSession, declared, columns)]
-    if row_checks := [check for check in checks if check.fails_when]:
-        failures = "if(bad_value IS NULL, n_records, 1) AS failures"
-        parts.append(row_findings(models, row_checks).selectExpr(*CHECK_KEY, "rows_checked", failures))
-    for check in checks:
-        if check.kind == UNIQUE:
-            parts.append(repeated_keys(models, check).selectExpr(*CHECK_KEY, "1L AS failures"))
-        elif check.kind == RELATIONSHIPS:
-            parts.append(missing_parents(models, check).selectExpr(*_identity(check), "count AS failures"))
+    counts_values = F.col("check_type").isin(UNIQUE, ACCEPTED_VALUES)
+    failures = F.when(counts_values, F.count("bad_value")).otherwise(F.sum("n_records"))
     return (
-        union_all(parts)
+        findings(models, checks)
         .groupBy(*CHECK_KEY)
-        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("failures").alias("failures"))
+        .agg(F.sum("rows_checked").alias("rows_checked"), failures.alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 

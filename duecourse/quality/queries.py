@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duecourse.models.catalog import DerivedModels, PublishedModels
 from duecourse.operators.rows import union_all
 from duecourse.quality.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, Check
-from duecourse.quality.findings import failing_rows, repeated_keys, require_passed, row_findings, verdicts
+from duecourse.quality.findings import failing_rows, findings, repeated_keys, require_passed, verdicts
 from duecourse.quality.quarantine import quarantine_orders
 from duecourse.quality.reconciliation import reconcile_with_fact, verify_row_counts
 from duecourse.quality.suite import CHECKS, LATE_RISK_STATUS, SHIPPING_DAYS_RANGE, checks_of_kind
@@ -45,8 +45,8 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside their column's declared list, with how many rows hold each."""
-    findings = row_findings(DerivedModels.of(spark, data_dir), checks_of_kind(ACCEPTED_VALUES))
-    return findings.where("bad_value IS NOT NULL").drop("check_type", "rows_checked")
+    found = findings(DerivedModels.of(spark, data_dir), checks_of_kind(ACCEPTED_VALUES))
+    return found.where("bad_value IS NOT NULL").drop("check_type", "rows_checked")
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

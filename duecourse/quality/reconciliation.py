@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.operators.rows import side_by_side, union_all
+from duecourse.quality.scans import Scan, plan_scans
 from duecourse.sources.tables import Tables
 
 # Where each model keeps its item count and its order count. The product dimension counts no orders.
@@ -37,13 +38,18 @@ def verify_row_counts(models: Tables) -> DataFrame:
 def reconcile_with_fact(models: Tables) -> DataFrame:
     """Per dimension and order report: whether its item and order counts add up to those of the fact."""
 
-    def total(column: str | None) -> str:
-        return f"coalesce(sum({column}), 0)" if column else "bigint(NULL)"
+    def total(column: str | None, own_rows: str) -> str:
+        return f"coalesce(sum({column}) FILTER (WHERE {own_rows}), 0)" if column else "bigint(NULL)"
 
-    totals = union_all(
-        models[model].selectExpr(f"'{model}' AS model", f"{total(items)} AS items", f"{total(orders)} AS orders")
-        for model, (items, orders) in COUNT_COLUMNS.items()
-    )
+    def totals_of(scan: Scan) -> DataFrame:
+        rows = (
+            ", ".join([f"'{model}'", *(total(column, own_rows) for column in COUNT_COLUMNS[model])])
+            for model, own_rows in scan.models.items()
+        )
+        return scan.rows.selectExpr(f"stack({len(scan.models)}, {', '.join(rows)}) AS (model, items, orders)")
+
+    columns = {model: set(names) - {None} for model, names in COUNT_COLUMNS.items()}
+    totals = union_all(map(totals_of, plan_scans(models, columns)))
     fact = models["fct_orders"].selectExpr("struct(count(*) AS items, count(DISTINCT order_id) AS orders)")
     return totals.withColumn("fact", fact.scalar()).selectExpr(
         "model",

@@ -26,6 +26,7 @@ LATE_RISK_STATUS = Check(
     "late_delivery_risk",
     "late_risk_status",
     fails_when="late_delivery_risk = 1 AND delivery_status != 'Late delivery'",
+    also_reads=("delivery_status",),
 )
 SHIPPING_DAYS_RANGE = Check(
     "stg_orders",

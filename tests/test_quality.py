@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from duecourse.models.catalog import DerivedModels
+from duecourse.models.catalog import MODELS, DerivedModels
 from duecourse.quality import queries
-from duecourse.quality.checks import DataQualityError, accepted_values, relationship, unique
+from duecourse.quality.checks import DataQualityError, accepted_values, not_null, relationship, unique
 from duecourse.quality.findings import failing_rows, require_passed, verdicts
 from duecourse.quality.reconciliation import verify_row_counts
 from duecourse.quality.suite import CHECKS, checks_on
@@ -47,6 +47,13 @@ def test_one_fault_fails_just_its_check(spark, fault, failed):
     assert_rows(results.where("NOT passed").select("column_name", "check_type", "failures"), [(*failed, 1)])
 
 
+def test_shared_scans_give_the_verdicts_of_checking_each_model_alone(spark, awkward_dir):
+    derived = DerivedModels.of(spark, awkward_dir)
+    unshared = [not_null("stg_orders", "product_category_id"), not_null("rpt_risk_prediction", "avg_days_late")]
+    checks = [*CHECKS, *unshared]
+    assert_rows(verdicts(derived, checks), verdicts({name: derived[name] for name in MODELS}, checks))
+
+
 def test_failing_rows_of_each_kind_of_check(spark):
     tables = {
         "child": inline_table(spark, [("it's",), ("b",), ("b",), ("c",), (None,), (None,)], "key string"),

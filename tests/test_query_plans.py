@@ -6,17 +6,19 @@ import pytest
 
 from duecourse.dashboard import queries as dashboard
 from duecourse.ml import queries as ml
-from duecourse.models.catalog import MODELS, DerivedModels
+from duecourse.ml.sql import TIME_SPLIT_SQL
+from duecourse.models.catalog import DIMENSIONS, MODELS, DerivedModels
+from duecourse.models.sql import over_models
 from duecourse.monitoring import queries as monitoring
 from duecourse.quality import queries as quality
-from duecourse.quality.findings import row_findings
+from duecourse.quality.findings import verdicts
 from duecourse.quality.suite import checks_on
 from duecourse.session import session_defaults
 from duecourse.sources import queries as sources
 from duecourse.sources.csv_archive import sound_records
 from duecourse.sources.feeds import ORDERS
 from tests.rows import order_item
-from tests.support import write_sources
+from tests.support import assert_matches_sql, write_sources
 
 # Plan as if no table were small enough to broadcast.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
@@ -49,7 +51,8 @@ def assert_scales(plan):
 def test_models_aggregate_before_every_shuffle(spark, shop_dir, plan_of, name):
     plan = plan_of(DerivedModels.of(spark, shop_dir)[name])
     assert_scales(plan)
-    assert all("HashAggregate" in below for below in re.findall(r"Exchange .*\n(?:.*- Project .*\n)*(.*)", plan))
+    below_shuffles = re.findall(r"Exchange .*\n(?:.*- (?:Project|Coalesce) .*\n)*(.*)", plan)
+    assert all("HashAggregate" in operator for operator in below_shuffles)
 
 
 @pytest.mark.parametrize(
@@ -69,15 +72,19 @@ def test_queries_stay_in_the_jvm_and_force_no_broadcast(spark, shop_dir, plan_of
     assert_scales(plan_of(query(spark, shop_dir)))
 
 
-def test_joins_split_a_customer_or_an_order_that_holds_a_third_of_the_rows(spark, tmp_path, plan_of):
+def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, plan_of):
     def item(number):
-        key = number if number % 3 else 0
-        return order_item(number, order_id=key, order_customer_id=key, customer_id=key, customer_lname=str(number))
+        key, name = number if number % 3 else 0, str(number)
+        keys = dict.fromkeys(["order_id", "order_customer_id", "customer_id", "product_card_id"], key)
+        names = dict.fromkeys(["customer_lname", "product_name", "order_city"], name)
+        return order_item(number, order_region=str(key), **keys, **names)
 
     data_dir = write_sources(tmp_path, raw_supply_chain=map(item, range(6000)))
+    derived = DerivedModels.of(spark, data_dir)
+    dimensions = [(derived[model.name], over_models(f"FROM {model.name}")) for model in DIMENSIONS]
     with session_defaults(spark, EAGER_SKEW_HANDLING):
-        for joined in (DerivedModels.of(spark, data_dir)["dim_customers"], ml.time_split(spark, data_dir)):
-            assert len(joined.collect()) == 6000
+        for joined, statement in [*dimensions, (ml.time_split(spark, data_dir), TIME_SPLIT_SQL)]:
+            assert_matches_sql(joined, statement, data_dir)
             assert "skew=true" in plan_of(joined)
 
 
@@ -86,9 +93,9 @@ def test_the_fact_needs_no_shuffle(spark, shop_dir, plan_of):
 
 
 def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark, shop_dir, plan_of):
-    models = DerivedModels.of(spark, shop_dir)
+    derived = DerivedModels.of(spark, shop_dir)
     with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for rows in (models["fct_orders"], sound_records(models[ORDERS.archive], ORDERS, "data")):
+        for rows in (derived["fct_orders"], sound_records(derived[ORDERS.archive], ORDERS, "data")):
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
 
 
@@ -104,9 +111,13 @@ def test_a_panel_reads_only_its_columns_and_shuffles_the_items_once(spark, shop_
     assert ["order_id" in keys for keys in re.findall("Exchange (.*)", plan)] == [False, True]
 
 
-def test_the_row_checks_of_a_model_share_one_scan(spark, shop_dir, plan_of):
-    checks = [check for check in checks_on("stg_orders") if check.fails_when]
-    assert plan_of(row_findings(DerivedModels.of(spark, shop_dir), checks)).count("FileScan") == 1
+def test_all_checks_of_a_model_share_one_scan(spark, shop_dir, plan_of):
+    assert plan_of(verdicts(DerivedModels.of(spark, shop_dir), checks_on("stg_orders"))).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("query", [quality.quality_suite, quality.dq_not_null, quality.dq_accepted_values])
+def test_twelve_derived_models_are_checked_in_eight_scans(spark, shop_dir, plan_of, query):
+    assert plan_of(query(spark, shop_dir)).count("FileScan") <= 8
 
 
 def test_the_intervention_queue_is_trimmed_before_its_shuffle(spark, shop_dir, plan_of):
