@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,6 +14,15 @@ from duecourse.storage.scratch import PROCESS_FOLDER, scratch_root
 PACKAGE = Path(__file__).resolve().parents[1]
 
 _served_applications: set[str] = set()
+_shipping = threading.Lock()
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(PACKAGE.rglob("*.py")):
+            archive.writestr(str(module.relative_to(PACKAGE.parent)), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -21,13 +31,10 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive has been sent with the job already.
     """
     context = spark.sparkContext
-    if context.applicationId in _served_applications or not PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.writestr(str(module.relative_to(PACKAGE.parent)), module.read_bytes())
-    target = scratch_root(spark) / f"{PROCESS_FOLDER}-{context.applicationId}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.qualified().uri)
-    _served_applications.add(context.applicationId)
+    with _shipping:
+        if context.applicationId not in _served_applications and PACKAGE.is_dir():
+            # Beside the scratch tables, not among them: executors that join later still have to fetch it.
+            target = scratch_root(spark) / f"{PROCESS_FOLDER}-{context.applicationId}.zip"
+            target.write_bytes(_zipped_package())
+            context.addPyFile(target.qualified().uri)
+            _served_applications.add(context.applicationId)
