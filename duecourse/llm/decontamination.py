@@ -38,17 +38,17 @@ class Passage(NamedTuple):
 class MatchRule:
     """What counts as benchmark text. Lengths are in normalised characters.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half. A shorter item is one passage, and one
-    under ``min_chars`` is too common to prove anything. A passage matches with up to ``error_rate`` edits per
-    character, as long as that leaves it one intact q-gram. ``block_passages`` bounds a broadcast and has no effect
-    on results.
+    An item is cut into passages of ``passage_chars`` that overlap by three quarters. A shorter item is one passage,
+    and one under ``min_chars`` is too common to prove anything. A passage matches with up to ``error_rate`` edits
+    per character, as long as that leaves it one intact q-gram. ``block_passages`` bounds a broadcast and has no
+    effect on results.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 60
     min_chars: int = 30
     error_rate: float = 0.08
     q: int = 10
-    block_passages: int = 10_000
+    block_passages: int = 30_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or not 0 <= self.error_rate < 0.5:
@@ -62,7 +62,7 @@ class MatchRule:
         letters = letters[:-1] if len(letters) and letters[-1] == BLANK else letters
         if len(letters) >= self.min_chars:
             last = max(0, len(letters) - self.passage_chars)
-            for number, start in enumerate([*range(0, last, -(-self.passage_chars // 2)), last]):
+            for number, start in enumerate([*range(0, last, -(-self.passage_chars // 4)), last]):
                 yield Passage(item_id, number, letters[start : start + self.passage_chars])
 
 

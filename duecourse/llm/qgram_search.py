@@ -18,6 +18,7 @@ from duecourse.llm.batches import joined_ranges, offsets_of, slices
 BLANK = ord(" ")
 PADDING = 0
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+MAX_SLOT_BITS = 22
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 2048
 
@@ -70,7 +71,7 @@ class PassageIndex:
         order = np.argsort(hashes)
         self._hashes = hashes[order]
         self._passages, self._offsets = passage[order].astype(np.int32), offset[order].astype(np.int32)
-        slot_bits = len(hashes).bit_length() + 3
+        slot_bits = min(len(hashes).bit_length() + 3, MAX_SLOT_BITS)
         self._shift = 32 - slot_bits
         sizes = np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)
         self._slots, self._is_used = offsets_of(sizes).astype(np.int32), sizes > 0

@@ -54,7 +54,7 @@ def test_filter_and_band_find_exactly_what_full_alignment_finds(monkeypatch, alp
     texts += [half for passage in passages for half in (passage[: len(passage) // 2], passage[len(passage) // 2 :])]
     budgets = [rule.budget(len(passage)) for passage in passages]
     found = PassageIndex(list(map(code_points, passages)), budgets, q).search(*flat_code_points(pa.array(texts)))
-    distances = [(t, p, fewest_edits(passage, text)) for t, text in enumerate(texts) for p, passage in enumerate(passages)]
+    distances = [(t, p, fewest_edits(passages[p], texts[t])) for t in range(len(texts)) for p in range(len(passages))]
     expected = [(t, p, edits) for t, p, edits in distances if edits <= budgets[p]]
     assert list(zip(*found[:3], strict=True)) == expected
     assert any(edits == budgets[p] for _, p, edits in expected)
@@ -80,11 +80,12 @@ def test_case_punctuation_edits_and_partial_copies_do_not_hide_an_item(spark):
     texts = [
         "😀...  WHICH planet,\nof the made up system -- has the most moons!!! More text.",
         "Which planet of the made-up sistem has the most moon",
-        prose(random, 300) + long[333:533] + prose(random, 300),
-        long[333:390],
+        prose(random, 300) + long[333:413] + prose(random, 300),
+        long[333:383],
         "Which planet has the most moons?",
     ]
-    found = dict(find_benchmark_text(documents(spark, enumerate(texts)), items(spark, [(7, short), (8, long)])).collect())
+    benchmark = items(spark, [(7, short), (8, long)])
+    found = dict(find_benchmark_text(documents(spark, enumerate(texts)), benchmark).collect())
     assert found[0] == [(7, 0, 0, texts[0].index("!!!"))] and found[1] == [(7, 0, 2, len(texts[1]))]
     assert {(match.item_id, match.edits) for match in found[2]} >= {(8, 0)}
     assert found[3] == found[4] == []
@@ -92,14 +93,14 @@ def test_case_punctuation_edits_and_partial_copies_do_not_hide_an_item(spark):
 
 def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark, generated_corpus):
     corpus, benchmark = (queries.corpus_table(spark, generated_corpus, name) for name in ("documents", "benchmark"))
-    in_blocks = find_benchmark_text(corpus, benchmark, MatchRule(block_passages=60))
+    in_blocks = find_benchmark_text(corpus, benchmark, MatchRule(block_passages=200))
     assert_rows(in_blocks, find_benchmark_text(corpus, benchmark))
 
 
 def test_odd_rows_on_both_sides(spark, odd_corpus, empty_corpus):
     report = queries.benchmark_overlap(spark, odd_corpus).select("doc_id", "n_items", "n_passages", "closest_item")
     clean = [(doc_id, 0, 0, None) for doc_id, _ in ODD_ROWS[:-2]]
-    assert_rows(report, [*clean, (-(2**63), 1, 2, 4), (2**63 - 1, 1, 2, None)])
+    assert_rows(report, [*clean, (-(2**63), 1, 2, 4), (2**63 - 1, 1, 5, None)])
     rows, benchmark = documents(spark, ODD_ROWS), queries.corpus_table(spark, odd_corpus, "benchmark")
     assert_rows(drop_contaminated(rows, benchmark), documents(spark, ODD_ROWS[:-2]))
     assert_rows(drop_contaminated(rows, items(spark, [])), rows)
