@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from duecourse.llm.batches import Memo, cut_list, text_chunks
 from duecourse.llm.documents import document_id, id_and_text, whole_text
 from duecourse.llm.sentence_svm import SentenceSvm, WordMargins, read_words
+from duecourse.operators.rows import union_all
+from duecourse.operators.sampling import sample_exactly
 from duecourse.storage.scratch import materialize
 from duecourse.storage.shipping import ship_package
 
 THRESHOLD = 0.5
+SEED = 0
 SCORE_BYTES = 2 << 20
 # Up to the end of a sentence or line; where neither comes within 300 characters, up to a blank or just that far.
 SENTENCE = r"\S[^\n]{0,300}?(?:[.!?](?=\s)|(?=\n)|\z)|\S[^\n]{0,300}(?=\s)|\S{1,301}"
@@ -78,9 +81,9 @@ def _pooled_margins(spark: SparkSession, machine: WordMargins) -> Column:
     return pooled_margins(whole_text())
 
 
-def _first_of_each_class(rows: DataFrame, order: str, toxic: int, clean: int) -> DataFrame:
-    ordering = [F.xxhash64(order), order]
-    return rows.where("toxic").orderBy(ordering).limit(toxic).union(rows.where("NOT toxic").orderBy(ordering).limit(clean))
+def _sample_each_class(rows: DataFrame, key: str, toxic: int, clean: int) -> DataFrame:
+    sizes = {"toxic": toxic, "NOT toxic": clean}
+    return union_all(sample_exactly(rows.where(of_class), key, size, SEED) for of_class, size in sizes.items())
 
 
 def label_sentences(labelled: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def label_sentences(labelled: DataFrame) -> DataFrame:
     counts = labelled.select("toxic", words("text").alias("word")).groupBy("word")
     telling = counts.agg((F.count_if("toxic") / (F.count("*") + 3)).alias("share")).where("share > 0")
     sentence = F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), 0)).alias("text")
-    sentences = labelled.select(F.xxhash64("text").alias("document"), "toxic", sentence)
+    sentences = labelled.withColumn("document", F.xxhash64("text")).select("document", "toxic", sentence)
     suspects = sentences.where("toxic").select("document", "text", words("text").alias("word"))
     examples = suspects.groupBy("document", "word").agg(F.min("text").alias("text"))
     rank = F.row_number().over(Window.partitionBy("document").orderBy(F.desc("share"), "word"))
@@ -130,13 +133,13 @@ def fit_toxicity(
     spark = documents.sparkSession
     usable = labels.select(document_id(), F.col("toxic").try_cast("int").alias("label")).dropna()
     known = usable.where("label IN (0, 1)").groupBy("doc_id").agg((F.max("label") == 1).alias("toxic"))
-    present = known.join(documents.select(document_id()), "doc_id", "left_semi")
-    drawn = _first_of_each_class(present, "doc_id", bounds.toxic_documents, bounds.clean_documents)
+    present = materialize(known.join(documents.select(document_id()), "doc_id", "left_semi"), "known-labels")
+    drawn = _sample_each_class(present, "doc_id", bounds.toxic_documents, bounds.clean_documents)
     labelled = id_and_text(documents).join(F.broadcast(drawn), "doc_id").groupBy("text")
     labelled = materialize(labelled.agg(F.bool_or("toxic").alias("toxic")), "labelled-documents")
 
     sentences = materialize(label_sentences(labelled), "labelled-sentences")
-    sample = _first_of_each_class(sentences, "text", bounds.toxic_sentences, bounds.clean_sentences)
+    sample = _sample_each_class(sentences, "text", bounds.toxic_sentences, bounds.clean_sentences)
     sample = sample.toArrow().sort_by("text")
     margins = machine.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
