@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.numbers import logistic
 from duecourse.ml.features import LABEL, MODEL_FEATURES, FeatureSchema, group_alike
-from duecourse.ml.trees import LEAF, Ensemble, Node
+from duecourse.ml.trees import LEAF, MAX_MODEL_NODES, Ensemble, Node
 from duecourse.operators.rows import spread
 from duecourse.sources.schemas import SchemaError, require_columns
 
-MAX_MODEL_NODES = 500_000
+# Scoring holds the lookup tables of all leaves at once.
+MAX_TABLE_BYTES = 1 << 29
 
 
 def read_ensemble(model_nodes: DataFrame, features: FeatureSchema = MODEL_FEATURES) -> Ensemble:
@@ -26,7 +27,10 @@ def read_ensemble(model_nodes: DataFrame, features: FeatureSchema = MODEL_FEATUR
     nodes = {(tree_no, node_no): Node(*fields) for tree_no, node_no, *fields in rows}
     if unknown := {node.feature for node in nodes.values()} - {LEAF, *features}:
         raise SchemaError(f"the model splits on undeclared features: {', '.join(sorted(unknown))}")
-    return Ensemble(nodes, features)
+    ensemble = Ensemble(nodes, features)
+    if ensemble.table_bytes_per_leaf * len(ensemble.leaf_values) > MAX_TABLE_BYTES:
+        raise ValueError(f"the model needs more than {MAX_TABLE_BYTES} bytes of lookup tables")
+    return ensemble
 
 
 def with_score(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
