@@ -53,8 +53,11 @@ class ModelRegistry:
         possible = (f"{run}/{learner}" for run in self._runs.names() for learner in LEARNERS)
         return [version for version in possible if (self._runs / version / MANIFEST).exists()]
 
+    def location(self, version: str) -> SharedPath:
+        return self._runs / version
+
     def load(self, version: str) -> Bundle:
-        return Bundle.load(self._runs / version)
+        return Bundle.load(self.location(version))
 
     def promote(self, version: str, reason: str) -> None:
         """Put the bundle ``version`` in service."""

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.dates import period_start
 from duecourse.functions.numbers import probability_bin
+from duecourse.ml.bundle import Bundle
 from duecourse.ml.features import ITEM, MODEL_FEATURES, all_items, feature_values, value_counts
+from duecourse.ml.registry import ModelRegistry
 from duecourse.monitoring.outcomes import VERSION, daily_scores
 from duecourse.operators.quantiles import exact_quantiles
 from duecourse.operators.rows import earliest_per_key
 from duecourse.operators.stability import stability_index
+from duecourse.sources.tables import Tables
+from duecourse.storage.paths import escape_glob
 from duecourse.storage.scratch import materialize
 
-# These are binned by the deciles of the history. For all other features each value is a bin.
+BASELINE = "baseline"
+
+# These are binned by the deciles of the baseline. For all other features each value is a bin.
 CONTINUOUS_FEATURES = [name for name, sql_type in MODEL_FEATURES.items() if sql_type == "double"]
 DECILES = range(10, 100, 10)
 
@@ -22,9 +28,26 @@ SCORE_BINS = 10
 BASELINE_DAYS = 7
 
 
-def weekly_feature_drift(raw_orders: DataFrame, open_orders: DataFrame) -> DataFrame:
-    """The stability index of each model feature, for the items that opened in each week against the history."""
-    history = materialize(value_counts(all_items(raw_orders), MODEL_FEATURES), "feature-values")
+def save_baseline(items: DataFrame, bundle: Bundle) -> None:
+    """Store the feature histograms of ``items`` with ``bundle``, as the population that it is known to suit."""
+    value_counts(items, MODEL_FEATURES).write.parquet((bundle.location / BASELINE).uri)
+
+
+def history_baseline(raw_orders: DataFrame) -> DataFrame:
+    """The feature histograms of the whole order history."""
+    return materialize(value_counts(all_items(raw_orders), MODEL_FEATURES), "feature-values")
+
+
+def serving_baseline(sources: Tables, registry: ModelRegistry) -> DataFrame:
+    """The histograms stored with the bundle in service. A model without any was made for the history."""
+    version = registry.promoted_version()
+    if version and (stored := registry.location(version) / BASELINE).exists():
+        return stored.spark.read.parquet(escape_glob(stored.uri))
+    return history_baseline(sources["raw_supply_chain"])
+
+
+def weekly_feature_drift(history: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """The stability index of each model feature, for the items that opened in each week against a baseline."""
     continuous = history.where(F.col("feature").isin(CONTINUOUS_FEATURES)).drop("text")
     cuts = exact_quantiles(continuous, ["feature"], "number", DECILES)
 

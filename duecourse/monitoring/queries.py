@@ -11,7 +11,7 @@ from duecourse.ml.learners import DEFAULT_SETTINGS, TreeSettings
 from duecourse.ml.metrics import accuracy_summary, classification_metrics, score_histogram
 from duecourse.ml.registry import ModelRegistry
 from duecourse.monitoring.calibration import fit_calibration
-from duecourse.monitoring.drift import daily_score_drift, weekly_feature_drift
+from duecourse.monitoring.drift import daily_score_drift, history_baseline, weekly_feature_drift
 from duecourse.monitoring.freshness import freshness
 from duecourse.monitoring.interventions import prioritize_orders
 from duecourse.monitoring.outcomes import VERSION, judged_scores
@@ -77,7 +77,7 @@ def source_freshness(spark: SparkSession, data_dir: str, check_time: datetime =
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far the model features of open orders have moved from the history."""
     sources = Sources(spark, data_dir)
-    return weekly_feature_drift(sources["raw_supply_chain"], sources["open_orders"])
+    return weekly_feature_drift(history_baseline(sources["raw_supply_chain"]), sources["open_orders"])
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

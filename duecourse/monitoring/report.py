@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from duecourse.monitoring.drift import daily_score_drift, weekly_feature_drift
+from duecourse.ml.registry import ModelRegistry
+from duecourse.monitoring.drift import daily_score_drift, serving_baseline, weekly_feature_drift
 from duecourse.monitoring.freshness import freshness
 from duecourse.monitoring.interventions import prioritize_orders
 from duecourse.monitoring.performance import weekly_performance
@@ -20,7 +21,7 @@ def publish_monitors(sources: Tables, version: str, check_time: datetime, wareho
     scores, open_orders = sources["risk_scores"], sources["open_orders"]
     plans: dict[str, Callable[[], DataFrame]] = {
         "source_freshness": lambda: freshness(sources, check_time),
-        "feature_drift": lambda: weekly_feature_drift(sources["raw_supply_chain"], open_orders),
+        "feature_drift": lambda: weekly_feature_drift(serving_baseline(sources, ModelRegistry(warehouse)), open_orders),
         "score_drift": lambda: daily_score_drift(scores),
         "delayed_label_performance": lambda: weekly_performance(scores, sources["delivery_outcomes"], check_time),
         "intervention_queue": lambda: prioritize_orders(open_orders, scores, version),

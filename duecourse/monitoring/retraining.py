@@ -10,29 +10,38 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.dates import time_literal
 from duecourse.ml.bundle import Bundle
-from duecourse.ml.features import ITEM, LABEL, MODEL_FEATURES, labelled_items
+from duecourse.ml.features import IS_LABELLED, ITEM, LABEL, MODEL_FEATURES, labelled_items
 from duecourse.ml.learners import BOOSTED, TreeSettings
 from duecourse.ml.registry import ModelRegistry
 from duecourse.ml.splits import split_by_time
-from duecourse.ml.training import fit_bundles
-from duecourse.monitoring.drift import daily_score_drift, weekly_feature_drift
+from duecourse.ml.training import ITEM_WEIGHT, fit_bundles
+from duecourse.monitoring.drift import daily_score_drift, save_baseline, serving_baseline, weekly_feature_drift
 from duecourse.monitoring.outcomes import VERSION, latest_labels, latest_scores
 from duecourse.monitoring.performance import head_to_head, weekly_performance
-from duecourse.operators.rows import latest_per_key
+from duecourse.operators.rows import latest_per_key, union_all
 from duecourse.session import concurrently
 from duecourse.sources.tables import Tables, inline_table
 from duecourse.storage.scratch import materialize
 
-# The newest labelled orders are kept back to compare the two models on.
-RECENT_PARTS = {"train": 60, "validation": 100}
+# The newest labelled orders are kept back to compare the two models on. The next retraining learns from them.
+RECENT_PARTS = {"train": 70, "validation": 100}
+
+# Stored with every challenger: the time of the newest delivery report that was known to it.
+LABEL_CUTOFF = "label_cutoff.json"
 
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """When to retrain and when to promote."""
+    """When to retrain, on what, and when to promote.
+
+    After an attempt, the next waits until ``min_new_labels`` items have a later report. Recent items are weighted up
+    until they carry ``recent_share`` of all training weight, so that a long history cannot drown them.
+    """
 
     max_auc_drop: float = 0.05
     min_labelled_items: int = 30
+    min_new_labels: int = 30
+    recent_share: float = 0.2
     min_auc_gain: float = 0.0
 
 
@@ -42,6 +51,7 @@ class Decision:
 
     reasons: str
     incumbent_version: str
+    new_labels: int | None = None
     retrained: bool = False
     challenger_version: str | None = None
     train_items: int | None = None
@@ -54,9 +64,9 @@ class Decision:
         return inline_table(
             spark,
             [astuple(self)],
-            "reasons string, incumbent_version string, retrained boolean, challenger_version string, "
-            "train_items bigint, validation_items bigint, incumbent_auc double, challenger_auc double, "
-            "promoted boolean",
+            "reasons string, incumbent_version string, new_labels bigint, retrained boolean, "
+            "challenger_version string, train_items bigint, validation_items bigint, incumbent_auc double, "
+            "challenger_auc double, promoted boolean",
         )
 
 
@@ -71,12 +81,12 @@ def _known_at(sources: Tables, version: str, check_time: datetime) -> dict[str,
     }
 
 
-def retraining_reasons(known: Tables, check_time: datetime, policy: RetrainingPolicy) -> list[str]:
+def retraining_reasons(known: Tables, baseline: DataFrame, check_time: datetime, policy: RetrainingPolicy) -> list[str]:
     """The alarms that are on now: drift in the latest week or day, and an AUC well below that of the first week."""
     scores = known["risk_scores"]
 
     def feature_alarms() -> list[str]:
-        drift = weekly_feature_drift(known["raw_supply_chain"], known["open_orders"])
+        drift = weekly_feature_drift(baseline, known["open_orders"])
         latest = latest_per_key(drift, ["feature"], ["week_start"])
         return [f"feature_drift:{row.feature}" for row in latest.where("drifted").collect()]
 
@@ -94,6 +104,15 @@ def retraining_reasons(known: Tables, check_time: datetime, policy: RetrainingPo
     return sorted(alarm for alarms in found for alarm in alarms)
 
 
+def _new_labels(outcomes: DataFrame, registry: ModelRegistry) -> tuple[int, datetime | None]:
+    """How many items were reported on after the latest challenger's cut-off, and the time of the newest report."""
+    reports = outcomes.where(IS_LABELLED)
+    records = (registry.location(version) / LABEL_CUTOFF for version in reversed(registry.versions()))
+    if record := next((record for record in records if record.exists()), None):
+        reports = reports.where(F.col("reported_at") > time_literal(datetime.fromisoformat(record.read_json())))
+    return tuple(reports.agg(F.count_distinct(ITEM), F.max("reported_at")).first())
+
+
 def _recent_items(known: Tables) -> DataFrame:
     """Items that were open and have since been labelled, in their last state and split by time."""
     snapshots = known["open_orders"].select(ITEM, "snapshot_date", "order_id", "order_date", *MODEL_FEATURES)
@@ -106,10 +125,14 @@ def _bundle_scores(bundle: Bundle, items: DataFrame) -> DataFrame:
     return bundle.score(items).selectExpr(ITEM, "late_probability AS score").withColumn(VERSION, F.lit(bundle.version))
 
 
-def _training_items(raw_orders: DataFrame, recent: DataFrame) -> DataFrame:
+def _training_items(raw_orders: DataFrame, recent: DataFrame, recent_share: float) -> DataFrame:
     """The history and the older recent items. An item that is in both counts as recent, so none leaks into training."""
     history = labelled_items(raw_orders).join(recent.select(ITEM), ITEM, "left_anti")
-    return history.unionByName(recent.where("split = 'train'").select(history.columns))
+    older = recent.where("split = 'train'").select(*history.columns, "split")
+    items, is_recent = materialize(union_all([history, older]), "training-items"), F.col("split").isNotNull()
+    recent_count, history_count = items.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
+    weight = max(1.0, recent_share / (1 - recent_share) * history_count / max(recent_count, 1))
+    return items.withColumn(ITEM_WEIGHT, F.when(is_recent, weight).otherwise(1.0))
 
 
 def retrain_if_needed(
@@ -124,20 +147,28 @@ def retrain_if_needed(
 
     The incumbent is the registry's promoted bundle or, until there is one, the outside model whose scores are
     logged as ``logged_version``. Both are judged on the same items; on a tie the incumbent stays.
+
+    The job settles: a promoted challenger brings its own drift baseline, and whatever the alarms say, nothing is
+    fitted again until new labels have arrived.
     """
     promoted_version = registry.promoted_version()
     incumbent = promoted_version or logged_version
     known = _known_at(sources, incumbent, check_time)
-    reasons = ",".join(retraining_reasons(known, check_time, policy))
+    reasons = ",".join(retraining_reasons(known, serving_baseline(known, registry), check_time, policy))
     if not reasons:
         return Decision(reasons, incumbent)
 
+    new_labels, newest_report = _new_labels(known["delivery_outcomes"], registry)
+    if new_labels < max(policy.min_new_labels, 1):
+        return Decision(reasons, incumbent, new_labels)
     recent = _recent_items(known)
     validation = recent.where("split = 'validation'")
     if (available := validation.count()) < policy.min_labelled_items:
-        return Decision(reasons, incumbent, validation_items=available)
-    train = _training_items(known["raw_supply_chain"], recent)
+        return Decision(reasons, incumbent, new_labels, validation_items=available)
+
+    train = _training_items(known["raw_supply_chain"], recent, policy.recent_share)
     (challenger,) = fit_bundles(train, MODEL_FEATURES, [BOOSTED], settings, registry.new_run(f"retraining: {reasons}"))
+    save_baseline(recent, challenger)
 
     if promoted_version:
         incumbent_scores = _bundle_scores(registry.load(promoted_version), validation)
@@ -155,7 +186,7 @@ def retrain_if_needed(
     )
     if is_better:
         registry.promote(challenger.version, f"ROC AUC {new.auc_roc:.4f} against {old.auc_roc:.4f} of {incumbent}")
-    train_items = challenger.parameters["train_rows"]
-    return Decision(
-        reasons, incumbent, True, challenger.version, train_items, new.item_count, old.auc_roc, new.auc_roc, is_better
-    )
+    # Written last, so that an attempt which breaks off is made again.
+    (challenger.location / LABEL_CUTOFF).write_json(newest_report.isoformat())
+    compared = challenger.parameters["train_rows"], new.item_count, old.auc_roc, new.auc_roc
+    return Decision(reasons, incumbent, new_labels, True, challenger.version, *compared, is_better)

@@ -74,16 +74,24 @@ def test_calibration_converges_where_labels_barely_overlap_and_is_null_where_the
     assert {(fits[name].slope, fits[name].intercept, fits[name].log_loss_after) for name in unfitted} == {(None,) * 3}
 
 
-def test_drift_leads_to_a_promotion_only_when_the_challenger_is_better(spark, shop_dir, warehouse):
-    promotion = queries.retrain_on_drift(spark, shop_dir, warehouse.root.uri, settings=QUICK).first()
+def test_retraining_promotes_only_a_better_model_and_then_waits_for_new_labels(spark, shop_dir, warehouse):
+    def check(day, settings=QUICK):
+        return queries.retrain_on_drift(spark, shop_dir, warehouse.root.uri, day, settings=settings).first()
+
+    registry, first_check = ModelRegistry(warehouse), datetime(2026, 2, 22, 12)
+    promotion = check(first_check)
     assert "feature_drift:shipping_mode" in promotion.reasons.split(",")
     assert promotion.promoted and promotion.challenger_auc > promotion.incumbent_auc
 
-    stump = replace(QUICK, trees=1, depth=1)
-    rejection = queries.retrain_on_drift(spark, shop_dir, warehouse.root.uri, settings=stump).first()
-    assert rejection.incumbent_version == promotion.challenger_version
+    unchanged = check(first_check)
+    assert set(unchanged.reasons.split(",")) - {""} < set(promotion.reasons.split(","))
+    assert not unchanged.retrained and registry.versions() == [promotion.challenger_version]
+
+    rejection = check(datetime(2026, 3, 1, 12), replace(QUICK, trees=1, depth=1))
+    assert rejection.incumbent_version == promotion.challenger_version and rejection.new_labels > 0
     assert rejection.retrained and not rejection.promoted and rejection.challenger_auc < rejection.incumbent_auc
-    assert ModelRegistry(warehouse).promoted_version() == promotion.challenger_version
+    assert registry.promoted_version() == promotion.challenger_version
+    assert check(datetime(2026, 3, 1, 12))[2:4] == (0, False)
 
 
 @pytest.mark.parametrize(("decays", "reasons"), [(False, ""), (True, "auc_decay")])
