@@ -6,18 +6,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from duecourse import commands
-from duecourse.ml.learners import DEFAULT_SETTINGS
+from duecourse.ml.learners import DEFAULT_SETTINGS, SettingsError
 from duecourse.ml.selection import DEFAULT_MIN_RATIO
+from duecourse.plans.database import publish_database
 from duecourse.plans.inputs import JobInputs
+from duecourse.plans.ledger import RETRY_PAUSE
 from duecourse.quality.checks import DataQualityError
 from duecourse.session import create_session
 from duecourse.sources.schemas import SchemaError
 from duecourse.sources.tables import Sources
-from duecourse.storage.catalog import register_tables
+from duecourse.storage.catalog import databases_of
 from duecourse.storage.scratch import release_scratch
 from duecourse.storage.warehouse import Warehouse
 from duecourse.streaming.jobs import JOBS
@@ -25,13 +28,18 @@ from duecourse.streaming.jobs import JOBS
 log = logging.getLogger(__name__)
 
 
-def _drop_options(parser: ArgumentParser) -> None:
+def _drop_options(parser: ArgumentParser, needs_date: bool = False) -> None:
     parser.add_argument("--drops", required=True, help="folder that holds data/ and data/<yyyy-mm-dd>/")
-    parser.add_argument("--date", type=date.fromisoformat, help="day to load; without it, data/ is loaded")
+    parser.add_argument("--date", type=date.fromisoformat, required=needs_date, help="day to load in place of data/")
     parser.add_argument("--order-files", default="orders*", help="glob of the order files (default: %(default)s)")
     parser.add_argument("--visit-files", default="visits*", help="glob of the web-log files (default: %(default)s)")
 
 
+def _retry_options(parser: ArgumentParser) -> None:
+    help_text = "seconds to wait before a failed task is tried again (default: %(default)s)"
+    parser.add_argument("--retry-pause", type=float, default=RETRY_PAUSE.total_seconds(), help=help_text)
+
+
 def _facet_options(parser: ArgumentParser) -> None:
     for facet in ("market", "mode", "department"):
         parser.add_argument(f"--{facet}", action="append", help="may be given several times (default: all)")
@@ -69,14 +77,15 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         subparser.add_argument("--warehouse", required=True, help="folder of the published tables and models")
         subparser.add_argument("--data", help="folder of <table>.parquet, for tables that the warehouse lacks")
-        subparser.add_argument("--database", help="catalog database in which to register the tables on success")
+        subparser.add_argument("--database", help="catalog database under which to publish the warehouse from now on")
         subparser.add_argument("--master", help="Spark master; leave it out under spark-submit")
         for add_options in option_groups:
             add_options(subparser)
         return subparser
 
     add("load", commands.load, _drop_options)
-    add("refresh", commands.daily_refresh, _drop_options)
+    add("refresh", commands.daily_refresh, _drop_options, _retry_options)
+    add("day", commands.production_day, partial(_drop_options, needs_date=True), _retry_options, _model_options)
     add("build", commands.build)
     add("check", commands.check)
     add("quarantine", commands.quarantine)
@@ -107,7 +116,11 @@ def build_parser() -> ArgumentParser:
     export.add_argument("folder", help="must not exist yet")
 
     add("unused", commands.unused)
-    add("sql", commands.sql).add_argument("statement")
+
+    sql = add("sql", commands.sql)
+    sql.add_argument("statement")
+    sql.add_argument("--output", metavar="FOLDER", help="new folder for the whole result; else its start is shown")
+    sql.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the output (default: %(default)s)")
     return parser
 
 
@@ -117,11 +130,11 @@ def run(spark: SparkSession, options: Namespace) -> int:
     warehouse = Warehouse.at(spark, options.warehouse)
     try:
         options.command(JobInputs(warehouse, outside), options)
-    except (DataQualityError, SchemaError, FileNotFoundError) as error:
+    except (DataQualityError, SchemaError, SettingsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
-    if options.database:
-        register_tables(warehouse, options.database)
+    for database in {options.database, *databases_of(warehouse)} - {None}:
+        publish_database(warehouse, database)
     return 0
 
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from argparse import Namespace
 from contextlib import AbstractContextManager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from duecourse.dashboard.extract import publish_model_panels, publish_panels
+from duecourse.dashboard.extract import publish_panels
 from duecourse.dashboard.facets import Facets
+from duecourse.dashboard.model_page import publish_model_panels
 from duecourse.ml import workflows
 from duecourse.ml.learners import TreeSettings
 from duecourse.ml.metrics import JUDGED_PREDICTIONS, as_scores, classification_metrics
-from duecourse.ml.predictions import PREDICTIONS_TABLE, STORED_MODEL_VERSION, Scorer, score_open_orders
+from duecourse.ml.predictions import STORED_MODEL_VERSION, score_with_version
 from duecourse.ml.registry import ModelRegistry
-from duecourse.ml.scoring import read_ensemble
 from duecourse.models.catalog import STAGING, PublishedModels
 from duecourse.monitoring.report import publish_monitors
 from duecourse.monitoring.retraining import RetrainingPolicy, retrain_if_needed
@@ -23,6 +24,7 @@ from duecourse.plans.build import build_unchecked, describe_models
 from duecourse.plans.inputs import JobInputs
 from duecourse.plans.ledger import troubled_run
 from duecourse.plans.load import load_drop
+from duecourse.plans.production import run_day
 from duecourse.plans.refresh import refresh
 from duecourse.quality.checks import DataQualityError
 from duecourse.quality.findings import require_passed, verdicts
@@ -67,7 +69,16 @@ def load(inputs: JobInputs, options: Namespace) -> None:
 def daily_refresh(inputs: JobInputs, options: Namespace) -> None:
     """Load, build and check the warehouse, resuming the day's run if it was interrupted."""
     with _drops(inputs, options) as drops:
-        run = refresh(drops, options.date, inputs.warehouse)
+        run = refresh(drops, options.date, inputs.warehouse, retry_pause=timedelta(seconds=options.retry_pause))
+    _show(run.summary(inputs.warehouse.spark))
+    run.require_ok()
+
+
+def production_day(inputs: JobInputs, options: Namespace) -> None:
+    """Refresh the warehouse and, only if its checks pass, score that day's open orders."""
+    version, pause = _chosen_model(inputs, options), timedelta(seconds=options.retry_pause)
+    with _drops(inputs, options) as drops:
+        run = run_day(drops, options.date, inputs, version, pause)
     _show(run.summary(inputs.warehouse.spark))
     run.require_ok()
 
@@ -112,25 +123,21 @@ def select_features(inputs: JobInputs, options: Namespace) -> None:
 
 
 def train(inputs: JobInputs, options: Namespace) -> None:
-    """Fit two classifiers and put the better one in service."""
+    """Fit two classifiers, and put the better one in service unless the model there is as good."""
     _require_good_refresh(inputs, options)
     history, settings = inputs["raw_supply_chain"], _tree_settings(options)
     if options.by_time:
-        predictions = workflows.select_train_and_test(history, options.min_ratio, settings, inputs.warehouse)
+        winner = workflows.select_train_and_test(history, options.min_ratio, settings, inputs.warehouse)
     else:
-        predictions = workflows.train_and_promote(history, settings, inputs.warehouse)
-    _show(classification_metrics(as_scores(predictions), "model"))
+        winner = workflows.train_and_promote(history, settings, inputs.warehouse)
+    _show(classification_metrics(as_scores(winner.predictions), "model"))
 
 
 def score(inputs: JobInputs, options: Namespace) -> None:
     """Score open orders into the table risk_predictions."""
     _require_good_refresh(inputs, options)
     version = _chosen_model(inputs, options)
-    if version == STORED_MODEL_VERSION:
-        scorer = Scorer.of_stored_model(read_ensemble(inputs["model_nodes"]))
-    else:
-        scorer = Scorer.of_bundle(ModelRegistry(inputs.warehouse).load(version))
-    score_open_orders(inputs["open_orders"], scorer, inputs.warehouse.table(PREDICTIONS_TABLE), options.date)
+    score_with_version(inputs, inputs.warehouse, version, options.date)
     print(f"scored {options.date or 'all days'} with {version}")
 
 
@@ -180,4 +187,10 @@ def sql(inputs: JobInputs, options: Namespace) -> None:
     for model in STAGING:
         if all(name in inputs for name in model.reads):
             inputs.warehouse.publish_view(model.name, model.over(inputs))
-    _show(inputs.warehouse.spark.sql(options.statement))
+    result = inputs.warehouse.spark.sql(options.statement)
+    if not options.output:
+        _show(result)
+    elif options.format == "csv":
+        export_csv(result, options.output)
+    else:
+        result.write.parquet(options.output)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from duecourse.dashboard import panels
 from duecourse.dashboard.facets import Facets, facet_choices
-from duecourse.ml.metrics import accuracy_summary, as_scores, score_histogram
 from duecourse.operators.rows import union_all
 from duecourse.sources.tables import Tables
 from duecourse.storage.warehouse import Warehouse
@@ -63,17 +62,6 @@ def publish_panels(models: Tables, facets: Facets, warehouse: Warehouse) -> dict
     return warehouse.publish_all(plans)
 
 
-def publish_model_panels(predictions: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the tables of the model tab, from the test predictions of a training job."""
-    scores = as_scores(predictions)
-    return warehouse.publish_all(
-        {
-            "prediction_accuracy": lambda: accuracy_summary(scores, "model"),
-            "probability_histogram": lambda: score_histogram(scores, "model"),
-        }
-    )
-
-
 def chart_points(published: Tables) -> DataFrame:
     """Every chart in one long table of ``panel``, ``label`` and ``value``."""
 

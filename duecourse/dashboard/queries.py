@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from duecourse.dashboard import panels
 from duecourse.dashboard.extract import chart_points, publish_panels
 from duecourse.dashboard.facets import EVERYTHING, FACET_COLUMNS, Facets, facet_choices
+from duecourse.dashboard.model_page import model_chart_points, publish_model_panels
 from duecourse.dashboard.rollups import delivery_by_place, views_beside_sales
 from duecourse.dashboard.sketches import estimate_all_grains, store_sketches
 from duecourse.dashboard.slices import order_slices, visitor_slices
 from duecourse.functions.labels import time_of_day
+from duecourse.ml.learners import DEFAULT_SETTINGS, TreeSettings
+from duecourse.ml.workflows import train_and_promote
 from duecourse.models.catalog import REPORTS, DerivedModels
 from duecourse.models.reports import DELIVERY_CELL, DELIVERY_OVERVIEW, PAYMENT_CELL
 from duecourse.sources.tables import Sources
@@ -49,6 +52,15 @@ def dashboard_extract(
     return chart_points(publish_panels(models | reports, facets, warehouse))
 
 
+def model_insights_extract(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train, then publish the model page of the winner: feature effects, importance, accuracy and predicted risk."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    winner = train_and_promote(Sources(spark, data_dir)["raw_supply_chain"], settings, warehouse)
+    return model_chart_points(publish_model_panels(winner.predictions, warehouse))
+
+
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, late rate, revenue and web visits."""
     models = DerivedModels.of(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.dates import day_of_week, month_number, parse_date_text
 from duecourse.operators.rows import union_all
-from duecourse.sources.schemas import RAW_ORDERS, require_columns
+from duecourse.sources.schemas import OPEN_ORDER_DETAILS, RAW_ORDERS, require_columns
 from duecourse.sources.tables import inline_table
 
 ITEM = "order_item_id"
@@ -78,26 +78,42 @@ def labelled_items(raw_orders: DataFrame, columns: Sequence[str] = tuple(MODEL_F
     return all_items(raw_orders.where(IS_LABELLED), [LABEL, *columns])
 
 
-def candidate_items(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Labelled items with the 19 candidate features and the raw columns ``keep``. Null categories are still null."""
-    inputs = [name for name in RAW_ORDERS.names if name in (*CANDIDATE_FEATURES, "type", "order_date", *keep)]
-    expected = {name: RAW_ORDERS[name].dataType.simpleString() for name in (ITEM, LABEL, *inputs)}
-    require_columns(raw_orders, expected, "the candidate features")
+def _with_candidates(items: DataFrame) -> DataFrame:
+    """Derive the candidate features that are no raw columns. Training and scoring share this."""
     derived = {
         "product_category_id": F.col("product_category_id").cast("string"),
         "payment_type": F.col("type"),
         "order_day_of_week": day_of_week("ordered_at"),
         "order_month": month_number("ordered_at"),
     }
-    items = labelled_items(raw_orders, inputs).withColumn("ordered_at", parse_date_text("order_date"))
-    return items.withColumns(derived).selectExpr(ITEM, LABEL, *CANDIDATE_FEATURES, *keep)
+    return items.withColumn("ordered_at", parse_date_text("order_date")).withColumns(derived)
+
+
+def _require_raw_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    expected = {name: RAW_ORDERS[name].dataType.simpleString() for name in names}
+    require_columns(rows, expected, "the candidate features")
+
+
+def candidate_items(raw_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Labelled items with the 19 candidate features and the raw columns ``keep``. Null categories are still null."""
+    inputs = [name for name in RAW_ORDERS.names if name in (*CANDIDATE_FEATURES, "type", "order_date", *keep)]
+    _require_raw_columns(raw_orders, (ITEM, LABEL, *inputs))
+    return _with_candidates(labelled_items(raw_orders, inputs)).selectExpr(ITEM, LABEL, *CANDIDATE_FEATURES, *keep)
+
+
+def open_candidates(open_orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Snapshots of open items with the 19 candidate features. Those of an item without ``details`` are null."""
+    _require_raw_columns(open_orders, (ITEM, "order_date"))
+    _require_raw_columns(details, OPEN_ORDER_DETAILS.names)
+    once = details.select(OPEN_ORDER_DETAILS.names).distinct()
+    return _with_candidates(open_orders.distinct().join(once, ITEM, "left"))
 
 
 def group_alike(items: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``count`` of items with each combination of values in ``columns``.
 
-    A model cannot tell such items apart. Features take few values, so past some millions of items the groups all
-    but stop growing, and with them the cost of fitting and explaining.
+    A model gives such items the same output, so it need be computed only once. How much that saves depends on how
+    many values the fractional features take.
     """
     return items.groupBy(*columns).count()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.numbers import percent, probability_bin
@@ -70,7 +70,7 @@ def accuracy_summary(scored: DataFrame, model: str) -> DataFrame:
     )
 
 
-def score_histogram(scored: DataFrame, model: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Per model, score bin and actual label: the number of items."""
+def score_histogram(scored: DataFrame, model: str, *extras: Column, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Per model, score bin and actual label: the number of items, and any further aggregates."""
     keys = (model, probability_bin("score", bins).alias("bin"), F.col("label").alias("actual_label"))
-    return scored.groupBy(*keys).agg(F.count("*").alias("item_count"))
+    return scored.groupBy(*keys).agg(F.count("*").alias("item_count"), *extras)

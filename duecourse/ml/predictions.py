@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.ml.bundle import Bundle
-from duecourse.ml.features import ITEM, FeatureSchema
-from duecourse.ml.scoring import with_score
+from duecourse.ml.features import ITEM, MODEL_FEATURES, FeatureSchema, open_candidates
+from duecourse.ml.registry import ModelRegistry
+from duecourse.ml.scoring import read_ensemble, with_score
 from duecourse.ml.trees import Ensemble
 from duecourse.sources.schemas import require_columns
-from duecourse.storage.warehouse import Table
+from duecourse.sources.tables import Tables
+from duecourse.storage.warehouse import Table, Warehouse
 
 PREDICTIONS_TABLE = "risk_predictions"
 STORED_MODEL_VERSION = "stored"
@@ -63,3 +65,18 @@ def score_open_orders(open_orders: DataFrame, scorer: Scorer, predictions: Table
     )
     cleared = [] if run_date is None else [run_date.isoformat()]
     predictions.replace_partitions(rows, F.col("snapshot_date").cast("string"), cleared)
+
+
+def score_with_version(sources: Tables, warehouse: Warehouse, version: str, run_date: date | None = None) -> None:
+    """Load the bundle ``version``, or the stored model, and score open items into the warehouse's predictions.
+
+    The items' details are read only for a model that needs more than the nine model features.
+    """
+    if version == STORED_MODEL_VERSION:
+        scorer = Scorer.of_stored_model(read_ensemble(sources["model_nodes"]))
+    else:
+        scorer = Scorer.of_bundle(ModelRegistry(warehouse).load(version))
+    items = sources["open_orders"]
+    if scorer.features.keys() - MODEL_FEATURES.keys():
+        items = open_candidates(items, sources["open_order_details"])
+    score_open_orders(items, scorer, warehouse.table(PREDICTIONS_TABLE), run_date)

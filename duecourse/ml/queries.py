@@ -106,8 +106,8 @@ def train_late_delivery_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The whole training job: split, fit two classifiers, keep the better, and return its test predictions."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    return workflows.train_and_promote(_history(spark, data_dir), settings, warehouse).select(*PREDICTION_COLUMNS)
+    winner = workflows.train_and_promote(_history(spark, data_dir), settings, Warehouse.at(spark, warehouse_dir))
+    return winner.predictions.select(*PREDICTION_COLUMNS)
 
 
 def compare_classifiers(
@@ -136,8 +136,9 @@ def explain_trained_model(
     """Train the boosted classifier, and explain a sample of its test predictions feature by feature."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     holdout = workflows.fit_with_holdout(_history(spark, data_dir), [BOOSTED], settings, warehouse)
-    explained = warehouse.publish("test_attributions", holdout.explain(holdout.bundles[0]))
-    return explained.withColumnRenamed("model_output", "log_odds")
+    return workflows.publish_attributions(holdout.bundles[0], holdout.test_items, warehouse).selectExpr(
+        ITEM, "feature", "shap_value", "base_value", "model_output AS log_odds", "late_probability"
+    )
 
 
 def train_on_selected_features(
@@ -149,8 +150,8 @@ def train_on_selected_features(
 ) -> DataFrame:
     """The leak-free workflow: split by time, select on training items, choose on validation, and test once."""
     history = Sources(spark, data_dir).as_stored("raw_supply_chain")
-    predictions = workflows.select_train_and_test(history, min_ratio, settings, Warehouse.at(spark, warehouse_dir))
-    return predictions.select(*PREDICTION_COLUMNS, "selected_features")
+    winner = workflows.select_train_and_test(history, min_ratio, settings, Warehouse.at(spark, warehouse_dir))
+    return winner.predictions.select(*PREDICTION_COLUMNS, "selected_features")
 
 
 def model_bundle_scoring(

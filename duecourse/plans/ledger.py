@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
+from duecourse.sources.schemas import SchemaError
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.warehouse import Warehouse
 
@@ -14,6 +16,22 @@ log = logging.getLogger(__name__)
 
 RUNS = "refresh_runs"
 FINISHED = "finished.json"
+RETRY_PAUSE = timedelta(minutes=5)
+
+
+def with_one_retry[R](task: str, work: Callable[[], R], pause: timedelta) -> R:
+    """Do the work, and after a failure once more, when a brief outage has had time to pass.
+
+    Input of the wrong shape does not get better by waiting, and fails at once.
+    """
+    try:
+        return work()
+    except SchemaError:
+        raise
+    except Exception:
+        log.warning("task %s failed; trying once more in %s", task, pause, exc_info=True)
+    time.sleep(pause.total_seconds())
+    return work()
 
 
 @dataclass(frozen=True)
@@ -21,9 +39,10 @@ class RunLedger:
     """The folder of one run, with a JSON file for each finished task."""
 
     folder: SharedPath
+    retry_pause: timedelta
 
     @classmethod
-    def open(cls, warehouse: Warehouse, run_date: date | None) -> RunLedger:
+    def open(cls, warehouse: Warehouse, run_date: date | None, retry_pause: timedelta = RETRY_PAUSE) -> RunLedger:
         """Resume the warehouse's latest run if it is for this date and unfinished; otherwise begin a new one.
 
         An older unfinished run is never resumed, because later runs have replaced the tables that it wrote.
@@ -32,10 +51,10 @@ class RunLedger:
         latest = max(runs.names(), default="0_")
         number, _, latest_label = latest.partition("_")
         if latest_label == label and not (runs / latest / FINISHED).exists():
-            return cls(runs / latest)
+            return cls(runs / latest, retry_pause)
         folder = runs / f"{int(number) + 1:06d}_{label}"
         (folder / "started.json").write_json({"run_date": label})
-        return cls(folder)
+        return cls(folder, retry_pause)
 
     def run[R](self, task: str, result_type: type[R], work: Callable[[], R]) -> R:
         """Return the recorded result of ``task``, a dataclass, or else do the work, retrying it once, and record it."""
@@ -43,11 +62,7 @@ class RunLedger:
         if record.exists():
             log.info("task %s is already done", task)
             return result_type(**record.read_json())
-        try:
-            result = work()
-        except Exception:
-            log.warning("task %s failed; trying once more", task, exc_info=True)
-            result = work()
+        result = with_one_retry(task, work, self.retry_pause)
         record.write_json(asdict(result))
         return result
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
@@ -17,6 +17,7 @@ from duecourse.session import concurrently
 from duecourse.sources.csv_files import Layout, locate_faults, read_fields
 from duecourse.sources.drops import DropZone, choose_folder
 from duecourse.sources.feeds import DEFAULT_FOLDER, FEEDS, Feed, apply_types
+from duecourse.storage.catalog import databases_of, register_table
 from duecourse.storage.warehouse import UNPARTITIONED, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,52 +40,44 @@ class Load:
     table_rows: int
 
 
-@dataclass
-class _Staged:
-    """Parsed records that are written but not yet published."""
+def _stage_records(layouts: Sequence[Layout], feed: Feed, table: Table) -> tuple[dict[str, str], int, int]:
+    """Parse and count the records in one pass without a shuffle.
 
-    sound_folders: list[str] = field(default_factory=list)
-    all_folders: list[str] = field(default_factory=list)
-    records_read: int = 0
-    records_broken: int = 0
-
-
-def _stage_records(layouts: Sequence[Layout], feed: Feed, table: Table) -> _Staged:
-    """Parse and count the records in one pass without a shuffle, writing sound and broken ones to separate folders."""
-    staged = _Staged()
+    Returns the unpublished folders of the ``sound`` and the ``broken`` records, and how many were read and broken.
+    """
+    target, folders, read, broken = table.new_folder(), {}, 0, 0
     for group in batched(layouts, LAYOUTS_PER_WRITE):
         records = apply_types(union_all(read_fields(table.location.spark, layout, feed) for layout in group), feed)
         counts = Observation()
         records = records.observe(counts, F.count("*").alias("read"), F.count("fault").alias("broken"))
-        folders = table.stage(records, F.expr("if(fault IS NULL, 'sound', 'broken')"), rebalance=False)
-        if "sound" in folders:
-            staged.sound_folders.append(folders["sound"])
-        staged.all_folders.extend(folders.values())
-        staged.records_read += counts.get["read"]
-        staged.records_broken += counts.get["broken"]
-    return staged
+        folders = table.stage(records, F.expr("if(fault IS NULL, 'sound', 'broken')"), rebalance=False, into=target)
+        read, broken = read + counts.get["read"], broken + counts.get["broken"]
+    return folders, read, broken
 
 
 def load_feed(drops: DropZone, feed: Feed, run_date: date | None, warehouse: Warehouse) -> Load:
     """Replace the feed's raw table with the day's sound records, and ``<table>_broken`` with a list of the rest.
 
-    The table is switched only once its new files are known to hold every sound record.
+    The table is switched only once its new files are known to hold every sound record. Databases under which the
+    warehouse is published follow at once, and with them their staging views.
     """
     table = warehouse.table(feed.table)
     folder, layouts = choose_folder(drops, feed, run_date)
-    staged = _stage_records(layouts, feed, table)
-
-    rows = table.scan(staged.sound_folders, feed.schema).count()
-    if rows != staged.records_read - staged.records_broken:
-        raise OSError(f"{feed.table}: {staged.records_read - staged.records_broken} sound records, but {rows} written")
-    written = table.scan(staged.all_folders, StructType.fromDDL(PROVENANCE))
-    faults = locate_faults(written if staged.records_broken else written.limit(0))
+    staged, read, broken = _stage_records(layouts, feed, table)
+
+    sound = {UNPARTITIONED: staged["sound"]} if "sound" in staged else {}
+    rows = table.scan(sound.values(), feed.schema).count()
+    if rows != read - broken:
+        raise OSError(f"{feed.table}: {read - broken} sound records, but {rows} written")
+    written = table.scan(staged.values(), StructType.fromDDL(PROVENANCE))
+    faults = locate_faults(written if broken else written.limit(0))
     warehouse.publish(f"{feed.table}_broken", faults.select(F.lit(folder).alias("folder"), "*"))
-    table.commit(feed.schema, {f"{UNPARTITIONED}-{number}": path for number, path in enumerate(staged.sound_folders)})
+    table.commit(feed.schema, sound)
+    for database in databases_of(warehouse):
+        register_table(warehouse, database, feed.table)
 
-    log.info("loaded %d rows into %s from %s; %d records are broken", rows, feed.table, folder, staged.records_broken)
-    fell_back = run_date is not None and folder == DEFAULT_FOLDER
-    return Load(feed.table, folder, fell_back, staged.records_read, staged.records_broken, rows)
+    log.info("loaded %d rows into %s from %s; %d records are broken", rows, feed.table, folder, broken)
+    return Load(feed.table, folder, run_date is not None and folder == DEFAULT_FOLDER, read, broken, rows)
 
 
 def load_drop(drops: DropZone, run_date: date | None, warehouse: Warehouse) -> list[Load]:

@@ -5,23 +5,31 @@ Each writes to ``warehouse_dir``, which is a new scratch warehouse by default.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.functions.partitions import month_partition
-from duecourse.models.catalog import DerivedModels, PublishedModels
+from duecourse.ml.learners import DEFAULT_SETTINGS, TreeSettings
+from duecourse.ml.selection import DEFAULT_MIN_RATIO
+from duecourse.ml.workflows import select_train_and_test
+from duecourse.models.catalog import MODELS, DerivedModels, PublishedModels
 from duecourse.models.reports import DELIVERY_OVERVIEW
 from duecourse.plans.build import SKIPPED, build_unchecked, describe_models
+from duecourse.plans.database import describe_database, publish_database
 from duecourse.plans.incremental import ITEM, REPORT_INPUTS, merge_snapshot, snapshot_items, update_delivery_report
+from duecourse.plans.inputs import JobInputs
+from duecourse.plans.ledger import RETRY_PAUSE
 from duecourse.plans.load import load_drop, load_feed
+from duecourse.plans.production import run_day, scoring_status
 from duecourse.plans.refresh import Refresh, fact_beside_report, refresh
 from duecourse.session import concurrently
 from duecourse.sources.csv_archive import sound_records
 from duecourse.sources.drops import archived_drops
-from duecourse.sources.feeds import ORDERS, VISITS, Feed, dated_folder
+from duecourse.sources.feeds import FEEDS, ORDERS, VISITS, Feed, dated_folder
 from duecourse.sources.tables import Sources, inline_table
 from duecourse.storage.scratch import materialize
 from duecourse.storage.warehouse import Warehouse
@@ -75,6 +83,32 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return describe_models(models)
 
 
+def warehouse_sql_access(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    database: str | None = None,
+    build_date: date = date(2026, 2, 1),
+    load_date: date = date(2026, 2, 2),
+) -> DataFrame:
+    """Publish the warehouse as ``database``, by default a new one, and show what another session reads by SQL.
+
+    The first read follows a load and a build. The second follows a further load alone, which the raw tables and
+    staging views show at once, while marts and reports wait for the next build.
+    """
+    warehouse, database = Warehouse.at(spark, warehouse_dir), database or f"shop_{uuid.uuid4().hex[:8]}"
+    names = [*(feed.table for feed in FEEDS), *MODELS]
+    with archived_drops(Sources(spark, data_dir)) as drops:
+        load_drop(drops, build_date, warehouse)
+        build_unchecked(PublishedModels(warehouse))
+        publish_database(warehouse, database)
+        rows = [(1, *found) for found in describe_database(spark, database, names)]
+        load_drop(drops, load_date, warehouse)
+        rows += [(2, *found) for found in describe_database(spark, database, names)]
+    columns = "read_no int, table_name string, materialized string, row_count bigint, column_count int"
+    return inline_table(spark, rows, columns)
+
+
 def _refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_date: date, strict: bool) -> Refresh:
     with archived_drops(Sources(spark, data_dir)) as drops:
         run = refresh(drops, run_date, Warehouse.at(spark, warehouse_dir))
@@ -116,6 +150,27 @@ def gated_build(
     return inline_table(spark, rows, "model string, status string, row_count bigint, failed_checks string")
 
 
+def gated_daily_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_dates: Sequence[date] = (date(2026, 2, 2), date(2026, 2, 3), date(2026, 2, 4)),
+    settings: TreeSettings = DEFAULT_SETTINGS,
+    retry_pause: timedelta = RETRY_PAUSE,
+) -> DataFrame:
+    """Train once on selected features, then run each production day: a refresh and, if it is ok, that day's scoring.
+
+    Returns the open items of those days, each either scored or held.
+    """
+    sources = Sources(spark, data_dir)
+    inputs = JobInputs(Warehouse.at(spark, warehouse_dir), sources)
+    history = sources.as_stored("raw_supply_chain")
+    version = select_train_and_test(history, DEFAULT_MIN_RATIO, settings, inputs.warehouse).bundle.version
+    with archived_drops(sources) as drops:
+        runs = {run_date: run_day(drops, run_date, inputs, version, retry_pause) for run_date in run_dates}
+    return scoring_status(inputs, runs)
+
+
 def daily_refresh_restart(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duecourse.models.catalog import MODELS, DerivedModels, PublishedModels
 from duecourse.operators.rows import union_all
 from duecourse.plans.build import PASSED, Outcome, build_gated
-from duecourse.plans.ledger import RunLedger
+from duecourse.plans.ledger import RETRY_PAUSE, RunLedger
 from duecourse.plans.load import Load, load_feed
 from duecourse.quality.checks import DataQualityError
 from duecourse.quality.reconciliation import verify_row_counts
@@ -73,15 +73,21 @@ class Refresh:
         )
 
 
-def refresh(drops: DropZone, run_date: date | None, warehouse: Warehouse, until: str | None = None) -> Refresh:
-    """Bring the warehouse to the drop of ``run_date``.
+def refresh(
+    drops: DropZone,
+    run_date: date | None,
+    warehouse: Warehouse,
+    until: str | None = None,
+    retry_pause: timedelta = RETRY_PAUSE,
+) -> Refresh:
+    """Bring the warehouse to the drop of ``run_date``. A task that fails is tried again after ``retry_pause``.
 
     Every task is recorded when it ends. After a crash, or a stop at the model ``until``, calling this again with
     the same date does only the remaining tasks. Calling it after a finished run does everything again.
     """
     if until is not None and until not in MODELS:
         raise ValueError(f"cannot stop at {until}: the models are {', '.join(MODELS)}")
-    ledger, models = RunLedger.open(warehouse, run_date), PublishedModels(warehouse)
+    ledger, models = RunLedger.open(warehouse, run_date, retry_pause), PublishedModels(warehouse)
 
     def load(feed: Feed) -> Load:
         return ledger.run(feed.table, Load, lambda: load_feed(drops, feed, run_date, warehouse))

@@ -34,6 +34,24 @@ MODEL_SIZES_SQL = over_models(
 )
 
 
+def _sizes_after_build(run_date: str) -> str:
+    return f"""(
+    WITH raw_supply_chain AS MATERIALIZED ({loaded_table(ORDERS, run_date)}),
+    raw_web_traffic AS MATERIALIZED ({loaded_table(VISITS, run_date)})
+    SELECT model AS table_name, materialized, row_count, column_count FROM ({MODEL_SIZES_SQL})
+    UNION ALL SELECT 'raw_supply_chain', 'table', count(*), 47 FROM raw_supply_chain
+    UNION ALL SELECT 'raw_web_traffic', 'table', count(*), 8 FROM raw_web_traffic
+    )"""
+
+
+DATABASE_CONTENTS_SQL = f"""
+SELECT read_no, built.* FROM {_sizes_after_build("2026-02-01")} AS built, (VALUES (1), (2)) AS reads (read_no)
+WHERE read_no = 1 OR table_name[:3] NOT IN ('raw', 'stg')
+UNION ALL
+SELECT 2, * FROM {_sizes_after_build("2026-02-02")} WHERE table_name[:3] IN ('raw', 'stg')
+"""
+
+
 def _after_refresh(run_date: str, query: str) -> str:
     """``query`` over the raw tables of ``run_date`` and ``outcomes``, in which each model has its status."""
     return f"""

@@ -96,6 +96,17 @@ OPEN_ORDERS = _schema(
     sales=DOUBLE,
 )
 
+OPEN_ORDER_DETAILS = _schema(
+    order_item_id=BIGINT,
+    order_country=STRING,
+    order_state=STRING,
+    customer_country=STRING,
+    type=STRING,
+    product_category_id=BIGINT,
+    order_item_product_price=DOUBLE,
+    order_item_total=DOUBLE,
+)
+
 RISK_SCORES = _schema(order_item_id=BIGINT, model_version=STRING, scored_at=T.TimestampNTZType(), score=DOUBLE)
 
 DELIVERY_OUTCOMES = _schema(
@@ -123,6 +134,7 @@ SOURCE_SCHEMAS = {
     "order_csv_records": CSV_RECORDS,
     "visit_csv_records": CSV_RECORDS,
     "open_orders": OPEN_ORDERS,
+    "open_order_details": OPEN_ORDER_DETAILS,
     "risk_scores": RISK_SCORES,
     "delivery_outcomes": DELIVERY_OUTCOMES,
     "model_nodes": MODEL_NODES,

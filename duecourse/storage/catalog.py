@@ -1,27 +1,80 @@
-"""Making a warehouse's tables known to the session catalog, so that SQL clients and BI tools find them by name."""
+"""Making a warehouse's tables known to the Spark catalog, so that SQL clients and BI tools find them by name.
+
+Entries only point at the warehouse's files. Replacing or dropping one deletes no data.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from duecourse.storage.paths import escape_glob
-from duecourse.storage.warehouse import Table, Warehouse
+from duecourse.storage.warehouse import Table, Version, Warehouse
+
+DATABASES = "_databases"
+
+
+def _quoted(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_database(warehouse: Warehouse, database: str) -> None:
+    """Create ``database`` if the catalog lacks it, and note in the warehouse that it is published there."""
+    home = (warehouse.root / DATABASES / database).qualified()
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(home.uri)}")
+    home.create_folder()
+
+
+def databases_of(warehouse: Warehouse) -> list[str]:
+    """The databases of this session's catalog under which the warehouse has been published."""
+    return [name for name in (warehouse.root / DATABASES).names() if warehouse.spark.catalog.databaseExists(name)]
+
+
+def entry_type(spark: SparkSession, database: str, name: str) -> str | None:
+    """``VIEW``, ``EXTERNAL`` or ``MANAGED``, if the catalog has such an entry."""
+    entry = _quoted(database, name)
+    return spark.catalog.getTable(entry).tableType if spark.catalog.tableExists(entry) else None
+
+
+def _drop_entry(spark: SparkSession, entry: str, found: str | None) -> None:
+    if found == "MANAGED":
+        raise FileExistsError(f"{entry} is a managed table; replacing it would delete its data")
+    if found:
+        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {entry}")
+
+
+def register_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create or replace a permanent view."""
+    if (found := entry_type(spark, database, name)) != "VIEW":
+        _drop_entry(spark, _quoted(database, name), found)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database, name)} AS {query}")
+
 
+def _rows_of_all_folders(table: Table, version: Version) -> str:
+    files = escape_glob(table.location.qualified().uri) + "/{" + ",".join(version.folders.values()) + "}"
+    query = version.merge_query or f"SELECT {', '.join(map(_quoted, version.schema.names))} FROM {{rows}}"
+    return query.replace("{rows}", f"parquet.{_quoted(files)}")
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
 
+def register_table(warehouse: Warehouse, database: str, name: str) -> None:
+    """Point the entry ``name`` at the table's current version.
 
-def _current_rows(table: Table) -> str:
+    A table in one folder becomes an external table, which moves to a new version in one step. One that is spread
+    over several folders becomes a view.
+    """
+    spark, table, entry = warehouse.spark, warehouse.table(name), _quoted(database, name)
     version = table.current()
-    if not version.folders:
-        nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in version.schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    files = escape_glob(table.location.uri) + "/{" + ",".join(version.folders.values()) + "}"
-    return f"SELECT {', '.join(map(_quoted, version.schema.names))} FROM parquet.{_quoted(files)}"
-
-
-def register_tables(warehouse: Warehouse, database: str) -> None:
-    """Point a permanent view in ``database`` at the current version of each table. Call it again after a change."""
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in warehouse.table_names():
-        view = f"{_quoted(database)}.{_quoted(name)}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(warehouse.table(name))}")
+    if len(version.folders) > 1:
+        register_view(spark, database, name, _rows_of_all_folders(table, version))
+        return
+    folder = (table.location / next(iter(version.folders.values()), "no-rows")).qualified()
+    folder.create_folder()
+    found, columns = entry_type(spark, database, name), version.schema.toNullable()
+    if found == "EXTERNAL" and spark.table(entry).schema.simpleString() == columns.simpleString():
+        spark.sql(f"ALTER TABLE {entry} SET LOCATION {_literal(folder.uri)}")
+    else:
+        _drop_entry(spark, entry, found)
+        spark.sql(f"CREATE TABLE {entry} ({columns.toDDL()}) USING parquet LOCATION {_literal(folder.uri)}")

@@ -23,11 +23,12 @@ def duecourse(spark, warehouse):
     return run
 
 
-def test_from_dropped_files_to_panels_queries_and_exports(spark, duecourse, warehouse, tmp_path, capsys):
+def test_from_dropped_files_to_panels_queries_and_exports(spark, duecourse, warehouse, tmp_path, awkward_dir, capsys):
     write_drop(tmp_path / "data/2026-02-02", [order_item(1), late_item(2), late_item(3, market="LATAM")])
     assert duecourse("refresh", "--drops", tmp_path, "--date", "2026-02-02") == 0
     assert duecourse("check", "--database", "shop") == 0
     assert_rows(spark.table("shop.raw_supply_chain"), warehouse["raw_supply_chain"])
+    assert_rows(spark.newSession().sql("SELECT days_late FROM shop.stg_orders"), [(0,), (2,), (2,)])
     assert duecourse("dashboard", "--market", "Europe") == 0
     assert duecourse("export", "late_by_market", tmp_path / "export") == 0
     (exported,) = (tmp_path / "export").glob("*.csv")
@@ -37,6 +38,22 @@ def test_from_dropped_files_to_panels_queries_and_exports(spark, duecourse, ware
     assert duecourse("sql", "SELECT sum(sales) FROM fct_orders JOIN stg_customers USING (customer_id)") == 0
     assert "300.0" in capsys.readouterr().out
 
+    write_drop(tmp_path / "data/2026-02-03", [order_item(4)])
+    assert duecourse("day", "--drops", tmp_path, "--date", "2026-02-03", "--data", awkward_dir) == 0
+    assert_rows(spark.newSession().sql("SELECT order_item_id FROM shop.fct_orders"), [(4,)])
+    assert_rows(spark.sql("SELECT DISTINCT string(snapshot_date) FROM shop.risk_predictions"), [("2026-02-03",)])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_the_whole_result_of_a_statement_can_be_written(spark, duecourse, tmp_path, file_format):
+    assert duecourse("sql", "SELECT * FROM range(5000)", "--output", tmp_path / "out", "--format", file_format) == 0
+    assert spark.read.load(str(tmp_path / "out"), file_format, header=True).select("id").distinct().count() == 5000
+
+
+def test_an_ensemble_too_large_to_explain_is_refused_before_any_fit(duecourse, warehouse, awkward_dir, caplog):
+    assert duecourse("train", "--data", awkward_dir, "--depth", "14") == 1
+    assert "200 trees of depth 14" in caplog.text and not warehouse.root.exists()
+
 
 def test_faulty_data_fails_the_refresh_and_holds_back_scoring(duecourse, warehouse, tmp_path, awkward_dir, caplog):
     write_drop(tmp_path / "data", [order_item(1, market="Moon")])
@@ -71,6 +88,8 @@ def test_a_trained_model_is_served_and_monitored(duecourse, warehouse, tmp_path,
     assert duecourse("build", *data) == duecourse("export", "test_predictions", tmp_path / "export") == 0
     assert duecourse("dashboard", *data, "--predictions", tmp_path / "export") == 0
     assert warehouse["prediction_accuracy"].first().test_rows == warehouse["test_predictions"].count()
+    assert warehouse["model_effects"].select("feature").distinct().count() == 9
+    assert_rows(warehouse["feature_ranking"], warehouse["feature_importance"])
 
 
 def test_a_stream_takes_up_where_its_last_run_ended(spark, duecourse, warehouse, tmp_path):

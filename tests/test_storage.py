@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from duecourse.plans.database import publish_database
 from duecourse.session import concurrently, session_defaults
 from duecourse.sources.schemas import RAW_ORDERS
 from duecourse.sources.tables import Sources, inline_table
-from duecourse.storage.catalog import register_tables
+from duecourse.storage.catalog import entry_type
 from duecourse.storage.exports import export_csv, read_export
 from duecourse.storage.scratch import materialize, scratch_root, temporary_folder
+from duecourse.storage.task_files import create_file
 from duecourse.storage.warehouse import Warehouse
 from tests.support import assert_rows
 
@@ -61,14 +63,39 @@ def test_catalog_views_show_the_versions_that_were_registered(spark, warehouse):
     parity = F.expr("string(id % 2)")
     warehouse.table("nothing").replace(spark.range(0), parity)
     warehouse.table("numbers").replace(spark.range(2), parity)
-    register_tables(warehouse, "registered")
+    publish_database(warehouse, "registered")
     warehouse.table("numbers").replace_partitions(spark.range(3, 4), parity)
     assert_rows(spark.table("registered.numbers"), [(0,), (1,)])
-    register_tables(warehouse, "registered")
+    publish_database(warehouse, "registered")
     assert_rows(spark.table("registered.numbers"), [(0,), (3,)])
     assert_rows(spark.table("registered.nothing").select("id"), [])
 
 
+def test_a_catalog_table_follows_new_rows_and_columns_and_never_costs_data(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "it's 100% here"))
+    first = warehouse.publish("numbers", spark.range(2))
+    for rows in (first, spark.range(5), spark.range(3).selectExpr("string(id) AS text")):
+        warehouse.publish("numbers", rows)
+        publish_database(warehouse, "changing")
+        assert_rows(spark.newSession().table("changing.numbers"), rows)
+        assert_rows(spark.table("changing.numbers"), rows)
+    assert entry_type(spark, "changing", "numbers") == "EXTERNAL"
+    assert len(warehouse.table("numbers").unused_folders()) == 3
+
+    spark.range(7).write.saveAsTable("changing.theirs")
+    warehouse.publish("theirs", spark.range(1))
+    with pytest.raises(FileExistsError, match="managed"):
+        publish_database(warehouse, "changing")
+    assert spark.table("changing.theirs").count() == 7
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, warehouse):
+    table, schema = warehouse.table("numbers"), spark.range(0).schema
+    for number in range(20):
+        assert table.current().number == number
+        table.commit(schema, {})
+
+
 def test_a_json_document_is_never_overwritten(warehouse):
     (warehouse.root / "note.json").write_json({"first": True})
     with pytest.raises(FileExistsError):
@@ -95,6 +122,18 @@ def test_a_temporary_folder_goes_even_after_an_error(spark):
     assert not Path(folder.uri).exists()
 
 
+def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_leaves_one(tmp_path):
+    uri = f"file:{tmp_path}/part.gz"
+    with pytest.raises(OSError, match="lost"), create_file(uri) as stream:
+        stream.write(b"half")
+        raise OSError("executor lost")
+    assert not list(tmp_path.iterdir())
+    for _ in range(2):
+        with create_file(uri) as stream:
+            stream.write(b"whole")
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
 def test_an_export_reads_back_unchanged_and_is_never_overwritten(spark, awkward_dir, tmp_path):
     orders, folder = Sources(spark, awkward_dir)["raw_supply_chain"], str(tmp_path / "export")
     export_csv(orders, folder)
