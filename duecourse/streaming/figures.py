@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duecourse.functions.dates import parse_date_text
-from duecourse.functions.numbers import percent
-from duecourse.functions.partitions import month_partition
 from duecourse.storage.warehouse import Table
 from duecourse.streaming.deduplication import first_arrivals
 from duecourse.streaming.sinks import start_upserts
@@ -17,9 +15,19 @@ from duecourse.streaming.sinks import start_upserts
 HOURLY_VISIT_INPUTS = ("date_timestamp", "department", "ip_address")
 DAILY_DELIVERY_INPUTS = ("order_item_id", "order_date", "shipping_mode", "market", "late_delivery_risk", "sales")
 
+HOURLY_TOTALS = """
+SELECT window_start, department_name, sum(total_visits) AS total_visits, sum(unique_visitors) AS unique_visitors
+FROM {rows}
+GROUP BY window_start, department_name
+"""
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+DAILY_TOTALS = """
+SELECT order_day, shipping_mode, market, sum(total_order_items) AS total_order_items, sum(late_items) AS late_items,
+    sum(late_items) * 100D / sum(total_order_items) AS late_item_rate_pct,
+    sum(total_sales) AS total_sales, sum(sales_at_risk) AS sales_at_risk
+FROM {rows}
+GROUP BY order_day, shipping_mode, market
+"""
 
 
 def start_hourly_visits(raw_visits: DataFrame, table: Table) -> StreamingQuery:
@@ -38,11 +46,7 @@ def start_hourly_visits(raw_visits: DataFrame, table: Table) -> StreamingQuery:
     increments = views.selectExpr(*keys, "1L AS total_visits", "0L AS unique_visitors").unionByName(
         new_visitors.selectExpr(*keys, "0L AS total_visits", "1L AS unique_visitors")
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*_sums("total_visits", "unique_visitors"))
-
-    return start_upserts(increments, table, add_up, month_partition("window_start"))
+    return start_upserts(increments, table, HOURLY_TOTALS)
 
 
 def start_daily_delivery(raw_orders: DataFrame, table: Table) -> StreamingQuery:
@@ -60,10 +64,4 @@ def start_daily_delivery(raw_orders: DataFrame, table: Table) -> StreamingQuery:
         "sales AS total_sales",
         "if(is_late, sales, 0) AS sales_at_risk",
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts, amounts = ("total_order_items", "late_items"), ("total_sales", "sales_at_risk")
-        rate = percent("late_items", "total_order_items").alias("late_item_rate_pct")
-        return rows.groupBy(*keys).agg(*_sums(*counts, *amounts)).select(*keys, *counts, rate, *amounts)
-
-    return start_upserts(increments, table, add_up, F.year("order_day").cast("string"))
+    return start_upserts(increments, table, DAILY_TOTALS)

@@ -17,22 +17,19 @@ MAX_BYTES_PER_BATCH = 64 << 30
 REPLAY_DELIVERIES = 3
 
 
-def read_inbox(inbox: SharedPath, schema: StructType, batch_bytes: int | None = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The rows delivered to ``inbox`` as a stream with a declared schema, in batches of at most ``batch_bytes``."""
+def read_inbox(inbox: SharedPath, schema: StructType) -> DataFrame:
+    """The rows delivered to ``inbox`` as a stream with a declared schema, in batches of bounded size."""
     inbox.create_folder()
     # By default Spark ignores a file whose time stamp is a week behind the newest one.
-    reader = inbox.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox.uri)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    return inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
     """Feed all rows of stored tables through the streaming job that ``start`` begins on one stream per table.
 
     Rows are dealt into deliveries at random, so they arrive out of order. The job takes in one delivery, stops,
-    and resumes from its checkpoint for the next, as it does under a schedule. A delivery touches every partition of
-    the job's table, so it is one batch whatever its size, and the table is rewritten only that many times.
+    and resumes from its checkpoint for the next, as it does under a schedule. A large delivery takes several batches.
     """
     spark = tables[0].sparkSession
     with temporary_folder(spark, "replay") as folder:
@@ -44,7 +41,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
             if not (folder / "waiting" / name).names():
                 # Without any file there would be no batch, and so no table.
                 named[name].write.parquet((folder / name).uri)
-            return read_inbox(folder / name, named[name].schema, batch_bytes=None)
+            return read_inbox(folder / name, named[name].schema)
 
         streams = concurrently(spark, prepare, named)
         for number in range(deliveries):

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duecourse.functions.partitions import id_partition
 from duecourse.sources.csv_archive import RECORD_KEY, parse_records
 from duecourse.sources.feeds import DEFAULT_FOLDER, ORDERS
 from duecourse.storage.warehouse import Table
-from duecourse.streaming.sinks import append, start_stream, upsert
+from duecourse.streaming.sinks import add_batch, start_stream
 
+_DETAILS = [*RECORD_KEY, *(name for name in ORDERS.schema.names if name != "order_item_id")]
 
-def _newest_versions(records: DataFrame) -> DataFrame:
-    details = [name for name in ORDERS.schema.names if name != "order_item_id"]
-    newest = f"max_by(struct({', '.join([*RECORD_KEY, *details])}), struct({', '.join(RECORD_KEY)})) AS newest"
-    return (
-        records.groupBy("order_item_id")
-        .agg(F.min("first_folder").alias("first_folder"), F.expr(newest))
-        .select("order_item_id", "first_folder", "newest.*")
-    )
+NEWEST_VERSIONS = f"""
+SELECT order_item_id, first_folder, newest.*
+FROM (
+    SELECT order_item_id, min(first_folder) AS first_folder,
+        max_by(struct({", ".join(_DETAILS)}), struct({", ".join(RECORD_KEY)})) AS newest
+    FROM {{rows}}
+    GROUP BY order_item_id
+)
+"""
+
+
+def dated_records(records: DataFrame) -> DataFrame:
+    return records.where(F.col("folder") != DEFAULT_FOLDER)
 
 
 def start_order_ingest(records: DataFrame, items: Table, broken: Table) -> StreamingQuery:
@@ -33,11 +38,9 @@ def start_order_ingest(records: DataFrame, items: Table, broken: Table) -> Strea
         parsed = parse_records(batch, ORDERS).persist()
         try:
             sound = parsed.where("fault IS NULL AND order_item_id IS NOT NULL")
-            sound = sound.withColumn("first_folder", F.col("folder"))
-            upsert(items, sound, batch_id, _newest_versions, id_partition("order_item_id"))
-            append(broken, parsed.where("fault IS NOT NULL").select(*RECORD_KEY, "fault"), batch_id)
+            add_batch(items, sound.withColumn("first_folder", F.col("folder")), batch_id, NEWEST_VERSIONS)
+            add_batch(broken, parsed.where("fault IS NOT NULL").select(*RECORD_KEY, "fault"), batch_id)
         finally:
             parsed.unpersist()
 
-    dated = records.where(F.col("folder") != DEFAULT_FOLDER)
-    return start_stream(dated.writeStream.foreachBatch(ingest), items.location)
+    return start_stream(dated_records(records).writeStream.foreachBatch(ingest), items.location)

@@ -14,7 +14,7 @@ from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Warehouse
 from duecourse.streaming import figures
 from duecourse.streaming.inbox import replay
-from duecourse.streaming.ingest import start_order_ingest
+from duecourse.streaming.ingest import dated_records, start_order_ingest
 from duecourse.streaming.risk import start_item_risk, start_score_matching
 
 
@@ -22,7 +22,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest dated order drops as they arrive, and upsert each item's newest version into one table."""
     warehouse = Warehouse.at(spark, None)
     items, broken = warehouse.table("live_order_items"), warehouse.table("live_order_items_broken")
-    replay(partial(start_order_ingest, items=items, broken=broken), Sources(spark, data_dir)["order_csv_records"])
+    records = dated_records(Sources(spark, data_dir)["order_csv_records"])
+    replay(partial(start_order_ingest, items=items, broken=broken), records)
     details = ("order_status", "delivery_status", "late_delivery_risk", "order_city", "sales")
     return items.read().select("order_item_id", "folder", "first_folder", *details)
 
@@ -47,7 +48,8 @@ def stream_open_order_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open items with the stored model as they arrive, and keep each one's current and peak risk."""
     sources, table = Sources(spark, data_dir), Warehouse.at(spark, None).table("item_risk")
     ensemble = read_ensemble(sources["model_nodes"])
-    replay(partial(start_item_risk, ensemble=ensemble, table=table), sources["open_orders"])
+    sightings = sources["open_orders"].select("order_item_id", "snapshot_date", *ensemble.features)
+    replay(partial(start_item_risk, ensemble=ensemble, table=table), sightings)
     return table.read()
 
 

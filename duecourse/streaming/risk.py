@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duecourse.functions.partitions import id_partition
 from duecourse.ml.features import IS_LABELLED, ITEM, LABEL
 from duecourse.ml.metrics import PREDICTED_LATE
 from duecourse.ml.scoring import with_score
@@ -17,6 +16,15 @@ from duecourse.streaming.deduplication import distinct_rows
 from duecourse.streaming.sinks import start_appends, start_upserts
 
 MATCH_DAYS = 7
+# The join's state is keyed by the salt, so a stream must keep the number that it started with.
+SCORE_SALTS = 8
+
+RISK_PER_ITEM = f"""
+SELECT {ITEM}, min(first_seen) AS first_seen, max(last_seen) AS last_seen,
+    max_by(current_score, last_seen) AS current_score, max(peak_score) AS peak_score
+FROM {{rows}}
+GROUP BY {ITEM}
+"""
 
 
 def start_item_risk(open_orders: DataFrame, ensemble: Ensemble, table: Table) -> StreamingQuery:
@@ -31,34 +39,32 @@ def start_item_risk(open_orders: DataFrame, ensemble: Ensemble, table: Table) ->
         "score AS current_score",
         "score AS peak_score",
     )
-
-    def per_item(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(ITEM).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max_by("current_score", "last_seen").alias("current_score"),
-            F.max("peak_score").alias("peak_score"),
-        )
-
-    return start_upserts(sightings, table, per_item, id_partition(ITEM))
+    return start_upserts(sightings, table, RISK_PER_ITEM)
 
 
 def _period(time: str) -> str:
     return f"floor(unix_date(date({time})) / {MATCH_DAYS})"
 
 
-def start_score_matching(scores: DataFrame, outcomes: DataFrame, table: Table) -> StreamingQuery:
+def start_score_matching(
+    scores: DataFrame, outcomes: DataFrame, table: Table, salts: int = SCORE_SALTS
+) -> StreamingQuery:
     """Append to ``table`` each pair of a score and a report on the same item that follows within seven days.
 
-    The join is keyed by item and seven-day period, a report being filed under its own and the one before. An item
-    with a long history is thus spread over tasks, and a row is compared only with those near it in time.
+    The join is keyed by item and seven-day period, a report being filed under its own and the one before, so a row
+    is compared only with those near it in time. Scores are also dealt over ``salts`` and reports copied to each,
+    which spreads an item that is scored over and over.
     """
-    scored = distinct_rows(scores.where(IS_VALID_SCORE)).selectExpr("*", f"{_period('scored_at')} AS period")
-    reported = distinct_rows(outcomes.where(IS_LABELLED).select(ITEM, "reported_at", LABEL)).selectExpr(
-        "*", f"explode(array({_period('reported_at')} - 1, {_period('reported_at')})) AS period"
+    scored = distinct_rows(scores.where(IS_VALID_SCORE)).selectExpr(
+        "*", f"{_period('scored_at')} AS period", f"pmod(hash({VERSION}, scored_at), {salts}) AS salt"
+    )
+    reported = (
+        distinct_rows(outcomes.where(IS_LABELLED).select(ITEM, "reported_at", LABEL))
+        .selectExpr("*", f"explode(array({_period('reported_at')} - 1, {_period('reported_at')})) AS period")
+        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     )
     pairs = (
-        scored.join(reported, [ITEM, "period"])
+        scored.join(reported, [ITEM, "period", "salt"])
         .where(f"reported_at BETWEEN scored_at AND scored_at + INTERVAL {MATCH_DAYS} DAYS")
         .select(ITEM, VERSION, "scored_at", "reported_at", "score", LABEL)
         .withColumn("is_correct", F.expr(f"({PREDICTED_LATE}) = ({LABEL} = 1)"))

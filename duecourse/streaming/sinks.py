@@ -1,18 +1,21 @@
-"""Starting streams, and folding their batches into tables exactly once."""
+"""Starting streams, and folding their batches into tables exactly once.
+
+A batch costs what it holds: its rows become a new folder of the table, and readers merge the folders by key. Now and
+then the newest folders are compacted into one, so a table has few folders and a row is rewritten only a few times.
+"""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duecourse.session import session_defaults
 from duecourse.storage.paths import SharedPath
-from duecourse.storage.warehouse import Table
+from duecourse.storage.warehouse import MERGE_QUERY, UNPARTITIONED, Table
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_FOLDERS_TO_COMPACT = 4
+
 _starting = threading.Lock()
 
 
@@ -34,39 +39,49 @@ def start_stream(writer: DataStreamWriter, location: SharedPath) -> StreamingQue
         return writer.trigger(availableNow=True).start(checkpointLocation=(location / "checkpoint").uri)
 
 
-def upsert(
-    table: Table, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], partition: Column
-) -> None:
-    """Fold one batch into ``table``, rewriting only the partitions that it shares with the table.
+def folders_to_compact(sizes: Mapping[str, int]) -> list[str]:
+    """Among folders from oldest to newest: the first that is no larger than all later ones together, and those."""
+    folders, later = list(sizes), sum(sizes.values())
+    for place, folder in enumerate(folders[: 1 - MIN_FOLDERS_TO_COMPACT]):
+        later -= sizes[folder]
+        if sizes[folder] <= later:
+            return folders[place:]
+    return []
+
 
-    ``merge`` reduces rows to one per key, and must give the same result when applied to its own results. The batch
-    id is committed together with the rows, so a batch that is run again after a crash changes nothing. It is still
-    computed, because the stream's state is saved only when its rows are read.
+def add_batch(table: Table, rows: DataFrame, batch_id: int, merge_query: str | None = None) -> None:
+    """Append one batch to ``table``, or with a ``merge_query`` upsert it.
+
+    That query reduces ``{rows}`` to one per key, and must give the same result when applied to its own results.
+    The batch id is committed together with the rows, so a batch that is run again after a crash changes nothing.
+    It is still computed, because the stream's state is saved only when its rows are read.
     """
-    changes = merge(rows)
-    arrived, current = table.stage(changes, partition), table.current()
-    if current.properties.get("batch_id", -1) >= batch_id:
-        return
-    folders = current.folders | arrived
-    if shared := arrived.keys() & current.folders.keys():
-        both = table.scan([side[name] for side in (current.folders, arrived) for name in shared], changes.schema)
-        folders |= table.stage(merge(both), partition)
-    table.commit(changes.schema, folders, {"batch_id": batch_id})
 
+    def merged(part: DataFrame) -> DataFrame:
+        return part.sparkSession.sql(merge_query, rows=part) if merge_query else part
+
+    def written(part: DataFrame) -> dict[str, int]:
+        folder = table.stage(part)[UNPARTITIONED]
+        return {folder: (table.location / folder).size()}
 
-def append(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add one batch to ``table``. Each batch is a partition, so running it again only replaces it."""
-    table.replace_partitions(rows, F.lit(f"batch-{batch_id}"))
+    changes = merged(rows)
+    arrived, current = written(changes), table.current()
+    if current.properties.get("batch_id", -1) >= batch_id:
+        return
+    sizes = (current.properties.get("folder_bytes") or dict.fromkeys(current.folders.values(), 0)) | arrived
+    if crowded := folders_to_compact(sizes):
+        kept = {folder: size for folder, size in sizes.items() if folder not in crowded}
+        sizes = kept | written(merged(table.scan(crowded, changes.schema)))
+    properties = {"batch_id": batch_id, "folder_bytes": sizes, MERGE_QUERY: merge_query}
+    table.commit(changes.schema, {folder: folder for folder in sizes}, properties)
 
 
-def start_upserts(
-    stream: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame], partition: Column
-) -> StreamingQuery:
+def start_upserts(stream: DataFrame, table: Table, merge_query: str) -> StreamingQuery:
     """Start a stream that upserts each of its batches into ``table``."""
-    sink = partial(upsert, table, merge=merge, partition=partition)
+    sink = partial(add_batch, table, merge_query=merge_query)
     return start_stream(stream.writeStream.outputMode("update").foreachBatch(sink), table.location)
 
 
 def start_appends(stream: DataFrame, table: Table) -> StreamingQuery:
     """Start a stream that appends each of its batches to ``table``."""
-    return start_stream(stream.writeStream.outputMode("append").foreachBatch(partial(append, table)), table.location)
+    return start_stream(stream.writeStream.outputMode("append").foreachBatch(partial(add_batch, table)), table.location)

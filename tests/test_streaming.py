@@ -1,45 +1,146 @@
 """Streaming jobs under crashes, and at the edges of their time windows."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duecourse.plans.database import publish_database
 from duecourse.sources.csv_archive import broken_records
 from duecourse.sources.feeds import ORDERS
-from duecourse.sources.schemas import RAW_ORDERS
+from duecourse.sources.schemas import RAW_ORDERS, RISK_SCORES, SOURCE_SCHEMAS
 from duecourse.sources.tables import Sources
 from duecourse.storage.warehouse import Table
+from duecourse.streaming import inbox as inboxes
 from duecourse.streaming.figures import start_daily_delivery
 from duecourse.streaming.inbox import read_inbox, replay
 from duecourse.streaming.ingest import start_order_ingest
 from duecourse.streaming.risk import start_score_matching
-from tests.rows import late_item, order_item
+from duecourse.streaming.sinks import add_batch, folders_to_compact, start_appends
+from tests.rows import archived, csv_lines, late_item, order_item
 from tests.support import assert_rows, frame
 
+SCORED_AT = datetime(2026, 3, 4, 23, 30)
+TOTALS = "SELECT id, sum(amount) AS amount FROM {rows} GROUP BY id"
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_batch_that_crashes_counts_exactly_once(spark, warehouse, monkeypatch, committed):
-    inbox, table, commit = warehouse.root / "inbox", warehouse.table("daily_delivery"), Table.commit
 
-    def deliver_and_run(*rows):
-        frame(spark, "raw_supply_chain", rows).write.mode("append").parquet(inbox.uri)
-        start_daily_delivery(read_inbox(inbox, RAW_ORDERS), table).awaitTermination()
+@pytest.fixture(params=[False, True], ids=["before the commit", "after the commit"])
+def crash_in(request, monkeypatch):
+    """Within the block, committing to the given table fails, and with it the stream."""
+
+    @contextmanager
+    def crashing(table):
+        def crash(committing, *arguments, commit=Table.commit):
+            if request.param or committing != table:
+                commit(committing, *arguments)
+            if committing == table:
+                raise OSError("storage is away")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+            patch.setattr(Table, "commit", crash)
+            yield
+
+    return crashing
+
+
+def score(item, **changes):
+    return {"order_item_id": item, "model_version": "v2", "scored_at": SCORED_AT, "score": 0.5} | changes
+
+
+def report(item, **changes):
+    return {"order_item_id": item, "reported_at": SCORED_AT + timedelta(1), "late_delivery_risk": 0} | changes
+
 
-    def crash(*arguments):
-        if committed:
-            commit(*arguments)
-        raise OSError("storage is away")
+def deliver(warehouse, source, rows):
+    frame(warehouse.spark, source, rows).write.mode("append").parquet((warehouse.root / "inbox" / source).uri)
+    return read_inbox(warehouse.root / "inbox" / source, SOURCE_SCHEMAS[source])
+
+
+def test_a_batch_that_crashes_counts_exactly_once(warehouse, crash_in):
+    table = warehouse.table("daily_delivery")
+
+    def deliver_and_run(*rows):
+        start_daily_delivery(deliver(warehouse, "raw_supply_chain", rows), table).awaitTermination()
 
     deliver_and_run(order_item(1))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
-        patch.setattr(Table, "commit", crash)
+    with crash_in(table):
         deliver_and_run(order_item(1), late_item(2))
     deliver_and_run(late_item(2), order_item(3))
     assert_rows(table.read().select("total_order_items", "late_items", "total_sales"), [(3, 1, 300.0)])
 
 
+def test_pairs_of_a_batch_that_crashes_are_appended_exactly_once(warehouse, crash_in):
+    table = warehouse.table("pairs")
+
+    def deliver_and_run(scores, reports):
+        streams = deliver(warehouse, "risk_scores", scores), deliver(warehouse, "delivery_outcomes", reports)
+        start_score_matching(*streams, table).awaitTermination()
+
+    with crash_in(table):
+        deliver_and_run([score(1), score(2)], [report(1)])
+    deliver_and_run([score(1)], [report(2)])
+    assert_rows(table.read().select("order_item_id"), [(1,), (2,)])
+
+
+def test_an_ingest_that_crashes_between_its_two_tables_loses_and_doubles_nothing(warehouse, crash_in):
+    items, broken = warehouse.table("items"), warehouse.table("broken")
+
+    def deliver_and_run(day, *rows):
+        records = archived(f"data/2026-02-0{day}", "orders.csv", csv_lines(ORDERS, rows))
+        start_order_ingest(deliver(warehouse, ORDERS.archive, records), items, broken).awaitTermination()
+
+    with crash_in(broken):
+        deliver_and_run(2, order_item(1, sales=2.0), "cut,short")
+    deliver_and_run(1, "cut,short", order_item(1, sales=1.0), order_item(2, sales=1.0))
+    assert_rows(items.read().select("order_item_id", "sales"), [(1, 2.0), (2, 1.0)])
+    assert_rows(broken.read().select("folder", "line_no"), [("data/2026-02-01", 1), ("data/2026-02-02", 2)])
+
+
+def test_small_batches_leave_the_bulk_of_a_table_alone_and_every_reader_sees_them(spark, warehouse):
+    table = warehouse.table("totals")
+    add_batch(table, spark.range(200_000).selectExpr("id", "10L AS amount"), 0, TOTALS)
+    (bulk,) = table.current().folders
+    for batch_id in range(1, 7):
+        add_batch(table, spark.range(1).selectExpr("id", "1L AS amount"), batch_id, TOTALS)
+    folders = table.current().properties["folder_bytes"]
+    assert len(folders) <= 4 and folders[bulk] > 0.99 * sum(folders.values())
+
+    publish_database(warehouse, "streamed")
+    for rows in (warehouse["totals"], spark.newSession().table("streamed.totals")):
+        assert_rows(rows.groupBy("amount").count(), [(10, 199_999), (16, 1)])
+
+
+def test_compaction_keeps_folders_few_and_rewrites_a_row_only_a_few_times():
+    sizes, rewritten = {}, 0
+    for batch in range(10_000):
+        sizes[f"batch {batch}"] = 1
+        if crowded := folders_to_compact(sizes):
+            sizes[f"compacted {batch}"] = sum(map(sizes.pop, crowded))
+            rewritten += sizes[f"compacted {batch}"]
+        assert len(sizes) <= 16
+    assert rewritten < 10 * 10_000
+
+
+def test_a_replay_cuts_large_deliveries_into_bounded_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(inboxes, "MAX_BYTES_PER_BATCH", 1)
+    table, rows = warehouse.table("copied"), spark.range(0, 300, 1, 3)
+    replay(partial(start_appends, table=table), rows, deliveries=2)
+    assert table.current().number == 6
+    assert_rows(table.read(), rows)
+
+
+def test_the_scores_of_one_item_and_week_are_matched_in_many_tasks(spark, warehouse):
+    scores = [score(n if n % 3 else 0, scored_at=SCORED_AT - timedelta(seconds=n)) for n in range(3000)]
+    tables = frame(spark, "risk_scores", scores), frame(spark, "delivery_outcomes", map(report, range(3000)))
+    table = warehouse.table("pairs")
+    replay(partial(start_score_matching, table=table), *tables, deliveries=1)
+    assert_rows(table.read().select(RISK_SCORES.names), tables[0])
+    by_task = table.read().where("order_item_id = 0").groupBy("_metadata.file_name").count()
+    assert by_task.count() >= 4 and by_task.groupBy().max("count").first()[0] < 450
+
+
 def test_ingest_keeps_all_loaded_columns_and_lists_broken_records(spark, awkward_dir, warehouse):
     items, broken = warehouse.table("items"), warehouse.table("broken")
     records = Sources(spark, awkward_dir)[ORDERS.archive]
@@ -50,11 +151,9 @@ def test_ingest_keeps_all_loaded_columns_and_lists_broken_records(spark, awkward
 
 def test_a_report_matches_from_the_moment_of_scoring_to_exactly_seven_days_later(spark, warehouse):
     # The week holds a switch to daylight-saving time in the session's zone.
-    scored_at, week, tick = datetime(2026, 3, 4, 23, 30), timedelta(hours=168), timedelta(microseconds=1)
-    times = [scored_at - tick, scored_at, scored_at + week, scored_at + week + tick]
-    score = {"order_item_id": 1, "model_version": "v2", "scored_at": scored_at, "score": 0.5}
-    reports = [{"order_item_id": 1, "reported_at": time, "late_delivery_risk": 0} for time in times]
+    week, tick = timedelta(hours=168), timedelta(microseconds=1)
+    reports = [report(1, reported_at=SCORED_AT + delay) for delay in (-tick, timedelta(), week, week + tick)]
     table = warehouse.table("pairs")
-    tables = frame(spark, "risk_scores", [score, score]), frame(spark, "delivery_outcomes", reports)
+    tables = frame(spark, "risk_scores", [score(1), score(1)]), frame(spark, "delivery_outcomes", reports)
     replay(partial(start_score_matching, table=table), *tables, deliveries=1)
-    assert_rows(table.read().select("reported_at", "is_correct"), [(scored_at, True), (scored_at + week, True)])
+    assert_rows(table.read().select("reported_at", "is_correct"), [(SCORED_AT, True), (SCORED_AT + week, True)])
