@@ -50,7 +50,8 @@ class TokenBlock:
 
     @staticmethod
     def of(texts: pa.ChunkedArray) -> TokenBlock:
-        encoded = pa.concat_arrays(map(_words, texts.chunks)).dictionary_encode()
+        encoded = pa.chunked_array(map(_words, texts.chunks)).dictionary_encode().combine_chunks()
+        pa.default_memory_pool().release_unused()
         keys = np.fromiter(map(xxh64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
         lexicon, places = np.unique(keys, return_inverse=True)
         return TokenBlock(lexicon, places.astype(np.int32)[encoded.indices.to_numpy()])

@@ -2,18 +2,20 @@
 
 A job with a record per token would otherwise spend most of its time and disk on row overhead. Large parcels are
 compressed byte column by byte column. Small ones are cut and joined without any work per parcel, so the cost falls
-back to that of plain rows when there are as many shards as records.
+back to that of plain rows when there are as many shards as records. What a shard keeps for itself is not shuffled at
+all, but saved as a file in shared storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +24,7 @@ from duecourse.llm.batches import cut_bytes, flat_bytes, run_bounds
 from duecourse.operators.rows import union_all
 from duecourse.session import session_defaults
 from duecourse.storage.paths import SharedPath, escape_glob
+from duecourse.storage.task_files import create_file, open_file
 
 ARROW_SCHEMA = pa.schema(
     {"to": pa.int32(), "sender": pa.int32(), "records": pa.int32(), "content": pa.binary(), "kind": pa.string()}
@@ -59,9 +62,21 @@ class Kind:
     def of(name: str, **fields: object) -> Kind:
         return Kind(name, np.dtype(list(fields.items())))
 
+    def _records(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        return np.rec.fromarrays(columns, self.dtype).view(np.ndarray)
+
+    def save(self, folder: str, shard: int, *columns: np.ndarray, version: int = 0) -> None:
+        """Keep a record for each row of ``columns``. A task that runs again must save the same records."""
+        with create_file(f"{folder}/{self.name}-{version}-{shard:07d}") as stream:
+            stream.write(pack(self._records(columns)))
+
+    def load(self, folder: str, shard: int, version: int = 0) -> np.ndarray:
+        with open_file(f"{folder}/{self.name}-{version}-{shard:07d}") as stream:
+            return unpack(stream.read(), self.dtype)
+
     def send(self, sender: int, to: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
         """Parcels with a record for each row of ``columns``. ``to`` is one shard, or an ascending one for each row."""
-        records = np.rec.fromarrays(columns, self.dtype).view(np.ndarray)
+        records = self._records(columns)
         to = np.broadcast_to(to, len(records))
         bounds = run_bounds(to)
         sizes, contents = np.diff(bounds), cut_bytes(records.view(np.uint8), bounds * records.itemsize)
@@ -85,27 +100,27 @@ class Kind:
         return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
 
 
-def only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
-    return parcels.where(F.col("kind").isin([kind.name for kind in kinds]))
+def only(parcels: DataFrame, kind: Kind) -> DataFrame:
+    return parcels.where(F.col("kind") == kind.name)
 
 
 def deliver(step: Callable[[int, pa.Table], Iterator[pa.RecordBatch]], shards: int, *parcels: DataFrame) -> DataFrame:
-    """Group parcels by their shard, one shard to a task, and return those that ``step(shard, inbox)`` sends on."""
+    """Run ``step(shard, inbox)`` in one task for every shard, and return the parcels that it sends on."""
 
-    def run_step(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(key[0].as_py(), pa.Table.from_batches(batches))
+    def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
+        return step(TaskContext.get().partitionId(), pa.Table.from_batches(batches, ARROW_SCHEMA))
 
-    return union_all(parcels).repartitionById(shards, "to").groupBy("to").applyInArrow(run_step, PARCEL_SCHEMA)
+    # An empty parcel for each shard keeps Spark from skipping the tasks when no shard has mail.
+    wake_up = parcels[0].sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS to")
+    mail = union_all([*parcels, wake_up])
+    return mail.repartitionById(shards, "to").mapInArrow(run_step, PARCEL_SCHEMA)
 
 
 def store(parcels: DataFrame, folder: SharedPath) -> DataFrame:
     """Write parcels to shared storage, a folder per kind. The shuffle files that led to them are released."""
-    with session_defaults(parcels.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_defaults(folder.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         parcels.write.partitionBy("kind").option("parquet.enable.dictionary", False).parquet(folder.uri)
-    return stored(folder)
-
-
-def stored(folder: SharedPath) -> DataFrame:
     return folder.spark.read.schema(PARCEL_SCHEMA).parquet(escape_glob(folder.uri))
 
 

@@ -56,6 +56,16 @@ def _look_up(known: np.ndarray, questions: np.ndarray) -> np.ndarray:
     return padded.take(np.where(padded["key"][places] == questions["key"], places, len(known)))
 
 
+def _by_token(block: TokenBlock, by_pair: np.ndarray) -> np.ndarray:
+    """Hand values that are listed by ascending pair key to the tokens of those pairs."""
+    keys = block.token_keys()
+    order = np.argsort(keys)
+    keys.sort()
+    values = np.empty(len(keys))
+    values[order] = np.repeat(by_pair, np.diff(run_bounds(keys)))
+    return values
+
+
 @dataclass(frozen=True)
 class _Steps:
     """Questions go out by ascending key, so the answers come back in that order and need no keys."""
@@ -75,18 +85,18 @@ class _Steps:
             yield PAIR_QUESTIONS.send(sender, owners(keys, self.model.shards), keys)
 
     def answer(self, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
-        pairs = _look_up(MODEL_PAIRS.read(inbox), PAIR_QUESTIONS.read(inbox))
+        model = self.model
+        pairs = _look_up(MODEL_PAIRS.load(model.folder, shard), PAIR_QUESTIONS.read(inbox))
         yield PAIR_ANSWERS.send(shard, PAIR_QUESTIONS.senders(inbox), pairs["weight"])
-        words = _look_up(self.model.sampler.model_words.read(inbox), WORD_QUESTIONS.read(inbox))
+        words = _look_up(model.sampler.model_words.load(model.folder, shard), WORD_QUESTIONS.read(inbox))
         yield self.word_answers.send(shard, WORD_QUESTIONS.senders(inbox), words["count"], words["seatings"])
 
     def _probabilities(self, block: TokenBlock, words: np.ndarray, pair_weights: np.ndarray) -> np.ndarray:
         """Each token's predictive probability, averaged over the kept seatings."""
-        model, sampler, keys = self.model, self.model.sampler, block.token_keys()
-        order, weights = np.argsort(keys), np.empty(len(keys))
-        weights[order] = np.repeat(pair_weights, np.diff(run_bounds(keys[order])))
+        model, sampler, weights = self.model, self.model.sampler, _by_token(block, pair_weights)
         contexts = np.roll(block.tokens, 1)
-        for seating, customers, tables in zip(words["seatings"].T, model.parent_customers, model.parent_tables):
+        samples = zip(words["seatings"].T, model.parent_customers, model.parent_tables, strict=True)
+        for seating, customers, tables in samples:
             uniform = (sampler.parent_strength + sampler.parent_discount * tables) / (model.words + 1)
             parent = seating["customers"] - sampler.parent_discount * seating["parent_tables"] + uniform
             parent /= (sampler.parent_strength + customers) * sampler.samples
@@ -94,6 +104,7 @@ class _Steps:
         return weights / (sampler.strength + words["count"])[contexts]
 
     def score(self, row: pa.Table, inbox: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         block, words = _decode_block(row), self.word_answers.read(inbox)
         probabilities = self._probabilities(block, words, PAIR_ANSWERS.read(inbox)["weight"])
         outcomes, starts = self.model.words + 1, block.text_starts
@@ -121,7 +132,7 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     blocks_per_task = 1 + (blocks.agg(F.max("number")).first()[0] or 0)
     blocks = blocks.withColumn("to", F.col("task") * blocks_per_task + F.col("number"))
     questions = blocks.drop("doc_ids").mapInArrow(steps.ask, PARCEL_SCHEMA)
-    answers = store(deliver(steps.answer, model.shards, questions, model.parcels(spark)), new_folder(spark, "answers"))
+    answers = store(deliver(steps.answer, model.shards, questions), new_folder(spark, "answers"))
     together = blocks.groupBy("to").cogroup(answers.groupBy("to"))
     scores = together.applyInArrow(lambda row, inbox: steps.score(row, inbox), SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

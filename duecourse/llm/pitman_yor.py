@@ -25,7 +25,7 @@ from duecourse.llm.batches import run_bounds
 from duecourse.llm.bigrams import TokenBlock, owners, pair_keys, text_blocks
 from duecourse.llm.documents import whole_text
 from duecourse.llm.files import MANIFEST, empty_folder
-from duecourse.llm.parcels import PARCEL_SCHEMA, Kind, deliver, only, store, stored, totals
+from duecourse.llm.parcels import PARCEL_SCHEMA, Kind, deliver, only, store, totals
 from duecourse.llm.seating import draw_tables
 from duecourse.storage.paths import SharedPath
 from duecourse.storage.scratch import temporary_folder
@@ -52,6 +52,7 @@ WORD_SEATING = Kind.of("word_seating", tables="i8", customers="i8", parent_table
 # Summed over all shards.
 CORPUS_TOTALS = Kind.of("corpus_totals", tokens="i8", words="i8")
 PARENT_TOTALS = Kind.of("parent_totals", customers="i8", tables="i8", weight="f8")
+MODEL_TOTALS = Kind.of("model_totals", pairs="i8")
 # The fitted model: each pair's customers less the mean discount of its tables, and ``Sampler.model_words``.
 MODEL_PAIRS = Kind.of("model_pairs", key="u8", weight="f4")
 
@@ -74,6 +75,10 @@ class Sampler:
         if min(self.strength, self.parent_strength, self.burn_in, self.samples) <= 0:
             raise ValueError("strengths, burn_in and samples must be positive")
 
+    @property
+    def kept_sweeps(self) -> range:
+        return range(self.burn_in, self.burn_in + self.samples)
+
     @property
     def model_words(self) -> Kind:
         return Kind.of("model_words", key="u8", count="i8", seatings=(WORD_SEATING.dtype, (self.samples,)))
@@ -88,16 +93,15 @@ class PitmanYorModel:
     shards: int
     tokens: int
     words: int
+    pairs: int
     parent_customers: list[float]
     parent_tables: list[float]
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> PitmanYorModel:
-        saved = (SharedPath(spark, folder) / MANIFEST).read_json()
-        return PitmanYorModel(**saved | {"folder": folder, "sampler": Sampler(**saved["sampler"])})
-
-    def parcels(self, spark: SparkSession) -> DataFrame:
-        return stored(SharedPath(spark, self.folder) / "shards")
+        path = SharedPath(spark, folder).qualified()
+        saved = (path / MANIFEST).read_json()
+        return PitmanYorModel(**saved | {"folder": path.uri, "sampler": Sampler(**saved["sampler"])})
 
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -111,12 +115,22 @@ def _distinct_words(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray
     return keys, *np.split(places.astype(np.int32)[encoded.indices.to_numpy()], 2)
 
 
+def _merged(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, word and total count of each distinct pair, by ascending pair key."""
+    keys = pair_keys(pairs["context"], pairs["word"])
+    order = np.argsort(keys)
+    starts = run_bounds(keys[order])[:-1]
+    distinct = pairs[order[starts]]
+    return distinct["context"], distinct["word"], np.add.reduceat(pairs["count"][order], starts, dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the shards do with their parcels. Random numbers depend on sweep and shard only, so retries agree."""
 
     sampler: Sampler
     shards: int
+    state: str
 
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -128,15 +142,15 @@ class _Steps:
     def merge_pairs(self, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
         contexts, words, counts = _merged(PAIR_COUNTS.read(inbox))
         single = counts == 1
-        yield SINGLE_PAIRS.send(shard, shard, pair_keys(contexts[single], words[single]))
+        SINGLE_PAIRS.save(self.state, shard, pair_keys(contexts[single], words[single]))
 
         keys, as_context, as_dish = _distinct_words(contexts, words)
         fixed = _sums(as_context, single, len(keys)), _sums(as_dish, single, len(keys))
         yield CENSUS.send(shard, owners(keys, self.shards), keys, _sums(as_dish, counts, len(keys)), *fixed)
 
         keys, as_context, as_dish = _distinct_words(contexts[~single], words[~single])
-        yield NEIGHBOURS.send(shard, shard, keys)
-        yield REPEATED_PAIRS.send(shard, shard, as_context, as_dish, counts[~single])
+        NEIGHBOURS.save(self.state, shard, keys)
+        REPEATED_PAIRS.save(self.state, shard, as_context, as_dish, counts[~single])
         yield self._tally(shard, keys, as_context, as_dish, np.ones(len(as_dish)))
 
     def _tally(
@@ -149,12 +163,12 @@ class _Steps:
         census = CENSUS.read(inbox)
         keys, places = np.unique(census["word"], return_inverse=True)
         sums = (_sums(places, census[field], len(keys)) for field in ("count", "tables", "customers"))
-        yield VOCABULARY.send(shard, shard, keys, *sums)
+        VOCABULARY.save(self.state, shard, keys, *sums)
         yield CORPUS_TOTALS.send(shard, shard, [census["count"].sum()], [len(keys)])
 
     def seat_parent(self, sweep: int, opening: float, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
         sampler, random = self.sampler, np.random.default_rng([self.sampler.seed, sweep, shard, 1])
-        vocabulary, tallies = VOCABULARY.read(inbox), TALLIES.read(inbox)
+        vocabulary, tallies = VOCABULARY.load(self.state, shard), TALLIES.read(inbox)
         asked, size = np.searchsorted(vocabulary["word"], tallies["word"]), len(vocabulary)
         tables = vocabulary["tables"] + _sums(asked, tallies["tables"], size)
         customers = vocabulary["customers"] + _sums(asked, tallies["customers"], size)
@@ -164,38 +178,53 @@ class _Steps:
         openings = sampler.discount * random.gamma(sampler.strength / sampler.discount + tables)
         yield WEIGHTS.send(shard, TALLIES.senders(inbox), openings[asked], dishes[asked])
         yield PARENT_TOTALS.send(shard, shard, [customers.sum()], [parent_tables.sum()], [dishes.sum()])
-        if sweep >= sampler.burn_in:
-            yield WORD_SEATING.send(sweep, shard, tables, customers, parent_tables)
-            yield PAIR_TABLES.send(sweep, shard, PAIR_TABLES.read(inbox)["tables"])
+        if sweep in sampler.kept_sweeps:
+            WORD_SEATING.save(self.state, shard, tables, customers, parent_tables, version=sweep)
 
     def seat_contexts(self, sweep: int, total_weight: float, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([self.sampler.seed, sweep, shard, 2])
-        pairs, weights = REPEATED_PAIRS.read(inbox), WEIGHTS.read(inbox)
+        pairs, weights = REPEATED_PAIRS.load(self.state, shard), WEIGHTS.read(inbox)
         opening = weights["opening"][pairs["context"]] / np.float64(total_weight) * weights["dish"][pairs["word"]]
         tables = draw_tables(pairs["customers"], opening, self.sampler.discount, random)
-        yield PAIR_TABLES.send(sweep, shard, tables)
-        yield self._tally(shard, NEIGHBOURS.read(inbox)["word"], pairs["context"], pairs["word"], tables)
-
-    def assemble(self, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
-        sampler, pairs, neighbours = self.sampler, REPEATED_PAIRS.read(inbox), NEIGHBOURS.read(inbox)["word"]
-        single = SINGLE_PAIRS.read(inbox)["key"]
-        tables = PAIR_TABLES.read(inbox)["tables"].reshape(sampler.samples, -1).mean(axis=0)
-        keys = np.append(single, pair_keys(neighbours[pairs["context"]], neighbours[pairs["word"]]))
+        if sweep in self.sampler.kept_sweeps:
+            PAIR_TABLES.save(self.state, shard, tables, version=sweep)
+        yield self._tally(shard, NEIGHBOURS.load(self.state, shard)["word"], pairs["context"], pairs["word"], tables)
+
+    def save_model(self, folder: str, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
+        sampler, state = self.sampler, self.state
+        single, pairs, neighbours = (kind.load(state, shard) for kind in (SINGLE_PAIRS, REPEATED_PAIRS, NEIGHBOURS))
+        tables = np.mean([PAIR_TABLES.load(state, shard, sweep)["tables"] for sweep in sampler.kept_sweeps], axis=0)
+        repeated = pair_keys(neighbours["word"][pairs["context"]], neighbours["word"][pairs["word"]])
+        keys = np.append(single["key"], repeated)
         weights = np.append(np.full(len(single), 1 - sampler.discount), pairs["customers"] - sampler.discount * tables)
         order = np.argsort(keys, kind="stable")
-        yield MODEL_PAIRS.send(shard, shard, keys[order], weights[order])
+        MODEL_PAIRS.save(folder, shard, keys[order], weights[order])
 
-        vocabulary, seatings = VOCABULARY.read(inbox), WORD_SEATING.read(inbox).reshape(sampler.samples, -1)
-        yield sampler.model_words.send(shard, shard, vocabulary["word"], vocabulary["count"], seatings.T)
+        vocabulary = VOCABULARY.load(state, shard)
+        seatings = np.column_stack([WORD_SEATING.load(state, shard, sweep) for sweep in sampler.kept_sweeps])
+        sampler.model_words.save(folder, shard, vocabulary["word"], vocabulary["count"], seatings)
+        yield MODEL_TOTALS.send(shard, shard, [len(keys)])
 
 
-def _merged(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, word and total count of each distinct pair, by ascending pair key."""
-    keys = pair_keys(pairs["context"], pairs["word"])
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    distinct = pairs[order[starts]]
-    return distinct["context"], distinct["word"], np.add.reduceat(pairs["count"][order], starts, dtype=np.int64)
+def _run_chain(steps: _Steps, tallies: DataFrame, words: int, scratch: SharedPath) -> tuple[list[float], list[float]]:
+    """Run all sweeps, and return the parent's numbers of customers and of tables in the kept ones.
+
+    The chain starts with one table for each dish everywhere, which is the seating behind Kneser-Ney smoothing.
+    """
+    sampler, random = steps.sampler, np.random.default_rng(steps.sampler.seed)
+    tables, kept_customers, kept_tables = words, [], []
+    for sweep in range(sampler.kept_sweeps.stop):
+        shape = sampler.parent_strength / sampler.parent_discount + tables
+        opening = sampler.parent_discount * random.gamma(shape) / (words + 1)
+        seated = deliver(partial(steps.seat_parent, sweep, opening), steps.shards, tallies)
+        seated = store(seated, scratch / f"sweep-{sweep}")
+        customers, tables, weight = totals(seated, PARENT_TOTALS)
+        if sweep in sampler.kept_sweeps:
+            kept_customers.append(customers)
+            kept_tables.append(tables)
+        seat_contexts = partial(steps.seat_contexts, sweep + 1, weight + opening)
+        tallies = deliver(seat_contexts, steps.shards, only(seated, WEIGHTS))
+    return kept_customers, kept_tables
 
 
 def fit_pitman_yor(documents: DataFrame, folder: str, sampler: Sampler = Sampler()) -> PitmanYorModel:
@@ -208,31 +237,16 @@ def fit_pitman_yor(documents: DataFrame, folder: str, sampler: Sampler = Sampler
     ship_package(spark)
     target = empty_folder(spark, folder)
     shards = max(MIN_SHARDS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD)
-    steps, random = _Steps(sampler, shards), np.random.default_rng(sampler.seed)
 
     with temporary_folder(spark, "gibbs") as scratch:
+        steps = _Steps(sampler, shards, empty_folder(spark, (scratch / "state").uri).uri)
         counted = texts.mapInArrow(steps.count_pairs, PARCEL_SCHEMA)
-        pairs = store(deliver(steps.merge_pairs, shards, counted), scratch / "pairs")
-        words = store(deliver(steps.merge_words, shards, only(pairs, CENSUS)), scratch / "words")
-        tokens, vocabulary_size = map(int, totals(words, CORPUS_TOTALS))
-        repeated, vocabulary = only(pairs, REPEATED_PAIRS, NEIGHBOURS), only(words, VOCABULARY)
-
-        # The chain starts with one table for each dish everywhere, which is the seating behind Kneser-Ney smoothing.
-        tallies, tables, kept = only(pairs, TALLIES), vocabulary_size, []
-        for sweep in range(sampler.burn_in + sampler.samples):
-            opening = sampler.parent_discount * random.gamma(sampler.parent_strength / sampler.parent_discount + tables)
-            seat_parent = partial(steps.seat_parent, sweep, opening / (vocabulary_size + 1))
-            seated = store(deliver(seat_parent, shards, vocabulary, tallies), scratch / f"sweep-{sweep}")
-            customers, tables, weight = totals(seated, PARENT_TOTALS)
-            if sweep >= sampler.burn_in:
-                kept.append((only(seated, WORD_SEATING, PAIR_TABLES), customers, tables))
-            seat_contexts = partial(steps.seat_contexts, sweep + 1, weight + opening / (vocabulary_size + 1))
-            tallies = deliver(seat_contexts, shards, repeated, only(seated, WEIGHTS))
-
-        seatings, customers, tables = map(list, zip(*kept, strict=True))
-        parts = only(pairs, SINGLE_PAIRS), repeated, vocabulary, *seatings
-        store(deliver(steps.assemble, shards, *parts), target / "shards")
-
-    model = PitmanYorModel(target.uri, sampler, shards, tokens, vocabulary_size, customers, tables)
+        merged = store(deliver(steps.merge_pairs, shards, counted), scratch / "pairs")
+        sizes = store(deliver(steps.merge_words, shards, only(merged, CENSUS)), scratch / "words")
+        tokens, words = map(int, totals(sizes, CORPUS_TOTALS))
+        parent = _run_chain(steps, only(merged, TALLIES), words, scratch)
+        (pairs,) = totals(deliver(partial(steps.save_model, target.uri), shards, sizes), MODEL_TOTALS)
+
+    model = PitmanYorModel(target.uri, sampler, shards, tokens, words, int(pairs), *parent)
     (target / MANIFEST).write_json(asdict(model))
     return model

@@ -92,6 +92,19 @@ def scores(spark, texts, model, partitions=3):
     return np.array([found[number] for number in range(len(texts))])
 
 
+def parent_predictions(model):
+    """The mean prediction of the shared parent for each word, from the saved seatings."""
+    saved = np.concatenate([SAMPLER.model_words.load(model.folder, shard) for shard in range(model.shards)])
+    own = saved["seatings"]["customers"] - SAMPLER.parent_discount * saved["seatings"]["parent_tables"]
+    by_key = dict(zip(saved["key"].tolist(), own))
+    uniform = (SAMPLER.parent_strength + SAMPLER.parent_discount * np.array(model.parent_tables)) / (model.words + 1)
+    total = SAMPLER.parent_strength + np.array(model.parent_customers)
+    return {
+        word: np.mean((by_key.get(xxh64_intdigest(word.encode()), 0) + uniform) / total)
+        for word in [*VOCABULARY, END, "?"]
+    }
+
+
 def test_counts_and_base_scores_match_plain_counting_and_the_model_beats_them(spark, corpus_dir, generated_corpus):
     rows = [
         (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 5 == 1, tokens_of(text))
@@ -136,26 +149,13 @@ def test_the_probabilities_of_a_first_token_add_up_to_one(spark, model):
     words = [*VOCABULARY, "?"]
     alone, after_unknown = (10 ** scores(spark, [f"{start}{word}" for word in words], model) for start in ("", "? "))
     empty, unknown, two_unknown = 10 ** scores(spark, ["", "?", "? ?"], model)
-    parent = model_parent(spark, model)
+    parent = parent_predictions(model)
     start_to_unknown = unknown / parent[END]
     assert two_unknown / unknown == pytest.approx(parent["?"])
     first = [parent[word] * start_to_unknown * ratio for word, ratio in zip(words, alone / after_unknown)]
     assert sum(parent.values()) == pytest.approx(1) and empty + sum(first) == pytest.approx(1)
 
 
-def model_parent(spark, model):
-    """The mean prediction of the shared parent for each word, from the saved seatings."""
-    saved = model.sampler.model_words.read(model.parcels(spark).toArrow())
-    own = saved["seatings"]["customers"] - SAMPLER.parent_discount * saved["seatings"]["parent_tables"]
-    by_key = dict(zip(saved["key"].tolist(), own))
-    uniform = (SAMPLER.parent_strength + SAMPLER.parent_discount * np.array(model.parent_tables)) / (model.words + 1)
-    total = SAMPLER.parent_strength + np.array(model.parent_customers)
-    return {
-        word: np.mean((by_key.get(xxh64_intdigest(word.encode()), 0) + uniform) / total)
-        for word in [*VOCABULARY, END, "?"]
-    }
-
-
 def test_model_and_scores_do_not_depend_on_the_layout(spark, model, tmp_path):
     again = fit_pitman_yor(documents(spark, enumerate(TRAINING_TEXTS), partitions=7), str(tmp_path), SAMPLER)
     assert (scores(spark, TRAINING_TEXTS, again, partitions=1) == scores(spark, TRAINING_TEXTS, model)).all()
