@@ -119,17 +119,19 @@ class Memo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
-        self._keys: list[pa.Array] = []
-        self._values: list[pa.Array] = []
+        self._known: pa.RecordBatch | None = None
+
+    def _computed(self, keys: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"key": keys, "value": self._compute(keys)})
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        encoded = pa.concat_arrays([keys, *self._keys]).dictionary_encode()
-        asked, known = np.split(encoded.indices.to_numpy(), [len(keys)])
-        source = np.full(len(encoded.dictionary), -1, np.int32)
-        source[known] = np.arange(len(known))
+        asked, known = keys.dictionary_encode(), self._known or self._computed(keys[:0])
+        places = pc.index_in(known["key"], asked.dictionary)
+        source = np.full(len(asked.dictionary), -1, np.int32)
+        source[places.drop_null()] = np.arange(len(places) - places.null_count)
         fresh = np.flatnonzero(source < 0)
-        source[fresh] = len(known) + np.arange(len(fresh))
-        values = pa.concat_arrays([*self._values, self._compute(encoded.dictionary.take(fresh))]).take(source)
-        kept = len(values) * MEMO_BYTES // max(MEMO_BYTES, values.nbytes + encoded.dictionary.nbytes)
-        self._keys, self._values = [encoded.dictionary[:kept]], [values[:kept]]
-        return values.take(asked)
+        source[fresh] = np.arange(len(source) - len(fresh), len(source))
+        recent = pa.concat_batches([known.filter(places.is_valid()), self._computed(asked.dictionary.take(fresh))])
+        known = pa.concat_batches([recent, known.filter(places.is_null())])
+        self._known = known[: len(known) * MEMO_BYTES // max(MEMO_BYTES, known.nbytes)]
+        return recent["value"].take(source[asked.indices])
