@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from duecourse.llm.batches import run_bounds, text_chunks, whole_groups
+from duecourse.llm.batches import joined_ranges, offsets_of, run_bounds, text_chunks, whole_groups
 from duecourse.llm.components import LINK_SCHEMA, connected_components, stars, unite
 from duecourse.llm.documents import keep_chosen, row_key, whole_text
-from duecourse.operators.rows import join_totals
+from duecourse.operators.rows import join_totals, spread
 from duecourse.storage.scratch import materialize
 from duecourse.storage.shipping import ship_package
 
@@ -61,7 +61,7 @@ class GridJoin:
 
     max_distance: int = 3
     segment_bits: int = 2
-    tile_points: int = 1024
+    tile_points: int = 32_768
 
     def __post_init__(self) -> None:
         if self.segment_bits not in (2, 4, 8) or not 0 <= self.max_distance < 128 // self.segment_bits:
@@ -89,7 +89,7 @@ class GridJoin:
 
     def tiles(self, fingerprints: DataFrame) -> DataFrame:
         """The points of each cell. A crowded cell is cut into slices with a tile for every two, so all still meet."""
-        points = self._cells(fingerprints.select("fingerprint").distinct())
+        points = self._cells(spread(fingerprints.select("fingerprint").distinct()))
         sizes = points.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_points).alias("slices"))
         crowded = materialize(sizes.where("slices > 1"), "crowded-cells")
         sliced = points.join(crowded, "cell", "left").fillna({"slices": 1})
@@ -107,17 +107,25 @@ class GridJoin:
         return embedded
 
     def _link_block(self, block: dict[str, np.ndarray]) -> pa.RecordBatch:
-        """Test each resident against the points after it in its tile. Only links that connect something new stay."""
-        bits = block["fingerprint"].view(np.uint64)
-        embedded, bounds = self.unary_counts(bits), run_bounds(block["cell"], block["tile"])
-        tile_ends, roots = np.repeat(bounds[1:], np.diff(bounds)), np.arange(len(bits))
-        residents, step = np.flatnonzero(block["resident"]), 1
-        while len(residents := residents[residents + step < tile_ends[residents]]):
-            near = residents[np.bitwise_count(embedded[residents] ^ embedded[residents + step]) <= self.max_distance]
-            linked = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= self.max_distance]
-            roots, step = unite(roots, linked, linked + step), step + 1
+        """Test the n-th resident of all tiles at once against their points. Only links that connect something new stay.
+
+        Tiles are put in order of their residents, so that those which have an n-th one are always the first.
+        """
+        bounds = run_bounds(block["cell"], block["tile"])
+        residents = np.add.reduceat(block["resident"], bounds[:-1], dtype=np.int64)
+        order = np.argsort(-residents, kind="stable")
+        sizes = np.diff(bounds)[order]
+        fingerprints, starts = block["fingerprint"][joined_ranges(bounds[order], sizes)], offsets_of(sizes)
+        bits, roots = fingerprints.view(np.uint64), np.arange(len(fingerprints))
+        embedded = self.unary_counts(bits)
+        for nth, tiles in enumerate(len(residents) - np.bincount(residents).cumsum()[:-1]):
+            lower_bounds = np.repeat(embedded[starts[:tiles] + nth], sizes[:tiles]) ^ embedded[: starts[tiles]]
+            near = np.flatnonzero(np.bitwise_count(lower_bounds) <= self.max_distance)
+            hosts = starts[np.searchsorted(starts, near, "right") - 1] + nth
+            linked = np.bitwise_count(bits[near] ^ bits[hosts]) <= self.max_distance
+            roots = unite(roots, near[linked], hosts[linked])
         moved = np.flatnonzero(roots != np.arange(len(bits)))
-        return stars(block["fingerprint"][moved], block["fingerprint"][roots[moved]])
+        return stars(fingerprints[moved], fingerprints[roots[moved]])
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links (node, parent) that connect distinct fingerprints just as all pairs within ``max_distance`` do."""
