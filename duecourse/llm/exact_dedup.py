@@ -140,8 +140,7 @@ def _verdicts(documents: DataFrame, index_folder: str | None) -> DataFrame:
     total_bytes = members.agg(F.sum("entry_bytes")).first()[0] or 0
     index = build_index(documents, index_folder or new_folder(spark, "text-index").uri, total_bytes)
     groups = index.entries(spark).select("text_sha256", "keep_id", "group_size")
-    # Spark would guess the size of these columns from the whole files; the hint rules out a mistaken broadcast.
-    verdicts = members.join(groups.hint("merge"), "text_sha256")
+    verdicts = members.join(groups, "text_sha256")
     return verdicts.withColumn("kept", F.col("row_key.doc_id").eqNullSafe(F.col("keep_id")))
 
 

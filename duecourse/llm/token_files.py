@@ -152,7 +152,7 @@ class TokenFile:
 
 
 class TokenCorpus:
-    """The files of one folder as a single sequence of ids. It needs no Spark, so a training loop can use it."""
+    """The files of one folder as a single sequence of ids. It needs no session, so a training loop can use it."""
 
     def __init__(self, folder: str) -> None:
         with open_file(f"{folder}/{MANIFEST}") as stream:
