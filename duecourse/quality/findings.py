@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.operators.rows import union_all
@@ -19,52 +20,73 @@ from duecourse.quality.scans import Scan, plan_scans
 from duecourse.sources.tables import Tables
 from duecourse.storage.scratch import materialize
 
-CHECK_KEY = ("model", "column_name", "check_type")
+# The attributes that identify a check, and the columns that hold them in results.
+CHECK_KEY = {"model": "model", "column": "column_name", "kind": "check_type"}
 
 
 def _identity(check: Check) -> list[str]:
-    return [f"'{check.model}' AS model", f"'{check.column}' AS column_name", f"'{check.kind}' AS check_type"]
+    return [f"'{getattr(check, attribute)}' AS {name}" for attribute, name in CHECK_KEY.items()]
 
 
-def _cell(numbers: Sequence[int], values: str, rows: str, parents: str = "false") -> str:
-    """``values`` has, for each of the checks with these ``numbers``, the key or failing value, or else null."""
-    return f"array({', '.join(map(str, numbers))}), {values}, {rows}, {parents}"
+class _Cell(NamedTuple):
+    """SQL for what a row contributes to the checks with these ``numbers``.
+
+    That is a ``key``, or ``marks``: null for a clean row, and else an array with a value for each check it fails.
+    """
+
+    numbers: Sequence[int]
+    is_row: str
+    key: str = "string(NULL)"
+    marks: str = "cast(NULL AS array<string>)"
+    is_parent: str = "false"
 
 
-def _key_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[str]:
+def _key_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[_Cell]:
     """Uniqueness checks of models with the same rows and key share a cell."""
     unique_keys = defaultdict(list)
     for number, check in enumerate(checks):
-        own_rows, parent_rows, key = scan.models.get(check.model), scan.models.get(check.parent), check.column
+        own_rows, parent_rows = scan.models.get(check.model), scan.models.get(check.parent)
         if check.kind == UNIQUE and own_rows:
-            unique_keys[key, own_rows].append(number)
+            unique_keys[own_rows, check.column].append(number)
         elif check.kind == RELATIONSHIPS and (own_rows or parent_rows):
-            yield _cell([number], f"array(string({key}))", own_rows or "false", parent_rows or "false")
-    for (key, own_rows), numbers in unique_keys.items():
-        yield _cell(numbers, f"array_repeat(string({key}), {len(numbers)})", own_rows)
+            yield _Cell([number], own_rows or "false", f"string({check.column})", is_parent=parent_rows or "false")
+    for (own_rows, column), numbers in unique_keys.items():
+        yield _Cell(numbers, own_rows, f"string({column})")
 
 
-def _row_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[str]:
+def _row_cells(scan: Scan, checks: Sequence[Check]) -> Iterator[_Cell]:
+    def mark(check: Check) -> str:
+        value = f"string({check.column})" if check.kind == ACCEPTED_VALUES else "''"
+        return f"if({check.fails_when}, {value}, NULL)"
+
     by_rows = defaultdict(dict)
     for number, check in enumerate(checks):
         if check.fails_when and check.model in scan.models:
             by_rows[scan.models[check.model]][number] = check
     for own_rows, numbered in by_rows.items():
         fails_any = " OR ".join(dict.fromkeys(f"({check.fails_when})" for check in numbered.values()))
-        marks = (
-            f"if({check.fails_when}, string({check.column if check.kind == ACCEPTED_VALUES else repr('')}), NULL)"
-            for check in numbered.values()
-        )
-        yield _cell(list(numbered), f"if({fails_any}, array({', '.join(marks)}), NULL)", own_rows)
-
+        marks = f"if({fails_any}, array({', '.join(map(mark, numbered.values()))}), NULL)"
+        yield _Cell(list(numbered), own_rows, marks=marks)
 
-def _cells(scan: Scan, checks: Sequence[Check]) -> DataFrame:
-    cells = [*_key_cells(scan, checks), *_row_cells(scan, checks)]
-    return scan.rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (numbers, cell, is_row, is_parent)")
 
-
-def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    return spark.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS rows_checked")
+def _count_cells(models: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Each distinct cell of all scans: its ``numbers``, ``key`` and ``marks``, its ``rows`` and ``has_parent``."""
+    columns, parts, numbers = defaultdict(set), [], {}
+    for check in checks:
+        for name in filter(None, (check.model, check.parent)):
+            columns[name] |= {check.column, *check.also_reads}
+    for scan in plan_scans(models, columns):
+        cells = [*_key_cells(scan, checks), *_row_cells(scan, checks)]
+        numbers |= {cell.numbers[0]: ", ".join(map(str, cell.numbers)) for cell in cells}
+        values = ", ".join(f"{cell.numbers[0]}, {', '.join(cell[1:])}" for cell in cells)
+        parts.append(scan.rows.selectExpr(f"stack({len(cells)}, {values}) AS (lead, {', '.join(_Cell._fields[1:])})"))
+    by_lead = ", ".join(f"{lead}, array({listed})" for lead, listed in numbers.items())
+    return (
+        union_all(parts)
+        .groupBy("lead", "key", "marks")
+        .agg(F.count_if("is_row").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .withColumn("numbers", F.expr(f"map({by_lead})[lead]"))
+    )
 
 
 def findings(models: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -73,33 +95,27 @@ def findings(models: Tables, checks: Sequence[Check]) -> DataFrame:
     A bad value is a key, a value outside its list, or else empty. The ``rows_checked`` of a row-by-row check add up
     to the size of its model, and those of other checks to 0.
     """
-    columns = defaultdict(set)
-    for check in checks:
-        for name in filter(None, (check.model, check.parent)):
-            columns[name] |= {check.column, *check.also_reads}
-    cells = union_all(_cells(scan, checks) for scan in plan_scans(models, columns))
 
-    def of_check(number: Column, attribute: str) -> Column:
-        return F.split(F.lit(",".join(getattr(check, attribute) for check in checks)), ",")[number]
-
-    kind, is_filled = of_check(F.col("numbers")[0], "kind"), F.col("cell")[0].isNotNull()
-    is_key = kind.isin(UNIQUE, RELATIONSHIPS)
-    is_bad_key = is_filled & F.when(kind == UNIQUE, F.col("rows") > 1).otherwise(~F.col("has_parent"))
-    counted = (
-        cells.groupBy("numbers", "cell")
-        .agg(F.count_if("is_row").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-        .where((F.col("rows") > 0) & (~is_key | is_bad_key))
-        .withColumn("rows_checked", F.when(is_key, 0).otherwise(F.col("rows")))
-        .selectExpr("posexplode(numbers) AS (place, number)", "cell", "rows", "rows_checked")
-        .selectExpr("number", "cell[place] AS bad_value", "rows", "rows_checked")
+    def of_check(attribute: str, number: str) -> str:
+        return f"array({', '.join(repr(getattr(check, attribute)) for check in checks)})[{number}]"
+
+    matters = f"""CASE {of_check("kind", "lead")}
+        WHEN '{UNIQUE}' THEN key IS NOT NULL AND rows > 1
+        WHEN '{RELATIONSHIPS}' THEN key IS NOT NULL AND rows > 0 AND NOT has_parent
+        ELSE rows > 0 END"""
+    found = (
+        _count_cells(models, checks)
+        .where(matters)
+        .selectExpr("*", "posexplode(numbers) AS (place, number)")
+        .selectExpr("number", "coalesce(key, marks[place]) AS bad_value", "rows", "if(key IS NULL, rows, 0) AS checked")
     )
-    attributes = zip(("model", "column", "kind"), CHECK_KEY, strict=True)
-    names = [of_check(F.col("number"), attribute).alias(name) for attribute, name in attributes]
+    declared = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id) AS number", "0L AS checked")
+    names = (f"{of_check(attribute, 'number')} AS {name}" for attribute, name in CHECK_KEY.items())
     return (
-        union_all([counted, _declared(cells.sparkSession, checks)])
+        union_all([found, declared])
         .groupBy("number", "bad_value")
-        .agg(F.expr("sum(if(bad_value IS NULL, 0, rows)) AS n_records"), F.sum("rows_checked").alias("rows_checked"))
-        .select(*names, "bad_value", "rows_checked", "n_records")
+        .agg(F.sum("checked").alias("rows_checked"), F.expr("sum(if(bad_value IS NULL, 0, rows)) AS n_records"))
+        .selectExpr(*names, "bad_value", "rows_checked", "n_records")
     )
 
 
@@ -137,7 +153,7 @@ def verdicts(models: Tables, checks: Sequence[Check]) -> DataFrame:
     failures = F.when(counts_values, F.count("bad_value")).otherwise(F.sum("n_records"))
     return (
         findings(models, checks)
-        .groupBy(*CHECK_KEY)
+        .groupBy(*CHECK_KEY.values())
         .agg(F.sum("rows_checked").alias("rows_checked"), failures.alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
