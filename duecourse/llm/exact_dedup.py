@@ -2,7 +2,7 @@
 
 Texts are equal when their bytes are, after lower-casing A to Z. The space of hash keys is cut into ranges; one task
 owns each range and writes its part of the index. Copies are merged before they travel, so a text that fills a third
-of the corpus reaches its owner once per chunk of input, not once per row.
+of the corpus reaches its owner about once per task, not once per row.
 """
 
 from __future__ import annotations
@@ -37,10 +37,18 @@ def _normalised(texts: pa.Array) -> pa.Array:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the equal texts of each chunk. Those with copies wait, up to ``MERGE_BYTES``, for the next chunks."""
+    waiting = pa.schema(map(ENTRY_SCHEMA.field, ["text", "keep_id", "group_size"])).empty_table()
     for chunk in row_chunks(batches, MERGE_BYTES):
-        rows = pa.table({"text": _normalised(chunk["text"]), "doc_id": chunk["doc_id"]})
-        groups = rows.group_by("text", use_threads=False).aggregate([("doc_id", "max"), ([], "count_all")])
-        yield from groups.rename_columns({"doc_id_max": "keep_id", "count_all": "group_size"}).to_batches()
+        rows = pa.table([_normalised(chunk["text"]), chunk["doc_id"], pa.repeat(1, len(chunk))], waiting.schema)
+        by_text = pa.concat_tables([waiting, rows]).group_by("text", use_threads=False)
+        groups = by_text.aggregate([("keep_id", "max"), ("group_size", "sum")]).rename_columns(rows.column_names)
+        waiting = groups.filter(pc.greater(groups["group_size"], 1))
+        yield from groups.filter(pc.equal(groups["group_size"], 1)).to_batches()
+        if waiting.nbytes > MERGE_BYTES:
+            yield from waiting.to_batches()
+            waiting = waiting[:0]
+    yield from waiting.to_batches()
 
 
 def _digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -65,7 +73,7 @@ class TextIndex:
         return f"{self.folder}/range-{TaskContext.get().partitionId():07d}.parquet"
 
     def to_owners(self, documents: DataFrame) -> DataFrame:
-        """The distinct texts of each chunk of rows, with their keys, in one partition per range."""
+        """The texts with their keys, copies merged, in one partition per range."""
         groups = id_and_text(documents).mapInArrow(_merge_copies, "text binary, keep_id long, group_size long")
         keyed = groups.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - self.key_bits))
         keys_per_range = -(-(1 << self.key_bits) // self.ranges)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecourse.llm import queries
-from duecourse.llm.exact_dedup import TextIndex, build_index, drop_exact_copies
+from duecourse.llm.exact_dedup import TextIndex, build_index, drop_exact_copies, mark_exact_copies
 from duecourse.llm.hash_index import Entry, ExtendibleHash, StoredHash, text_digest
 from duecourse.llm.sql import EXACT_COPY_GROUPS_SQL
 from tests.llm.corpus import ODD_ROWS, documents
@@ -50,11 +50,16 @@ def test_a_stored_index_recognises_the_texts_of_a_later_delivery(spark, tmp_path
         build_index(later, folder)
 
 
-def test_a_hot_text_reaches_its_owner_once_per_chunk(spark):
-    rows = spark.range(0, 30_000, 1, 4).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
+def test_a_hot_text_reaches_its_owner_once_per_task(spark):
+    rows = spark.range(0, 200_000, 1, 4).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
     assert TextIndex("unused", 8, 62).to_owners(rows).count() == 4
 
 
+def test_copies_that_outgrow_what_a_task_holds_back_are_all_counted(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat(string(10 + id div 2 % 50), 250000) AS text")
+    assert_rows(mark_exact_copies(rows).where("kept")["doc_id", "group_size"], [(n, 4) for n in range(101, 200, 2)])
+
+
 def test_one_whole_row_stays_for_each_text(spark):
     gone = [(1, None), (4, "One"), (None, "two words"), (None, None)]
     staying = [row for row in dict.fromkeys(ODD_ROWS) if row not in gone]
