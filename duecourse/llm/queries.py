@@ -104,7 +104,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 8) -> Dat
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
     )
-    return shuffle_into_shards(sized, shards).select(
+    return shuffle_into_shards(sized, shards, key=["doc_id"]).select(
         *sized.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -75,14 +75,15 @@ def _slots(dealt: DataFrame, pieces: int, seed: int) -> DataFrame:
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0, rows_per_block: int = 100_000
+    rows: DataFrame, shards: int, key: Sequence[str] = ("*",), seed: int = 0, rows_per_block: int = 100_000
 ) -> DataFrame:
     """Add ``shard`` (from 0; row counts differ by at most one) and ``slot`` (gapless from 0 in each shard).
 
     Source blocks are hashed from ``key`` instead of taken from the input's partitions, so the same keys and seed
-    give the same places on any cluster and in any task that has to run again. Every row gets a place of its own,
-    also with a null or repeated key; rows with equal keys may swap places. Input columns called ``shard`` or
-    ``slot`` are replaced.
+    give the same places on any cluster and in any task that has to run again. By default the key is the whole row,
+    which also spreads rows with a null or shared id; naming a unique id spares the counting passes the other
+    columns. Every row gets a place of its own, and rows with equal keys may swap places. Input columns called
+    ``shard`` or ``slot`` are replaced.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}")

@@ -54,7 +54,7 @@ def test_places_depend_on_the_seed_but_not_on_the_layout(spark):
 def test_neighbours_and_rows_of_one_block_are_scattered(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MIN_BLOCKS", 12)
     rows = spark.range(24_000).toDF("doc_id").withColumn("home", F.pmod(F.xxhash64(F.lit(0), "doc_id"), 12))
-    placed = shuffle_into_shards(rows, 4).toPandas().sort_values(["shard", "slot"])
+    placed = shuffle_into_shards(rows, 4, key=["doc_id"]).toPandas().sort_values(["shard", "slot"])
     assert np.abs(placed.corr().to_numpy() - np.eye(4)).max() < 0.03
     assert (placed.home.diff() == 0).mean() == pytest.approx(1 / 12, abs=0.01)
 
