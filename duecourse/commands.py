@@ -31,7 +31,7 @@ from duecourse.quality.findings import require_passed, verdicts
 from duecourse.quality.quarantine import quarantine_orders
 from duecourse.quality.suite import CHECKS
 from duecourse.sources.drops import DropZone, delivered_drops
-from duecourse.storage.exports import export_csv, read_export
+from duecourse.storage.exports import export_csv, export_statement, read_export
 from duecourse.storage.paths import SharedPath
 from duecourse.streaming.jobs import start_job
 
@@ -187,10 +187,7 @@ def sql(inputs: JobInputs, options: Namespace) -> None:
     for model in STAGING:
         if all(name in inputs for name in model.reads):
             inputs.warehouse.publish_view(model.name, model.over(inputs))
-    result = inputs.warehouse.spark.sql(options.statement)
-    if not options.output:
-        _show(result)
-    elif options.format == "csv":
-        export_csv(result, options.output)
+    if options.output:
+        export_statement(inputs.warehouse.spark, options.statement, options.output, options.format)
     else:
-        result.write.parquet(options.output)
+        _show(inputs.warehouse.spark.sql(options.statement))

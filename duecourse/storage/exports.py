@@ -16,6 +16,11 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     rows.write.csv(folder, mode="errorifexists", **CSV_FORMAT)
 
 
+def export_statement(spark: SparkSession, statement: str, folder: str, file_format: str = "csv") -> None:
+    """Write the whole result of a SQL statement, as CSV or in another of Spark's formats, into the new ``folder``."""
+    spark.sql(statement).write.save(folder, file_format, **(CSV_FORMAT if file_format == "csv" else {}))
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, by name, from exported files. An empty field is null, but ``""`` is text."""
     texts = spark.read.csv(escape_glob(folder), multiLine=True, nullValue="\0", mode="FAILFAST", **CSV_FORMAT)
