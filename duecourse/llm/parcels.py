@@ -32,6 +32,8 @@ ARROW_SCHEMA = pa.schema(
 PARCEL_SCHEMA = from_arrow_schema(ARROW_SCHEMA)
 MIN_COMPRESSED_RECORDS = 256
 
+type Step = Callable[[int, pa.Table], Iterator[pa.RecordBatch]]
+
 
 def pack(records: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes)
@@ -104,17 +106,20 @@ def only(parcels: DataFrame, kind: Kind) -> DataFrame:
     return parcels.where(F.col("kind") == kind.name)
 
 
-def deliver(step: Callable[[int, pa.Table], Iterator[pa.RecordBatch]], shards: int, *parcels: DataFrame) -> DataFrame:
-    """Run ``step(shard, inbox)`` in one task for every shard, and return the parcels that it sends on."""
+def deliver(step: Step, shards: int, parcels: DataFrame, copies: int = 1) -> DataFrame:
+    """Run ``step(shard, inbox)`` in one task for every shard, and return the parcels that it sends on.
+
+    A step that treats each sender alone can run in several ``copies`` per shard, which share out the senders.
+    """
 
     def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
-        return step(TaskContext.get().partitionId(), pa.Table.from_batches(batches, ARROW_SCHEMA))
+        return step(TaskContext.get().partitionId() // copies, pa.Table.from_batches(batches, ARROW_SCHEMA))
 
     # An empty parcel for each shard keeps Spark from skipping the tasks when no shard has mail.
-    wake_up = parcels[0].sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS to")
-    mail = union_all([*parcels, wake_up])
-    return mail.repartitionById(shards, "to").mapInArrow(run_step, PARCEL_SCHEMA)
+    wake_up = parcels.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS to", "0 AS sender")
+    task = F.col("to") * copies + F.col("sender") % copies
+    return union_all([parcels, wake_up]).repartitionById(shards * copies, task).mapInArrow(run_step, PARCEL_SCHEMA)
 
 
 def store(parcels: DataFrame, folder: SharedPath) -> DataFrame:

@@ -1,7 +1,8 @@
 """Scoring documents with a fitted Pitman-Yor model of any size.
 
 Blocks of texts ask the model's shards about their distinct words and pairs, and add up the answers themselves. A
-word or pair that fills the corpus is thus asked about once per block, and nothing is broadcast.
+word or pair that fills the corpus is thus asked about once per block, and nothing is broadcast. Where the corpus is
+much larger than the model, each shard answers in several tasks.
 """
 
 from __future__ import annotations
@@ -129,10 +130,11 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     spark, steps = documents.sparkSession, _Steps(model)
     ship_package(spark)
     blocks = materialize(id_and_text(documents).mapInArrow(_encode_blocks, BLOCK_SCHEMA), "token-blocks")
-    blocks_per_task = 1 + (blocks.agg(F.max("number")).first()[0] or 0)
-    blocks = blocks.withColumn("to", F.col("task") * blocks_per_task + F.col("number"))
+    block_count, last_number = blocks.agg(F.count("*"), F.zeroifnull(F.max("number"))).first()
+    blocks = blocks.withColumn("to", F.col("task") * (last_number + 1) + F.col("number"))
     questions = blocks.drop("doc_ids").mapInArrow(steps.ask, PARCEL_SCHEMA)
-    answers = store(deliver(steps.answer, model.shards, questions), new_folder(spark, "answers"))
+    answers = deliver(steps.answer, model.shards, questions, copies=max(1, block_count // model.shards))
+    answers = store(answers, new_folder(spark, "answers"))
     together = blocks.groupBy("to").cogroup(answers.groupBy("to"))
     scores = together.applyInArrow(lambda row, inbox: steps.score(row, inbox), SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

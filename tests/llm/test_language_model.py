@@ -158,7 +158,7 @@ def test_the_probabilities_of_a_first_token_add_up_to_one(spark, model):
 
 def test_model_and_scores_do_not_depend_on_the_layout(spark, model, tmp_path):
     again = fit_pitman_yor(documents(spark, enumerate(TRAINING_TEXTS), partitions=7), str(tmp_path), SAMPLER)
-    assert (scores(spark, TRAINING_TEXTS, again, partitions=1) == scores(spark, TRAINING_TEXTS, model)).all()
+    assert (scores(spark, TRAINING_TEXTS, again, partitions=25) == scores(spark, TRAINING_TEXTS, model)).all()
 
 
 def test_table_counts_follow_the_posterior_over_all_seatings():
