@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from duecourse.llm.batches import bundles, row_chunks
 
-BLOCK_BYTES = 14 << 20
+BLOCK_BYTES = 9 << 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duecourse.llm.batches import cut_bytes, flat_bytes, run_bounds
+from duecourse.llm.batches import cut_bytes, flat_bytes, offsets_of, run_bounds
 from duecourse.operators.rows import union_all
 from duecourse.session import session_defaults
 from duecourse.storage.paths import SharedPath, escape_glob
@@ -47,12 +47,6 @@ def unpack(content: bytes, dtype: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(columns.T).view(dtype).ravel()
 
 
-def _recode(contents: pa.Array, sizes: np.ndarray, change: Callable[[bytes], bytes]) -> pa.Array:
-    large = pa.array(sizes >= MIN_COMPRESSED_RECORDS)
-    changed = pa.array((change(content.as_buffer()) for content in contents.filter(large)), pa.binary())
-    return pc.replace_with_mask(contents, large, changed)
-
-
 @dataclass(frozen=True)
 class Kind:
     """A named layout of records."""
@@ -82,24 +76,32 @@ class Kind:
         to = np.broadcast_to(to, len(records))
         bounds = run_bounds(to)
         sizes, contents = np.diff(bounds), cut_bytes(records.view(np.uint8), bounds * records.itemsize)
-        contents = _recode(contents, sizes, lambda plain: pack(np.frombuffer(plain, self.dtype)))
+        is_large = sizes >= MIN_COMPRESSED_RECORDS
+        packed = (pack(records[bounds[parcel] : bounds[parcel + 1]]) for parcel in np.flatnonzero(is_large))
+        contents = pc.replace_with_mask(contents, is_large, pa.array(packed, pa.binary()))
         senders, kinds = np.full(len(sizes), sender), pa.repeat(self.name, len(sizes))
         return pa.record_batch([to[bounds[:-1]], senders, sizes, contents, kinds], ARROW_SCHEMA)
 
-    def _own(self, inbox: pa.Table) -> pa.Table:
-        return inbox.filter(pc.equal(inbox["kind"], self.name)).sort_by("sender")
+    def _own(self, inbox: pa.Table) -> np.ndarray:
+        """The rows with parcels of this kind, by ascending sender."""
+        rows = pc.indices_nonzero(pc.equal(inbox["kind"].combine_chunks(), self.name)).to_numpy().astype(np.int64)
+        return rows[np.argsort(inbox["sender"].take(rows).to_numpy(), kind="stable")]
 
     def read(self, inbox: pa.Table) -> np.ndarray:
         """The records of this kind by ascending sender, and for each sender in the order in which it sent them."""
-        parcels = self._own(inbox)
-        contents, sizes = parcels["content"].combine_chunks(), parcels["records"].to_numpy()
-        contents = _recode(contents, sizes, lambda packed: unpack(packed, self.dtype).tobytes())
-        return flat_bytes(contents)[0].view(self.dtype)
+        rows, contents = self._own(inbox), inbox["content"]
+        sizes = inbox["records"].take(rows).to_numpy()
+        is_large, offsets = sizes >= MIN_COMPRESSED_RECORDS, offsets_of(sizes)
+        records, plain = np.empty(offsets[-1], self.dtype), contents.take(rows[~is_large]).combine_chunks()
+        records[np.repeat(~is_large, sizes)] = flat_bytes(plain)[0].view(self.dtype)
+        for parcel in np.flatnonzero(is_large):
+            records[offsets[parcel] : offsets[parcel + 1]] = unpack(contents[rows[parcel]].as_buffer(), self.dtype)
+        return records
 
     def senders(self, inbox: pa.Table) -> np.ndarray:
         """The sender of each record that ``read`` gives."""
-        parcels = self._own(inbox.drop_columns("content"))
-        return np.repeat(parcels["sender"].to_numpy(), parcels["records"].to_numpy())
+        rows = self._own(inbox)
+        return np.repeat(inbox["sender"].take(rows).to_numpy(), inbox["records"].take(rows).to_numpy())
 
 
 def only(parcels: DataFrame, kind: Kind) -> DataFrame:

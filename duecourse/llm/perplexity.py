@@ -102,11 +102,12 @@ class _Steps:
             parent = seating["customers"] - sampler.parent_discount * seating["parent_tables"] + uniform
             parent /= (sampler.parent_strength + customers) * sampler.samples
             weights += (sampler.strength + sampler.discount * seating["tables"])[contexts] * parent[block.tokens]
-        return weights / (sampler.strength + words["count"])[contexts]
+        weights /= (sampler.strength + words["count"])[contexts]
+        return weights
 
     def score(self, row: pa.Table, inbox: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
         block, words = _decode_block(row), self.word_answers.read(inbox)
+        pa.default_memory_pool().release_unused()
         probabilities = self._probabilities(block, words, PAIR_ANSWERS.read(inbox)["weight"])
         outcomes, starts = self.model.words + 1, block.text_starts
         unigram = (words["count"] + UNIGRAM_PSEUDO_COUNT) / (self.model.tokens + UNIGRAM_PSEUDO_COUNT * outcomes)

@@ -32,7 +32,7 @@ from duecourse.storage.scratch import temporary_folder
 from duecourse.storage.shipping import ship_package
 
 MIN_SHARDS = 8
-TEXT_BYTES_PER_SHARD = 12 << 20
+TEXT_BYTES_PER_SHARD = 7 << 20
 
 # From blocks of texts to the owners of pairs.
 PAIR_COUNTS = Kind.of("pair_counts", context="u8", word="u8", count="i4")
@@ -132,23 +132,30 @@ class _Steps:
     shards: int
     state: str
 
+    def _count_block(self, block: pa.Table) -> pa.RecordBatch:
+        contexts, words, counts = TokenBlock.of(block["text"]).counted_pairs()
+        to = owners(pair_keys(contexts, words), self.shards)
+        order = np.argsort(to.astype(np.min_scalar_type(self.shards)), kind="stable")
+        for column in (to, contexts, words, counts):
+            column[:] = column[order]
+        return PAIR_COUNTS.send(0, to, contexts, words, counts)
+
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            contexts, words, counts = TokenBlock.of(block["text"]).counted_pairs()
-            to = owners(pair_keys(contexts, words), self.shards)
-            order = np.argsort(to.astype(np.min_scalar_type(self.shards)), kind="stable")
-            yield PAIR_COUNTS.send(0, to[order], contexts[order], words[order], counts[order])
+        return map(self._count_block, text_blocks(batches))
+
+    def _census(self, shard: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        keys, as_context, as_dish = _distinct_words(contexts, words)
+        fixed = _sums(as_context, counts == 1, len(keys)), _sums(as_dish, counts == 1, len(keys))
+        return CENSUS.send(shard, owners(keys, self.shards), keys, _sums(as_dish, counts, len(keys)), *fixed)
 
     def merge_pairs(self, shard: int, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
         contexts, words, counts = _merged(PAIR_COUNTS.read(inbox))
-        single = counts == 1
-        SINGLE_PAIRS.save(self.state, shard, pair_keys(contexts[single], words[single]))
-
-        keys, as_context, as_dish = _distinct_words(contexts, words)
-        fixed = _sums(as_context, single, len(keys)), _sums(as_dish, single, len(keys))
-        yield CENSUS.send(shard, owners(keys, self.shards), keys, _sums(as_dish, counts, len(keys)), *fixed)
+        pa.default_memory_pool().release_unused()
+        yield self._census(shard, contexts, words, counts)
 
+        single = counts == 1
         keys, as_context, as_dish = _distinct_words(contexts[~single], words[~single])
+        SINGLE_PAIRS.save(self.state, shard, pair_keys(contexts[single], words[single]))
         NEIGHBOURS.save(self.state, shard, keys)
         REPEATED_PAIRS.save(self.state, shard, as_context, as_dish, counts[~single])
         yield self._tally(shard, keys, as_context, as_dish, np.ones(len(as_dish)))
