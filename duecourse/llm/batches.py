@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 MEMO_BYTES = 16 << 20
+NEW_KEY_BYTES = 1 << 20
 # What a row costs beside its text. It keeps a chunk of empty texts bounded too.
 ROW_BYTES = 32
 
@@ -44,6 +45,8 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of about ``limit`` bytes. First Arrow hands back what earlier work freed, which NumPy could not reuse."""
+    pa.default_memory_pool().release_unused()
     return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
@@ -124,14 +127,22 @@ class Memo:
     def _computed(self, keys: pa.Array) -> pa.RecordBatch:
         return pa.record_batch({"key": keys, "value": self._compute(keys)})
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
-        asked, known = keys.dictionary_encode(), self._known or self._computed(keys[:0])
-        places = pc.index_in(known["key"], asked.dictionary)
-        source = np.full(len(asked.dictionary), -1, np.int32)
-        source[places.drop_null()] = np.arange(len(places) - places.null_count)
+    def _values_of(self, distinct: pa.Array) -> pa.Array:
+        """Those keys move to the front of what is remembered, and the longest unused ones drop off its end."""
+        self._known = self._known or self._computed(distinct[:0])
+        places = pc.index_in(self._known["key"], distinct)
+        recalled, self._known = self._known.filter(places.is_valid()), self._known.filter(places.is_null())
+        source = np.full(len(distinct), -1, np.int32)
+        source[places.drop_null()] = np.arange(len(recalled))
         fresh = np.flatnonzero(source < 0)
-        source[fresh] = np.arange(len(source) - len(fresh), len(source))
-        recent = pa.concat_batches([known.filter(places.is_valid()), self._computed(asked.dictionary.take(fresh))])
-        known = pa.concat_batches([recent, known.filter(places.is_null())])
-        self._known = known[: len(known) * MEMO_BYTES // max(MEMO_BYTES, known.nbytes)]
-        return recent["value"].take(source[asked.indices])
+        source[fresh] = np.arange(len(recalled), len(distinct))
+        recent = pa.concat_batches([recalled, *map(self._computed, text_chunks([distinct.take(fresh)], NEW_KEY_BYTES))])
+        self._known = pa.concat_batches([recent, self._known])
+        self._known = self._known[: len(self._known) * MEMO_BYTES // max(MEMO_BYTES, self._known.nbytes)]
+        return recent["value"].take(source)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        asked = keys.dictionary_encode()
+        values = self._values_of(asked.dictionary).take(asked.indices)
+        pa.default_memory_pool().release_unused()
+        return values

@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.llm.batches import CHUNK_BYTES, row_chunks, slices
+from duecourse.llm.batches import row_chunks, slices
 from duecourse.llm.bpe_model import BytePairModel
 from duecourse.llm.documents import document_id, id_and_text
 from duecourse.llm.words import TextEncoder, ids_type, pack_ids, share_tokenizer
 
-CHUNK_TOKENS = CHUNK_BYTES // 4
+ENCODE_BYTES = 2 << 20
+DECODE_TOKENS = 1 << 20
 
 
 @lru_cache(1)
@@ -41,7 +42,7 @@ def encode(
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, encode_texts = _load(spec.value)
-        for chunk in row_chunks(batches):
+        for chunk in row_chunks(batches, ENCODE_BYTES):
             ids = encode_texts(chunk["text"])
             columns = {
                 "doc_id": chunk["doc_id"],
@@ -64,7 +65,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, _ = _load(spec.value)
         for batch in batches:
-            for rows in slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), CHUNK_TOKENS):
+            for rows in slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), DECODE_TOKENS):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": model.decode(batch["token_ids"][rows])})
 
     ids = encoded.select(document_id(), F.col("token_ids").cast("array<bigint>").alias("token_ids"))

@@ -27,7 +27,7 @@ from duecourse.storage.shipping import ship_package
 from duecourse.storage.task_files import create_file, open_file
 
 RANGE_BYTES = 64 << 20
-MERGE_BYTES = 16 << 20
+MERGE_BYTES = 8 << 20
 # What an entry takes in an owner's memory beside its text.
 ENTRY_BYTES = 300
 
