@@ -132,7 +132,10 @@ def store(parcels: DataFrame, folder: SharedPath) -> DataFrame:
 
 
 def totals(parcels: DataFrame, kind: Kind) -> list[float]:
-    """The sum of each field over all records of a numeric ``kind``."""
+    """The sum of each field over all records of a numeric ``kind``.
+
+    Store the parcels first. Straight after a step, each task would start a second Python worker, which then stays.
+    """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -252,7 +252,8 @@ def fit_pitman_yor(documents: DataFrame, folder: str, sampler: Sampler = Sampler
         sizes = store(deliver(steps.merge_words, shards, only(merged, CENSUS)), scratch / "words")
         tokens, words = map(int, totals(sizes, CORPUS_TOTALS))
         parent = _run_chain(steps, only(merged, TALLIES), words, scratch)
-        (pairs,) = totals(deliver(partial(steps.save_model, target.uri), shards, sizes), MODEL_TOTALS)
+        saved = store(deliver(partial(steps.save_model, target.uri), shards, sizes), scratch / "saved")
+        (pairs,) = totals(saved, MODEL_TOTALS)
 
     model = PitmanYorModel(target.uri, sampler, shards, tokens, words, int(pairs), *parent)
     (target / MANIFEST).write_json(asdict(model))
