@@ -125,9 +125,9 @@ def deliver(step: Step, shards: int, parcels: DataFrame, copies: int = 1) -> Dat
 
 
 def store(parcels: DataFrame, folder: SharedPath) -> DataFrame:
-    """Write parcels to shared storage, a folder per kind. The shuffle files that led to them are released."""
+    """Write parcels to shared storage. The shuffle files that led to them are released."""
     with session_defaults(folder.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        parcels.write.partitionBy("kind").option("parquet.enable.dictionary", False).parquet(folder.uri)
+        parcels.write.option("parquet.enable.dictionary", False).parquet(folder.uri)
     return folder.spark.read.schema(PARCEL_SCHEMA).parquet(escape_glob(folder.uri))
 
 
