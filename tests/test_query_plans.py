@@ -18,18 +18,7 @@ from duecourse.sources import queries as sources
 from duecourse.sources.csv_archive import sound_records
 from duecourse.sources.feeds import ORDERS
 from tests.rows import order_item
-from tests.support import assert_matches_sql, write_sources
-
-# Plan as if no table were small enough to broadcast.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
-
-# Adaptive execution's thresholds, scaled down from hundreds of megabytes.
-EAGER_SKEW_HANDLING = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
+from tests.support import AS_IF_LARGE, EAGER_SKEW_HANDLING, assert_matches_sql, write_sources
 
 
 @pytest.fixture
