@@ -1,37 +1,43 @@
 """Finding documents that contain benchmark text, exactly or with a few edits, whole or in part.
 
-Benchmark items are cut into overlapping passages. These are broadcast in blocks of bounded size, and each block
-is searched for in every whole text in one map over the corpus, so that documents are never shuffled. Case,
-punctuation and spacing are ignored.
+Executors cut the benchmark items into overlapping passages and store them in shared files of bounded size. One map
+over the corpus searches every whole text for one such block after the other, so documents are read once and never
+shuffled, however large the benchmark is. Case, punctuation and spacing are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from duecourse.llm.batches import cut_list, flat_code_points, text_chunks
+from duecourse.llm.batches import ROW_BYTES, bundles, cut_list, flat_code_points, row_chunks, text_chunks
 from duecourse.llm.documents import document_id, whole_text
-from duecourse.llm.qgram_search import BLANK, PassageIndex, normalise
-from duecourse.storage.scratch import materialize
+from duecourse.llm.qgram_search import PassageIndex, normalise
+from duecourse.storage.scratch import new_folder
 from duecourse.storage.shipping import ship_package
+from duecourse.storage.task_files import open_file
+
+PASSAGE_SCHEMA = pa.schema({"item_id": pa.int64(), "passage": pa.int32(), "letters": pa.string()})
+MATCH_SCHEMA = pa.schema({"item_id": pa.int64(), "passage": pa.int32(), "edits": pa.int32(), "end": pa.int32()})
+# A match, and the row of its text in the chunk that was searched.
+FINDING_SCHEMA = MATCH_SCHEMA.append(pa.field("row", pa.int64()))
 
-MATCHES_TYPE = "array<struct<item_id: bigint, passage: int, edits: int, end: int>>"
 # Small enough for the arrays of a chunk to stay in the processor's cache.
 SEARCH_BYTES = 1 << 20
-
-
-class Passage(NamedTuple):
-    item_id: int | None
-    number: int
-    letters: np.ndarray
+# So much text is searched with one block before the next is loaded.
+SWEEP_BYTES = 16 << 20
+# A task that cuts items leaves its last block partly empty, so it should fill several.
+BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -40,8 +46,8 @@ class MatchRule:
 
     An item is cut into passages of ``passage_chars`` that overlap by three quarters. A shorter item is one passage,
     and one under ``min_chars`` is too common to prove anything. A passage matches with up to ``error_rate`` edits
-    per character, as long as that leaves it one intact q-gram. ``block_passages`` bounds a broadcast and has no
-    effect on results.
+    per character, as long as that leaves it one intact q-gram. ``block_passages`` bounds what a task holds of
+    the benchmark and has no effect on results.
     """
 
     passage_chars: int = 60
@@ -57,46 +63,77 @@ class MatchRule:
     def budget(self, length: int) -> int:
         return min(int(self.error_rate * length), length // self.q - 1)
 
-    def passages(self, item_id: int | None, text: str) -> Iterator[Passage]:
-        letters, _ = normalise(np.frombuffer(text.encode("utf-32-le"), "<u4"))
-        letters = letters[:-1] if len(letters) and letters[-1] == BLANK else letters
+    @property
+    def stride(self) -> int:
+        return -(-self.passage_chars // 4)
+
+    def passages(self, item_id: int | None, text: str) -> Iterator[dict]:
+        folded, _ = normalise(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        letters = folded.astype("<u4").tobytes().decode("utf-32-le").removesuffix(" ")
         if len(letters) >= self.min_chars:
             last = max(0, len(letters) - self.passage_chars)
-            for number, start in enumerate([*range(0, last, -(-self.passage_chars // 4)), last]):
-                yield Passage(item_id, number, letters[start : start + self.passage_chars])
+            for number, start in enumerate([*range(0, last, self.stride), last]):
+                yield {"item_id": item_id, "passage": number, "letters": letters[start : start + self.passage_chars]}
+
+
+def _store_blocks(benchmark: DataFrame, rule: MatchRule) -> list[str]:
+    """Write the passages of all items to scratch space, a file per block, and list those files."""
+
+    def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = (item for chunk in row_chunks(batches) for item in chunk.to_pylist())
+        for block in batched((passage for item in items for passage in rule.passages(**item)), rule.block_passages):
+            yield pa.RecordBatch.from_pylist(block, PASSAGE_SCHEMA)
+
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = 1 + characters // (BLOCKS_PER_TASK * rule.block_passages * rule.stride)
+    passages = items.repartition(tasks).mapInArrow(cut_items, from_arrow_schema(PASSAGE_SCHEMA))
+    folder = new_folder(benchmark.sparkSession, "benchmark-passages")
+    passages.write.option("maxRecordsPerFile", rule.block_passages).parquet(folder.uri)
+    return folder.matching("*.parquet")
 
 
-def _matches_of_block(spark: SparkSession, text: Column, block: tuple[Passage, ...], rule: MatchRule) -> Column:
-    item_ids, numbers, letters = zip(*block, strict=True)
-    index = PassageIndex(letters, [rule.budget(len(passage)) for passage in letters], rule.q)
-    shared = spark.sparkContext.broadcast((index, pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())))
+class _Block:
+    """The passages of one file, with their q-grams indexed."""
 
-    @F.arrow_udf(MATCHES_TYPE)
+    def __init__(self, rule: MatchRule, uri: str) -> None:
+        with open_file(uri) as stream:
+            self._passages = pq.ParquetFile(stream).read(use_threads=False)
+        if len(self._passages):
+            letters, offsets = flat_code_points(self._passages["letters"].combine_chunks())
+            budgets = list(map(rule.budget, np.diff(offsets).tolist()))
+            self._index = PassageIndex(np.split(letters, offsets[1:-1]), budgets, rule.q)
+
+    def search(self, texts: pa.Array) -> pa.Table:
+        if not len(self._passages):
+            return FINDING_SCHEMA.empty_table()
+        rows, passages, edits, ends = self._index.search(*flat_code_points(texts))
+        named = self._passages.select(["item_id", "passage"]).take(passages)
+        return pa.table([*named.columns, edits, ends, rows], FINDING_SCHEMA)
+
+
+def _matches_by_row(findings: list[pa.Table], rows: int) -> pa.ListArray:
+    ordered = pa.concat_tables([FINDING_SCHEMA.empty_table(), *findings]).sort_by("row")
+    fields = [ordered[name].combine_chunks() for name in MATCH_SCHEMA.names]
+    offsets = np.searchsorted(ordered["row"].to_numpy(), np.arange(rows + 1))
+    return cut_list(pa.StructArray.from_arrays(fields, MATCH_SCHEMA.names), offsets)
+
+
+def _matches(benchmark: DataFrame, rule: MatchRule) -> Column:
+    """The matches of a row's text with all items, in no particular order."""
+    ship_package(benchmark.sparkSession)
+    files = _store_blocks(benchmark, rule)
+
+    @F.arrow_udf(ArrayType(from_arrow_schema(MATCH_SCHEMA)))
     def benchmark_matches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, item_ids, numbers = shared.value
-        for texts in text_chunks(columns, SEARCH_BYTES):
-            owners, passages, edits, ends = index.search(*flat_code_points(texts))
-            fields = [item_ids.take(passages), numbers.take(passages), edits.astype(np.int32), ends.astype(np.int32)]
-            matches = pa.StructArray.from_arrays(fields, ["item_id", "passage", "edits", "end"])
-            yield cut_list(matches, np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-    return benchmark_matches(text)
-
-
-def _with_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """Each row as a struct ``row``, beside its ``matches``."""
-    spark = documents.sparkSession
-    ship_package(spark)
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()
-    passages = (passage for item in items for passage in rule.passages(*item))
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(MATCHES_TYPE).alias("matches"))
-    for number, block in enumerate(batched(passages, rule.block_passages)):
-        if number:
-            # Without this cut, one task would hold all blocks at once.
-            rows = materialize(rows, "benchmark-matches")
-        found = _matches_of_block(spark, whole_text("row.text"), block, rule)
-        rows = rows.withColumn("matches", F.concat("matches", found))
-    return rows
+        load = lru_cache(1)(partial(_Block, rule))
+        chunks = text_chunks(columns, SEARCH_BYTES)
+        for sweep in bundles(chunks, lambda texts: texts.nbytes + ROW_BYTES * len(texts), SWEEP_BYTES):
+            by_block = [list(map(load(uri).search, sweep)) for uri in files]
+            for texts, *findings in zip(sweep, *by_block, strict=True):
+                yield _matches_by_row(findings, len(texts))
+
+    return benchmark_matches(whole_text())
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -106,10 +143,9 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, rule: MatchR
     occurrence ends. Null and empty texts match nothing, on either side. Rows are independent, so null and repeated
     ids pass through, and a repeated item matches twice.
     """
-    matched = _with_matches(documents.select(document_id(), "text"), benchmark, rule)
-    return matched.select("row.doc_id", F.sort_array("matches").alias("matches"))
+    return documents.select(document_id(), F.sort_array(_matches(benchmark, rule)).alias("matches"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_text`` finds nothing."""
-    return _with_matches(documents, benchmark, rule).where(F.size("matches") == 0).select("row.*")
+    return documents.where(F.size(_matches(benchmark, rule)) == 0)

@@ -8,10 +8,10 @@ import pytest
 
 from duecourse.llm import qgram_search, queries
 from duecourse.llm.batches import flat_code_points
-from duecourse.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_text
+from duecourse.llm.decontamination import SWEEP_BYTES, MatchRule, drop_contaminated, find_benchmark_text
 from duecourse.llm.qgram_search import PassageIndex
 from duecourse.sources.tables import inline_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, texts_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, texts_of, write_corpus
 from tests.support import assert_rows
 
 
@@ -97,6 +97,17 @@ def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark, generated_c
     assert_rows(in_blocks, find_benchmark_text(corpus, benchmark))
 
 
+def test_a_long_corpus_is_searched_for_many_blocks_without_being_copied(spark, tmp_path):
+    random = Random(14)
+    quoted = [prose(random, 12) for _ in range(9)]
+    texts = ["filler " * 40_000 + (quoted[number % 9] if number % 2 else "") for number in range(80)]
+    corpus = queries.corpus_table(spark, write_corpus(tmp_path, list(enumerate(texts))))
+    found = find_benchmark_text(corpus, items(spark, enumerate(quoted)), MatchRule(block_passages=8))
+    assert sum(map(len, texts)) > SWEEP_BYTES and found.inputFiles() == corpus.inputFiles()
+    found_items = found.selectExpr("doc_id", "explode(array_distinct(matches.item_id))")
+    assert_rows(found_items, [(number, number % 9) for number in range(1, 80, 2)])
+
+
 def test_odd_rows_on_both_sides(spark, odd_corpus, empty_corpus):
     report = queries.benchmark_overlap(spark, odd_corpus).select("doc_id", "n_items", "n_passages", "closest_item")
     clean = [(doc_id, 0, 0, None) for doc_id, _ in ODD_ROWS[:-2]]
