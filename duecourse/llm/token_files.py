@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duecourse.llm.batches import cut_list, offsets_of, row_chunks, slices
+from duecourse.llm.batches import ROW_BYTES, cut_list, offsets_of, row_chunks, slices
 from duecourse.llm.documents import id_and_text
 from duecourse.llm.files import MANIFEST, empty_folder
 from duecourse.llm.grammar import MAX_SHARD_TOKENS, Grammar, compress
@@ -35,6 +36,8 @@ from duecourse.storage.paths import SharedPath
 from duecourse.storage.shipping import ship_package
 from duecourse.storage.task_files import create_file, open_file
 
+FILE_TEXT_BYTES = 256 << 20
+
 FORMAT_MARK = b"REPAIR01"
 TRAILER = struct.Struct("<QQQ8s")
 SHARD_ENTRY = np.dtype([("bytes", "<u4"), ("crc32", "<u4")])
@@ -77,17 +80,27 @@ def _write_file(uri: str, chunks: Iterable[tuple[np.ndarray, np.ndarray]], shard
     return int(table["tokens"].sum())
 
 
+def _in_id_ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
+    """Sorted ranges of ids: the session's shuffle partitions, or more where those would average over ``range_bytes``."""
+    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
+    needed, usual = -(-total_bytes // range_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = texts.repartitionByRange(needed, "doc_id") if needed > usual else texts.repartitionByRange("doc_id")
+    return ranges.sortWithinPartitions("doc_id", "text")
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
     end_id: int,
     tokenizer_path: str | None = None,
     shard_tokens: int = MAX_SHARD_TOKENS,
+    file_text_bytes: int = FILE_TEXT_BYTES,
 ) -> None:
     """Tokenize all rows, end each with ``end_id`` and write them to the new ``folder`` in ascending doc_id order.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id are all written, in the
-    order of their texts. There are at most as many files as shuffle partitions.
+    order of their texts. The files, and with them the tasks that write and read them, grow in number with the corpus,
+    so that they average at most ``file_text_bytes`` of text.
     """
     spark = documents.sparkSession
     spec, target = share_tokenizer(spark, tokenizer_path), empty_folder(spark, folder)
@@ -108,7 +121,7 @@ def write_token_files(
             tokens = _write_file(f"{folder_uri}/{name}", chunks, shard_tokens)
             yield pa.record_batch({"name": [name], "tokens": [tokens]})
 
-    ordered = id_and_text(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_ranges(id_and_text(documents), file_text_bytes)
     files = ordered.mapInArrow(write_range, "name string, tokens long").collect()
     (target / MANIFEST).write_json({"end_id": end_id, "files": dict(sorted(files))})
 

@@ -58,6 +58,16 @@ def test_files_are_smaller_than_sixteen_bit_ids(spark, generated_corpus, tmp_pat
     assert sum(path.stat().st_size for path in tmp_path.glob("*.bin")) < 0.65 * 2 * tokens
 
 
+def test_files_grow_in_number_with_the_corpus_beyond_the_shuffle_partitions(spark, tmp_path):
+    text = "word " * 200
+    rows = documents(spark, [(number, text) for number in range(120)])
+    write_token_files(rows, str(tmp_path), end_id=2, file_text_bytes=10_500)
+    assert len(list(tmp_path.glob("*.bin"))) == 12
+    ids = [*library_ids(text), 2]
+    stored = read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(stored) == [(number, number * len(ids), len(ids), ids) for number in range(120)]
+
+
 def test_windows_are_read_across_shards_and_files_and_damage_is_noticed(spark, tmp_path):
     random = Random(7)
     texts = [prose(random, random.randint(0, 200)) for _ in range(80)]
