@@ -32,6 +32,10 @@ from duecourse.storage.shipping import ship_package
 from duecourse.storage.task_files import create_file, open_file
 
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# The first bytes of a gzip member with deflated content, and of a record.
+GZIP_MARK, RECORD_MARK = b"\x1f\x8b\x08", b"WARC/"
+# A member's first bytes of content lie within this many of its start.
+PROBE_BYTES = 4 << 10
 READ_BYTES = 32 << 10
 # Spark and Arrow cannot hold a value of 2 GiB. A larger record is a fault; it is never cut short.
 MAX_RECORD_BYTES = 1 << 30
@@ -178,6 +182,28 @@ class GzipMembers:
         self.offset += consumed
         return bytes(content)
 
+    def skip_damaged(self) -> None:
+        """Move on to the next place where a member starts with a record, or to the end of the stream."""
+        self.offset, self._pending = self.offset + 1, b""
+        while window := self._peek(READ_BYTES + PROBE_BYTES):
+            if _starts_record(window):
+                return
+            mark = window.find(GZIP_MARK, 1)
+            self.offset += mark if mark > 0 else min(READ_BYTES, len(window))
+
+    def _peek(self, count: int) -> bytes:
+        self._stream.seek(self.offset)
+        content = self._stream.read(count)
+        self._stream.seek(self.offset)
+        return content
+
+
+def _starts_record(compressed: bytes) -> bool:
+    try:
+        return zlib.decompressobj(GZIP_FORMAT).decompress(compressed, len(RECORD_MARK)) == RECORD_MARK
+    except zlib.error:
+        return False
+
 
 def _parse_fields(head: bytes) -> dict[str, str]:
     """The named fields after the first line, by lower-case name. Folded lines are joined."""
@@ -202,7 +228,7 @@ def _verify(headers: Mapping[str, str], field: str, content: bytes) -> None:
 def parse_record(member: bytes) -> dict:
     """Frame one record by its Content-Length, never by what its block looks like, and verify its digests."""
     head, _, rest = member.partition(BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+    if not head.startswith(RECORD_MARK):
         raise DamagedArchiveError("a gzip member holds no WARC record")
     headers = _parse_fields(head)
     length = headers.get("content-length", "")
@@ -227,7 +253,7 @@ def parse_record(member: bytes) -> dict:
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """The records of one archive in order. A bad record gives a ``fault``; bad gzip data gives one and ends it."""
+    """The records of one archive in order. A bad record or stretch of gzip data gives a ``fault`` in its place."""
     members = GzipMembers(stream)
     while members.has_more():
         offset = members.offset
@@ -236,14 +262,14 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
         except DamagedArchiveError as error:
             yield {"offset": offset, "fault": str(error)}
             if members.offset == offset:
-                return
+                members.skip_damaged()
 
 
 def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """A row for each record of the ``*.warc.gz`` files under ``folder``; ``RECORD_SCHEMA`` lists the columns.
 
-    The first fault fails the job. With ``strict=False`` it becomes a row with file, offset and fault instead. A
-    folder without archives gives no rows.
+    The first fault fails the job. With ``strict=False`` it becomes a row with file, offset and fault instead, and
+    reading goes on at the next record. A folder without archives gives no rows.
     """
 
     def records(path: str) -> Iterator[dict]:

@@ -91,11 +91,24 @@ def test_a_bad_record_is_reported_and_the_next_one_is_read(damaged, fault):
     assert fault in second["fault"] and first["payload"] == third["payload"] == b"hello"
 
 
+@pytest.mark.parametrize("read_bytes", [7, 1 << 15])
+def test_no_damage_to_one_member_costs_another(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "READ_BYTES", read_bytes)
+    first, middle, last = (archive(record(block)) for block in (b"first", b"middle", b"last"))
+    flipped = [middle[:at] + bytes([middle[at] ^ 0xFF]) + middle[at + 1 :] for at in range(len(middle))]
+    cut = [middle[:at] for at in range(1, len(middle))]
+    for damaged in [*flipped, *cut, bytes(50_000), warc.GZIP_MARK * 100]:
+        found = list(read_records(io.BytesIO(first + damaged + last)))
+        assert [row.get("payload") for row in found] in ([b"first", None, b"last"], [b"first", b"middle", b"last"])
+        assert found[-1]["offset"] == len(first + damaged)
+
+
 def test_bad_gzip_data_fails_the_job_or_is_listed(spark, tmp_path):
     sound = archive(record())
     (tmp_path / "cut.warc.gz").write_bytes(sound + sound[:-3])
     (tmp_path / "flipped.warc.gz").write_bytes(sound[:-8] + bytes(4) + sound[-4:] + sound)
     found = read_warc(spark, str(tmp_path), strict=False).selectExpr("offset", "left(fault, 20)")
-    assert_rows(found, [(0, None), (len(sound), "the file ends inside"), (0, "a gzip member is dam")])
+    cut, flipped = [(0, None), (len(sound), "the file ends inside")], [(0, "a gzip member is dam"), (len(sound), None)]
+    assert_rows(found, cut + flipped)
     with pytest.raises(PythonException, match="warc.gz at byte"):
         read_warc(spark, str(tmp_path)).collect()
