@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.operators.numbering import number_within
+
 FACET_COLUMNS = ("market", "shipping_mode", "department_name")
 
 
@@ -33,4 +35,4 @@ def facet_choices(rows: DataFrame) -> DataFrame:
     """Each filter's distinct non-null values, numbered from 1 in code point order."""
     combinations = rows.select(*FACET_COLUMNS).distinct()
     choices = combinations.unpivot([], list(FACET_COLUMNS), "facet", "value").where("value IS NOT NULL").distinct()
-    return choices.withColumn("position", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
+    return number_within(choices, "facet", "value", "position")

@@ -58,11 +58,12 @@ def weekly_feature_drift(history: DataFrame, open_orders: DataFrame) -> DataFram
     value_bin = F.struct("text", number.alias("number")).alias("bin")
 
     snapshots = open_orders.select(ITEM, "snapshot_date", *MODEL_FEATURES)
-    current = (
+    current = materialize(
         earliest_per_key(snapshots, [ITEM], ["snapshot_date"])
         .select(period_start("snapshot_date", "week").alias("week_start"), F.expr(feature_values(MODEL_FEATURES)))
         .groupBy("feature", "week_start", value_bin)
-        .count()
+        .count(),
+        "weekly-histograms",
     )
     baseline = history.groupBy("feature", value_bin).agg(F.sum("count").alias("count"))
     return stability_index(baseline, current, "feature", "week_start").select(

@@ -57,7 +57,7 @@ def rank_summary(summary: DataFrame, rank: str, *order: Column | str, top: int |
     return summary.select(key, F.row_number().over(Window.orderBy(*order)).alias(rank), *measures)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: str | list[str]) -> DataFrame:
     """Left join ``rows`` to an aggregate with one row per ``key``, also when one key, or null, holds many of them.
 
     Left alone, Spark would join inside the aggregate's own partitions, which adaptive execution cannot split. A

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.operators.rows import join_totals
+
 # Shares are raised to this floor, so that an empty bin adds a large but finite amount.
 MIN_SHARE = 0.0001
 DRIFT_THRESHOLD = 0.2
@@ -15,30 +17,31 @@ def _term(current_share: Column, baseline_share: Column) -> Column:
     return (current - baseline) * F.log(current / baseline)
 
 
+def _with_shares(histograms: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each bin's ``share`` of its histogram. Totals are joined back, so a histogram need not fit in one task."""
+    totals = histograms.groupBy(*keys).agg(F.sum("count").alias("total"))
+    return join_totals(histograms, totals, keys).withColumn("share", F.col("count") / F.col("total"))
+
+
 def stability_index(baseline: DataFrame, current: DataFrame, subject: str, period: str, *extras: Column) -> DataFrame:
     """Per ``subject`` and ``period``: ``item_count``, any ``extras`` aggregated over its bins, ``psi``, ``drifted``.
 
     Both inputs are histograms with a ``bin``, which may be null, and a ``count``; ``current`` has one per period.
     What the baseline bins that a period lacks add is the sum for all bins being empty, less that of the bins it
-    has. Periods are thus never paired with the full list of bins.
+    has. Periods are thus never paired with the full list of bins. Both inputs are read more than once.
     """
-    of_subject = Window.partitionBy(subject)
-    share = F.col("count") / F.sum("count").over(of_subject)
-    expected = baseline.select(
+    expected = _with_shares(baseline, [subject]).select(
         subject,
         F.struct("bin").alias("bin"),
-        share.alias("baseline_share"),
-        _term(F.lit(0.0), share).alias("if_empty"),
+        F.col("share").alias("baseline_share"),
+        _term(F.lit(0.0), F.col("share")).alias("if_empty"),
     )
     all_empty = expected.groupBy(subject).agg(F.sum("if_empty").alias("if_all_empty"), F.count("*").alias("bins"))
-    observed = current.withColumns(
-        {"bin": F.struct("bin"), "share": F.col("count") / F.sum("count").over(Window.partitionBy(subject, period))}
-    )
+    observed = _with_shares(current, [subject, period]).withColumn("bin", F.struct("bin"))
     lacking = F.expr("if(count(if_empty) < max(bins), max(if_all_empty) - coalesce(sum(if_empty), 0), 0)")
     psi = F.sum(_term(F.col("share"), F.col("baseline_share"))) + lacking
     return (
-        observed.join(expected, [subject, "bin"], "left")
-        .join(all_empty, subject, "left")
+        join_totals(observed.join(expected, [subject, "bin"], "left"), all_empty, subject)
         .groupBy(subject, period)
         .agg(F.sum("count").alias("item_count"), *extras, psi.alias("psi"))
         .withColumn("drifted", F.col("psi") > DRIFT_THRESHOLD)

@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecourse.operators import sampling
+from duecourse.operators.numbering import number_within
 from duecourse.operators.quantiles import exact_quantiles, running_totals
 from duecourse.operators.roc import roc_auc
 from duecourse.operators.rows import as_of, earliest_per_key, latest_per_key, rank_summary, side_by_side
 from duecourse.operators.sampling import sample_exactly, stratified_draw
 from duecourse.operators.stability import stability_index
+from duecourse.session import session_defaults
 from duecourse.sources.tables import inline_table
 from tests.brute_force import pairwise_auc
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, EAGER_SKEW_HANDLING, assert_rows
 
 
 def ids(rows):
@@ -132,6 +134,19 @@ def test_as_of_never_looks_ahead(spark):
     assert_rows(as_of(rows, history, "key", "time", "value"), expected)
 
 
+def test_a_large_group_is_numbered_without_gaps_by_many_tasks(spark):
+    sizes = {"large": 6000, "small": 3, None: 40}
+    values = {group: sorted(f"é{number}" for number in range(size)) for group, size in sizes.items()}
+    expected = [(group, value, place) for group in values for place, value in enumerate(values[group])]
+    rows = spark.createDataFrame([row[:2] for row in reversed(expected)], "range string, start string")
+    with session_defaults(spark, AS_IF_LARGE | EAGER_SKEW_HANDLING):
+        numbered = number_within(rows, "range", "start", "place", first=0).withColumn("task", F.spark_partition_id())
+        found = numbered.collect()
+    assert_rows([row[:3] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) < sizes["large"] / 2
+    assert number_within(rows.limit(0), "range", "start", "place").isEmpty()
+
+
 def test_rank_summary_keeps_the_top(spark):
     summary = inline_table(spark, [("b", 2), ("a", 2), ("c", 3), ("d", 1)], "name string, amount int")
     assert_rows(rank_summary(summary, "rank", F.desc("amount"), "name", top=2), [("c", 1, 3), ("a", 2, 2)])
