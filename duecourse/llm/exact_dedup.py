@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from duecourse.llm.batches import row_chunks, text_chunks
 from duecourse.llm.documents import id_and_text, keep_chosen, row_key, whole_text
 from duecourse.llm.files import MANIFEST, empty_folder
+from duecourse.llm.groups import join_groups
 from duecourse.llm.hash_index import BUCKET_KEYS, ENTRY_SCHEMA, Entry, ExtendibleHash, StoredHash, text_digest
 from duecourse.storage.paths import SharedPath, escape_glob
 from duecourse.storage.scratch import materialize, new_folder
@@ -148,7 +149,7 @@ def _verdicts(documents: DataFrame, index_folder: str | None) -> DataFrame:
     total_bytes = members.agg(F.sum("entry_bytes")).first()[0] or 0
     index = build_index(documents, index_folder or new_folder(spark, "text-index").uri, total_bytes)
     groups = index.entries(spark).select("text_sha256", "keep_id", "group_size")
-    verdicts = members.join(groups, "text_sha256")
+    verdicts = join_groups(members, groups, "text_sha256", "group_size")
     return verdicts.withColumn("kept", F.col("row_key.doc_id").eqNullSafe(F.col("keep_id")))
 
 

@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 from duecourse.llm.batches import joined_ranges, offsets_of, run_bounds, text_chunks, whole_groups
 from duecourse.llm.components import LINK_SCHEMA, connected_components, stars, unite
 from duecourse.llm.documents import keep_chosen, row_key, whole_text
-from duecourse.operators.rows import join_totals, spread
+from duecourse.llm.groups import join_groups
+from duecourse.operators.rows import spread
 from duecourse.storage.scratch import materialize
 from duecourse.storage.shipping import ship_package
 
@@ -138,14 +139,20 @@ class GridJoin:
         return tiles.sortWithinPartitions("cell", "tile", F.desc("resident")).mapInArrow(link_tiles, LINK_SCHEMA)
 
 
-def _grouped(documents: DataFrame, shingle_words: int, join: GridJoin) -> DataFrame:
-    """row_key, fingerprint and group of each row. Rows with equal fingerprints enter the join as one point."""
+def _signed(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """row_key and fingerprint of each row."""
     ship_package(documents.sparkSession)
     signed = documents.select(row_key(), fingerprint_column(whole_text(), shingle_words).alias("fingerprint"))
-    signed = materialize(signed, "fingerprints")
+    return materialize(signed, "fingerprints")
+
+
+def _grouped_points(signed: DataFrame, join: GridJoin) -> DataFrame:
+    """Each distinct fingerprint with its ``group``, its number of ``rows`` and the ``first`` of them by id."""
+    first = F.min(F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key"))
+    points = signed.groupBy("fingerprint").agg(F.count("*").alias("rows"), first.alias("first"))
     roots = connected_components(join.links(signed)).withColumnRenamed("node", "fingerprint")
     group = F.coalesce("parent", "fingerprint").alias("group")
-    return signed.join(roots, "fingerprint", "left").select("row_key", "fingerprint", group)
+    return points.join(roots, "fingerprint", "left").select(*points.columns, group)
 
 
 def near_copy_components(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -155,14 +162,16 @@ def near_copy_components(documents: DataFrame, shingle_words: int = 3, max_dista
     Null, empty and blank texts share the fingerprint 0. Rows with a null id link like others but never name a
     component, and a shared id does not link rows.
     """
-    grouped = _grouped(documents, shingle_words, GridJoin(max_distance))
-    members = grouped.select("row_key.doc_id", "fingerprint", "group")
-    names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return join_totals(members, names, "group").drop("group")
+    join, signed = GridJoin(max_distance), _signed(documents, shingle_words)
+    points = _grouped_points(signed, join).withColumn("first", F.col("first.row_key.doc_id"))
+    points = materialize(points, "grouped-fingerprints")
+    names = points.groupBy("group").agg(F.min("first").alias("component_id"), F.count("*").alias("points"))
+    named = join_groups(points, names, "group", "points").select("fingerprint", "rows", "component_id")
+    return join_groups(signed, named, "fingerprint", "rows").select("row_key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row with all its columns for each component: that with the smallest id, and one only if several tie."""
-    grouped = _grouped(documents, shingle_words, GridJoin(max_distance))
-    first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
-    return keep_chosen(documents, grouped, grouped.groupBy("group").agg(first.alias("row_key")))
+    join, signed = GridJoin(max_distance), _signed(documents, shingle_words)
+    chosen = _grouped_points(signed, join).groupBy("group").agg(F.min("first")["row_key"].alias("row_key"))
+    return keep_chosen(documents, signed, chosen)

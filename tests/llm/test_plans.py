@@ -1,14 +1,20 @@
 """The shape of the corpus jobs' plans, and the helpers that bound what a task holds."""
 
 import re
+from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
-from duecourse.llm import batches, queries
+from duecourse.llm import batches, groups, queries, warc
 from duecourse.llm.batches import Memo, slices, whole_groups
+from duecourse.session import session_defaults
+from tests.llm.corpus import prose
+from tests.support import AS_IF_LARGE, EAGER_SKEW_HANDLING, assert_rows
 
 
 def plan_of(rows):
@@ -29,6 +35,45 @@ def test_maps_read_two_columns_once_and_shuffle_nothing(spark, generated_corpus,
     assert "Exchange" not in plan and len(re.findall("ArrowEvalPython|MapInArrow", plan)) <= 1
 
 
+@pytest.fixture(scope="module")
+def hot_corpus(spark, tmp_path_factory):
+    """Documents and pages in several files. A third of them have the same text."""
+    folder = tmp_path_factory.mktemp("hot-corpus")
+    texts = [(number, prose(Random(number if number % 3 else 0), 12)) for number in range(6000)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(8)
+    rows.write.parquet(str(folder / "documents.parquet"))
+    pages = rows.selectExpr("doc_id AS page_id", "sha2(string(doc_id), 512) AS url", "text AS html")
+    pages.write.parquet(str(folder / "pages.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "verdict", "of_copies"),
+    [(queries.exact_copy_groups, "keep_id", 5997), (queries.near_copy_groups, "component_id", 0)],
+)
+def test_copies_that_fill_a_third_of_the_corpus_never_meet_in_one_task(spark, hot_corpus, query, verdict, of_copies):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with session_defaults(spark, AS_IF_LARGE | unaided):
+        found = query(spark, hot_corpus).select("doc_id", verdict, F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:2] for row in found], [(n, n if n % 3 else of_copies) for n in range(6000)])
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
+@pytest.mark.parametrize("max_hot_groups", [1, 8, 1000])
+def test_every_member_meets_its_group_once_wherever_the_hot_ones_begin(spark, monkeypatch, max_hot_groups):
+    monkeypatch.setattr(groups, "MAX_HOT_GROUPS", max_hot_groups)
+    members = spark.range(1, 64).selectExpr("int(log2(id + 0.5)) AS key", "id")
+    joined = groups.join_groups(members, members.groupBy("key").count(), "key", "count")
+    assert_rows(joined, [(key, number, 1 << key) for key in range(6) for number in range(1 << key, 2 << key)])
+
+
+def test_pages_with_one_payload_are_archived_by_many_tasks(spark, hot_corpus):
+    with session_defaults(spark, AS_IF_LARGE | EAGER_SKEW_HANDLING):
+        joined = warc._with_originals(queries.corpus_table(spark, hot_corpus, "pages"), 0)
+        assert sum(row.original is not None for row in joined.collect()) == 1999
+    assert "skew=true" in plan_of(joined)
+
+
 def test_slices_keep_to_the_limit_unless_one_row_exceeds_it():
     assert list(slices(np.array([2, 3, 9, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
