@@ -81,7 +81,7 @@ def _write_file(uri: str, chunks: Iterable[tuple[np.ndarray, np.ndarray]], shard
 
 
 def _in_id_ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
-    """Sorted ranges of ids: the session's shuffle partitions, or more where those would average over ``range_bytes``."""
+    """Sorted ranges of ids: the session's shuffle partitions, or more if those would average over ``range_bytes``."""
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
     needed, usual = -(-total_bytes // range_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = texts.repartitionByRange(needed, "doc_id") if needed > usual else texts.repartitionByRange("doc_id")
