@@ -3,7 +3,7 @@
 import pytest
 
 from duecourse.ml import binning, growing, queries, selection, training, workflows
-from duecourse.ml.bundle import model_inputs, vectorize
+from duecourse.ml.bundle import Bundle, model_inputs, vectorize
 from duecourse.ml.encoding import Codebook, assign_codes
 from duecourse.ml.features import ITEM, LABEL, profile_features, stored_value_counts
 from duecourse.ml.learners import TreeSettings
@@ -50,3 +50,11 @@ def test_selection_and_both_candidates_share_one_count_of_the_values(spark, shop
     monkeypatch.delattr(training, "stored_value_counts")
     assert queries.train_on_selected_features(spark, shop_dir, settings=TINY).count() > 0
     assert len(counted) == 1
+
+
+def test_a_sample_is_explained_in_few_tasks_however_wide_shuffles_are(spark, shop_dir, monkeypatch):
+    wide, explained = spark.newSession(), results_of(monkeypatch, Bundle, "explain")
+    wide.conf.set("spark.sql.shuffle.partitions", 40)
+    attributions = queries.explain_trained_model(wide, shop_dir, settings=TINY)
+    assert explained[0].rdd.getNumPartitions() == 4
+    assert attributions.count() == 9 * queries.stratified_split(spark, shop_dir).where("split = 'test'").count()
