@@ -58,3 +58,9 @@ def test_a_sample_is_explained_in_few_tasks_however_wide_shuffles_are(spark, sho
     attributions = queries.explain_trained_model(wide, shop_dir, settings=TINY)
     assert explained[0].rdd.getNumPartitions() == 4
     assert attributions.count() == 9 * queries.stratified_split(spark, shop_dir).where("split = 'test'").count()
+
+
+def test_comparing_candidates_applies_each_boosted_tree_once(spark, shop_dir, monkeypatch):
+    applied = results_of(monkeypatch, growing.Tree, "leaf_values")
+    assert queries.compare_classifiers(spark, shop_dir, settings=TINY).count() == 2
+    assert len(applied) == TINY.trees - 1
