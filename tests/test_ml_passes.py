@@ -64,3 +64,10 @@ def test_comparing_candidates_applies_each_boosted_tree_once(spark, shop_dir, mo
     applied = results_of(monkeypatch, growing.Tree, "leaf_values")
     assert queries.compare_classifiers(spark, shop_dir, settings=TINY).count() == 2
     assert len(applied) == TINY.trees - 1
+
+
+def test_the_selector_is_fitted_from_the_counts_of_the_profile(spark, shop_dir, monkeypatch):
+    counted = results_of(monkeypatch, selection, "stored_value_counts")
+    monkeypatch.delattr(training, "stored_value_counts")
+    assert queries.select_features(spark, shop_dir, settings=TINY).where("selected").count() > 0
+    assert len(counted) == 1
