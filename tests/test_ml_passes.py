@@ -71,3 +71,9 @@ def test_the_selector_is_fitted_from_the_counts_of_the_profile(spark, shop_dir,
     monkeypatch.delattr(training, "stored_value_counts")
     assert queries.select_features(spark, shop_dir, settings=TINY).where("selected").count() > 0
     assert len(counted) == 1
+
+
+def test_training_on_the_whole_history_applies_each_tree_once(spark, shop_dir, monkeypatch):
+    applied = results_of(monkeypatch, growing.Tree, "leaf_values")
+    assert queries.model_bundle_scoring(spark, shop_dir, settings=TINY).count() > 0
+    assert len(applied) == TINY.trees - 1
