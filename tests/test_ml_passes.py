@@ -7,6 +7,7 @@ from duecourse.ml.bundle import Bundle, model_inputs, vectorize
 from duecourse.ml.encoding import Codebook, assign_codes
 from duecourse.ml.features import ITEM, LABEL, profile_features, stored_value_counts
 from duecourse.ml.learners import TreeSettings
+from duecourse.monitoring.queries import retrain_on_drift
 from tests.support import assert_rows
 
 TINY = TreeSettings(trees=4, depth=2)
@@ -77,3 +78,9 @@ def test_training_on_the_whole_history_applies_each_tree_once(spark, shop_dir, m
     applied = results_of(monkeypatch, growing.Tree, "leaf_values")
     assert queries.model_bundle_scoring(spark, shop_dir, settings=TINY).count() > 0
     assert len(applied) == TINY.trees - 1
+
+
+def test_retraining_applies_each_tree_once(spark, shop_dir, monkeypatch):
+    applied = results_of(monkeypatch, growing.Tree, "leaf_values")
+    assert retrain_on_drift(spark, shop_dir, settings=TINY).first().retrained
+    assert len(applied) == TINY.trees - 1
