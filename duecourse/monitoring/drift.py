@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.dates import period_start
 from duecourse.functions.numbers import probability_bin
 from duecourse.ml.bundle import Bundle
-from duecourse.ml.features import ITEM, MODEL_FEATURES, all_items, feature_values, value_counts
+from duecourse.ml.features import ITEM, MODEL_FEATURES, all_items, feature_values, stored_value_counts, value_counts
 from duecourse.ml.registry import ModelRegistry
 from duecourse.monitoring.outcomes import VERSION, daily_scores
 from duecourse.operators.quantiles import exact_quantiles
@@ -33,17 +35,21 @@ def save_baseline(items: DataFrame, bundle: Bundle) -> None:
     value_counts(items, MODEL_FEATURES).write.parquet((bundle.location / BASELINE).uri)
 
 
-def history_baseline(raw_orders: DataFrame) -> DataFrame:
-    """The feature histograms of the whole order history."""
+def history_baseline(raw_orders: DataFrame, stored_items: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """The feature histograms of the whole order history. Given its ``stored_items``, the orders are not read again."""
+    if stored_items:
+        return materialize(stored_value_counts(stored_items(), MODEL_FEATURES), "feature-values")
     return materialize(value_counts(all_items(raw_orders), MODEL_FEATURES), "feature-values")
 
 
-def serving_baseline(sources: Tables, registry: ModelRegistry) -> DataFrame:
+def serving_baseline(
+    sources: Tables, registry: ModelRegistry, stored_items: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """The histograms stored with the bundle in service. A model without any was made for the history."""
     version = registry.promoted_version()
     if version and (stored := registry.location(version) / BASELINE).exists():
         return stored.spark.read.parquet(escape_glob(stored.uri))
-    return history_baseline(sources["raw_supply_chain"])
+    return history_baseline(sources["raw_supply_chain"], stored_items)
 
 
 def weekly_feature_drift(history: DataFrame, open_orders: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecourse.functions.dates import time_literal
 from duecourse.ml.bundle import Bundle
-from duecourse.ml.features import IS_LABELLED, ITEM, LABEL, MODEL_FEATURES, labelled_items
+from duecourse.ml.features import IS_LABELLED, ITEM, LABEL, MODEL_FEATURES, items_with_labels
 from duecourse.ml.learners import BOOSTED, TreeSettings
 from duecourse.ml.registry import ModelRegistry
 from duecourse.ml.splits import split_by_time
@@ -125,9 +126,10 @@ def _bundle_scores(bundle: Bundle, items: DataFrame) -> DataFrame:
     return bundle.score(items).selectExpr(ITEM, "late_probability AS score").withColumn(VERSION, F.lit(bundle.version))
 
 
-def _training_items(raw_orders: DataFrame, recent: DataFrame, recent_share: float) -> DataFrame:
+def _training_items(past_items: DataFrame, recent: DataFrame, recent_share: float) -> DataFrame:
     """The history and the older recent items. An item that is in both counts as recent, so none leaks into training."""
-    history = labelled_items(raw_orders).join(recent.select(ITEM), ITEM, "left_anti")
+    labelled = past_items.select(ITEM, F.explode("labels").alias(LABEL), *MODEL_FEATURES)
+    history = labelled.join(recent.select(ITEM), ITEM, "left_anti")
     older = recent.where("split = 'train'").select(*history.columns, "split")
     items, is_recent = materialize(union_all([history, older]), "training-items"), F.col("split").isNotNull()
     recent_count, history_count = items.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
@@ -154,7 +156,9 @@ def retrain_if_needed(
     promoted_version = registry.promoted_version()
     incumbent = promoted_version or logged_version
     known = _known_at(sources, incumbent, check_time)
-    reasons = ",".join(retraining_reasons(known, serving_baseline(known, registry), check_time, policy))
+    # The baseline and the challenger share one shuffle of the history, which is made only if either needs it.
+    past_items = cache(lambda: materialize(items_with_labels(known["raw_supply_chain"]), "past-items"))
+    reasons = ",".join(retraining_reasons(known, serving_baseline(known, registry, past_items), check_time, policy))
     if not reasons:
         return Decision(reasons, incumbent)
 
@@ -166,7 +170,7 @@ def retrain_if_needed(
     if (available := validation.count()) < policy.min_labelled_items:
         return Decision(reasons, incumbent, new_labels, validation_items=available)
 
-    train = _training_items(known["raw_supply_chain"], recent, policy.recent_share)
+    train = _training_items(past_items(), recent, policy.recent_share)
     (challenger,) = fit_bundles(train, MODEL_FEATURES, [BOOSTED], settings, registry.new_run(f"retraining: {reasons}"))
     save_baseline(recent, challenger)
 

@@ -1,14 +1,25 @@
 """Training jobs on large tables do each piece of work once. That is provoked here on small ones."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duecourse.ml import binning, growing, queries, selection, training, workflows
 from duecourse.ml.bundle import Bundle, model_inputs, vectorize
 from duecourse.ml.encoding import Codebook, assign_codes
-from duecourse.ml.features import ITEM, LABEL, profile_features, stored_value_counts
+from duecourse.ml.features import (
+    ITEM,
+    LABEL,
+    MODEL_FEATURES,
+    all_items,
+    items_with_labels,
+    labelled_items,
+    profile_features,
+    stored_value_counts,
+)
 from duecourse.ml.learners import TreeSettings
 from duecourse.monitoring.queries import retrain_on_drift
-from tests.support import assert_rows
+from tests.rows import order_item
+from tests.support import assert_rows, frame
 
 TINY = TreeSettings(trees=4, depth=2)
 
@@ -84,3 +95,18 @@ def test_retraining_applies_each_tree_once(spark, shop_dir, monkeypatch):
     applied = results_of(monkeypatch, growing.Tree, "leaf_values")
     assert retrain_on_drift(spark, shop_dir, settings=TINY).first().retrained
     assert len(applied) == TINY.trees - 1
+
+
+def test_the_drift_baseline_and_the_challenger_share_one_read_of_the_history(spark, shop_dir, monkeypatch):
+    create, inputs = DataFrameWriter.__init__, []
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda new, rows: inputs.append(rows) or create(new, rows))
+    assert retrain_on_drift(spark, shop_dir, settings=TINY).first().retrained
+    assert sum(any("raw_supply_chain" in file for file in rows.inputFiles()) for rows in inputs) == 1
+
+
+def test_items_with_labels_hold_all_items_and_the_labelled_ones(spark):
+    labels = [(1, 0), (1, 0), (2, 1), (3, None), (4, 7), (5, 0), (5, 1), (5, None)]
+    orders = frame(spark, "raw_supply_chain", [order_item(item, **{LABEL: label}) for item, label in labels])
+    items = items_with_labels(orders)
+    assert_rows(items.drop("labels"), all_items(orders))
+    assert_rows(items.selectExpr(ITEM, f"explode(labels) AS {LABEL}", *MODEL_FEATURES), labelled_items(orders))
